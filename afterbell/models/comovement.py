@@ -15,7 +15,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from afterbell.functions import vectors
 from afterbell.functions.calendar import distinct_dates
@@ -64,7 +63,11 @@ class ReturnProfiles:
     def udf(self, function: Callable, result_type: str, *settings) -> Callable[..., Column]:
         """A function of ``vectors`` as an Arrow UDF, with the calendar and settings filled in."""
         bound = partial(function, self.calendar, *settings)
-        return F.arrow_udf(bound, result_type, ArrowUDFType.SCALAR)
+
+        def on_profiles(*moves: pa.Array) -> pa.Array:
+            return bound(*moves)
+
+        return F.arrow_udf(on_profiles, result_type)
 
 
 def _compare_in_tiles(

@@ -30,18 +30,18 @@ _DIRECTION_FEATURES = {
     "trend": clipped("macd_hist / close_price / 0.005", 3),
 }
 
-_VOLUME_SPANS = (2, 3, 5, 10, 20, 60)
-
-# Recent log volumes relative to the 60-bar level, so that one model serves stocks of any size.
-_VOLUME_FEATURES = {
-    "excess1": clipped("log_volume - level60", 3),
-    **{f"excess{span}": clipped(f"level{span} - level60", 30) for span in _VOLUME_SPANS[:-1]},
-}
+# The forecast is a correction to the median of the last three log volumes. Unlike a mean, that
+# ignores a single misprint and follows at once when a stock changes its market and so its unit.
+_TYPICAL_LOG_VOLUME = (
+    f"sort_array(array(log_volume, {previous('log_volume')}, {previous('log_volume', 2)}))[1]"
+)
+_VOLUME_SPANS = (1, 2, 3, 5, 10, 20, 60)
+_VOLUME_FEATURES = {f"excess{span}": clipped(f"level{span} - typical", 1.5) for span in _VOLUME_SPANS}
 
 
 def _split(examples: DataFrame, split_date: date, purpose: str) -> tuple[DataFrame, DataFrame]:
     """The training and the scored examples, computed once for both."""
-    stored = materialize(examples.where("next_date IS NOT NULL"), purpose)
+    stored = materialize(examples.where("warmed_up AND next_date IS NOT NULL"), purpose)
     split = date_literal(split_date)
     return stored.where(f"next_date < {split}"), stored.where(f"trade_date >= {split}")
 
@@ -56,7 +56,7 @@ def forecast_direction(priced: DataFrame, split_date: date) -> DataFrame:
         "macd_hist IS NOT NULL AS warmed_up",
         *named(_DIRECTION_FEATURES),
     )
-    training, scored = _split(examples.where("warmed_up"), split_date, "direction-examples")
+    training, scored = _split(examples, split_date, "direction-examples")
     model = fit_logistic(training, list(_DIRECTION_FEATURES), "went_up")
     return scored.selectExpr(*BAR_KEY, "went_up", f"{model.probability()} AS up_probability")
 
@@ -65,13 +65,15 @@ def forecast_volume(bars: DataFrame, split_date: date) -> DataFrame:
     """The expected log volume of the next traded bar, for bars with 60 traded bars so far."""
     traded = with_columns(bars.where("volume > 0"), log_volume="ln(volume)")
     levels = with_indicators(traded, moving_average("log_volume", "level", _VOLUME_SPANS))
-    examples = levels.selectExpr(
+    examples = with_columns(levels, typical=_TYPICAL_LOG_VOLUME).selectExpr(
         *BAR_KEY,
         f"{following('trade_date')} AS next_date",
         f"{following('log_volume')} AS next_log_volume",
-        "level60",
+        "level60 IS NOT NULL AS warmed_up",
+        "typical",
         *named(_VOLUME_FEATURES),
     )
-    training, scored = _split(examples.where("level60 IS NOT NULL"), split_date, "volume-examples")
-    model = fit_least_squares(training, list(_VOLUME_FEATURES), "next_log_volume - level60")
-    return scored.selectExpr(*BAR_KEY, "next_log_volume", f"level60 + {model.prediction()} forecast")
+    training, scored = _split(examples, split_date, "volume-examples")
+    model = fit_least_squares(training, list(_VOLUME_FEATURES), "next_log_volume - typical")
+    forecast = f"typical + {model.prediction()} AS forecast"
+    return scored.selectExpr(*BAR_KEY, "next_log_volume", forecast)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from afterbell.functions.sql import labels_where, named, summarize, with_columns
-from afterbell.operators.series import PRICE_CHANGE, TRADED_SHARES
+from afterbell.operators.series import CERTAIN_SHARES, PRICE_CHANGE
 from afterbell.schemas import BAR_KEY, BAR_VALUES
 
 
@@ -108,7 +108,7 @@ def _decimal_point_rule(price: str) -> Rule:
     return Rule(f"{price}_scale", _is_misplaced(price, 1e-9), {price: mended})
 
 
-_AVERAGE_PRICE = f"try_divide(amount, {TRADED_SHARES})"
+_AVERAGE_PRICE = f"try_divide(amount, {CERTAIN_SHARES})"
 _PREVIOUS_CLOSE = f"round(close_price - coalesce({PRICE_CHANGE}, 0), 9)"
 
 # Each rule sees the result of those before it. A rule fires only where the rest of the bar
@@ -134,8 +134,8 @@ REPAIR_RULES = (
     ),
     Rule(
         "missing_amount",
-        "amount = 0 AND volume > 0 AND low_price > 0",
-        {"amount": f"{TRADED_SHARES} * (open_price + high_price + low_price + close_price) / 4"},
+        f"amount = 0 AND {CERTAIN_SHARES} > 0 AND low_price > 0",
+        {"amount": f"{CERTAIN_SHARES} * (open_price + high_price + low_price + close_price) / 4"},
     ),
 )
 

@@ -14,6 +14,9 @@ FROM_LISTED_FEED = "spread IS NOT NULL"
 TRADED_SHARES = f"IF({FROM_LISTED_FEED}, volume, volume * {SHARES_PER_LOT})"
 PRICE_CHANGE = f"coalesce(spread, {number('direction')})"
 
+# A traded bar that has neither a spread nor a direction is damaged, and its unit is unknown.
+CERTAIN_SHARES = f"IF({FROM_LISTED_FEED} OR direction IS NOT NULL, {TRADED_SHARES}, NULL)"
+
 # Prices have two decimals, so a smaller disagreement than this is float noise.
 _HALF_CENT = 0.005
 

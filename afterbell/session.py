@@ -15,6 +15,11 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Bars are narrow and indicators cost far more CPU than bytes, so small partitions pay off.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job generates more classes than the default cache holds, and each restarted stream
+    # would otherwise get a class loader of its own and compile all of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
