@@ -1,20 +1,19 @@
 """The recursive averages behind MACD and RSI.
 
 Each value depends on the one before it, which no window frame can state. The last value of a
-history is a plain SQL fold (``folded``). Every value of a history comes from an Arrow UDF that
-steps through time once for a whole batch of stocks (``continued_averages``, ``rolling_averages``).
+history is a plain SQL fold (``folded``). Every value of a history comes from numpy, which steps
+through time once for hundreds of stocks (``continued_states``, ``restarted_states``).
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Ship this module with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,7 +21,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Histories advanced together: enough to amortise numpy's call overhead, few enough for the cache.
 _BATCH_HISTORIES = 8192
 
+# A task holds about this many bars in memory at a time.
+_CHUNK_BARS = 200_000
+
 State = dict[str, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -118,11 +121,6 @@ def state_columns(averages: Sequence[Averages]) -> dict[str, str]:
     return {"bars_seen": "int", **dict.fromkeys(fields, "double")}
 
 
-def _state_list_type(averages: Sequence[Averages]) -> str:
-    fields = ", ".join(f"{name}: {kind}" for name, kind in state_columns(averages).items())
-    return f"array<struct<{fields}>>"
-
-
 def _blank_state(averages: Sequence[Averages], size: int) -> State:
     return {
         name: np.zeros(size, np.int32 if kind == "int" else np.float64)
@@ -166,48 +164,69 @@ def _advance(
     return result
 
 
-def _flat(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False)
+def _stock_bounds(bars: pa.Table) -> np.ndarray:
+    """The row at which each stock starts, followed by the number of rows."""
+    codes = bars["stock_id"]
+    changes = np.flatnonzero(pc.not_equal(codes[1:], codes[:-1]).to_numpy()) + 1
+    return np.concatenate([[0], changes, [len(bars)]])
 
 
-def _offsets(lists: pa.Array) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+def _whole_stocks(batches: Batches) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by stock into chunks that split no stock."""
+    held, new_rows = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        new_rows += len(batch)
+        if new_rows >= _CHUNK_BARS:
+            bars = pa.Table.from_batches(held)
+            last_start = _stock_bounds(bars)[-2]
+            held, new_rows = bars[last_start:].to_batches(), 0
+            if last_start:
+                yield bars[:last_start]
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _state_lists(offsets: np.ndarray, state: State) -> pa.Array:
-    states = pa.StructArray.from_arrays(list(state.values()), names=list(state))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), states)
+def _as_struct(state: State) -> pa.Array:
+    return pa.StructArray.from_arrays(list(state.values()), names=list(state))
 
 
-def continued_averages(averages: Sequence[Averages]) -> Callable[..., Column]:
-    """A UDF from a stock's closes, and optionally its saved state, to the state after each bar."""
+def continued_states(averages: Sequence[Averages], with_previous: bool, batches: Batches) -> Batches:
+    """Append the ``state`` after each bar to bars sorted by stock and date.
 
-    def continue_averages(closes: pa.Array, saved: pa.Array = None) -> pa.Array:
-        offsets = _offsets(closes)
-        if saved is not None:
+    If the bars have a ``saved`` state, each stock continues from it. ``with_previous`` also appends
+    the ``previous_state``, that of the row before, which is null on a stock's first row.
+    """
+    for bars in _whole_stocks(batches):
+        bounds = _stock_bounds(bars)
+        saved = None
+        if "saved" in bars.column_names:
+            structs = bars["saved"].take(bounds[:-1])
             saved = {
-                field.name: values.fill_null(0).to_numpy()
-                for field, values in zip(saved.type, saved.flatten())
+                name: pc.struct_field(structs, name).fill_null(0).to_numpy()
+                for name in state_columns(averages)
             }
-        states = _advance(averages, _flat(closes), offsets[:-1], np.diff(offsets), saved, True)
-        return _state_lists(offsets, states)
+        closes = bars["close_price"].to_numpy()
+        states = _as_struct(_advance(averages, closes, bounds[:-1], np.diff(bounds), saved, True))
+        bars = bars.append_column("state", states)
+        if with_previous:
+            rows = np.arange(len(bars))
+            row_before = pa.array(rows - 1, mask=np.isin(rows, bounds))
+            bars = bars.append_column("previous_state", states.take(row_before))
+        yield from bars.to_batches()
 
-    return F.arrow_udf(continue_averages, _state_list_type(averages))
 
+def restarted_states(averages: Sequence[Averages], lookback_days: int, batches: Batches) -> Batches:
+    """Of bars sorted by stock and date, the ``wanted`` ones, each with a ``state`` of its own.
 
-def rolling_averages(averages: Sequence[Averages], lookback_days: int) -> Callable[..., Column]:
-    """A UDF from a stock's closes, dates and wanted flags to a state for each bar.
-
-    The averages of a wanted bar start afresh ``lookback_days`` before it. Other bars stay blank.
+    That state starts afresh ``lookback_days`` before the bar.
     """
-
-    def restart_averages(closes: pa.Array, dates: pa.Array, wanted: pa.Array) -> pa.Array:
-        offsets = _offsets(closes)
-        stock_no = np.repeat(np.arange(len(closes)), np.diff(offsets))
-        # Stocks lie far apart on one time axis, so that one search serves the whole batch.
-        timeline = (stock_no << 34) + _flat(dates).astype(np.int64)
-        ends = np.flatnonzero(_flat(wanted))
+    for bars in _whole_stocks(batches):
+        lengths = np.diff(_stock_bounds(bars))
+        stock_no = np.repeat(np.arange(len(lengths)), lengths)
+        # Stocks lie far apart on one time axis, so that one search serves the whole chunk.
+        timeline = (stock_no << 34) + bars["trade_date"].to_numpy().astype(np.int64)
+        ends = np.flatnonzero(bars["wanted"].to_numpy())
         starts = np.searchsorted(timeline, timeline[ends] - lookback_days)
-        return _state_lists(offsets, _advance(averages, _flat(closes), starts, ends - starts + 1))
-
-    return F.arrow_udf(restart_averages, _state_list_type(averages))
+        states = _advance(averages, bars["close_price"].to_numpy(), starts, ends - starts + 1)
+        yield from bars.append_column("state", _as_struct(states)).filter(bars["wanted"]).to_batches()

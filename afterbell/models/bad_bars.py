@@ -10,7 +10,6 @@ from afterbell.operators.audits import BAR_PROBLEMS
 from afterbell.operators.corrections import correct_bars
 from afterbell.operators.series import TRADED_SHARES
 from afterbell.schemas import BAR_KEY
-from afterbell.session import cached
 
 # Ways in which a bar contradicts itself.
 _CONTRADICTIONS = BAR_PROBLEMS | {
@@ -37,9 +36,10 @@ def score_bad_bars(bars: DataFrame, corrections: DataFrame, split_date: date) ->
     """
     examples = correct_bars(_with_symptoms(bars), corrections)
     is_scored = f"trade_date >= {date_literal(split_date)}"
-    patterns = summarize(examples.where(f"NOT {is_scored}"), [*_SYMPTOMS, "corrected"], bars="count(*)")
-    with cached(patterns.repartition(1)) as training:
-        model = fit_logistic(training, list(_SYMPTOMS), "corrected", weight="bars", penalty=0.1)
+    patterns = summarize(
+        examples.where(f"NOT {is_scored}"), _SYMPTOMS, share="avg(int(corrected))", bars="count(*)"
+    )
+    model = fit_logistic(patterns, list(_SYMPTOMS), "share", weight="bars")
     return examples.where(is_scored).selectExpr(
         *BAR_KEY, "corrected", f"{model.probability()} AS suspicion"
     )

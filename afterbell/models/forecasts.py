@@ -16,13 +16,11 @@ from afterbell.operators.indicators import with_indicators
 from afterbell.schemas import BAR_KEY
 from afterbell.sources.scratch import materialize
 
-_PREVIOUS_CLOSE = previous("close_price")
-
 # Each is scaled to about unit size.
 _DIRECTION_FEATURES = {
-    "move": clipped(f"(close_price / {_PREVIOUS_CLOSE} - 1) / 0.02", 3),
-    "move_sign": f"signum(close_price - {_PREVIOUS_CLOSE})",
-    "move_before": clipped(f"({_PREVIOUS_CLOSE} / {previous('close_price', 2)} - 1) / 0.02", 3),
+    "move": clipped("(close_price / close1 - 1) / 0.02", 3),
+    "move_sign": "signum(close_price - close1)",
+    "move_before": clipped("(close1 / close2 - 1) / 0.02", 3),
     "day_range": clipped("(high_price - low_price) / close_price / 0.01", 2),
     "stretch": clipped("bias20 / 5", 3),
     "stochastic": clipped("(slow_k - 50) / 25", 2),
@@ -35,7 +33,7 @@ _DIRECTION_FEATURES = {
 _TYPICAL_LOG_VOLUME = (
     f"sort_array(array(log_volume, {previous('log_volume')}, {previous('log_volume', 2)}))[1]"
 )
-_VOLUME_SPANS = (1, 2, 3, 5, 10, 20, 60)
+_VOLUME_SPANS = (1, 2, 5, 10, 20, 60)
 _VOLUME_FEATURES = {f"excess{span}": clipped(f"level{span} - typical", 1.5) for span in _VOLUME_SPANS}
 
 
@@ -48,16 +46,22 @@ def _split(examples: DataFrame, split_date: date, purpose: str) -> tuple[DataFra
 
 def forecast_direction(priced: DataFrame, split_date: date) -> DataFrame:
     """The probability that the next close is higher, for bars whose MACD has warmed up."""
-    lines = with_indicators(priced, bias([20]), stochastic_kd(), rsi(), macd())
-    examples = lines.selectExpr(
+    neighbours = with_columns(
+        priced,
+        close1=previous("close_price"),
+        close2=previous("close_price", 2),
+        next_date=following("trade_date"),
+        went_up=f"{following('close_price')} > close_price",
+    )
+    examples = with_indicators(neighbours, bias([20]), stochastic_kd(), rsi(), macd()).selectExpr(
         *BAR_KEY,
-        f"{following('trade_date')} AS next_date",
-        f"{following('close_price')} > close_price AS went_up",
+        "next_date",
+        "went_up",
         "macd_hist IS NOT NULL AS warmed_up",
         *named(_DIRECTION_FEATURES),
     )
     training, scored = _split(examples, split_date, "direction-examples")
-    model = fit_logistic(training, list(_DIRECTION_FEATURES), "went_up")
+    model = fit_logistic(training, list(_DIRECTION_FEATURES), "int(went_up)")
     return scored.selectExpr(*BAR_KEY, "went_up", f"{model.probability()} AS up_probability")
 
 

@@ -3,12 +3,13 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.session import cached
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -50,22 +51,27 @@ def fit_least_squares(examples: DataFrame, features: list[str], label: str) -> L
 
 
 def fit_logistic(
-    examples: DataFrame, features: list[str], label: str, weight: str = "1", penalty: float = 1.0
+    examples: DataFrame, features: list[str], share: str, weight: str = "1", penalty: float = 1.0
 ) -> LinearModel:
-    """Logistic regression on a boolean label, with features that should be of about unit size.
+    """Logistic regression for rows that stand for ``weight`` examples, a ``share`` of them positive.
 
-    The ridge ``penalty`` is that of a fixed prior, so it fades as examples accumulate. With fewer
-    than two labels there is nothing to learn, and the model gives everyone the smoothed base rate.
+    Reweighted least squares takes a handful of passes where gradient methods take dozens. The ridge
+    ``penalty`` fades as examples accumulate. With a single label there is nothing to learn, and
+    the model gives everyone the smoothed base rate.
     """
-    positive, total = examples.selectExpr(
-        f"coalesce(sum(IF({label}, {weight}, 0)), 0)", f"coalesce(sum({weight}), 0)"
-    ).collect()[0]
-    if positive in (0, total):
-        return LinearModel(math.log((positive + 1) / (total - positive + 1)), {})
-    training = with_feature_vector(examples, features).selectExpr(
-        "features", f"double({label}) AS label", f"double({weight}) AS weight"
-    )
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty / total, standardization=False, tol=1e-5
+    rows = with_feature_vector(examples, features).selectExpr(
+        "features", f"double({share}) AS label", f"double({weight}) AS weight"
     )
-    return _linear_model(estimator.fit(training), features)
+    with cached(rows) as training:
+        positive, negative = training.selectExpr(
+            "sum(label * weight)", "sum((1 - label) * weight)"
+        ).collect()[0]
+        if not positive or not negative:
+            return LinearModel(math.log(((positive or 0) + 1) / ((negative or 0) + 1)), {})
+        estimator = GeneralizedLinearRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=penalty * (1 / positive + 1 / negative),
+            tol=1e-3,
+        )
+        return _linear_model(estimator.fit(training), features)

@@ -6,15 +6,14 @@ Three shapes of work share the definitions in ``afterbell.functions.indicators``
 * ``last_indicator_rows``: the stored row at each stock's last bar, which is the daily job;
 * ``indicator_rows``: the stored row at many bars, each from its own look-back, for backfills.
 
-Each groups the bars by stock once. A group holds at most one bar per calendar day.
+Each shuffles the bars once, by stock, and a stock has at most one bar per calendar day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from afterbell.functions.indicators import (
     BIAS_SPANS,
@@ -23,15 +22,22 @@ from afterbell.functions.indicators import (
     combined,
     macd,
     rsi,
+    side_by_side,
     stored_indicators,
 )
-from afterbell.functions.smoothing import continued_averages, rolling_averages, state_columns
+from afterbell.functions.smoothing import (
+    Averages,
+    continued_states,
+    restarted_states,
+    state_columns,
+)
 from afterbell.functions.sql import date_among, date_literal, named, summarize, with_columns
 from afterbell.functions.windows import BAR_NO, running
 from afterbell.operators.bars import lookback_start, scan_history, select_as_of
 from afterbell.operators.corrections import correct_bars
 from afterbell.operators.securities import keep_listed
-from afterbell.schemas import BAR_KEY, HOLDINGS, INDICATORS, LOOKBACK_DAYS
+from afterbell.operators.series import with_earlier_extremes
+from afterbell.schemas import BAR_KEY, HOLDINGS, INDICATORS, LOOKBACK_DAYS, ddl
 
 # The bar columns that the stored indicators read.
 INDICATOR_INPUTS = ["high_price", "low_price", "close_price", "volume"]
@@ -41,38 +47,51 @@ RESUMABLE_LINES = ["macd", "macd_signal", "macd_hist", "rsi6", "rsi12"]
 RESUMABLE_STATE = state_columns(_RESUMABLE.averages)
 
 
-def _histories(bars: DataFrame, ascending: bool = True) -> DataFrame:
-    """One row per stock: its ``history`` as an array in date order, and its ``last_date``."""
-    fields = ", ".join(["trade_date", *(name for name in bars.columns if name not in BAR_KEY)])
-    history = f"sort_array(collect_list(struct({fields})), {ascending})"
-    return summarize(bars, ["stock_id"], history=history, last_date="max(trade_date)")
-
-
-def _bars_with_states(histories: DataFrame, states: Column) -> DataFrame:
-    """Back to one row per bar, each joined by position to its entry of ``states``."""
-    return (
-        histories.withColumn("states", states)
-        .selectExpr("stock_id", "inline(arrays_zip(history, states)) AS (bar, state)")
-        .select("stock_id", "bar.*", "state.*")
-    )
-
-
 def _measure(rows: DataFrame, steps: Steps) -> DataFrame:
     for step in steps:
         rows = rows.selectExpr("*", *named(step))
     return rows
 
 
+def _with_states(
+    bars: DataFrame,
+    append: Callable,
+    averages: Sequence[Averages],
+    names: Sequence[str] = ("state",),
+) -> DataFrame:
+    """Stream each stock's bars in date order through a function that appends the named states.
+
+    Spark reuses the shuffle and sort of windows before this step, but not for windows after it.
+    """
+    states = ddl({name: f"struct<{ddl(state_columns(averages))}>" for name in names})
+    in_order = bars.repartition("stock_id").sortWithinPartitions(*BAR_KEY)
+    return in_order.mapInArrow(append, f"{ddl(dict(bars.dtypes))}, {states}")
+
+
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add the indicators' columns to every bar; they are null while an indicator warms up."""
     indicator = combined(indicators)
     if indicator.averages:
-        states = continued_averages(indicator.averages)("history.close_price")
-        rows = _bars_with_states(_histories(bars), states)
+        append = partial(continued_states, indicator.averages, False)
+        measured = _measure(bars, indicator.at_every_bar)
+        rows = _with_states(measured, append, indicator.averages).select("*", "state.*")
     else:
-        rows = with_columns(bars, bars_seen=BAR_NO)
-    measured = _measure(rows, indicator.at_every_bar)
-    return measured.selectExpr(*bars.columns, *named(indicator.outputs))
+        rows = _measure(bars, side_by_side([[{"bars_seen": BAR_NO}], indicator.at_every_bar]))
+    return rows.selectExpr(*bars.columns, *named(indicator.outputs))
+
+
+def with_current_and_previous(bars: DataFrame, *recursive: Indicator) -> DataFrame:
+    """``with_indicators`` for MACD and RSI, plus each column's ``previous_`` value, one bar earlier.
+
+    This spares the shuffle that a ``lag`` over the result would take.
+    """
+    indicator = combined(recursive)
+    append = partial(continued_states, indicator.averages, True)
+    rows = _with_states(bars, append, indicator.averages, ["state", "previous_state"])
+    for prefix in ("", "previous_"):
+        outputs = {prefix + name: value for name, value in indicator.outputs.items()}
+        rows = rows.select("*", f"{prefix}state.*").selectExpr(*rows.columns, *named(outputs))
+    return rows.drop("state", "previous_state")
 
 
 def indicator_lines(bars: DataFrame, *indicators: Indicator) -> DataFrame:
@@ -101,11 +120,18 @@ def last_indicators(
 ) -> DataFrame:
     """Each stock's last bar with the indicators of its look-back, without a Python stage."""
     indicator = combined(indicators)
+    values = [name for name in bars.columns if name not in BAR_KEY]
+    histories = summarize(
+        bars,
+        ["stock_id"],
+        history=f"sort_array(collect_list(struct(trade_date, {', '.join(values)})), false)",
+        last_date="max(trade_date)",
+    )
     in_reach = f"filter(history, bar -> datediff(last_date, bar.trade_date) <= {lookback_days})"
-    rows = _histories(bars, ascending=False).selectExpr(
+    rows = histories.selectExpr(
         "stock_id",
         "last_date AS trade_date",
-        *(f"history[0].{name} AS {name}" for name in bars.columns if name not in BAR_KEY),
+        *(f"history[0].{name} AS {name}" for name in values),
         f"{in_reach} AS history",
     )
     folds, fields = {"bars_seen": "size(history)"}, {}
@@ -132,16 +158,14 @@ def indicator_rows(
     """
     indicator = combined(stored_indicators(compat))
     marked = bars.selectExpr(*BAR_KEY, *INDICATOR_INPUTS, *carried, f"({wanted}) IS TRUE AS wanted")
-    states = rolling_averages(indicator.averages, LOOKBACK_DAYS)(
-        "history.close_price", "history.trade_date", "history.wanted"
-    )
-    measured = _measure(_bars_with_states(_histories(marked), states), indicator.at_every_bar)
+    append = partial(restarted_states, indicator.averages, LOOKBACK_DAYS)
+    measured = _with_states(_measure(marked, indicator.at_every_bar), append, indicator.averages)
     # A window can reach behind the look-back. That matters only where partial spans count.
     sums_in_reach = {
         f"close_price_sum{span}": f"IF(bars_seen < {span}, close_total, close_price_sum{span})"
         for span in BIAS_SPANS
     }
-    rows = with_columns(measured.where("wanted"), **sums_in_reach)
+    rows = with_columns(measured.select("*", "state.*"), **sums_in_reach)
     return finalize_indicators(rows.selectExpr("*", *named(indicator.outputs)), carried)
 
 
@@ -188,34 +212,31 @@ def rows_to_repair(bars: DataFrame, computed: DataFrame, securities: DataFrame)
         .withColumn("first_date", computed.selectExpr("min(trade_date)").scalar())
         .where(f"trade_date >= date_sub(first_date, {LOOKBACK_DAYS})")
     )
-    last_load = f"""max(loaded_at) OVER (
-        PARTITION BY stock_id ORDER BY unix_date(trade_date) RANGE {LOOKBACK_DAYS} PRECEDING)"""
-    reason = f"""CASE WHEN trade_date < first_date THEN NULL
-                      WHEN computed_at IS NULL THEN 'missing'
-                      WHEN {last_load} > computed_at THEN 'stale' END"""
-    marked = with_columns(paired, reason=reason)
+    reason = """CASE WHEN trade_date < first_date THEN NULL
+                     WHEN computed_at IS NULL THEN 'missing'
+                     WHEN greatest(loaded_at, last_load) > computed_at THEN 'stale' END"""
+    loads = with_earlier_extremes(paired, "loaded_at", LOOKBACK_DAYS, last_load="max")
+    marked = with_columns(loads, reason=reason)
     return indicator_rows(marked, "reason IS NOT NULL", carried=["reason"])
 
 
-class ResumedIndicators:
-    """MACD and RSI over new bars, continued from a fixed-size state per stock.
+def resume_indicators(bars: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """The whole-history MACD and RSI lines at each bar, with the ``RESUMABLE_STATE`` after it.
 
-    ``saved`` holds ``stock_id`` and the ``RESUMABLE_STATE`` columns as of a date before all the
-    new bars. A stock without a saved state starts from scratch.
+    ``saved`` holds each stock's state as of a date before all the bars, and stands in for the
+    history up to then. A stock without one starts from scratch.
     """
-
-    def __init__(self, saved: DataFrame, bars: DataFrame):
+    rows = bars.select(*BAR_KEY, "close_price")
+    if saved is not None:
         packed = saved.selectExpr("stock_id", f"struct({', '.join(RESUMABLE_STATE)}) AS saved")
-        histories = _histories(bars.select(*BAR_KEY, "close_price"))
-        self._stocks = histories.join(packed, "stock_id", "full")
-        self._states = continued_averages(_RESUMABLE.averages)("history.close_price", "saved")
-
-    def lines(self) -> DataFrame:
-        """The lines at each new bar, equal to those computed over the whole history."""
-        lines = {name: _RESUMABLE.outputs[name] for name in RESUMABLE_LINES}
-        return _bars_with_states(self._stocks, self._states).selectExpr(*BAR_KEY, *named(lines))
-
-    def state(self) -> DataFrame:
-        """The state after the new bars, including the stocks that had none."""
-        latest = F.coalesce(F.try_element_at(self._states, F.lit(-1)), "saved")
-        return self._stocks.select("stock_id", latest.alias("state")).select("stock_id", "state.*")
+        rows = rows.join(packed, "stock_id", "left")
+    append = partial(continued_states, _RESUMABLE.averages, False)
+    lines = {name: _RESUMABLE.outputs[name] for name in RESUMABLE_LINES}
+    states = _with_states(rows, append, _RESUMABLE.averages).select(*BAR_KEY, "state.*")
+    return states.selectExpr("*", *named(lines))
+
+
+def latest_states(*states: DataFrame) -> DataFrame:
+    """Of all the given ``RESUMABLE_STATE`` rows, each stock's one that has seen the most bars."""
+    rows = reduce(DataFrame.union, (each.select("stock_id", *RESUMABLE_STATE) for each in states))
+    return summarize(rows, ["stock_id"], **{n: f"max_by({n}, bars_seen)" for n in RESUMABLE_STATE})

@@ -114,34 +114,40 @@ def roll_up_bars(priced: DataFrame) -> DataFrame:
     )
 
 
-def rolling_highs_lows(priced: DataFrame) -> DataFrame:
-    """The extreme closes of the last 20 bars and of the 52 weeks before, and new extremes.
+def with_earlier_extremes(bars: DataFrame, column: str, days: int, **extremes: str) -> DataFrame:
+    """Add the named ``min`` or ``max`` of a column over the stock's bars 1 to ``days`` days earlier.
 
-    A sliding 52-week frame would visit 250 bars for each bar. Instead, time is cut into years of 52
-    weeks: the frame is this year before the day, plus last year from the same day on. With each bar
-    echoed into the following year, both parts are running extremes.
+    A sliding frame would visit hundreds of bars for each bar. Instead, time is cut into blocks of
+    that many days: the frame is this block before the day, plus the last block from the same day
+    on. With each bar echoed into the following block, both parts are running extremes.
     """
-    recent = with_columns(
-        priced,
-        high20=f"IF({BAR_NO} >= 20, {trailing('max(close_price)', 20)}, NULL)",
-        low20=f"IF({BAR_NO} >= 20, {trailing('min(close_price)', 20)}, NULL)",
-    )
-    echoed = recent.selectExpr("*", "explode(array(false, true)) AS echo").selectExpr(
+    echoed = bars.selectExpr("*", "explode(array(false, true)) AS echo").selectExpr(
         "*",
-        f"floor(unix_date(trade_date) / {_YEAR_DAYS}) + int(echo) AS year_no",
-        f"pmod(unix_date(trade_date), {_YEAR_DAYS}) * 2 + int(echo) AS position",
+        f"floor(unix_date(trade_date) / {days}) + int(echo) AS block",
+        f"pmod(unix_date(trade_date), {days}) * 2 + int(echo) AS position",
     )
 
-    def extreme(aggregate: str, choose: str) -> str:
+    def extreme(aggregate: str) -> str:
         parts = (
-            f"{aggregate}(IF({source}, close_price, NULL)) OVER (PARTITION BY stock_id, year_no"
+            f"{aggregate}(IF({source}, {column}, NULL)) OVER (PARTITION BY stock_id, block"
             f" ORDER BY position {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
             for source, order in (("NOT echo", "ASC"), ("echo", "DESC"))
         )
-        return f"{choose}({', '.join(parts)})"
+        return f"{'greatest' if aggregate == 'max' else 'least'}({', '.join(parts)})"
+
+    found = with_columns(echoed, **{name: extreme(kind) for name, kind in extremes.items()})
+    return found.where("NOT echo").select(*bars.columns, *extremes)
 
-    yearly = with_columns(echoed, high52w=extreme("max", "greatest"), low52w=extreme("min", "least"))
-    return yearly.where("NOT echo").selectExpr(
+
+def rolling_highs_lows(priced: DataFrame) -> DataFrame:
+    """The extreme closes of the last 20 bars and of the 52 weeks before, and new extremes."""
+    recent = with_columns(
+        priced,
+        high20=f"IF({BAR_NO} >= 20, {trailing('max(close_price)', 20)}, NULL)",
+        low20=f"IF({BAR_NO} >= 20, {trailing('min(close_price)', 20)}, NULL)",
+    )
+    yearly = with_earlier_extremes(recent, "close_price", _YEAR_DAYS, high52w="max", low52w="min")
+    return yearly.selectExpr(
         *BAR_KEY,
         "high20",
         "low20",

@@ -5,7 +5,6 @@ from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterbell.functions.indicators import (
     PRICE_SPANS,
@@ -17,10 +16,14 @@ from afterbell.functions.indicators import (
     stochastic_kd,
     volume_ma,
 )
-from afterbell.functions.sql import exceeds, exprs, labels_where, rows_of, summarize, with_columns
+from afterbell.functions.sql import exceeds, labels_where, rows_of, summarize, with_columns
 from afterbell.functions.windows import BAR_NO, following, previous, running
 from afterbell.operators.bars import scan_history, select_as_of
-from afterbell.operators.indicators import last_indicators, with_indicators
+from afterbell.operators.indicators import (
+    last_indicators,
+    with_current_and_previous,
+    with_indicators,
+)
 from afterbell.operators.ranking import exact_median, with_place
 from afterbell.operators.securities import keep_listed
 from afterbell.schemas import BAR_KEY
@@ -62,38 +65,40 @@ def screen_signals(bars: DataFrame, securities: DataFrame, as_of: date) -> DataF
     return with_place(scored, descending=["score", "amount"], tie_break="stock_id")
 
 
-def _crossings(lines: DataFrame, *carried: str) -> DataFrame:
-    above = {f"{name}_above": exceeds(*pair) for name, pair in CROSSING_LINES.items()}
-    before = {f"was_{name}": previous(name) for name in above}
+def _crossings(bars: DataFrame, *carried: str) -> DataFrame:
+    windowed = [line for name in ("kd", "mtm", "ma") for line in CROSSING_LINES[name]]
+    lines = with_indicators(bars, stochastic_kd(), momentum(), price_ma([5, 20])).selectExpr(
+        *bars.columns, *windowed, *(f"{previous(line)} AS previous_{line}" for line in windowed)
+    )
     sides = rows_of(
-        {"indicator": f"'{name}'", "above": f"{name}_above", "was_above": f"was_{name}_above"}
-        for name in CROSSING_LINES
+        {
+            "indicator": f"'{name}'",
+            "above": exceeds(fast, slow),
+            "was_above": exceeds(f"previous_{fast}", f"previous_{slow}"),
+        }
+        for name, (fast, slow) in CROSSING_LINES.items()
     )
     return (
-        with_columns(with_columns(lines, **above), **before)
+        with_current_and_previous(lines, macd(), rsi())
         .selectExpr(*BAR_KEY, *carried, sides)
         .where("above != was_above")
         .selectExpr(*BAR_KEY, "indicator", "IF(above, 'golden', 'death') AS crossing", *carried)
     )
 
 
-def _with_crossing_lines(bars: DataFrame) -> DataFrame:
-    return with_indicators(bars, stochastic_kd(), macd(), momentum(), rsi(), price_ma([5, 20]))
-
-
 def crossovers(bars: DataFrame) -> DataFrame:
     """Every bar at which a fast line rises above its slow line (golden) or stops being so (death).
 
     Both lines must exist on the bar before, so the end of the warm-up is no event.
     """
-    return _crossings(_with_crossing_lines(bars), "close_price")
+    return _crossings(bars, "close_price")
 
 
 def crossover_outcomes(bars: DataFrame, horizons: Sequence[int] = (5, 20, 60)) -> DataFrame:
     """The mean, median and share of gains of the returns some bars after each kind of crossing."""
     close = "IF(close_price > 0, close_price, NULL)"
     returns = {f"return{n}": f"{following(close, n)} / {close} - 1" for n in horizons}
-    events = _crossings(with_columns(_with_crossing_lines(bars), **returns), *returns)
+    events = _crossings(with_columns(bars, **returns), *returns)
     by_horizon = rows_of({"horizon": str(n), "outcome": f"return{n}"} for n in horizons)
     outcomes = (
         materialize(events.drop(*BAR_KEY), "crossings")

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.functions import indicators as definitions
-from afterbell.functions.calendar import distinct_dates
 from afterbell.operators import securities as master
 from afterbell.operators.bars import first_bars
 from afterbell.operators.indicators import INDICATOR_INPUTS, indicator_lines
@@ -113,9 +112,8 @@ def advance_indicator_state(
     spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT_DATE
 ) -> DataFrame:
     """Save each stock's MACD and RSI state at a cut date, and continue it over the later bars."""
-    stored = read_table(spark, data_dir, "price_bars")
-    bars = first_bars(stored, "close_price")
+    bars = _bars(spark, data_dir, "close_price")
     state = IndicatorState(new_warehouse(spark, data_dir))
     state.start(bars, cut)
-    state.advance(bars, cut, through=max(distinct_dates(stored), default=cut))
+    state.advance(bars, cut)
     return state.lines.read()

@@ -6,8 +6,9 @@ Every query returns the table that its job maintains, as it stands after the las
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.operators.bars import first_bars
+from afterbell.operators.indicators import INDICATOR_INPUTS
 from afterbell.queries.workspace import new_landing, new_warehouse
-from afterbell.schemas import BARS
+from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS
 from afterbell.sources.export import read_table, read_tables
 from afterbell.streaming.indicators import BandAlertStream, LatestIndicatorStream
 from afterbell.streaming.monitoring import CompletenessStream, ErrorBurstStream
@@ -15,6 +16,10 @@ from afterbell.streaming.prices import CorrectionStream, FeedFileStream, QuoteSt
 from afterbell.streaming.runner import replay_files, replay_tables
 
 
+def _stored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "price_bars").select("bar_id", *BAR_KEY, *columns)
+
+
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both markets' files as they land, each exactly once."""
     landing = new_landing(spark)
@@ -33,14 +38,15 @@ def stream_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep corrected bars current from the bar and correction streams, in either order."""
     job = CorrectionStream(new_warehouse(spark, data_dir))
-    replay_tables(spark, read_tables(spark, data_dir, "price_bars", "bar_corrections"), job.start)
+    stored = _stored(spark, data_dir, *BAR_VALUES)
+    replay_tables(spark, [stored, read_table(spark, data_dir, "bar_corrections")], job.start)
     return job.table.read()
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listed stock's latest indicator row current as bars arrive, late ones included."""
     job = LatestIndicatorStream(new_warehouse(spark, data_dir, "securities"))
-    replay_tables(spark, read_tables(spark, data_dir, "price_bars"), job.start)
+    replay_tables(spark, [_stored(spark, data_dir, *INDICATOR_INPUTS)], job.start)
     return job.table.read()
 
 
@@ -55,7 +61,7 @@ def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count live, per trade date, the rows and stocks that arrived, late and unknown ones too."""
     job = CompletenessStream(new_warehouse(spark, data_dir, "securities"))
-    replay_tables(spark, read_tables(spark, data_dir, "price_bars"), job.start)
+    replay_tables(spark, [_stored(spark, data_dir, "loaded_at")], job.start)
     return job.table.read()
 
 

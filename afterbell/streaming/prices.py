@@ -95,34 +95,38 @@ class QuoteStream:
 class CorrectionStream:
     """Keeps the corrected form of every bar that has a correction, whichever arrived first.
 
-    Bars and corrections are appended to one dated journal, from which a batch's dates are then
+    Bars and corrections are appended to dated journals, from which a batch's dates are then
     recomputed. Both carry ids, so an entry that was journalled twice counts once.
     """
 
     def __init__(self, warehouse: Warehouse):
-        bar = {**KEYED, "bar_id": "bigint", **typed("double", *BAR_VALUES)}
+        values = typed("double", *BAR_VALUES)
+        bar = KEYED | {"bar_id": "bigint"} | values
         self.table = warehouse.dated_table("overridden_bars", bar | {"corrections": "bigint"})
-        self._journal = warehouse.dated_table("bar_journal", bar | {"correction_id": "bigint"})
+        self._bars = warehouse.dated_table("bar_journal", bar)
+        self._corrections = warehouse.dated_table(
+            "correction_journal", KEYED | {"correction_id": "bigint"} | values
+        )
         self._warehouse = warehouse
 
     def start(
         self, stored: DataFrame, corrections: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume reading the streams of stored rows and of corrections."""
-        both = stored.unionByName(corrections.dropna(subset=BAR_KEY), allowMissingColumns=True)
-        entries = both.select(*self._journal.columns)
+        keyed = corrections.dropna(subset=BAR_KEY).select(*self._corrections.columns)
+        entries = stored.select(*self._bars.columns).unionByName(keyed, allowMissingColumns=True)
         return start_batches(self._warehouse, "corrections", entries, self.process, interval)
 
     def process(self, entries: DataFrame, batch_id: int) -> None:
-        """Journal one batch and bring its dates up to date."""
-        dates, _ = run_together(
+        """Journal one batch of bars and corrections, and bring its dates up to date."""
+        dates, *_ = run_together(
             self._warehouse.spark,
             lambda: distinct_dates(entries),
-            lambda: self._journal.append(entries),
-        )
-        journal = self._journal.read_dates(dates)
-        corrections = journal.where("correction_id IS NOT NULL").distinct()
-        bars = first_bars(journal.where("bar_id IS NOT NULL"), "bar_id", *BAR_VALUES).join(
-            journal.where("correction_id IS NOT NULL").select(*BAR_KEY), BAR_KEY, "left_semi"
+            lambda: self._bars.append(entries.where("bar_id IS NOT NULL")),
+            lambda: self._corrections.append(entries.where("correction_id IS NOT NULL")),
         )
-        self.table.replace_dates(overridden_bars(bars, corrections), dates)
+        corrections = self._corrections.read_dates(dates)
+        bars = first_bars(self._bars.read_dates(dates), "bar_id", *BAR_VALUES)
+        # While the corrections are few, Spark moves this join ahead of the bars' shuffle.
+        concerned = bars.join(corrections, BAR_KEY, "left_semi")
+        self.table.replace_dates(overridden_bars(concerned, corrections.distinct()), dates)
