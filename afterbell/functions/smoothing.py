@@ -166,9 +166,7 @@ def _advance(
 
 def _stock_bounds(bars: pa.Table) -> np.ndarray:
     """The row at which each stock starts, followed by the number of rows."""
-    codes = bars["stock_id"]
-    changes = np.flatnonzero(pc.not_equal(codes[1:], codes[:-1]).to_numpy()) + 1
-    return np.concatenate([[0], changes, [len(bars)]])
+    return np.append(np.flatnonzero(bars["bar_no"].to_numpy() == 1), len(bars))
 
 
 def _whole_stocks(batches: Batches) -> Iterator[pa.Table]:
@@ -192,7 +190,7 @@ def _as_struct(state: State) -> pa.Array:
 
 
 def continued_states(averages: Sequence[Averages], with_previous: bool, batches: Batches) -> Batches:
-    """Append the ``state`` after each bar to bars sorted by stock and date.
+    """Append the ``state`` after each bar. Bars come stock by stock, in ``bar_no`` order.
 
     If the bars have a ``saved`` state, each stock continues from it. ``with_previous`` also appends
     the ``previous_state``, that of the row before, which is null on a stock's first row.
@@ -217,9 +215,9 @@ def continued_states(averages: Sequence[Averages], with_previous: bool, batches:
 
 
 def restarted_states(averages: Sequence[Averages], lookback_days: int, batches: Batches) -> Batches:
-    """Of bars sorted by stock and date, the ``wanted`` ones, each with a ``state`` of its own.
+    """Keep the ``wanted`` bars, each with a ``state`` started ``lookback_days`` before it.
 
-    That state starts afresh ``lookback_days`` before the bar.
+    Bars come stock by stock, in ``bar_no`` order.
     """
     for bars in _whole_stocks(batches):
         lengths = np.diff(_stock_bounds(bars))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from afterbell.functions.sql import labels_where, named, summarize, with_columns
 from afterbell.operators.series import CERTAIN_SHARES, PRICE_CHANGE
+from afterbell.operators.skew import salted_join
 from afterbell.schemas import BAR_KEY, BAR_VALUES
 
 
@@ -45,6 +46,34 @@ def overridden_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
     return _overridden(bars, corrections, "inner")
 
 
+def audit_corrections(bars: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The ``outcome`` of every correction, and the ``changed_fields`` of its bar that are its doing.
+
+    The outcome is the first that applies of no_key, no_values, no_bar, superseded (later ones set
+    all its cells again), no_change (the bar had these values) and applied.
+    """
+    last_ids = {
+        f"last_{name}": f"max(correction_id) FILTER (WHERE {name} IS NOT NULL)"
+        for name in BAR_VALUES
+    }
+    stored = bars.selectExpr(*BAR_KEY, f"struct({', '.join(BAR_VALUES)}) AS bar")
+    targets = summarize(corrections, BAR_KEY, **last_ids).join(stored, BAR_KEY)
+    changes = labels_where(
+        {n: f"correction_id = last_{n} AND {n} != bar.{n}" for n in sorted(BAR_VALUES)}
+    )
+    outcome = f"""CASE
+        WHEN stock_id IS NULL OR trade_date IS NULL THEN 'no_key'
+        WHEN coalesce({', '.join(BAR_VALUES)}) IS NULL THEN 'no_values'
+        WHEN bar IS NULL THEN 'no_bar'
+        WHEN (correction_id IN ({', '.join(last_ids)})) IS NOT TRUE THEN 'superseded'
+        WHEN changed_fields = '' THEN 'no_change'
+        ELSE 'applied' END"""
+    matched = salted_join(corrections, targets, BAR_KEY, spread_by="correction_id", how="left")
+    return with_columns(matched, changed_fields=f"array_join({changes}, ',')").selectExpr(
+        "correction_id", *BAR_KEY, f"{outcome} AS outcome", "changed_fields"
+    )
+
+
 def bars_as_known(stored: DataFrame, corrections: DataFrame, moment: datetime) -> DataFrame:
     """The corrected bars as they stood at a local time, and whether they were ``restated`` since.
 

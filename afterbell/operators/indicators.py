@@ -61,11 +61,12 @@ def _with_states(
 ) -> DataFrame:
     """Stream each stock's bars in date order through a function that appends the named states.
 
-    Spark reuses the shuffle and sort of windows before this step, but not for windows after it.
+    The window that numbers the bars keeps each stock within one task, however the query is
+    re-planned. It shares the shuffle of earlier windows; later ones need a shuffle of their own.
     """
     states = ddl({name: f"struct<{ddl(state_columns(averages))}>" for name in names})
-    in_order = bars.repartition("stock_id").sortWithinPartitions(*BAR_KEY)
-    return in_order.mapInArrow(append, f"{ddl(dict(bars.dtypes))}, {states}")
+    in_order = with_columns(bars, bar_no=BAR_NO).sortWithinPartitions(*BAR_KEY)
+    return in_order.mapInArrow(append, f"{ddl(dict(in_order.dtypes))}, {states}")
 
 
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:

@@ -34,6 +34,24 @@ def harmonize_units(bars: DataFrame) -> DataFrame:
     )
 
 
+def market_transfers(bars: DataFrame) -> DataFrame:
+    """The bars that come from another market than the stock's last bar with a known market.
+
+    There the stored volume jumps between lots and shares, so volume averages that span the date mix
+    the two units. ``volume_factor`` converts earlier volumes into the new unit.
+    """
+    market = f"""CASE WHEN {FROM_LISTED_FEED} THEN '{LISTED_FEED}'
+                      WHEN direction IS NOT NULL THEN '{OTC_FEED}' END"""
+    known = with_columns(bars, to_market=market).where("to_market IS NOT NULL")
+    return known.selectExpr(
+        *BAR_KEY,
+        f"{previous('trade_date')} AS previous_date",
+        f"{previous('to_market')} AS from_market",
+        "to_market",
+        f"IF(to_market = '{LISTED_FEED}', {SHARES_PER_LOT}, 1 / {SHARES_PER_LOT}) AS volume_factor",
+    ).where("from_market != to_market")
+
+
 def amplitude_and_extent(bars: DataFrame) -> DataFrame:
     """The day's range and the day's change, in percent of the last real close before it."""
     base = "IF(close_price > 0, previous_close, NULL)"

@@ -71,13 +71,13 @@ def load_files(
     ingest_files(warehouse, landing.read(feed_dates), warehouse.bars.append_new, feed_dates, compat)
 
 
-def reload_date(warehouse: Warehouse, landing: Landing, day: date) -> None:
+def reload_date(warehouse: Warehouse, landing: Landing, day: date, compat: bool = False) -> None:
     """Replace all stored rows of a date, in one write, by that date's bars in its landed files."""
 
     def replace_date(bars: DataFrame) -> None:
         warehouse.bars.replace_dates(bars, [day])
 
-    ingest_files(warehouse, landing.read([day]), replace_date, [day])
+    ingest_files(warehouse, landing.read([day]), replace_date, [day], compat)
 
 
 def quarantine_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -> DatedTable:

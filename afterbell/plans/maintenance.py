@@ -24,6 +24,14 @@ from afterbell.sources.scratch import materialize
 from afterbell.sources.tables import DatedTable, grain_for
 from afterbell.sources.warehouse import Warehouse
 
+# The exported tables that a warehouse can start from, with their names there.
+IMPORTABLE_TABLES = {
+    "price_bars": "bars",
+    "securities": "securities",
+    "bar_corrections": "corrections",
+    "run_log": "run_log",
+}
+
 
 def warehouse_for(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     """A warehouse whose folder grain suits the size of an export's price table."""
@@ -33,16 +41,11 @@ def warehouse_for(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
 
 def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
     """Replace warehouse tables by the named tables of an export; of a repeated bar, the first."""
-    targets = {
-        "price_bars": warehouse.bars,
-        "securities": warehouse.securities,
-        "bar_corrections": warehouse.corrections,
-        "run_log": warehouse.run_log,
-    }
 
     def import_table(name: str) -> None:
         rows = read_table(warehouse.spark, data_dir, name)
-        targets[name].replace(dedupe_bars(rows) if name == "price_bars" else rows)
+        table = getattr(warehouse, IMPORTABLE_TABLES[name])
+        table.replace(dedupe_bars(rows) if name == "price_bars" else rows)
 
     run_together(warehouse.spark, *(partial(import_table, name) for name in names))
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from afterbell.operators import completeness
 from afterbell.plans.daily import dates_to_run, run_daily, run_totals
 from afterbell.plans.loading import reload_date
+from afterbell.plans.maintenance import IMPORTABLE_TABLES
 from afterbell.queries.workspace import DEFAULT_RUN_DATE, new_landing, new_site, new_warehouse
 from afterbell.session import run_together
 from afterbell.sources.export import read_table, read_tables
 
-_DAILY_TABLES = ("price_bars", "securities", "bar_corrections", "run_log")
-
 
 class _Stopped(Exception):
     """Ends a run on purpose."""
@@ -27,7 +26,7 @@ def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed files, run the daily job, and return the indicator table that it wrote."""
     files = read_table(spark, data_dir, "feed_files")
-    warehouse, landing = new_site(spark, data_dir, files, _DAILY_TABLES)
+    warehouse, landing = new_site(spark, data_dir, files, IMPORTABLE_TABLES)
     run_daily(spark, landing.path, warehouse.root)
     return warehouse.indicators.read()
 
@@ -38,7 +37,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the tables' totals for each date that was pending, which must be those of a clean run.
     """
     files = read_table(spark, data_dir, "feed_files")
-    warehouse, landing = new_site(spark, data_dir, files, _DAILY_TABLES)
+    warehouse, landing = new_site(spark, data_dir, files, IMPORTABLE_TABLES)
     pending = dates_to_run(warehouse, landing)
 
     def stop_before_indicators(finished_step: str) -> None:

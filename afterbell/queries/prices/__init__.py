@@ -27,6 +27,12 @@ def correct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.write_corrected(new_warehouse(spark, data_dir), *tables).read()
 
 
+def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each issued correction, so that those without effect can be followed up."""
+    stored, issued = read_tables(spark, data_dir, "price_bars", "bar_corrections")
+    return corrections.audit_corrections(first_bars(stored, *BAR_VALUES), issued)
+
+
 def rule_based_price_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the price table with self-evident misprints repaired, naming each bar's repairs."""
     stored = read_table(spark, data_dir, "price_bars")
@@ -62,6 +68,11 @@ def harmonize_market_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.harmonize_units(dedupe_bars(read_table(spark, data_dir, "price_bars")))
 
 
+def market_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which a stock changed market, and its stored volume with it its unit."""
+    return series.market_transfers(dedupe_bars(read_table(spark, data_dir, "price_bars")))
+
+
 def amplitude_and_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two columns that the loaders leave empty: the day's range and change, in percent."""
     stored = read_table(spark, data_dir, "price_bars")

@@ -1,6 +1,6 @@
 """Defaults and working folders shared by the queries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ def new_landing(spark: SparkSession, files: DataFrame | None = None) -> Landing:
 
 
 def new_site(
-    spark: SparkSession, data_dir: str, files: DataFrame, imported: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, files: DataFrame, imported: Iterable[str] = ()
 ) -> tuple[Warehouse, Landing]:
     """``new_warehouse`` and ``new_landing``, set up side by side."""
     warehouse, landing = run_together(
