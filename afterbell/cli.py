@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from afterbell.plans import daily, maintenance
-from afterbell.plans.indicators import backfill_indicators
+from afterbell.plans.indicators import backfill_indicators, refresh_indicators
 from afterbell.queries.catalog import all_queries
 from afterbell.session import build_session
 from afterbell.sources.export import read_table
@@ -59,6 +59,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill_indicators(warehouse, warehouse.bars.read(), warehouse.securities.read(), args.compat)
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply all corrections, and recompute the earlier indicator rows that they affect."""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = (warehouse.bars, warehouse.corrections, warehouse.securities)
+    # Indicators come first: once the bars are corrected, nothing shows which of them changed.
+    refresh_indicators(warehouse, *(table.read() for table in tables))
+    maintenance.apply_corrections(warehouse)
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair self-evident misprints in the price table by rule."""
     changed = maintenance.apply_repair_rules(Warehouse(spark, args.warehouse))
@@ -114,6 +123,7 @@ _COMMANDS = {
     "redo": (_redo, ["--landing", "--warehouse", "--date", "--compat"]),
     "indicators": (_indicators, ["--warehouse", "--date", "--compat"]),
     "backfill": (_backfill, ["--warehouse", "--compat"]),
+    "correct": (_correct, ["--warehouse"]),
     "repair": (_repair, ["--warehouse"]),
     "report": (_report, ["--warehouse", "--date"]),
     "watch": (_watch, ["--landing", "--warehouse", "--interval"]),

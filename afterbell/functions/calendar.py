@@ -24,8 +24,10 @@ def distinct_dates(rows: DataFrame, column: str = "trade_date") -> list[date]:
 
 
 def date_rows(spark: SparkSession, days: list[date], column: str = "trade_date") -> DataFrame:
-    """One row for each of the dates."""
-    return spark.sql(f"SELECT explode({date_array(days)}) AS {column}")
+    """One row for each of the dates, with a task for about every month of them."""
+    count = len(set(days))
+    positions = spark.range(count, numPartitions=1 + count // 30)
+    return positions.selectExpr(f"{date_array(days)}[int(id)] AS {column}")
 
 
 def fill_calendar(daily: DataFrame, column: str, lead_in_days: int = 0) -> DataFrame:

@@ -39,7 +39,7 @@ def listed_quote_cells(message: str) -> dict[str, str]:
     """
     first_label, *later_labels = LISTED_LABELS
     pattern = (
-        rf"(?s)\AStock_ID:(?>(.*?), the_dt:(\d{{4}}-\d\d-\d\d), {first_label}:)"
+        rf"(?s)\AStock_ID:(?>(.*?), the_dt:((?!0000)\d{{4}}-\d\d-\d\d), {first_label}:)"
         + "".join(f"(?>(.*?),{label}:)" for label in later_labels)
         + r"(.*)\z"
     )

@@ -97,7 +97,7 @@ def _market_days(priced: DataFrame, securities: DataFrame, smoothing_days: int)
     ).select("trade_date", "stocks", "mean_return", *_REGIME_WEIGHTS)
 
 
-def label_regimes(priced: DataFrame, securities: DataFrame, smoothing_days: int = 5) -> DataFrame:
+def label_regimes(priced: DataFrame, securities: DataFrame, smoothing_days: int = 10) -> DataFrame:
     """Label every trading day of the listed market ``calm`` or ``stormy``.
 
     A day is described by how far stocks and the market moved over the last few days, how one-sided

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterbell.functions.calendar import TradingCalendar, date_rows, distinct_dates, fill_calendar
 from afterbell.functions.sql import (
@@ -154,8 +155,9 @@ def daily_report(
         ["trade_date"],
         **{table: f"coalesce(sum({table}), 0)" for table in _EXPECTED_MARKET},
     )
+    # A holiday would miss every stock, so it is left out first. There is one count per date.
     missing = missing_stocks(stored, indicators, securities, dates).join(
-        counts.where("bars > 0").hint("broadcast"), "trade_date", "left_semi"
+        F.broadcast(counts.where("bars > 0")), "trade_date", "left_semi"
     )
     misses = summarize(
         missing_summary(missing), ["trade_date"], misses="sort_array(collect_list(line))"

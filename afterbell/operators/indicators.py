@@ -194,7 +194,8 @@ def rows_after_corrections(
     bars: DataFrame, corrections: DataFrame, securities: DataFrame
 ) -> DataFrame:
     """The indicator rows whose look-back holds a bar that the corrections really change."""
-    affected = bars.join(keep_listed(corrections, securities), "stock_id", "left_semi")
+    codes = keep_listed(corrections.select("stock_id").distinct(), securities)
+    affected = bars.join(codes, "stock_id", "left_semi")
     marked = with_columns(
         correct_bars(affected, corrections),
         last_change=running("max(IF(corrected, trade_date, NULL))"),

@@ -24,8 +24,7 @@ def select_universe(securities: DataFrame, market: str | None = LISTED_MARKET) -
 
 def keep_listed(bars: DataFrame, securities: DataFrame) -> DataFrame:
     """The rows of listed stocks, the only ones that get stored indicators."""
-    listed = securities.where(f"market = '{LISTED_MARKET}'").select("stock_id")
-    return bars.join(listed, "stock_id", "left_semi")
+    return bars.join(select_universe(securities), "stock_id", "left_semi")
 
 
 def master_row_counts(securities: DataFrame) -> DataFrame:

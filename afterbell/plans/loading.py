@@ -39,26 +39,29 @@ def log_rejects(
 def ingest_files(
     warehouse: Warehouse,
     files: DataFrame,
-    store_bars: Callable[[DataFrame], None],
+    store_bars: Callable[[DataFrame, list[date]], None],
     feed_dates: Collection[date] | None = None,
     compat: bool = False,
-) -> None:
+) -> list[date]:
     """Decode feed files once, and send each part of them where it belongs.
 
-    Files of the wrong shape are reported, records that do not convert are logged, and one bar per
-    stock and date, of both markets together, is handed to ``store_bars``.
+    Files of the wrong shape are reported and records that do not convert are logged. One bar per
+    stock and date, of both markets together, goes to ``store_bars`` along with the records' trade
+    dates. These are also returned; they need not be the dates of the files' folders.
     """
     securities = warehouse.securities.read()
     with cached(decode_files(files)) as decoded:
         skipped = decoded.where("status != 'ok'").select(*warehouse.skipped_files.columns)
         records = convert_records(read_listed_quotes(decoded), read_otc_quotes(decoded), compat)
         with cached(records):
+            trade_dates = distinct_dates(records)
             run_together(
                 warehouse.spark,
-                lambda: store_bars(first_filed_bars(accepted(records), securities)),
+                lambda: store_bars(first_filed_bars(accepted(records), securities), trade_dates),
                 lambda: log_rejects(warehouse, records, feed_dates),
                 lambda: warehouse.skipped_files.append_new(skipped, feed_dates),
             )
+    return trade_dates
 
 
 def load_files(
@@ -66,15 +69,19 @@ def load_files(
     landing: Landing,
     feed_dates: Collection[date] | None = None,
     compat: bool = False,
-) -> None:
-    """Add the bars of the landed files of some or all dates. A bar that is stored already stays."""
-    ingest_files(warehouse, landing.read(feed_dates), warehouse.bars.append_new, feed_dates, compat)
+) -> list[date]:
+    """Add the bars of the landed files of some or all dates, and return their trade dates.
+
+    A bar that is stored already stays as it is.
+    """
+    files = landing.read(feed_dates)
+    return ingest_files(warehouse, files, warehouse.bars.append_new, feed_dates, compat)
 
 
 def reload_date(warehouse: Warehouse, landing: Landing, day: date, compat: bool = False) -> None:
     """Replace all stored rows of a date, in one write, by that date's bars in its landed files."""
 
-    def replace_date(bars: DataFrame) -> None:
+    def replace_date(bars: DataFrame, _: list[date]) -> None:
         warehouse.bars.replace_dates(bars, [day])
 
     ingest_files(warehouse, landing.read([day]), replace_date, [day], compat)
@@ -84,7 +91,7 @@ def quarantine_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -
     """Store good quotes as ``converted_quotes``; log the rest and keep them in the returned table."""
     key = ["market", "quote_id"]
     good = warehouse.dated_table("converted_quotes", {**_QUOTE, **BARS}, key, "feed_date")
-    quarantine = warehouse.dated_table("quarantine", _QUARANTINE, key, "feed_date")
+    quarantine = warehouse.dated_table("quarantine", _QUARANTINE, key, "feed_date", sparse=True)
     with cached(convert_quotes(listed, otc)) as converted:
         run_together(
             warehouse.spark,

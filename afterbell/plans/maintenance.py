@@ -1,6 +1,7 @@
 """Setting up a warehouse, and keeping its price table and security master in order."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +51,24 @@ def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
     run_together(warehouse.spark, *(partial(import_table, name) for name in names))
 
 
-def apply_corrections(warehouse: Warehouse) -> None:
-    """Bring the price table in line with all corrections, rewriting only folders that change."""
-    corrections = warehouse.corrections.read()
-    candidates = warehouse.bars.read_dates(distinct_dates(corrections))
-    warehouse.bars.upsert(overridden_bars(candidates, corrections).where("corrected"))
+def apply_corrections(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
+    """Bring the bars of some or all dates in line with the corrections.
+
+    Only folders in which a value really changes are rewritten.
+    """
+    bars = warehouse.bars.read() if dates is None else warehouse.bars.read_dates(dates)
+    warehouse.bars.upsert(overridden_bars(bars, warehouse.corrections.read()).where("corrected"))
+
+
+def catch_up_corrections(warehouse: Warehouse, loaded_dates: Collection[date]) -> None:
+    """Keep all corrections applied without reading the whole price table every day.
+
+    Only two kinds of dates can be out of line: those just loaded, and those with a new correction.
+    """
+    seen = warehouse.seen_corrections
+    new = warehouse.corrections.read().join(seen.read(), "correction_id", "left_anti")
+    apply_corrections(warehouse, {*loaded_dates, *distinct_dates(new)})
+    seen.append(new)
 
 
 def apply_repair_rules(warehouse: Warehouse, rules: Sequence[Rule] = REPAIR_RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 -- The price table's errors; those that show a listed quote have its code, date and eight cells.
-SELECT log_time, message, head.code AS stock_id, try_cast(head.day AS DATE) AS trade_date,
+SELECT log_time, message, head.code AS stock_id,
+    if(head.day >= '0001', try_cast(head.day AS DATE), NULL) AS trade_date,
     [tail.a, tail.b, tail.c, tail.d, tail.e, tail.f, tail.g, tail.h] AS cells
 FROM (
     SELECT *,

@@ -13,6 +13,7 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Bars are narrow and indicators cost far more CPU than bytes, so small partitions pay off.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job generates more classes than the default cache holds, and each restarted stream

@@ -6,7 +6,8 @@ lost executor or a failed job leaves them as they were. A table takes one writer
 """
 
 import random
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,8 @@ from afterbell.schemas import Columns, ddl
 from afterbell.session import cached
 from afterbell.sources.filesystem import Folder
 
-GRAINS = ("day", "month")
+# The spans of time that one folder can hold, from fine to coarse.
+GRAINS = ("day", "month", "year")
 
 # From this size on, a table of a few years fills at least one 128 MB file per day.
 _DAY_GRAIN_BYTES = 64 * 2**30
@@ -62,15 +64,15 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored, rows)``."""
-        self.replace(combine(self.read(), rows))
+        with cached(rows):
+            self.replace(combine(self.read(), rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, replacing those with the same key and leaving the rest."""
 
         def overlay(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return stored.join(incoming.select(*self.key), self.key, "left_anti").unionByName(
-                incoming
-            )
+            others = stored.join(incoming.select(*self.key), self.key, "left_anti")
+            return others.unionByName(incoming)
 
         self.merge(rows.select(*self.columns), overlay)
 
@@ -79,7 +81,8 @@ class Table:
         return "version", "'current'"
 
     def _arrange(self, rows: DataFrame, partition: str) -> DataFrame:
-        return rows
+        """Distribute rows so that they make files of a good size."""
+        return rows.hint("rebalance")
 
     def _folders(self) -> list[str]:
         return sorted(self._root.names())
@@ -109,10 +112,11 @@ class Table:
 
 
 class DatedTable(Table):
-    """A table in one folder per day or month. Reads and writes touch only their dates' folders.
+    """A table in folders by date, of which a read or a write touches only those it concerns.
 
     ``grain`` applies to a new table; an existing one keeps the grain that its folders show.
-    Rows with the same key must have the same date, and no date may be null.
+    Rows with the same key must have the same date, and no date may be null. Where a write takes
+    optional ``dates``, they must include those of all its rows, and save a pass to find them.
     """
 
     def __init__(
@@ -132,11 +136,11 @@ class DatedTable(Table):
 
     @property
     def grain(self) -> str:
-        """Whether a folder holds a ``day`` or a ``month``."""
+        """The span of time that one folder holds."""
         return next(self._root.names(), self._initial_grain).partition("=")[0]
 
     def periods(self) -> list[date]:
-        """The first date of each stored day or month, in order, without reading any file."""
+        """The first date of each folder's span, in order, without reading any file."""
         return [date.fromisoformat(folder.partition("=")[2]) for folder in self._folders()]
 
     def read_range(self, first: date, last: date = date.max) -> DataFrame:
@@ -153,36 +157,43 @@ class DatedTable(Table):
         return self._scan(self._folders_of(dates)).where(date_among(self.date_column, dates))
 
     def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Add the rows whose key is not stored yet. Naming their ``dates`` saves a pass."""
-        if dates is None and self._folders():
-            with cached(rows):
-                return self.append_new(rows, distinct_dates(rows, self.date_column))
-        stored = self.read_dates(dates or []).select(*self.key)
-        self.append(rows.join(stored, self.key, "left_anti"))
+        """Add the rows whose key is not stored yet."""
+        with self._dates_of(rows, dates) as known_dates:
+            stored = self.read_dates(known_dates).select(*self.key)
+            self.append(rows.join(stored, self.key, "left_anti"))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of these dates. Rows of other dates are ignored."""
         folders = self._folders_of(dates)
         on_dates = date_among(self.date_column, dates)
-        neighbours = self._scan(folders if self.grain == "month" else []).where(f"NOT {on_dates}")
+        neighbours = self._scan([] if self.grain == "day" else folders).where(f"NOT {on_dates}")
         self._rewrite(folders, neighbours.unionByName(rows.where(on_dates).select(*self.columns)))
 
-    def merge(self, rows: DataFrame, combine: Combine) -> None:
+    def merge(
+        self, rows: DataFrame, combine: Combine, dates: Collection[date] | None = None
+    ) -> None:
         """Store ``combine(stored, rows)``, where ``stored`` is what the rows' folders hold."""
-        if not self._folders():
-            return self.write(combine(self._scan([]), rows))
-        with cached(rows):
-            folders = self._folders_of(distinct_dates(rows, self.date_column))
-            self.write(combine(self._scan(folders), rows))
+        with self._dates_of(rows, dates) as known_dates:
+            self.write(combine(self._scan(self._folders_of(known_dates)), rows))
+
+    @contextmanager
+    def _dates_of(
+        self, rows: DataFrame, dates: Collection[date] | None
+    ) -> Iterator[Collection[date]]:
+        """The dates on which stored rows can meet these, which stay cached if that took a pass."""
+        if dates is not None or not self._folders():
+            yield dates or []
+        else:
+            with cached(rows):
+                yield distinct_dates(rows, self.date_column)
 
     def _folders_of(self, dates: Collection[date]) -> list[str]:
         wanted = {_folder_name(grain, day) for grain in GRAINS for day in dates}
         return [folder for folder in self._folders() if folder in wanted]
 
     def _partitioning(self) -> tuple[str, str]:
-        if self.grain == "day":
-            return "day", self.date_column
-        return "month", f"trunc({self.date_column}, 'month')"
+        grain, day = self.grain, self.date_column
+        return grain, day if grain == "day" else f"trunc({day}, '{grain}')"
 
     def _arrange(self, rows: DataFrame, partition: str) -> DataFrame:
         # Rebalancing splits a large folder over many tasks and gives a small one a single file.
@@ -190,4 +201,5 @@ class DatedTable(Table):
 
 
 def _folder_name(grain: str, day: date) -> str:
-    return f"{grain}={day if grain == 'day' else day.replace(day=1)}"
+    first_days = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
+    return f"{grain}={first_days[grain]}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell import schemas
 from afterbell.schemas import BAR_KEY, Columns
-from afterbell.sources.tables import DatedTable, Table
+from afterbell.sources.tables import GRAINS, DatedTable, Table
 
 # ``source`` names the refused record, so that a repeated load can tell what is logged already.
 _ERROR_LOG = {**schemas.ERROR_LOG, "feed_date": "date", "source": "string"}
@@ -26,7 +26,7 @@ _REPORT = {"trade_date": "date", "line_no": "int", "line": "string"}
 class Warehouse:
     """The tables under ``root``. One that was never written reads as empty.
 
-    ``grain`` sets the folder size, day or month, of a new warehouse. Once the price table exists,
+    ``grain`` is the span of a folder in a new warehouse's price table. Once that table exists,
     further tables follow it.
     """
 
@@ -37,14 +37,17 @@ class Warehouse:
         self.grain = self.bars.grain
         self.indicators = self.dated_table("indicators", schemas.INDICATORS)
         self.error_log = self.dated_table(
-            "error_log", _ERROR_LOG, ["feed_date", "source"], "feed_date"
+            "error_log", _ERROR_LOG, ["feed_date", "source"], "feed_date", sparse=True
         )
         self.skipped_files = self.dated_table(
-            "skipped_files", _SKIPPED_FILES, ["feed_date", "file_name"], "feed_date"
+            "skipped_files", _SKIPPED_FILES, ["feed_date", "file_name"], "feed_date", sparse=True
         )
         self.report_lines = self.dated_table("report_lines", _REPORT, ["trade_date", "line_no"])
         self.securities = self.table("securities", schemas.SECURITIES, ["stock_id"])
         self.corrections = self.table("corrections", schemas.CORRECTIONS, ["correction_id"])
+        self.seen_corrections = self.table(
+            "seen_corrections", {"correction_id": "bigint"}, ["correction_id"]
+        )
         self.run_log = self.table("run_log", schemas.RUN_LOG, ["market", "trade_date"])
 
     def table(self, name: str, columns: Columns, key: list[str]) -> Table:
@@ -52,10 +55,19 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", columns, key)
 
     def dated_table(
-        self, name: str, columns: Columns, key: list[str] = BAR_KEY, date_column: str = "trade_date"
+        self,
+        name: str,
+        columns: Columns,
+        key: list[str] = BAR_KEY,
+        date_column: str = "trade_date",
+        sparse: bool = False,
     ) -> DatedTable:
-        """A further table that is replaceable by date."""
-        return DatedTable(self.spark, f"{self.root}/{name}", columns, key, date_column, self.grain)
+        """A further table that is replaceable by date.
+
+        A ``sparse`` one, with far fewer rows than there are bars, gets the next coarser grain.
+        """
+        grain = GRAINS[min(GRAINS.index(self.grain) + sparse, len(GRAINS) - 1)]
+        return DatedTable(self.spark, f"{self.root}/{name}", columns, key, date_column, grain)
 
     def write_reports(self, lines: DataFrame, dates: list[date]) -> None:
         """Store the dates' report lines, and as text under ``reports/trade_date=<date>/``."""

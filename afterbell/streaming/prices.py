@@ -1,6 +1,6 @@
 """Streams that keep a price table current. Each class exposes the ``table`` that it maintains."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +49,9 @@ class FeedFileStream:
         def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return dedupe_bars(stored.unionByName(incoming.select(*stored.columns)), FILE_ORDER)
 
-        store = partial(self.table.merge, combine=earliest)
+        def store(bars: DataFrame, trade_dates: list[date]) -> None:
+            self.table.merge(bars, earliest, trade_dates)
+
         ingest_files(self._warehouse, files.unionByName(self._landing.empty_files()), store)
 
 
@@ -102,10 +104,12 @@ class CorrectionStream:
     def __init__(self, warehouse: Warehouse):
         values = typed("double", *BAR_VALUES)
         bar = KEYED | {"bar_id": "bigint"} | values
-        self.table = warehouse.dated_table("overridden_bars", bar | {"corrections": "bigint"})
+        self.table = warehouse.dated_table(
+            "overridden_bars", bar | {"corrections": "bigint"}, sparse=True
+        )
         self._bars = warehouse.dated_table("bar_journal", bar)
         self._corrections = warehouse.dated_table(
-            "correction_journal", KEYED | {"correction_id": "bigint"} | values
+            "correction_journal", KEYED | {"correction_id": "bigint"} | values, sparse=True
         )
         self._warehouse = warehouse
 
@@ -128,5 +132,5 @@ class CorrectionStream:
         corrections = self._corrections.read_dates(dates)
         bars = first_bars(self._bars.read_dates(dates), "bar_id", *BAR_VALUES)
         # While the corrections are few, Spark moves this join ahead of the bars' shuffle.
-        concerned = bars.join(corrections, BAR_KEY, "left_semi")
+        concerned = bars.join(corrections.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
         self.table.replace_dates(overridden_bars(concerned, corrections.distinct()), dates)

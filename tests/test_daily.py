@@ -9,7 +9,7 @@ import pytest
 from afterbell.cli import main
 from afterbell.plans.daily import redo_date, run_daily
 from afterbell.plans.maintenance import IMPORTABLE_TABLES, import_tables
-from afterbell.schemas import OTC_MARKET
+from afterbell.schemas import CORRECTIONS, FEED_FILES, OTC_MARKET
 from afterbell.sources.export import read_table
 from afterbell.sources.landing import Landing
 from afterbell.sources.warehouse import Warehouse
@@ -21,6 +21,7 @@ from tests.builders import (
     csv_line,
     data_files,
     feed_file,
+    frame,
     json_file,
     json_record,
     numbered,
@@ -30,7 +31,7 @@ from tests.builders import (
     write_export,
 )
 
-MONDAY, HOLIDAY = RUN_DATE + timedelta(3), RUN_DATE + timedelta(4)
+MONDAY, HOLIDAY, WEDNESDAY = (RUN_DATE + timedelta(days) for days in (3, 4, 5))
 STEPS = ["load", "correct", "indicators", "report", "record"]
 
 
@@ -44,13 +45,14 @@ def export(tmp_path_factory):
         feed_file("OTC", MONDAY, ""),
         csv_file(HOLIDAY),
     ]
+    corrections = [correction("0050", day, close_price=105.0) for day in (MONDAY, WEDNESDAY)]
     return write_export(
         tmp_path_factory.mktemp("export"),
         price_bars=numbered("bar_id", [bar("0050", day, 100.0) for day in weekdays(30)]),
         securities=[security("0050"), security("1101")]
         + [security(code, OTC_MARKET) for code in ("6001", "6002")],
         feed_files=numbered("file_id", files),
-        bar_corrections=numbered("correction_id", [correction("0050", MONDAY, close_price=105.0)]),
+        bar_corrections=numbered("correction_id", corrections),
         run_log=[{"market": "TWSE", "trade_date": RUN_DATE}],
     )
 
@@ -120,6 +122,27 @@ def test_a_further_run_touches_no_file(spark, landing_dir, finished):
     assert data_files(finished.root) == before
 
 
+def test_the_next_run_applies_corrections_that_came_early_or_late(spark, finished, landing, tmp_path):
+    warehouse = Warehouse(spark, shutil.copytree(finished.root, tmp_path / "copy"))
+    late = correction("0050", RUN_DATE, close_price=115.0) | {"correction_id": 1}
+    warehouse.corrections.append(frame(spark, CORRECTIONS, [late]))
+    landing.land(frame(spark, FEED_FILES, [csv_file(WEDNESDAY, csv_line("0050")) | {"file_id": 99}]))
+    assert run_daily(spark, landing.path, warehouse.root).dates == [WEDNESDAY]
+    assert values(warehouse.indicators.read(), "trade_date", "price_ma5") == [
+        (MONDAY, 101.0),
+        (WEDNESDAY, 105.0),
+    ]
+
+
+def test_the_correct_command_mends_bars_and_stored_indicators(spark, finished, tmp_path):
+    warehouse = Warehouse(spark, shutil.copytree(finished.root, tmp_path / "copy"))
+    late = correction("0050", RUN_DATE, close_price=115.0) | {"correction_id": 99}
+    warehouse.corrections.append(frame(spark, CORRECTIONS, [late]))
+    main(["correct", "--warehouse", warehouse.root])
+    assert values(warehouse.bars.read_dates([RUN_DATE]), "close_price") == [115.0]
+    assert values(warehouse.indicators.read_dates([MONDAY]), "price_ma5") == [104.0]
+
+
 def test_stopping_after_every_step_in_turn_loses_and_doubles_nothing(
     spark, export, landing_dir, finished, tmp_path
 ):
