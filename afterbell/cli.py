@@ -113,7 +113,7 @@ _ARGUMENTS = {
     "--compat": {"action": "store_true", "help": "keep the conventions of older tables"},
     "--interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
     "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
-    "--set": {"action": "append", "default": [], "help": "a parameter, such as run_date=2024-12-12"},
+    "--set": {"action": "append", "default": [], "help": "a parameter, as in run_date=2024-12-12"},
 }
 
 _COMMANDS = {

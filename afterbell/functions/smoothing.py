@@ -189,7 +189,9 @@ def _as_struct(state: State) -> pa.Array:
     return pa.StructArray.from_arrays(list(state.values()), names=list(state))
 
 
-def continued_states(averages: Sequence[Averages], with_previous: bool, batches: Batches) -> Batches:
+def continued_states(
+    averages: Sequence[Averages], with_previous: bool, batches: Batches
+) -> Batches:
     """Append the ``state`` after each bar. Bars come stock by stock, in ``bar_no`` order.
 
     If the bars have a ``saved`` state, each stock continues from it. ``with_previous`` also appends
@@ -227,4 +229,5 @@ def restarted_states(averages: Sequence[Averages], lookback_days: int, batches:
         ends = np.flatnonzero(bars["wanted"].to_numpy())
         starts = np.searchsorted(timeline, timeline[ends] - lookback_days)
         states = _advance(averages, bars["close_price"].to_numpy(), starts, ends - starts + 1)
-        yield from bars.append_column("state", _as_struct(states)).filter(bars["wanted"]).to_batches()
+        with_states = bars.append_column("state", _as_struct(states))
+        yield from with_states.filter(bars["wanted"]).to_batches()

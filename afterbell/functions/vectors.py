@@ -57,7 +57,9 @@ def hash_profiles(calendar: np.ndarray, tables: int, bits: int, moves: pa.Array)
     )
 
 
-def _close_pairs(tile: pa.Table, vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(
+    tile: pa.Table, vectors: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the pairs, within the tile's block or across its two, with such a product."""
     blocks = tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
@@ -92,7 +94,9 @@ def spanning_links(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa
     return _pair_table(tile, stocks[roots != stocks], roots[roots != stocks])
 
 
-def partial_gram(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def partial_gram(
+    calendar: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The rows of a task's date-by-date Gram matrix, followed by the sum of its profiles."""
     total = None
     for batch in batches:

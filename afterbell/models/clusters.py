@@ -102,7 +102,7 @@ def label_regimes(priced: DataFrame, securities: DataFrame, smoothing_days: int
 
     A day is described by how far stocks and the market moved over the last few days, how one-sided
     advances and declines were, and where the indicators stand. Of two clusters, the more volatile
-    is stormy. The clusters are learned from the whole history: labels describe, they do not predict.
+    is stormy. Clusters are learned from the whole history: labels describe, they do not predict.
     """
     days = materialize(_market_days(priced, securities, smoothing_days), "market-days")
     cluster_no = _cluster_no(days, _REGIME_WEIGHTS, clusters=2)

@@ -38,7 +38,7 @@ _MIN_BUCKET_BITS = 4
 
 @dataclass(frozen=True)
 class ReturnProfiles:
-    """The eligible ``stocks`` with their dated returns as ``moves``, and all dates with a return."""
+    """The eligible ``stocks`` with their dated returns as ``moves``, and all dates of returns."""
 
     stocks: DataFrame
     calendar: np.ndarray
@@ -104,7 +104,7 @@ def correlated_pairs(
     """Pairs of stocks with their exact correlation, if it reaches the threshold.
 
     Random hyperplanes (Charikar, 2002) hash stocks into buckets, in enough tables that a pair right
-    at the threshold is missed at about ``miss_rate``; closer pairs are missed far less. Only 64-byte
+    at the threshold is missed at about ``miss_rate``, and a closer one far less. Only 64-byte
     sketches travel to the buckets, and only pairs with close sketches are checked in full.
     """
     differing = math.acos(threshold) / math.pi
@@ -162,7 +162,8 @@ def principal_factor(profiles: ReturnProfiles) -> DataFrame:
     partials = profiles.stocks.select("moves").mapInArrow(
         partial(vectors.partial_gram, profiles.calendar), "row_no bigint, cells array<double>"
     )
-    totals = dict(partials.groupBy("row_no").agg(Summarizer.sum(array_to_vector("cells"))).collect())
+    summed = partials.groupBy("row_no").agg(Summarizer.sum(array_to_vector("cells")))
+    totals = dict(summed.collect())
     if not totals:
         return profiles.stocks.selectExpr("stock_id", "0D AS loading", "0D AS explained_share")
     *gram, profile_sum = (totals[row_no].toArray() for row_no in sorted(totals))

@@ -34,7 +34,7 @@ _TYPICAL_LOG_VOLUME = (
     f"sort_array(array(log_volume, {previous('log_volume')}, {previous('log_volume', 2)}))[1]"
 )
 _VOLUME_SPANS = (1, 2, 5, 10, 20, 60)
-_VOLUME_FEATURES = {f"excess{span}": clipped(f"level{span} - typical", 1.5) for span in _VOLUME_SPANS}
+_VOLUME_FEATURES = {f"excess{n}": clipped(f"level{n} - typical", 1.5) for n in _VOLUME_SPANS}
 
 
 def _split(examples: DataFrame, split_date: date, purpose: str) -> tuple[DataFrame, DataFrame]:

@@ -29,7 +29,7 @@ class LinearModel:
 
 
 def clipped(value: str, limit: float) -> str:
-    """A feature kept within plus and minus the limit, so a misprint cannot steer a fit; null is 0."""
+    """A feature kept within the limit either way, so no misprint can steer a fit; null is 0."""
     return f"greatest(least(nanvl(coalesce({value}, 0D), 0D), {limit}D), -{limit}D)"
 
 
@@ -39,7 +39,8 @@ def with_feature_vector(rows: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _linear_model(fitted, features: list[str]) -> LinearModel:
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def fit_least_squares(examples: DataFrame, features: list[str], label: str) -> LinearModel:
@@ -53,7 +54,7 @@ def fit_least_squares(examples: DataFrame, features: list[str], label: str) -> L
 def fit_logistic(
     examples: DataFrame, features: list[str], share: str, weight: str = "1", penalty: float = 1.0
 ) -> LinearModel:
-    """Logistic regression for rows that stand for ``weight`` examples, a ``share`` of them positive.
+    """Logistic regression on rows that stand for ``weight`` examples, a ``share`` of them positive.
 
     Reweighted least squares takes a handful of passes where gradient methods take dozens. The ridge
     ``penalty`` fades as examples accumulate. With a single label there is nothing to learn, and

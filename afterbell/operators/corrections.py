@@ -47,7 +47,7 @@ def overridden_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def audit_corrections(bars: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ``outcome`` of every correction, and the ``changed_fields`` of its bar that are its doing.
+    """The ``outcome`` of every correction, and the ``changed_fields`` that are its doing.
 
     The outcome is the first that applies of no_key, no_values, no_bar, superseded (later ones set
     all its cells again), no_change (the bar had these values) and applied.

@@ -90,6 +90,9 @@ def limit_hits(otc_bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
         .where("close_price > 0 AND side IS NOT NULL")
         .where(calendar.are_adjacent("notice.trade_date", "trade_date"))
         .selectExpr(
-            *BAR_KEY, "side", "close_price", "IF(side = 'up', notice.up, notice.down) AS limit_price"
+            *BAR_KEY,
+            "side",
+            "close_price",
+            "IF(side = 'up', notice.up, notice.down) AS limit_price",
         )
     )

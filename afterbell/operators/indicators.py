@@ -82,7 +82,7 @@ def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
 
 
 def with_current_and_previous(bars: DataFrame, *recursive: Indicator) -> DataFrame:
-    """``with_indicators`` for MACD and RSI, plus each column's ``previous_`` value, one bar earlier.
+    """``with_indicators`` for MACD and RSI, plus each column's ``previous_`` value a bar earlier.
 
     This spares the shuffle that a ``lag`` over the result would take.
     """

@@ -133,7 +133,7 @@ def roll_up_bars(priced: DataFrame) -> DataFrame:
 
 
 def with_earlier_extremes(bars: DataFrame, column: str, days: int, **extremes: str) -> DataFrame:
-    """Add the named ``min`` or ``max`` of a column over the stock's bars 1 to ``days`` days earlier.
+    """Add the named ``min`` or ``max`` of a column over the bars 1 to ``days`` days earlier.
 
     A sliding frame would visit hundreds of bars for each bar. Instead, time is cut into blocks of
     that many days: the frame is this block before the day, plus the last block from the same day

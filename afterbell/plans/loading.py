@@ -88,7 +88,7 @@ def reload_date(warehouse: Warehouse, landing: Landing, day: date, compat: bool
 
 
 def quarantine_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -> DatedTable:
-    """Store good quotes as ``converted_quotes``; log the rest and keep them in the returned table."""
+    """Store good quotes as ``converted_quotes``; log the rest, and return the table of these."""
     key = ["market", "quote_id"]
     good = warehouse.dated_table("converted_quotes", {**_QUOTE, **BARS}, key, "feed_date")
     quarantine = warehouse.dated_table("quarantine", _QUARANTINE, key, "feed_date", sparse=True)

@@ -53,7 +53,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_totals(warehouse, pending)
 
 
-def rerun_logged_date(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
+def rerun_logged_date(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Redo one date of the price table from its landed files; returns every date's totals."""
     stored, files = read_tables(spark, data_dir, "price_bars", "feed_files")
     warehouse = new_warehouse(spark, data_dir, "securities")

@@ -40,12 +40,16 @@ def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return securities.select_universe(read_table(spark, data_dir, "securities"))
 
 
-def scan_history(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def scan_history(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """All stored rows of the 60 weeks up to the run date."""
     return bars.scan_history(read_table(spark, data_dir, "price_bars"), run_date)
 
 
-def select_as_of(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def select_as_of(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The bar that counts for each stock on the run date."""
     return bars.select_as_of(bars.dedupe_bars(read_table(spark, data_dir, "price_bars")), run_date)
 
@@ -65,7 +69,8 @@ def merge_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-history lines of all stocks in the indicator table's zero-filled 37-column form."""
-    inputs = bars.first_bars(read_table(spark, data_dir, "price_bars"), *indicators.INDICATOR_INPUTS)
+    stored = read_table(spark, data_dir, "price_bars")
+    inputs = bars.first_bars(stored, *indicators.INDICATOR_INPUTS)
     return indicators.finalize_indicators(indicators.with_indicators(inputs, *stored_indicators()))
 
 

@@ -25,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """A new path under ``spark.checkpoint.dir``, which only a local session may leave unset."""
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -22,7 +22,7 @@ from afterbell.streaming.runner import start_batches
 class LatestIndicatorStream:
     """Keeps the indicator row of each listed stock's own latest date.
 
-    Arriving bars are appended to a history, where the lowest ``bar_id`` counts however late or often
+    Arriving bars are appended to a history, where the lowest ``bar_id`` counts however late
     it comes. The stocks of a batch are then recomputed from their look-back.
     """
 

@@ -59,7 +59,8 @@ class QuoteStream:
     """Keeps the latest good quote of each stock and date, and counts its ``deliveries``."""
 
     def __init__(self, warehouse: Warehouse):
-        self._quote = BARS | {"received_at": "timestamp_ntz", "market": "string", "quote_id": "bigint"}
+        origin = {"received_at": "timestamp_ntz", "market": "string", "quote_id": "bigint"}
+        self._quote = BARS | origin
         counters = typed("bigint", "deliveries", "batch_id")
         self.table = warehouse.dated_table("quoted_bars", self._quote | counters)
         self._warehouse = warehouse

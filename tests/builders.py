@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.schemas import LISTED_MARKET, Columns
+from afterbell.schemas import LISTED_MARKET, PRICES, Columns, ddl
 from afterbell.sources.export import EXPORTED_TABLES, table_path
 
 RUN_DATE = date(2024, 12, 13)
@@ -32,8 +32,7 @@ def _arrow(columns: Columns, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, columns: Columns, rows: list[dict]) -> DataFrame:
     """A DataFrame of the given columns; those that a row does not name are null."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return spark.createDataFrame(_arrow(columns, rows), schema)
+    return spark.createDataFrame(_arrow(columns, rows), ddl(columns))
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
@@ -106,7 +105,7 @@ def correction(code: str | None, day: date | None, **changes) -> dict:
 def listed_quote(code: str | None, day: date = RUN_DATE, **changes) -> dict:
     """A valid raw listed quote."""
     delivery = {"feed_date": day, "received_at": at(day), "stock_id": code, "stock_name": "Alpha"}
-    prices = {"open_price": "100", "high_price": "101.5", "low_price": "99.5", "close_price": "100.5"}
+    prices = dict(zip(PRICES, ["100", "101.5", "99.5", "100.5"]))
     trading = {"volume": "12000", "amount": "1206000", "spread": "0.50", "trade_count": "35"}
     return delivery | prices | trading | changes
 
@@ -119,7 +118,7 @@ def roc(day: date) -> str:
 def otc_quote(code: str | None, day: date = RUN_DATE, **changes) -> dict:
     """A valid raw over-the-counter quote."""
     delivery = {"feed_date": day, "received_at": at(day), "stock_id": code, "stock_name": "Zeta"}
-    prices = {"open_price": "50.00", "high_price": "51", "low_price": "49.5", "close_price": "50.50"}
+    prices = dict(zip(PRICES, ["50.00", "51", "49.5", "50.50"]))
     trading = {"traded_shares": "2500", "amount": "126250", "trade_count": "7"}
     notices = {"price_change": "+0.50", "next_limit_up": "55.50", "next_limit_down": "45.45"}
     return delivery | prices | trading | notices | {"roc_date": roc(day)} | changes

@@ -39,7 +39,8 @@ def _walk(rng: random.Random, code: str, days: list[date], **changes) -> list[di
         before, close = close, round(close * (1 + rng.gauss(0, 0.02)), 2)
         volume = float(round(rng.lognormvariate(9, 1)))
         spread = round(close - before + (rng.random() < 0.03), 2)
-        rows.append(bar(code, day, close, volume=volume, amount=volume * close, spread=spread) | changes)
+        row = bar(code, day, close, volume=volume, amount=volume * close, spread=spread)
+        rows.append(row | changes)
     return rows
 
 
@@ -67,7 +68,8 @@ def _price_bars(rng: random.Random) -> list[dict]:
     misprints += [{"high_price": 1.0, "low_price": 900.0}, {"amount": -5.0}, {"volume": 0.0}]
     misprints += [otc | {"direction": word} for word in (None, "", "除息", "None", "1e2", "-0.10")]
     for position, row in enumerate(_walk(rng, "dirty", weekdays(150))):
-        rows.append(row | (misprints[position // 11 % len(misprints)] if position % 11 == 0 else {}))
+        misprint = misprints[position // 11 % len(misprints)]
+        rows.append(row if position % 11 else row | misprint)
     # Later copies, some of which bear an earlier load time than the row that counts.
     copies = [row | rng.choice([{}, {"close_price": 1.0}]) for row in rng.choices(rows, k=200)]
     copies += [bar("0050", RUN_DATE, 80 + copy % 7) for copy in range(900)]
@@ -108,10 +110,10 @@ def _feed_files() -> list[dict]:
     broken = [None, "", "[]", "[{}]", "null", "[null]", "[1]", '["x"]', "[[]]", "<html>\n</html>"]
     broken += [whole[:-9], whole[1:-1], whole + " x", whole + whole, whole.replace('"', "'")]
     files = [
-        feed_file("TWSE", MONDAY, "﻿\r\n" + "\r\n\r\n".join([CSV_HEADER, *lines])),
+        feed_file("TWSE", MONDAY, "\ufeff\r\n" + "\r\n\r\n".join([CSV_HEADER, *lines])),
         csv_file(MONDAY, csv_line("0050", "9"), csv_line("edge")),
         feed_file("TWSE", TUESDAY, '"a,b",c,d,e,f,g,h,i,j,\n' + csv_line("0050")),
-        *(feed_file("TWSE", TUESDAY, body) for body in (None, "", "\n\n", "﻿", "a,b\n1,2")),
+        *(feed_file("TWSE", TUESDAY, body) for body in (None, "", "\n\n", "\ufeff", "a,b\n1,2")),
         feed_file("TWSE", TUESDAY, f"{CSV_HEADER},note\n{csv_line('flat')},x"),
         csv_file(HOLIDAY),
         csv_file(SKIPPED_DAY, csv_line("0050"), csv_line("daily")),
@@ -135,17 +137,20 @@ def _feed_files() -> list[dict]:
 def _listed_quotes() -> list[dict]:
     cells = ["volume", "close_price", "spread"]
     rows = [listed_quote("0050", MONDAY, **{cell: text}) for cell in cells for text in _CELLS]
-    rows += [listed_quote(code, stock_name=code) for code in (None, "", "new", "moved", "flat", "a")]
+    renamed = (None, "", "new", "moved", "flat", "a")
+    rows += [listed_quote(code, stock_name=code) for code in renamed]
     rows += [listed_quote("6001", MONDAY), listed_quote("6007", MONDAY), listed_quote("short19")]
     rows += [listed_quote("paused", RUN_DATE - timedelta(back)) for back in (0, 5, 200, 900)]
     rows += [listed_quote("daily", TUESDAY, amount="?", volume="?"), listed_quote("ended", MONDAY)]
     same = {"open_price": "7.1", "high_price": "8.1", "low_price": "6.1", "close_price": "7.1"}
-    rows.append(listed_quote("still", volume="1e3", amount="7100", spread="", trade_count="5", **same))
+    same |= {"volume": "1e3", "amount": "7100", "spread": "", "trade_count": "5"}
+    rows.append(listed_quote("still", **same))
     return numbered("quote_id", rows)
 
 
 def _otc_quotes() -> list[dict]:
-    cells = ["close_price", "traded_shares", "trade_count", "open_price", "price_change", "stock_id"]
+    numbers = ["close_price", "traded_shares", "trade_count", "open_price"]
+    cells = [*numbers, "price_change", "stock_id"]
     rows = [otc_quote("6002", MONDAY, **{cell: text}) for cell in cells for text in _CELLS]
     dates = [None, "1120229", "1130229", "113121", "1131301", "1131200", "1131213 ", "-131213"]
     rows += [otc_quote("6003", roc_date=text) for text in dates]

@@ -74,7 +74,7 @@ def finished(spark, export, landing_dir, tmp_path_factory):
 
 def snapshot(warehouse):
     names = ["bars", "indicators", "error_log", "skipped_files", "report_lines", "run_log"]
-    tables = {name: getattr(warehouse, name).read().drop("log_time", "finished_at") for name in names}
+    tables = {n: getattr(warehouse, n).read().drop("log_time", "finished_at") for n in names}
     return {name: values(rows, *rows.columns) for name, rows in tables.items()}
 
 
@@ -122,11 +122,12 @@ def test_a_further_run_touches_no_file(spark, landing_dir, finished):
     assert data_files(finished.root) == before
 
 
-def test_the_next_run_applies_corrections_that_came_early_or_late(spark, finished, landing, tmp_path):
+def test_the_next_run_applies_early_and_late_corrections(spark, finished, landing, tmp_path):
     warehouse = Warehouse(spark, shutil.copytree(finished.root, tmp_path / "copy"))
     late = correction("0050", RUN_DATE, close_price=115.0) | {"correction_id": 1}
     warehouse.corrections.append(frame(spark, CORRECTIONS, [late]))
-    landing.land(frame(spark, FEED_FILES, [csv_file(WEDNESDAY, csv_line("0050")) | {"file_id": 99}]))
+    file = csv_file(WEDNESDAY, csv_line("0050")) | {"file_id": 99}
+    landing.land(frame(spark, FEED_FILES, [file]))
     assert run_daily(spark, landing.path, warehouse.root).dates == [WEDNESDAY]
     assert values(warehouse.indicators.read(), "trade_date", "price_ma5") == [
         (MONDAY, 101.0),
@@ -193,5 +194,6 @@ def test_the_command_line_runs_the_same_job(spark, export, finished, tmp_path, c
 
 def test_the_command_line_runs_a_query_for_another_date(spark, export, tmp_path):
     output = str(Path(tmp_path, "out"))
-    main(["query", "select_as_of", "--data", export, "--set=run_date=2024-12-12", "--output", output])
+    options = ["--data", export, "--set", "run_date=2024-12-12", "--output", output]
+    main(["query", "select_as_of", *options])
     assert values(spark.read.parquet(output), "trade_date") == [RUN_DATE - timedelta(1)]

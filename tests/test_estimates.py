@@ -30,7 +30,8 @@ def herd_dir(tmp_path_factory):
         for day, close in zip(weekdays(200), (100 * np.cumprod(1 + moves)).tolist())
     ]
     industries = {"twin0": "steel", "twin1": "steel", "twin2": None, "twin3": "chips "}
-    master = [security(code, industry=industries.get(code, "chips")) for code in [*returns, "twin4"]]
+    master = [security(code, industry=industries.get(code, "chips")) for code in returns]
+    master.append(security("twin4"))
     folder = tmp_path_factory.mktemp("herd")
     return write_export(folder, price_bars=numbered("bar_id", rows), securities=master)
 
@@ -57,7 +58,8 @@ def true_pairs(data_dir):
 
 
 def profiles_of(spark, data_dir):
-    return comovement.ReturnProfiles.from_bars(priced_bars(read_table(spark, data_dir, "price_bars")))
+    priced = priced_bars(read_table(spark, data_dir, "price_bars"))
+    return comovement.ReturnProfiles.from_bars(priced)
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):

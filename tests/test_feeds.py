@@ -69,7 +69,8 @@ def test_csv_cells_survive_a_round_trip(spark):
     for cells in records:
         quoting, ending = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), rng.choice(["\n", "\r\n"])
         csv.writer(body, quoting=quoting, lineterminator=ending).writerow(cells)
-    read = read_listed_quotes(decode_files(files(spark, feed_file("TWSE", RUN_DATE, body.getvalue()))))
+    file = feed_file("TWSE", RUN_DATE, body.getvalue())
+    read = read_listed_quotes(decode_files(files(spark, file)))
     assert values(read, "record_no", *LISTED_CELLS) == [
         (no, *(cell or None for cell in cells), *[None] * (10 - len(cells)))
         for no, cells in enumerate(records, start=1)
@@ -80,7 +81,7 @@ def test_csv_cells_survive_a_round_trip(spark):
 def test_json_values_survive_a_round_trip(spark, escaped):
     rng = random.Random(2)
     codes = [random_text(rng) + rng.choice(["", "\n", "]"]) for _ in range(200)]
-    body = json.dumps([json_record(code) for code in codes], ensure_ascii=escaped, sort_keys=escaped)
+    body = json.dumps(list(map(json_record, codes)), ensure_ascii=escaped, sort_keys=escaped)
     read = read_otc_quotes(decode_files(files(spark, feed_file("OTC", RUN_DATE, body))))
     assert values(read, "record_no", "stock_id") == list(enumerate(codes, start=1))
 
@@ -124,7 +125,8 @@ def test_a_file_with_a_foreign_name_is_unreadable(spark, landing):
     folder = Path(landing.path) / f"feed_date={RUN_DATE}"
     folder.mkdir(parents=True)
     (folder / "notes.csv").write_text(csv_file(RUN_DATE, csv_line("0050"))["body"])
-    assert values(decode_files(landing.read()), "file_name", "status") == [("notes.csv", "unreadable")]
+    decoded = decode_files(landing.read())
+    assert values(decoded, "file_name", "status") == [("notes.csv", "unreadable")]
 
 
 def test_a_missing_landing_folder_is_an_error(landing):

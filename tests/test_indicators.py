@@ -46,7 +46,9 @@ WORKED_VALUES = {
     "macd_signal": [None, None, None, None, None, 1.036053, 1.826429, 1.291851],
     "macd_hist": [None, None, None, None, None, -0.745009, 0.803216, -0.91683],
     "macd_color": [1, 1, 1, 1, 1, 0, 1, 0],
-    "rsi6": [68.235294, 53.721774, 63.594533, 61.411718, 40.443354, 39.378405, 59.566007, 50.127157],
+    "rsi6": [
+        68.235294, 53.721774, 63.594533, 61.411718, 40.443354, 39.378405, 59.566007, 50.127157
+    ],
     "rsi12": [None, None, 62.162162, 58.00908, 47.482336, 46.91124, 56.430927, 50.126816],
     "rsi_signal": [0, 0, 1, 1, 0, 0, 1, 1],
     "bb_upper": [None, None, None, 120.840059, 125.367185, 125.350898, 132.783072, 176.092202],
@@ -174,7 +176,9 @@ def test_impossible_spans_are_refused(define):
 
 @settings(deadline=None, max_examples=60)
 @given(
-    histories=st.lists(st.lists(st.floats(0, 1e4), min_size=1, max_size=25), min_size=1, max_size=5),
+    histories=st.lists(
+        st.lists(st.floats(0, 1e4), min_size=1, max_size=25), min_size=1, max_size=5
+    ),
     batch_rows=st.integers(1, 30),
     lookback=st.none() | st.integers(0, 20),
 )

@@ -93,7 +93,7 @@ def test_a_rerun_replaces_the_indicator_rows_of_its_date(warehouse, bars, securi
     assert_same_rows(warehouse.indicators.read_dates([eve]), before)
 
 
-def test_a_refresh_equals_a_backfill_of_the_corrected_bars(spark, odd_dir, warehouse, bars, securities):
+def test_a_refresh_equals_a_corrected_backfill(spark, odd_dir, warehouse, bars, securities):
     corrections = read_table(spark, odd_dir, "bar_corrections")
     indicators.backfill_indicators(warehouse, bars, securities)
     indicators.refresh_indicators(warehouse, bars, corrections, securities)

@@ -8,7 +8,7 @@ import pytest
 
 from afterbell.models.bad_bars import score_bad_bars
 from afterbell.models.forecasts import forecast_direction, forecast_volume
-from afterbell.operators.bars import dedupe_bars, priced_bars
+from afterbell.operators.bars import dedupe_bars, priced_bars, select_as_of
 from afterbell.queries import models
 from afterbell.queries.statements import statement
 from afterbell.schemas import BAR_KEY
@@ -78,13 +78,14 @@ def test_volume_forecasts_beat_the_last_volume_and_its_mean(spark, data_dir):
     ("forecast", "score"), [(forecast_direction, "up_probability"), (forecast_volume, "forecast")]
 )
 def test_forecasts_ignore_later_bars(spark, sample_dir, forecast, score):
-    bars = priced_bars(read_table(spark, sample_dir, "price_bars"), "high_price", "low_price", "volume")
+    stored = read_table(spark, sample_dir, "price_bars")
+    bars = priced_bars(stored, "high_price", "low_price", "volume")
     altered = bars.selectExpr(
         "* EXCEPT (close_price, volume)",
-        *(f"IF(trade_date > DATE'{SPLIT}', 1D, {name}) AS {name}" for name in ("close_price", "volume")),
+        *(f"IF(trade_date > DATE'{SPLIT}', 1D, {c}) AS {c}" for c in ("close_price", "volume")),
     )
     original, changed = (
-        forecast(each, SPLIT).where(f"trade_date = DATE'{SPLIT}'").select("stock_id", score).toArrow()
+        select_as_of(forecast(each, SPLIT), SPLIT).select("stock_id", score).toArrow()
         for each in (bars, altered)
     )
     assert original.num_rows > 0
@@ -104,7 +105,8 @@ def test_corrected_bars_look_more_suspect(spark, data_dir):
 def test_corrections_of_scored_bars_teach_the_detector_nothing(spark, sample_dir):
     stored, corrections = read_tables(spark, sample_dir, "price_bars", "bar_corrections")
     only_later = corrections.where(corrections.trade_date >= SPLIT)
-    assert len(set(values(score_bad_bars(dedupe_bars(stored), only_later, SPLIT), "suspicion"))) == 1
+    scores = values(score_bad_bars(dedupe_bars(stored), only_later, SPLIT), "suspicion")
+    assert len(set(scores)) == 1
 
 
 def test_models_without_training_examples_still_score(spark, odd_dir):
@@ -142,7 +144,7 @@ def test_regimes_recover_planted_storms(spark, tmp_path):
     market = rng.normal(0, swing)
     closes = 100 * np.cumprod(1 + market + rng.normal(0, swing, (20, 300)), axis=1)
     closes[3, 20] *= 10
-    rows = [bar(str(n), day, close) for n in range(20) for day, close in zip(days, closes[n].tolist())]
+    rows = [bar(str(n), day, close) for n in range(20) for day, close in zip(days, closes[n])]
     master = [security(str(n)) for n in range(20)]
     export = write_export(tmp_path, price_bars=numbered("bar_id", rows), securities=master)
     labelled = values(models.market_regimes(spark, export), "trade_date", "regime")

@@ -84,7 +84,8 @@ def test_repeats_are_dropped_before_any_shuffle_even_with_a_large_master(
 
 
 def test_top_movers_are_cut_down_before_they_are_shuffled_by_date(spark, odd_dir, plan):
-    assert re.search("WindowGroupLimit.*10, Partial", plan(all_queries()["top_movers"](spark, odd_dir)))
+    rows = all_queries()["top_movers"](spark, odd_dir)
+    assert re.search("WindowGroupLimit.*10, Partial", plan(rows))
 
 
 def test_a_salted_join_spreads_a_hot_key(large, odd_dir):

@@ -28,7 +28,8 @@ def team_values(entries, team):
 
 
 def test_rank_counts_hold_with_heavy_ties(spark, entries):
-    ranked = with_rank_counts(frame(spark, COLUMNS, entries), ["team"], "value", 1.0, "name").collect()
+    rows = frame(spark, COLUMNS, entries)
+    ranked = with_rank_counts(rows, ["team"], "value", 1.0, "name").collect()
     assert len(ranked) == len(entries)
     for row in ranked:
         others = team_values(entries, row.team)

@@ -51,7 +51,7 @@ def test_bars_without_an_evident_remedy_are_left_alone(spark):
 
 
 def test_own_rules_can_be_given(spark):
-    whole_trades = Rule("whole_trades", "trade_count % 1 != 0", {"trade_count": "rint(trade_count)"})
+    whole_trades = Rule("whole_trades", "trade_count % 1 > 0", {"trade_count": "rint(trade_count)"})
     repaired = repair_bars(frame(spark, BARS, [LISTED | {"trade_count": 4.9}]), [whole_trades])
     assert values(repaired, "trade_count", "repairs") == [(5.0, "whole_trades")]
 

@@ -61,17 +61,19 @@ def test_the_file_stream_reports_every_skipped_file_once(spark, odd_dir, warehou
     landing.land(read_table(spark, odd_dir, "feed_files"))
     prices.FeedFileStream(warehouse, landing).start(files_per_batch=25).awaitTermination()
     statuses = run_sql(statement("feed_shape_check"), odd_dir)["status"].to_pylist()
-    assert values(warehouse.skipped_files.read(), "status") == sorted(s for s in statuses if s != "ok")
+    expected = sorted(status for status in statuses if status != "ok")
+    assert values(warehouse.skipped_files.read(), "status") == expected
 
 
 def test_a_late_error_unites_two_bursts_in_a_running_stream(spark, warehouse, tmp_path):
     inbox = tmp_path / "errors"
     inbox.mkdir()
     job = monitoring.ErrorBurstStream(warehouse)
-    query = job.start(spark.readStream.schema(ddl(ERROR_LOG)).parquet(str(inbox)), "100 milliseconds")
+    log = spark.readStream.schema(ddl(ERROR_LOG)).parquet(str(inbox))
+    query = job.start(log, interval="100 milliseconds")
 
     def bursts_after(*minutes):
-        rows = [{"log_time": at(RUN_DATE) + timedelta(minutes=m), "table_name": "bars"} for m in minutes]
+        rows = [{"log_time": at(RUN_DATE, minute=m), "table_name": "bars"} for m in minutes]
         frame(spark, ERROR_LOG, rows).coalesce(1).write.mode("append").parquet(str(inbox))
         query.processAllAvailable()
         return values(job.table.read(), "errors")
