@@ -20,7 +20,7 @@ from afterbell.streaming.prices import FeedFileStream
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up a new warehouse from an export."""
     warehouse = maintenance.warehouse_for(spark, args.data, args.warehouse)
-    if warehouse.bars.periods():
+    if warehouse.bars.exists():
         raise SystemExit(f"{args.warehouse} already holds a price table")
     maintenance.import_tables(warehouse, args.data, *maintenance.IMPORTABLE_TABLES)
     print(f"created {warehouse.root} with one folder per {warehouse.grain}")
@@ -50,18 +50,18 @@ def _redo(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the indicator rows of one date."""
-    daily.update_indicators(Warehouse(spark, args.warehouse), [args.date], args.compat)
+    daily.update_indicators(Warehouse.existing(spark, args.warehouse), [args.date], args.compat)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the indicator table for the whole history."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     backfill_indicators(warehouse, warehouse.bars.read(), warehouse.securities.read(), args.compat)
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply all corrections, and recompute the earlier indicator rows that they affect."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     tables = (warehouse.bars, warehouse.corrections, warehouse.securities)
     # Indicators come first: once the bars are corrected, nothing shows which of them changed.
     refresh_indicators(warehouse, *(table.read() for table in tables))
@@ -70,13 +70,13 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair self-evident misprints in the price table by rule."""
-    changed = maintenance.apply_repair_rules(Warehouse(spark, args.warehouse))
+    changed = maintenance.apply_repair_rules(Warehouse.existing(spark, args.warehouse))
     changed.groupBy("repairs").count().orderBy("repairs").show(truncate=False)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write and print the completeness report of one date."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     daily.write_reports(warehouse, [args.date])
     for row in warehouse.report_lines.read_dates([args.date]).orderBy("line_no").collect():
         print(row.line)
@@ -84,7 +84,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load files as they land, into the table filed_bars."""
-    job = FeedFileStream(Warehouse(spark, args.warehouse), Landing(spark, args.landing))
+    job = FeedFileStream(Warehouse.existing(spark, args.warehouse), Landing(spark, args.landing))
     job.start(args.interval).awaitTermination()
 
 
@@ -149,5 +149,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
-    else:
+        return
+    try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error

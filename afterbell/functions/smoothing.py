@@ -141,13 +141,14 @@ def _advance(
     The result is parallel to ``closes``. It is filled at each history's last bar, or at every bar.
     """
     result = _blank_state(averages, len(closes))
-    longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    longest_first = np.argsort(-lengths, kind="stable")
     for offset in range(0, len(longest_first), _BATCH_HISTORIES):
         batch = longest_first[offset : offset + _BATCH_HISTORIES]
         state = _blank_state(averages, len(batch))
         for name in saved or ():
             state[name][:] = saved[name][batch]
         first, length = starts[batch], lengths[batch]
+        # Longest first, so the histories that still have a bar at some step are a leading slice.
         unfinished = np.searchsorted(-length, -np.arange(length[0] + 1))
         for step, count in enumerate(unfinished[:-1]):
             active = {name: values[:count] for name, values in state.items()}

@@ -36,6 +36,11 @@ def running(aggregate: str) -> str:
     return f"{aggregate} OVER ({BY_STOCK} ROWS UNBOUNDED PRECEDING)"
 
 
+def whole_history(aggregate: str) -> str:
+    """An aggregate over all of the stock's bars, earlier and later."""
+    return f"{aggregate} OVER ({BY_STOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
+
 def trailing_sum_steps(column: str, bars: int) -> list[dict[str, str]]:
     """Successive projections that end in ``<column>_sum<bars>``, the sum of the last bars.
 

@@ -32,7 +32,7 @@ from afterbell.functions.smoothing import (
     state_columns,
 )
 from afterbell.functions.sql import date_among, date_literal, named, summarize, with_columns
-from afterbell.functions.windows import BAR_NO, running
+from afterbell.functions.windows import BAR_NO, running, whole_history
 from afterbell.operators.bars import lookback_start, scan_history, select_as_of
 from afterbell.operators.corrections import correct_bars
 from afterbell.operators.securities import keep_listed
@@ -218,8 +218,8 @@ def rows_to_repair(bars: DataFrame, computed: DataFrame, securities: DataFrame)
                      WHEN computed_at IS NULL THEN 'missing'
                      WHEN greatest(loaded_at, last_load) > computed_at THEN 'stale' END"""
     loads = with_earlier_extremes(paired, "loaded_at", LOOKBACK_DAYS, last_load="max")
-    marked = with_columns(loads, reason=reason)
-    return indicator_rows(marked, "reason IS NOT NULL", carried=["reason"])
+    marked = with_columns(with_columns(loads, reason=reason), due=whole_history("count(reason)"))
+    return indicator_rows(marked.where("due > 0"), "reason IS NOT NULL", carried=["reason"])
 
 
 def resume_indicators(bars: DataFrame, saved: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from afterbell.functions.calendar import TradingCalendar
 from afterbell.functions.cells import number
 from afterbell.functions.sql import rows_of, summarize, with_columns
-from afterbell.functions.windows import BAR_NO, BY_STOCK, last_before, previous, trailing
+from afterbell.functions.windows import (
+    BAR_NO,
+    BY_STOCK,
+    last_before,
+    previous,
+    trailing,
+    whole_history,
+)
 from afterbell.schemas import BAR_KEY, LISTED_FEED, OTC_FEED, SHARES_PER_LOT
 
 # A bar does not name its market, but only the listed feed fills ``spread``.
@@ -70,8 +77,7 @@ def carry_forward_closes(bars: DataFrame, calendar: TradingCalendar) -> DataFram
     Each real close is repeated over the days until the next one, so no calendar is joined.
     """
     next_priced = f"lead(IF(close_price > 0, trade_date, NULL)) IGNORE NULLS OVER ({BY_STOCK})"
-    whole_history = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    last_date = f"max(trade_date) OVER ({BY_STOCK} {whole_history})"
+    last_date = whole_history("max(trade_date)")
     spans = with_columns(bars, until_date=f"coalesce(date_sub({next_priced}, 1), {last_date})")
     return (
         spans.where("close_price > 0")

@@ -43,6 +43,10 @@ class Table:
         self.columns = columns
         self.key = key
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, even if with no rows."""
+        return self._root.exists()
+
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write, which may have replaced the files."""
         return self._scan(self._folders())
@@ -85,7 +89,9 @@ class Table:
         return rows.hint("rebalance")
 
     def _folders(self) -> list[str]:
-        return sorted(self._root.names())
+        """The table's own partition folders. Nothing else under its path is read or replaced."""
+        partition, _ = self._partitioning()
+        return sorted(name for name in self._root.names() if name.startswith(f"{partition}="))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -137,11 +143,8 @@ class DatedTable(Table):
     @property
     def grain(self) -> str:
         """The span of time that one folder holds."""
-        return next(self._root.names(), self._initial_grain).partition("=")[0]
-
-    def periods(self) -> list[date]:
-        """The first date of each folder's span, in order, without reading any file."""
-        return [date.fromisoformat(folder.partition("=")[2]) for folder in self._folders()]
+        prefixes = (name.rpartition("=")[0] for name in self._root.names())
+        return next((prefix for prefix in prefixes if prefix in GRAINS), self._initial_grain)
 
     def read_range(self, first: date, last: date = date.max) -> DataFrame:
         """The rows dated from ``first`` through ``last``."""

@@ -50,6 +50,14 @@ class Warehouse:
         )
         self.run_log = self.table("run_log", schemas.RUN_LOG, ["market", "trade_date"])
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse that has a security master, without which a job would quietly lose bars."""
+        warehouse = cls(spark, root)
+        if not warehouse.securities.exists():
+            raise FileNotFoundError(f"no security master at {warehouse.securities.path}")
+        return warehouse
+
     def table(self, name: str, columns: Columns, key: list[str]) -> Table:
         """A further table that is replaced as a whole."""
         return Table(self.spark, f"{self.root}/{name}", columns, key)

@@ -177,6 +177,11 @@ def test_a_date_without_landed_files_cannot_be_redone(spark, landing_dir, finish
         redo_date(spark, landing_dir, finished.root, RUN_DATE - timedelta(1))
 
 
+def test_a_warehouse_without_a_master_is_refused(spark, landing_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="security master"):
+        run_daily(spark, landing_dir, f"{tmp_path}/mistyped")
+
+
 def test_the_command_line_runs_the_same_job(spark, export, finished, tmp_path, capsys):
     data = ["--data", export]
     warehouse, landing = ["--warehouse", f"{tmp_path}/w"], ["--landing", f"{tmp_path}/l"]

@@ -62,6 +62,15 @@ def test_replacing_the_table_leaves_nothing_of_it(table, rows):
     assert content(table) == [("z", JUNE_4, 0.0)]
 
 
+def test_foreign_folders_are_neither_read_nor_replaced(table, rows):
+    note = Path(table.path, "notes", "todo.txt")
+    note.parent.mkdir()
+    note.write_text("keep")
+    table.replace(rows())
+    assert content(table) == []
+    assert note.read_text() == "keep"
+
+
 def test_upsert_replaces_by_key(table, rows):
     untouched = may_files(table)
     table.upsert(rows(("b", JUNE_3, 8.0), ("c", JUNE_3, 9.0)))
