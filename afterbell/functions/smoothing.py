@@ -24,6 +24,12 @@ _BATCH_HISTORIES = 8192
 # A task holds about this many bars in memory at a time.
 _CHUNK_BARS = 200_000
 
+# The arrays that the folds read, in date order, derived from a history with the latest bar first.
+FOLD_INPUTS = [
+    {"closes": "reverse(history.close_price)"},
+    {"changes": "transform(slice(closes, 2, size(closes)), (close, i) -> close - closes[i])"},
+]
+
 State = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,27 +52,18 @@ class _Average:
         return np.concatenate([np.zeros(self.first_bar), seeding, [self.weight]])
 
     def step(self, average: np.ndarray, value: np.ndarray, bar_no: np.ndarray | int) -> None:
+        """Move many averages on by one value each, in place."""
         average += (value - average) * self._weights.take(bar_no, mode="clip")
 
-    def step_sql(self, average: str, value: str, bar_no: str) -> str:
-        weight = (
-            f"CASE WHEN {bar_no} >= {self.first_bar + self.seed_bars} THEN {self.weight}D"
-            f" WHEN {bar_no} >= {self.first_bar} THEN 1 / ({bar_no} - {self.first_bar - 1})"
-            " ELSE 0D END"
-        )
+    def step_sql(self, average: str, value: str, bar_no: str | None = None) -> str:
+        """The step as SQL. Without a bar number it is the much cheaper step after the warm-up."""
+        weight = f"{self.weight}D"
+        if bar_no:
+            taken = f"({bar_no} - {self.first_bar - 1})"
+            weight = f"IF({taken} > {self.seed_bars}, {weight}, IF({taken} > 0, 1 / {taken}, 0D))"
         return f"({average} + ({value} - {average}) * {weight})"
 
 
-def _fold(closes: str, steps: dict[str, str]) -> str:
-    """Fold closes into a struct. Steps read the fields of ``state`` and the new ``close``."""
-    start = ", ".join(f"0D AS {field}" for field in steps)
-    step = ", ".join(f"{expression} AS {field}" for field, expression in steps.items())
-    return (
-        f"aggregate({closes}, struct(1 AS bar_no, 0D AS last_close, {start}),"
-        f" (state, close) -> struct(state.bar_no + 1 AS bar_no, close AS last_close, {step}))"
-    )
-
-
 class MacdAverages:
     """The fast and the slow average of the close, and the average of their difference."""
 
@@ -78,16 +75,28 @@ class MacdAverages:
         self._signal = _Average(slow, signal, 2 / (signal + 1))
 
     def step(self, state: State, close: np.ndarray, bar_no: np.ndarray | int) -> None:
+        """Move many histories on by one close each, in place."""
         fast, slow, signal = (state[field] for field in self.fields)
         self._fast.step(fast, close, bar_no)
         self._slow.step(slow, close, bar_no)
         self._signal.step(signal, fast - slow, bar_no)
 
-    def folded(self, closes: str) -> str:
-        fast = self._fast.step_sql("state.ema_fast", "close", "state.bar_no")
-        slow = self._slow.step_sql("state.ema_slow", "close", "state.bar_no")
-        signal = self._signal.step_sql("state.ema_signal", f"({fast} - {slow})", "state.bar_no")
-        return _fold(closes, dict(zip(self.fields, (fast, slow, signal))))
+    def folded(self) -> str:
+        """A struct of the fields after the last of the ``closes``."""
+
+        def step(bar_no: str | None = None) -> str:
+            fast = self._fast.step_sql("state.ema_fast", "close", bar_no)
+            slow = self._slow.step_sql("state.ema_slow", "close", bar_no)
+            signal = self._signal.step_sql("state.ema_signal", f"({fast} - {slow})", bar_no)
+            return (
+                "(state, close) -> struct(state.bar_no + 1 AS bar_no,"
+                f" {fast} AS ema_fast, {slow} AS ema_slow, {signal} AS ema_signal)"
+            )
+
+        warm_up = self._signal.first_bar + self._signal.seed_bars - 1
+        blank = "struct(1 AS bar_no, 0D AS ema_fast, 0D AS ema_slow, 0D AS ema_signal)"
+        warm = f"aggregate(slice(closes, 1, {warm_up}), {blank}, {step('state.bar_no')})"
+        return f"aggregate(slice(closes, {warm_up + 1}, size(closes)), {warm}, {step()})"
 
 
 class RsiAverages:
@@ -98,18 +107,23 @@ class RsiAverages:
         self._average = _Average(2, span, 1 / span)
 
     def step(self, state: State, close: np.ndarray, bar_no: np.ndarray | int) -> None:
+        """Move many histories on by one close each, in place."""
         change = close - state["last_close"]
         gain = np.maximum(change, 0)
         for field, move in zip(self.fields, (gain, gain - change)):
             self._average.step(state[field], move, bar_no)
 
-    def folded(self, closes: str) -> str:
-        moves = ("greatest(close - state.last_close, 0D)", "greatest(state.last_close - close, 0D)")
-        steps = {
-            field: self._average.step_sql(f"state.{field}", move, "state.bar_no")
-            for field, move in zip(self.fields, moves)
-        }
-        return _fold(closes, steps)
+    def folded(self) -> str:
+        """A struct of the fields after the last of the ``changes``, once they have warmed up."""
+        span = self._average.seed_bars
+
+        def average(move: str) -> str:
+            seed = f"aggregate(slice(changes, 1, {span}), 0D, (total, change) -> total + {move})"
+            step = f"(average, change) -> {self._average.step_sql('average', move)}"
+            return f"aggregate(slice(changes, {span + 1}, size(changes)), {seed} / {span}, {step})"
+
+        gain, loss = average("greatest(change, 0D)"), average("greatest(-change, 0D)")
+        return f"struct({gain} AS {self.fields[0]}, {loss} AS {self.fields[1]})"
 
 
 Averages = MacdAverages | RsiAverages

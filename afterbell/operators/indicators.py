@@ -26,6 +26,7 @@ from afterbell.functions.indicators import (
     stored_indicators,
 )
 from afterbell.functions.smoothing import (
+    FOLD_INPUTS,
     Averages,
     continued_states,
     restarted_states,
@@ -137,9 +138,9 @@ def last_indicators(
     )
     folds, fields = {"bars_seen": "size(history)"}, {}
     for position, averages in enumerate(indicator.averages):
-        folds[f"fold{position}"] = averages.folded("reverse(history.close_price)")
+        folds[f"fold{position}"] = averages.folded()
         fields |= {field: f"fold{position}.{field}" for field in averages.fields}
-    measured = _measure(rows, [folds, fields, *indicator.at_last_bar])
+    measured = _measure(rows, [*FOLD_INPUTS, folds, fields, *indicator.at_last_bar])
     return measured.selectExpr(*bars.columns, *named(indicator.outputs))
 
 

@@ -66,20 +66,24 @@ def screen_signals(bars: DataFrame, securities: DataFrame, as_of: date) -> DataF
 
 
 def _crossings(bars: DataFrame, *carried: str) -> DataFrame:
-    windowed = [line for name in ("kd", "mtm", "ma") for line in CROSSING_LINES[name]]
-    lines = with_indicators(bars, stochastic_kd(), momentum(), price_ma([5, 20])).selectExpr(
-        *bars.columns, *windowed, *(f"{previous(line)} AS previous_{line}" for line in windowed)
+    above = {name: exceeds(fast, slow) for name, (fast, slow) in CROSSING_LINES.items()}
+    # The windowed lines are reduced to flags first, so that little has to pass the numpy step.
+    flags = with_indicators(bars, stochastic_kd(), momentum(), price_ma([5, 20])).selectExpr(
+        *dict.fromkeys([*BAR_KEY, "close_price", *carried]),
+        *(f"{above[name]} AS {name}_above" for name in ("kd", "mtm", "ma")),
+        *(f"{previous(above[name])} AS {name}_was_above" for name in ("kd", "mtm", "ma")),
     )
+    recursive_flags = {}
+    for name in ("macd", "rsi"):
+        fast, slow = CROSSING_LINES[name]
+        recursive_flags[f"{name}_above"] = above[name]
+        recursive_flags[f"{name}_was_above"] = exceeds(f"previous_{fast}", f"previous_{slow}")
     sides = rows_of(
-        {
-            "indicator": f"'{name}'",
-            "above": exceeds(fast, slow),
-            "was_above": exceeds(f"previous_{fast}", f"previous_{slow}"),
-        }
-        for name, (fast, slow) in CROSSING_LINES.items()
+        {"indicator": f"'{name}'", "above": f"{name}_above", "was_above": f"{name}_was_above"}
+        for name in CROSSING_LINES
     )
     return (
-        with_current_and_previous(lines, macd(), rsi())
+        with_columns(with_current_and_previous(flags, macd(), rsi()), **recursive_flags)
         .selectExpr(*BAR_KEY, *carried, sides)
         .where("above != was_above")
         .selectExpr(*BAR_KEY, "indicator", "IF(above, 'golden', 'death') AS crossing", *carried)

@@ -45,7 +45,8 @@ def test_the_daily_indicators_prune_their_scan_and_stay_in_the_jvm(spark, odd_di
     details = plan(rows, "formatted")
     assert "GreaterThanOrEqual(trade_date,2023-10-20)" in details
     assert not re.search("amount|remark|Arrow|Python", details)
-    assert shuffle_keys(plan(rows)) == ["stock_id, trade_date", "stock_id"]
+    of_master, of_bars = ["stock_id"], ["stock_id, trade_date", "stock_id"]
+    assert shuffle_keys(plan(rows)) == of_master + of_bars
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from afterbell.sources.tables import GRAINS, DatedTable, Table, grain_for
 from tests.builders import data_files, frame, values
 
 COLUMNS = KEYED | {"close_price": "double"}
-MAY, JUNE_3, JUNE_4 = date(2024, 5, 31), date(2024, 6, 3), date(2024, 6, 4)
+MAY, JUNE_3, JUNE_4 = date(2023, 5, 31), date(2024, 6, 3), date(2024, 6, 4)
 STORED = [("a", MAY, 1.0), ("a", JUNE_3, 2.0), ("a", JUNE_4, 3.0), ("b", JUNE_3, 4.0)]
 
 
@@ -36,7 +36,7 @@ def content(table):
 
 
 def may_files(table):
-    return {path for path in data_files(table.path) if "=2024-05" in str(path)}
+    return {path for path in data_files(table.path) if "=2023-" in str(path)}
 
 
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
@@ -87,7 +87,7 @@ def test_append_new_adds_each_key_once(table, rows):
 def test_a_date_range_opens_only_its_own_files(table):
     june = table.read_range(JUNE_4, JUNE_4)
     assert values(june, "close_price") == [3.0]
-    assert not any("=2024-05" in path for path in june.inputFiles())
+    assert not any("=2023-" in path for path in june.inputFiles())
 
 
 def test_an_existing_table_keeps_its_grain(spark, table):
