@@ -22,6 +22,11 @@ OTC_LABELS = {
     "Transactions": "trade_count",
 }
 
+# Values may hold commas, so each runs up to the next label. Atomic groups keep the match linear.
+_FIRST_LABEL, *_LATER_LABELS = LISTED_LABELS
+_LISTED_HEAD = rf"(?s)\AStock_ID:(?>(.*?), the_dt:((?!0000)\d{{4}}-\d\d-\d\d), {_FIRST_LABEL}:)"
+_LISTED_FORM = _LISTED_HEAD + "".join(f"(?>(.*?),{label}:)" for label in _LATER_LABELS) + r"(.*)\z"
+
 
 def quote_message(quote: str, day: str, labels: dict[str, str]) -> str:
     """The message for a struct of raw cells. It is never null: a missing cell shows as empty."""
@@ -31,20 +36,17 @@ def quote_message(quote: str, day: str, labels: dict[str, str]) -> str:
     return f"format_string('{template}', {', '.join(cells)})"
 
 
-def listed_quote_cells(message: str) -> dict[str, str]:
-    """The code, date and raw values of a logged listed quote, by column name.
+def logged_code(message: str) -> str:
+    """The code in the message of a listed quote."""
+    return f"regexp_extract({message}, r'{_LISTED_HEAD}', 1)"
+
+
+def logged_cells(message: str) -> str:
+    """An array of the date and the raw values in the message of a listed quote, else an empty one.
 
-    ``trade_date`` is null unless the whole message has the listed form and a real date. Values may
-    hold commas, so each runs up to the next label; atomic groups keep that linear in the length.
+    The pattern rewrites the message with ``|`` between its groups, which takes one match instead of
+    one per value. A ``|`` inside a value turns into ``/``; that value is no number either way.
     """
-    first_label, *later_labels = LISTED_LABELS
-    pattern = (
-        rf"(?s)\AStock_ID:(?>(.*?), the_dt:((?!0000)\d{{4}}-\d\d-\d\d), {first_label}:)"
-        + "".join(f"(?>(.*?),{label}:)" for label in later_labels)
-        + r"(.*)\z"
-    )
-    cells = {
-        name: f"regexp_extract({message}, r'{pattern}', {group})"
-        for group, name in enumerate(["stock_id", "trade_date", *LISTED_LABELS.values()], start=1)
-    }
-    return cells | {"trade_date": f"try_cast({cells['trade_date']} AS DATE)"}
+    groups = "".join(f"|${group}" for group in range(2, len(LISTED_LABELS) + 3))
+    barred = f"regexp_replace(replace({message}, '|', '/'), r'{_LISTED_FORM}', '{groups}')"
+    return f"slice(split({barred}, '[|]'), 2, {len(LISTED_LABELS) + 1})"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from afterbell.functions.calendar import fill_calendar
 from afterbell.functions.cells import number, without_thousands_separators
-from afterbell.functions.messages import LISTED_LABELS, listed_quote_cells
-from afterbell.functions.sql import labels_where, named, summarize, where_computed, with_columns
+from afterbell.functions.messages import LISTED_LABELS, logged_cells, logged_code
+from afterbell.functions.sql import labels_where, summarize, where_computed, with_columns
 from afterbell.operators.bars import dedupe_bars
 from afterbell.schemas import BARS, LISTED_NUMBERS
 
@@ -32,8 +32,13 @@ def daily_error_alerts(log: DataFrame) -> DataFrame:
 
 def _logged_quotes(log: DataFrame) -> DataFrame:
     """The price table's errors with the raw cells that they show; others have no ``trade_date``."""
-    cells = named(listed_quote_cells("message"))
-    return log.where("table_name = 'bars'").selectExpr("log_time", "message", *cells)
+    values = {cell: f"get(cells, {no})" for no, cell in enumerate(LISTED_LABELS.values(), start=1)}
+    return with_columns(
+        with_columns(log.where("table_name = 'bars'"), cells=logged_cells("message")),
+        stock_id=logged_code("message"),
+        trade_date="try_cast(get(cells, 0) AS DATE)",
+        **values,
+    )
 
 
 def failing_fields(log: DataFrame) -> DataFrame:
@@ -46,8 +51,9 @@ def failing_fields(log: DataFrame) -> DataFrame:
     )
     fields = f"""IF(trade_date IS NULL, 'unparsed',
                     coalesce(nullif(array_join({failures}, ','), ''), 'none'))"""
+    judged = with_columns(_logged_quotes(log), fields=fields)
     return summarize(
-        _logged_quotes(log).selectExpr("*", f"explode(split({fields}, ',')) AS field"),
+        judged.selectExpr("*", "explode(split(fields, ',')) AS field"),
         ["trunc(date(log_time), 'month') AS month_start", "field"],
         errors="count(*)",
         stocks="count(DISTINCT IF(trade_date IS NULL, NULL, stock_id))",

@@ -79,12 +79,14 @@ def check_feed_shape(files: DataFrame, otc_width: int = OTC_WIDTH) -> DataFrame:
 
 
 def _records(decoded: DataFrame, market: str, array: str, element: str) -> DataFrame:
+    """One row per record, spread evenly so that a huge file is not converted by a single task."""
     # The status is tested inside the generator: as a filter, it would decode the body again.
     accepted = f"posexplode(IF(status = 'ok', {array}, NULL)) AS (position, {element})"
     return (
         decoded.where(f"market = '{market}'")
         .selectExpr("file_id", "feed_date", accepted)
         .selectExpr("file_id", "position + 1 AS record_no", "feed_date", element)
+        .hint("rebalance")
     )
 
 

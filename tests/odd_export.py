@@ -196,9 +196,10 @@ def _error_log() -> list[dict]:
         )
 
     messages = [quote(), quote(), quote(volume="9,000"), quote("0050"), quote("a,b"), quote("")]
-    messages += [quote(f"v{text}", volume=text) for text in ("12,34", "1,000.5", "", "7", " 7 ")]
+    volumes = ["12,34", "1,000.5", "", "7", " 7 ", "7|"]
+    messages += [quote(f"v{text}", volume=text) for text in volumes]
     messages += [quote(day=text) for text in ("2023-02-29", "2024-3-8", "0000-01-01")]
-    messages += [quote("n", trades="5\nmore"), quote("t", trades="1,000")]
+    messages += [quote("n", trades="5\nmore"), quote("t|", trades="1,000"), "|2024-03-08|1|2|3"]
     messages += [None, "", "timed out\n" * 2000, quote()[:70], "x" + quote()]
     # These times span the hour that New York's clocks skip.
     start = datetime(2024, 3, 10, 1, 40)

@@ -63,7 +63,7 @@ def test_replayed_rejects_are_added_once_and_never_over_a_bar(spark, odd_dir, wa
     for _ in range(2):
         loading.replay_rejects(warehouse, read_table(spark, odd_dir, "error_log"))
     added = warehouse.bars.read().exceptAll(bars.select(*BARS))
-    assert values(added, "stock_id") == ["", "a,b", "lost", "t", "v 7 ", "v7"]
+    assert values(added, "stock_id") == ["", "a,b", "lost", "t|", "v 7 ", "v7"]
 
 
 def test_corrections_apply_in_place_and_only_once(spark, odd_dir, warehouse, bars):
