@@ -9,8 +9,8 @@ _ROC_YEAR_OFFSET = 1911
 
 def number(cell: str) -> str:
     """A finite decimal number. Spark's cast alone would also accept ``12d`` and ``NaN``."""
-    value = f"try_cast(IF({cell} RLIKE r'{_NUMBER}', {cell}, NULL) AS DOUBLE)"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    value = f"try_cast({cell} AS DOUBLE)"
+    return f"IF(abs({value}) < double('inf') AND {cell} RLIKE r'{_NUMBER}', {value}, NULL)"
 
 
 def roc_date(cell: str) -> str:

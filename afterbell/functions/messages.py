@@ -30,10 +30,9 @@ _LISTED_FORM = _LISTED_HEAD + "".join(f"(?>(.*?),{label}:)" for label in _LATER_
 
 def quote_message(quote: str, day: str, labels: dict[str, str]) -> str:
     """The message for a struct of raw cells. It is never null: a missing cell shows as empty."""
-    template = "Stock_ID:%s, the_dt:%s, " + ",".join(f"{label}:%s" for label in labels)
-    names = ["stock_id", day, *labels.values()]
-    cells = (f"coalesce(string({quote}.{name}), '')" for name in names)
-    return f"format_string('{template}', {', '.join(cells)})"
+    head = f"'Stock_ID:', {quote}.stock_id, ', the_dt:', string({quote}.{day}), ', '"
+    pairs = ", ',', ".join(f"'{label}:', {quote}.{cell}" for label, cell in labels.items())
+    return f"concat_ws('', {head}, {pairs})"
 
 
 def logged_code(message: str) -> str:

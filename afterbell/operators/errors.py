@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from afterbell.functions.calendar import fill_calendar
 from afterbell.functions.cells import number, without_thousands_separators
 from afterbell.functions.messages import LISTED_LABELS, logged_cells, logged_code
-from afterbell.functions.sql import labels_where, summarize, where_computed, with_columns
+from afterbell.functions.sql import summarize, where_computed, with_columns
 from afterbell.operators.bars import dedupe_bars
 from afterbell.schemas import BARS, LISTED_NUMBERS
 
@@ -46,14 +46,14 @@ def failing_fields(log: DataFrame) -> DataFrame:
 
     A quote whose fields are all numbers counts as ``none``, and any other message as ``unparsed``.
     """
-    failures = labels_where(
-        {label: f"{number(cell)} IS NULL" for label, cell in LISTED_LABELS.items()}
-    )
-    fields = f"""IF(trade_date IS NULL, 'unparsed',
-                    coalesce(nullif(array_join({failures}, ','), ''), 'none'))"""
-    judged = with_columns(_logged_quotes(log), fields=fields)
+    labels = ", ".join(f"'{label}'" for label in LISTED_LABELS)
+    failures = f"filter(array({labels}), (label, no) -> {number('get(cells, no + 1)')} IS NULL)"
+    fields = """CASE WHEN trade_date IS NULL THEN array('unparsed')
+                     WHEN size(failures) = 0 THEN array('none')
+                     ELSE failures END"""
+    judged = with_columns(_logged_quotes(log), failures=failures)
     return summarize(
-        judged.selectExpr("*", "explode(split(fields, ',')) AS field"),
+        judged.selectExpr("*", f"explode({fields}) AS field"),
         ["trunc(date(log_time), 'month') AS month_start", "field"],
         errors="count(*)",
         stocks="count(DISTINCT IF(trade_date IS NULL, NULL, stock_id))",

@@ -35,10 +35,13 @@ RECENCY = f"struct(received_at, {IS_LISTED}, quote_id)"
 FILE_ORDER = f"{IS_LISTED} DESC, file_id, record_no"
 
 _OTC_CELLS = list(OTC_FIELDS.values())
-_MARKS = ", ".join(f"'{mark}'" for mark in NO_VALUE_MARKS)
 _CONVERTED = ["market", *BARS, "raw_stock_id", "bad_fields", "message"]
 
 
+def _is_dashes(cell: str) -> str:
+    return " OR ".join(f"{cell} <=> '{mark}'" for mark in NO_VALUE_MARKS)
+
+
 def fill_missing(raw: DataFrame, cells: Iterable[str], empty_too: bool = False) -> DataFrame:
     """Put the text ``0`` into null cells, and optionally into empty ones."""
     missing = "nullif({}, '')" if empty_too else "{}"
@@ -47,7 +50,7 @@ def fill_missing(raw: DataFrame, cells: Iterable[str], empty_too: bool = False)
 
 def replace_sentinels(raw: DataFrame, cells: Iterable[str]) -> DataFrame:
     """Put the text ``0`` into cells that hold exactly the feed's dashes for 'no value'."""
-    return with_columns(raw, **{cell: f"IF({cell} IN ({_MARKS}), '0', {cell})" for cell in cells})
+    return with_columns(raw, **{cell: f"IF({_is_dashes(cell)}, '0', {cell})" for cell in cells})
 
 
 def zero_untraded(raw: DataFrame, compat: bool = False) -> DataFrame:
@@ -58,7 +61,7 @@ def zero_untraded(raw: DataFrame, compat: bool = False) -> DataFrame:
     """
 
     def absent(cell: str) -> str:
-        return f"{cell} IS NULL OR {cell} IN ({_MARKS})"
+        return f"{cell} IS NULL OR {_is_dashes(cell)}"
 
     activity = ["trade_count", "traded_shares", "amount"]
     signs = [absent("close_price"), *map(absent, activity), *map(is_zero_text, activity)]
@@ -79,12 +82,12 @@ def _as_bars(cleaned: DataFrame, kept: list[str], market: str, **values: str) ->
 def _with_verdict(bars: DataFrame, checked: dict[str, str], message: str) -> DataFrame:
     """Name the input cells whose bar column, as ``checked`` maps them, came out null."""
     failures = labels_where({cell: f"{checked[cell]} IS NULL" for cell in sorted(checked)})
-    failed = " OR ".join(f"{column} IS NULL" for column in checked.values())
-    return bars.selectExpr(
-        "* EXCEPT (raw)",
+    # array_compact ends the fused stage, which would otherwise grow too long for the JIT compiler.
+    return with_columns(bars, failures=f"array_join(array_compact({failures}), ',')").selectExpr(
+        "* EXCEPT (raw, failures)",
         "raw.stock_id AS raw_stock_id",
-        f"IF({failed}, array_join({failures}, ','), NULL) AS bad_fields",
-        f"IF({failed}, {message}, NULL) AS message",
+        "IF(failures = '', NULL, failures) AS bad_fields",
+        f"IF(failures = '', NULL, {message}) AS message",
     )
 
 
