@@ -26,6 +26,12 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"created {warehouse.root} with one folder per {warehouse.grain}")
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the security master and the corrections by those of a newer export."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    maintenance.import_tables(warehouse, args.data, "securities", "bar_corrections")
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an export's feed files into a landing folder."""
     landing = Landing(spark, args.landing)
@@ -118,6 +124,7 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "init": (_init, ["--data", "--warehouse"]),
+    "sync": (_sync, ["--data", "--warehouse"]),
     "land": (_land, ["--data", "--landing"]),
     "daily": (_daily, ["--landing", "--warehouse", "--compat"]),
     "redo": (_redo, ["--landing", "--warehouse", "--date", "--compat"]),

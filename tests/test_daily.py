@@ -138,7 +138,8 @@ def test_the_next_run_applies_early_and_late_corrections(spark, finished, landin
 def test_the_correct_command_mends_bars_and_stored_indicators(spark, finished, tmp_path):
     warehouse = Warehouse(spark, shutil.copytree(finished.root, tmp_path / "copy"))
     late = correction("0050", RUN_DATE, close_price=115.0) | {"correction_id": 99}
-    warehouse.corrections.append(frame(spark, CORRECTIONS, [late]))
+    newer = write_export(tmp_path, securities=[security("0050")], bar_corrections=[late])
+    main(["sync", "--data", newer, "--warehouse", warehouse.root])
     main(["correct", "--warehouse", warehouse.root])
     assert values(warehouse.bars.read_dates([RUN_DATE]), "close_price") == [115.0]
     assert values(warehouse.indicators.read_dates([MONDAY]), "price_ma5") == [104.0]

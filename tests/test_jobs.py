@@ -10,10 +10,12 @@ from afterbell.operators.corrections import correct_bars
 from afterbell.operators.indicators import indicator_rows, with_indicators
 from afterbell.operators.securities import keep_listed
 from afterbell.plans import indicators, loading, maintenance
+from afterbell.queries.catalog import all_queries
+from afterbell.queries.statements import statement
 from afterbell.schemas import BAR_KEY, BARS
 from afterbell.sources.export import read_table, read_tables
 from tests.builders import RUN_DATE, data_files, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -121,3 +123,13 @@ def test_the_state_gives_whole_history_values_wherever_it_is_cut(spark, odd_dir,
     whole = with_indicators(closes, macd(), rsi())
     assert_same_rows(state.lines.read(), whole.select(*state.lines.columns))
     assert state.states.read_dates([cut]).count() == closes.select("stock_id").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_run", "upsert_quotes", "advance_indicator_state", "stream_quote_upsert"]
+)
+def test_jobs_that_rewrite_tables_survive_losing_every_cached_row(
+    spark, odd_dir, bars, monkeypatch, name
+):
+    monkeypatch.setattr(type(bars), "persist", lambda rows: rows)
+    assert_same_rows(all_queries()[name](spark, odd_dir), run_sql(statement(name), odd_dir))
