@@ -22,8 +22,8 @@ from afterbell.streaming.runner import start_batches
 class LatestIndicatorStream:
     """Keeps the indicator row of each listed stock's own latest date.
 
-    Arriving bars are appended to a history, where the lowest ``bar_id`` counts however late
-    it comes. The stocks of a batch are then recomputed from their look-back.
+    Arriving bars are appended to a history, where the lowest ``bar_id`` counts however late it
+    comes. The stocks of a batch are then recomputed from their look-back.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -49,8 +49,7 @@ class LatestIndicatorStream:
             if latest_dates:
                 history = self._history.read_range(lookback_start(latest_dates[0]))
                 bars = first_bars(history, *INDICATOR_INPUTS).join(touched, "stock_id", "left_semi")
-                with cached(last_indicator_rows(bars)) as updated:
-                    self.table.upsert(updated)
+                self.table.upsert(last_indicator_rows(bars))
 
 
 class BandAlertStream:
@@ -93,6 +92,7 @@ class BandAlertStream:
         """Raise the alerts of one batch of converted quotes."""
         with cached(quotes):
             dates = distinct_dates(quotes)
+            # Both sides of the first join are plain scans, so adaptive execution splits a hot key.
             revised = quotes.join(self._past_bands.read_dates(dates), BAR_KEY)
             new = salted_join(quotes, self._last_bands.read(), ["stock_id"], spread_by="quote_id")
             banded = revised.unionByName(new.where("trade_date > band_date"))
