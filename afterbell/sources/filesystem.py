@@ -39,6 +39,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def folders_holding(self, pattern: str) -> list["Folder"]:
+        """The folder of each file that matches a relative glob pattern, the newest file first."""
+        matches = self._filesystem.globStatus((self / pattern)._hadoop_path) or ()
+        newest_first = sorted(matches, key=lambda match: -match.getModificationTime())
+        return [Folder(self._spark, each.getPath().getParent().toString()) for each in newest_first]
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that does not exist yet."""
         if target.exists() or not self._filesystem.rename(self._hadoop_path, target._hadoop_path):

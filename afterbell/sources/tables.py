@@ -51,12 +51,9 @@ class Table:
         """The rows stored now. Read again after a write, which may have replaced the files."""
         return self._scan(self._folders())
 
-    def write(self, rows: DataFrame) -> None:
-        """Store rows in place of all that the folders they fall into held."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored."""
+        self._finish_swap()
         # An attempt number of its own keeps this write from committing a killed job's leftovers.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
@@ -64,10 +61,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
+        self._finish_swap()
         self._rewrite(self._folders(), rows)
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored, rows)``."""
+        self._finish_swap()
         with cached(rows):
             self.replace(combine(self.read(), rows))
 
@@ -106,11 +105,21 @@ class Table:
         arranged = self._arrange(rows.selectExpr(*typed, f"{value} AS {partition}"), partition)
         return arranged.write.format("parquet").partitionBy(partition).option("path", self.path)
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Store rows in place of all that the folders they fall into held."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+
+    def _finish_swap(self) -> None:
+        """Put back a folder that an application lost by dying between Spark's delete and rename."""
+        for staging in self._root.folders_holding(".spark-staging-*/_SUCCESS"):
+            for folder in set(staging.names()) - set(self._root.names()):
+                (staging / folder).move_to(self._root / folder)
+
     def _rewrite(self, folders: list[str], rows: DataFrame) -> None:
         """Write rows that stand for the whole content of ``folders``, and possibly of new ones."""
         locations = [self._root / folder for folder in folders]
         old_files = [next(location.names(), None) for location in locations]
-        self.write(rows)
+        self._overwrite(rows)
         # A dynamic overwrite passes over a folder that gets no rows, as a surviving file shows.
         for location, old_file in zip(locations, old_files):
             if old_file and (location / old_file).exists():
@@ -161,12 +170,14 @@ class DatedTable(Table):
 
     def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add the rows whose key is not stored yet."""
+        self._finish_swap()
         with self._dates_of(rows, dates) as known_dates:
             stored = self.read_dates(known_dates).select(*self.key)
             self.append(rows.join(stored, self.key, "left_anti"))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of these dates. Rows of other dates are ignored."""
+        self._finish_swap()
         folders = self._folders_of(dates)
         on_dates = date_among(self.date_column, dates)
         neighbours = self._scan([] if self.grain == "day" else folders).where(f"NOT {on_dates}")
@@ -176,8 +187,9 @@ class DatedTable(Table):
         self, rows: DataFrame, combine: Combine, dates: Collection[date] | None = None
     ) -> None:
         """Store ``combine(stored, rows)``, where ``stored`` is what the rows' folders hold."""
+        self._finish_swap()
         with self._dates_of(rows, dates) as known_dates:
-            self.write(combine(self._scan(self._folders_of(known_dates)), rows))
+            self._overwrite(combine(self._scan(self._folders_of(known_dates)), rows))
 
     @contextmanager
     def _dates_of(

@@ -117,6 +117,17 @@ def test_an_append_does_not_commit_what_a_killed_one_left(table, rows):
     assert content(table) == [*STORED, ("c", JUNE_3, 9.0)]
 
 
+@pytest.mark.parametrize("write", [DatedTable.upsert, DatedTable.append_new, DatedTable.append])
+def test_the_next_write_puts_back_a_folder_that_was_lost_in_mid_swap(table, rows, write):
+    (file,) = may_files(table)
+    staging = Path(table.path, ".spark-staging-killed")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    file.parent.rename(staging / file.parent.name)
+    write(table, rows(("c", MAY, 9.0)))
+    assert content(table) == [*STORED, ("c", MAY, 9.0)]
+
+
 def test_an_undated_table_can_be_upserted_from_itself(spark, tmp_path, rows):
     table = Table(spark, tmp_path / "latest", COLUMNS, ["stock_id"])
     table.upsert(rows(("a", MAY, 1.0), ("b", MAY, 2.0)))
