@@ -11,9 +11,9 @@ from afterbell.models.forecasts import forecast_direction, forecast_volume
 from afterbell.operators.bars import dedupe_bars, priced_bars, select_as_of
 from afterbell.queries import models
 from afterbell.queries.statements import statement
-from afterbell.schemas import BAR_KEY
+from afterbell.schemas import BAR_KEY, BAR_VALUES
 from afterbell.sources.export import read_table, read_tables
-from tests.builders import bar, numbered, security, values, weekdays, write_export
+from tests.builders import bar, correction, numbered, security, values, weekdays, write_export
 from tests.comparison import assert_same_rows, run_sql
 
 SPLIT = models.DEFAULT_SPLIT_DATE
@@ -24,6 +24,33 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """A made-up market whose moves and volumes reverse, with misprints, repeats and idle days."""
+    rng = np.random.default_rng(8)
+    rows, fixes = [], []
+    for code in ("0050", "50", "", "a", "A", "a "):
+        close, move, excess = 100.0, 0.0, 0.0
+        for day in weekdays(400):
+            move, excess = rng.normal(-0.7 * move, 0.01), rng.normal(-0.7 * excess, 0.3)
+            close, volume = close * (1 + move), 1e4 * np.exp(excess)
+            row = bar(code, day, close, volume=volume, amount=volume * close)
+            mishap = rng.integers(100)
+            if mishap < 3:
+                cell = ("open_price", "amount", "high_price")[mishap]
+                fixes.append(correction(code, day, **{cell: row[cell]}))
+                row[cell] = 0.0
+            elif mishap == 3:
+                row |= dict.fromkeys(BAR_VALUES, 0.0)
+            rows.append(row)
+    rows += [row | {"close_price": 1.0} for row in rows[::9]]
+    return write_export(
+        tmp_path_factory.mktemp("planted"),
+        price_bars=numbered("bar_id", rows),
+        bar_corrections=numbered("correction_id", [*fixes, correction(None, None)]),
+    )
+
+
 def table(name, data_dir):
     return run_sql(statement(name), data_dir).to_pandas().sort_values(BAR_KEY, ignore_index=True)
 
@@ -109,6 +136,16 @@ def test_corrections_of_scored_bars_teach_the_detector_nothing(spark, sample_dir
     assert len(set(scores)) == 1
 
 
+def test_models_learn_planted_patterns(spark, planted_dir):
+    moves = scored(models.next_day_direction_model, spark, planted_dir)
+    assert area_under_curve(moves.went_up, moves.up_probability) > 0.75
+    volumes = scored(models.volume_forecast_model, spark, planted_dir)
+    actual = volumes.next_log_volume
+    assert squared_error(actual, volumes.forecast) < 0.65 * actual.var()
+    bars = scored(models.bad_bar_detector, spark, planted_dir)
+    assert bars.suspicion[bars.corrected].min() > bars.suspicion[~bars.corrected].max()
+
+
 def test_models_without_training_examples_still_score(spark, odd_dir):
     for query in (models.next_day_direction_model, models.volume_forecast_model):
         rows = query(spark, odd_dir, split_date=date(2000, 1, 1)).toArrow().to_pandas()
@@ -152,6 +189,14 @@ def test_regimes_recover_planted_storms(spark, tmp_path):
     assert np.mean([regime == "stormy" for _, regime in labelled] == stormy) > 0.9
 
 
+def test_every_day_with_a_listed_close_gets_a_regime(spark, data_dir):
+    days = run_sql(statement("market_breadth"), data_dir)["trade_date"].to_pylist()
+    rows = models.market_regimes(spark, data_dir).toArrow().to_pandas()
+    assert sorted(rows.trade_date) == sorted(days)
+    volatility = rows.groupby("regime", dropna=False).volatility.mean()
+    assert list(volatility.sort_values().index) == ["calm", "stormy"]
+
+
 def test_a_market_that_never_moves_has_one_kind_of_stock_and_day(spark, tmp_path):
     rows = [bar(code, day, 10.0) for code in "ab" for day in weekdays(200)]
     export = write_export(tmp_path, price_bars=numbered("bar_id", rows), securities=[security("a")])
