@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,6 @@ def project(calendar: np.ndarray, direction: np.ndarray, moves: pa.Array) -> pa.
     return pa.array(unit_profiles(calendar, moves) @ direction)
 
 
-def correlate(calendar: np.ndarray, moves_a: pa.Array, moves_b: pa.Array) -> pa.Array:
-    """The correlation of each pair of profiles."""
-    products = unit_profiles(calendar, moves_a) * unit_profiles(calendar, moves_b)
-    return pa.array(products.sum(axis=1).clip(-1, 1))
-
-
 def hash_profiles(calendar: np.ndarray, tables: int, bits: int, moves: pa.Array) -> pa.Array:
     """The sides of fixed random hyperplanes that each profile lies on.
 
@@ -57,33 +52,31 @@ def hash_profiles(calendar: np.ndarray, tables: int, bits: int, moves: pa.Array)
     )
 
 
-def _close_pairs(
-    tile: pa.Table, vectors: np.ndarray, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the pairs, within the tile's block or across its two, with such a product."""
+class _Pairs(NamedTuple):
+    """Row numbers of pairs in a tile, and the dot products of their vectors."""
+
+    first: np.ndarray
+    second: np.ndarray
+    products: np.ndarray
+
+
+def _close_pairs(tile: pa.Table, vectors: np.ndarray, least: float) -> _Pairs:
+    """The pairs within the tile's one block, or across its two, with at least this product."""
     blocks = tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
-    close = vectors[left] @ vectors[right].T >= least
+    products = vectors[left] @ vectors[right].T
+    close = products >= least
     rows, columns = np.nonzero(np.triu(close, 1) if len(left) == len(blocks) else close)
-    return left[rows], right[columns]
+    return _Pairs(left[rows], right[columns], products[rows, columns])
 
 
 def _pair_table(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
     return pa.table({"a": tile["stock_id"].take(first), "b": tile["stock_id"].take(second)})
 
 
-def similar_sketches(max_differing: float, tile: pa.Table) -> pa.Table:
-    """The pairs of a tile whose sketches differ in at most the given share of their bits."""
-    packed = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8)
-    signs = np.unpackbits(packed).reshape(len(tile), SKETCH_BITS).astype(np.float32) * 2 - 1
-    return _pair_table(tile, *_close_pairs(tile, signs, SKETCH_BITS * (1 - 2 * max_differing)))
-
-
-def spanning_links(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
-    """At most one link per stock, which together connect what the tile's correlated pairs do."""
-    tile = tile.sort_by("stock_id")
-    profiles = unit_profiles(calendar, tile["moves"].combine_chunks())
-    first, second = _close_pairs(tile, profiles, threshold)
+def _links_to_roots(tile: pa.Table, pairs: _Pairs) -> pa.Table:
+    """Of each set of stocks that the pairs connect, link all others (``a``) to the first (``b``)."""
+    first, second, _ = pairs
     stocks = np.arange(len(tile))
     roots = stocks.copy()
     while (apart := roots[first] != roots[second]).any():
@@ -94,6 +87,27 @@ def spanning_links(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa
     return _pair_table(tile, stocks[roots != stocks], roots[roots != stocks])
 
 
+def sketch_links(max_differing: float, tile: pa.Table) -> pa.Table:
+    """At most one link per stock, connecting those whose sketches differ in few of their bits."""
+    packed = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8)
+    signs = np.unpackbits(packed).reshape(len(tile), SKETCH_BITS).astype(np.float32) * 2 - 1
+    return _links_to_roots(tile, _close_pairs(tile, signs, SKETCH_BITS * (1 - 2 * max_differing)))
+
+
+def correlation_links(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
+    """At most one link per stock, connecting all that the tile's correlated pairs connect."""
+    profiles = unit_profiles(calendar, tile["moves"].combine_chunks())
+    return _links_to_roots(tile, _close_pairs(tile, profiles, threshold))
+
+
+def exact_pairs(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
+    """All correlated pairs of a tile, with their ``correlation``."""
+    profiles = unit_profiles(calendar, tile["moves"].combine_chunks())
+    pairs = _close_pairs(tile, profiles, threshold)
+    found = _pair_table(tile, pairs.first, pairs.second)
+    return found.append_column("correlation", pa.array(pairs.products.clip(-1, 1)))
+
+
 def partial_gram(
     calendar: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from afterbell.functions import vectors
 from afterbell.functions.calendar import distinct_dates
-from afterbell.functions.sql import summarize, where_computed, with_columns
+from afterbell.functions.sql import summarize, with_columns
 from afterbell.operators.bars import plausible_returns
 from afterbell.operators.components import component_roots
 from afterbell.operators.securities import registered_securities
@@ -35,6 +35,8 @@ BLOCK_STOCKS = 2048
 _BUCKET_STOCKS = 256
 _MIN_BUCKET_BITS = 4
 
+_PAIR = "a string, b string"
+
 
 @dataclass(frozen=True)
 class ReturnProfiles:
@@ -64,14 +66,17 @@ class ReturnProfiles:
         """A function of ``vectors`` as an Arrow UDF, with the calendar and settings filled in."""
         bound = partial(function, self.calendar, *settings)
 
-        def on_profiles(*moves: pa.Array) -> pa.Array:
-            return bound(*moves)
+        def on_profiles(moves: pa.Array) -> pa.Array:
+            return bound(moves)
 
         return F.arrow_udf(on_profiles, result_type)
 
 
 def _compare_in_tiles(
-    members: DataFrame, compare: Callable[[pa.Table], pa.Table], block_stocks: int
+    members: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    block_stocks: int,
+    result_schema: str = _PAIR,
 ) -> DataFrame:
     """Run ``compare`` so that every two stocks of a ``pool`` meet in exactly one tile.
 
@@ -80,7 +85,7 @@ def _compare_in_tiles(
     """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
-        return compare(tile)
+        return compare(tile.sort_by("stock_id"))
 
     large = summarize(members, ["pool"], blocks=f"int(ceil(count(*) / {block_stocks}))")
     sized = salted_join(members, large.where("blocks > 1"), ["pool"], "stock_id", "left")
@@ -92,7 +97,7 @@ def _compare_in_tiles(
     tile_key = ["pool", "low", "high"]
     # The cost of a tile is far above its size, so the tasks must not be merged by size.
     spread = tiles.repartition(shuffle_partitions(members.sparkSession), *tile_key)
-    return spread.groupBy(*tile_key).applyInArrow(compare_tile, "a string, b string")
+    return spread.groupBy(*tile_key).applyInArrow(compare_tile, result_schema)
 
 
 def correlated_pairs(
@@ -105,7 +110,8 @@ def correlated_pairs(
 
     Random hyperplanes (Charikar, 2002) hash stocks into buckets, in enough tables that a pair right
     at the threshold is missed at about ``miss_rate``, and a closer one far less. Only 64-byte
-    sketches travel to the buckets, and only pairs with close sketches are checked in full.
+    sketches travel to the buckets, which sort their stocks into circles with close sketches. A
+    profile then travels once to each of its circles, not once per pair, to be compared in full.
     """
     differing = math.acos(threshold) / math.pi
     bucket_count = max(profiles.stocks.count() / _BUCKET_STOCKS, 1)
@@ -116,18 +122,20 @@ def correlated_pairs(
     hash_type = "struct<sketch: binary, buckets: array<bigint>>"
     hashes = profiles.udf(vectors.hash_profiles, hash_type, tables, bits)("moves")
     hashed = materialize(profiles.stocks.select("stock_id", hashes.alias("hashes")), "sketches")
-    members = hashed.selectExpr("stock_id", "hashes.sketch", "explode(hashes.buckets) AS pool")
-    screen = partial(vectors.similar_sketches, differing + 4 * sketch_noise)
-    candidates = (
-        _compare_in_tiles(members, screen, block_stocks)
-        .selectExpr("least(a, b) AS stock_a", "greatest(a, b) AS stock_b")
+    buckets = hashed.selectExpr("stock_id", "hashes.sketch", "explode(hashes.buckets) AS pool")
+    screen = partial(vectors.sketch_links, differing + 4 * sketch_noise)
+    circles = (
+        _compare_in_tiles(buckets, screen, block_stocks)
+        .selectExpr("explode(array(a, b)) AS stock_id", "b AS pool")
         .distinct()
-        .join(profiles.stocks.toDF("stock_a", "moves_a"), "stock_a")
-        .join(profiles.stocks.toDF("stock_b", "moves_b"), "stock_b")
+        .join(profiles.stocks, "stock_id")
+    )
+    check = partial(vectors.exact_pairs, profiles.calendar, threshold)
+    return summarize(
+        _compare_in_tiles(circles, check, block_stocks, f"{_PAIR}, correlation double"),
+        ["least(a, b) AS stock_a", "greatest(a, b) AS stock_b"],
+        correlation="max(correlation)",
     )
-    correlation = profiles.udf(vectors.correlate, "double")("moves_a", "moves_b")
-    checked = candidates.select("stock_a", "stock_b", correlation.alias("correlation"))
-    return where_computed(checked, f"correlation >= {threshold}")
 
 
 def comovement_groups(
@@ -143,7 +151,7 @@ def comovement_groups(
     """
     industries = registered_securities(securities, "industry").where("industry IS NOT NULL")
     members = profiles.stocks.join(industries.withColumnRenamed("industry", "pool"), "stock_id")
-    link = partial(vectors.spanning_links, profiles.calendar, threshold)
+    link = partial(vectors.correlation_links, profiles.calendar, threshold)
     roots = component_roots(_compare_in_tiles(members, link, block_stocks))
     sizes = summarize(roots, ["root AS group_id"], others="count(*)")
     grouped = profiles.stocks.join(roots.withColumnRenamed("node", "stock_id"), "stock_id", "left")

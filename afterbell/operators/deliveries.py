@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from afterbell.functions.calendar import TradingCalendar
+from afterbell.functions.calendar import TradingCalendar, distinct_dates
 from afterbell.functions.cells import number
-from afterbell.functions.sql import TOLERANCE, summarize, with_columns
+from afterbell.functions.sql import TOLERANCE, date_among, summarize, with_columns
 from afterbell.functions.windows import last_before
-from afterbell.operators.quotes import IS_LISTED, with_registration
+from afterbell.operators.bars import first_bars
+from afterbell.operators.quotes import IS_LISTED, accepted, with_registration
 from afterbell.schemas import BAR_KEY, BARS
 
 # Two volumes are far apart if they differ by more than this share of the stored one.
@@ -44,8 +45,13 @@ def account_for_quotes(converted: DataFrame, securities: DataFrame) -> DataFrame
     )
 
 
-def reconcile_volumes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per market and trade date, how the last quoted volumes agree with those of the bars."""
+def reconcile_volumes(converted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per market and trade date, how the last good quotes' volumes agree with the stored bars'.
+
+    A delivery revises a few days, so only its dates of the price table are read.
+    """
+    bars = first_bars(stored.where(date_among("trade_date", distinct_dates(converted))), "volume")
+    quotes = accepted(converted)
     latest = summarize(quotes, ["market", *BAR_KEY], quoted="max_by(volume, quote_id)")
     gap = "abs(quoted - volume)"
     return summarize(

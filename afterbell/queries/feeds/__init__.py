@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.functions.calendar import TradingCalendar
 from afterbell.operators import deliveries, quotes
-from afterbell.operators.bars import first_bars
 from afterbell.operators.securities import check_registration
 from afterbell.plans.loading import load_files, quarantine_quotes
 from afterbell.plans.maintenance import update_master
@@ -89,9 +88,8 @@ def load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the volumes of a second delivery agree with the stored bars."""
-    good = quotes.accepted(quotes.convert_quotes(*_raw_quotes(spark, data_dir)))
-    bars = first_bars(read_table(spark, data_dir, "price_bars"), "volume")
-    return deliveries.reconcile_volumes(good, bars)
+    converted = quotes.convert_quotes(*_raw_quotes(spark, data_dir))
+    return deliveries.reconcile_volumes(converted, read_table(spark, data_dir, "price_bars"))
 
 
 def otc_limit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
