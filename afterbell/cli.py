@@ -154,8 +154,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        queries = all_queries().items()
+        print("\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in queries))
         return
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)

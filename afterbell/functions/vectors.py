@@ -75,7 +75,7 @@ def _pair_table(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Tab
 
 
 def _links_to_roots(tile: pa.Table, pairs: _Pairs) -> pa.Table:
-    """Of each set of stocks that the pairs connect, link all others (``a``) to the first (``b``)."""
+    """Link each set of stocks that the pairs connect: the others as ``a``, the first as ``b``."""
     first, second, _ = pairs
     stocks = np.arange(len(tile))
     roots = stocks.copy()

@@ -21,5 +21,4 @@ LEFT JOIN (
     SELECT stock_id, trade_date, arg_max(COLUMNS('volume|amount|_price|trade_count'), correction_id)
     FROM overrides
     GROUP BY stock_id, trade_date
-) AS fix(stock_id, trade_date, volume, amount, open_price, high_price, low_price, close_price, trade_count)
-    USING (stock_id, trade_date)
+) AS fix USING (stock_id, trade_date)

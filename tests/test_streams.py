@@ -1,7 +1,5 @@
 """Streams through failures and late rows. ``test_statements`` covers their ordinary results."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
