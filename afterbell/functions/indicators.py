@@ -14,6 +14,7 @@ from afterbell.functions.smoothing import Averages, MacdAverages, RsiAverages
 from afterbell.functions.sql import exceeds
 from afterbell.functions.windows import previous, trailing, trailing_sum_steps
 
+# The spans of the stored means, in bars: from a trading week to a trading year.
 PRICE_SPANS = (5, 10, 20, 60, 120, 240)
 VOLUME_SPANS = (5, 10, 20, 60)
 BIAS_SPANS = (20, 60, 240)
