@@ -1,18 +1,43 @@
 """Joins whose large side may hold a hot key that cannot be aggregated away first."""
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from afterbell.session import shuffle_partitions
+
+# One row in this many is counted to find the hot keys. That sets the salts, never the result.
+_COUNTED_ONE_IN = 32
+# With this many keys salted per task, any other key fills only a small part of one.
+_HOT_KEYS_PER_TASK = 16
+
 
-_SALTS = 8
+def _hot_keys(hashed: DataFrame, key: str, salts: str, spread_by: str) -> DataFrame:
+    """The hashes of the most frequent keys, each with a number of salts that suits its rows."""
+    tasks = shuffle_partitions(hashed.sparkSession)
+    counted = hashed.where(f"pmod(xxhash64({spread_by}), {_COUNTED_ONE_IN}) = 0")
+    counts = counted.groupBy(key).count().where("count > 1").coalesce(1 + tasks // _COUNTED_ONE_IN)
+    hottest = counts.orderBy(F.desc("count"), key).limit(_HOT_KEYS_PER_TASK * tasks)
+    return hottest.selectExpr(key, f"least(count, {tasks}) AS {salts}")
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join, with the rows of each key spread by a hash of ``spread_by``.
+    """Inner or left join, with the rows of each hot key spread by a hash of ``spread_by``.
 
-    The lookup is repeated for each salt. It is thereby also shuffled afresh, which lets adaptive
-    execution split what skew remains; it does not when one side comes straight from an aggregate.
+    A hot key gets up to one salt per shuffle partition, and only its lookup rows are repeated. The
+    list of hot keys is broadcast; its length is bounded by the number of partitions. Finding it
+    takes a second pass over ``rows``, which must therefore be deterministic.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    key, salts, salt = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("key", "salts", "salt"))
+    rows, lookup = (side.withColumn(key, F.xxhash64(*on)) for side in (rows, lookup))
+    hot = F.broadcast(_hot_keys(rows, key, salts, spread_by))
+    salted = rows.join(hot, key, "left").withColumn(
+        salt, F.expr(f"pmod(hash({spread_by}), coalesce({salts}, 1))")
+    )
+    repeated = lookup.join(hot, key, "left").withColumn(
+        salt, F.expr(f"explode(sequence(0, coalesce({salts}, 1) - 1))")
+    )
+    return salted.drop(key, salts).join(repeated.drop(key, salts), [*on, salt], how).drop(salt)
