@@ -1,6 +1,5 @@
 """Running numpy code on a DataFrame's texts, a bounded slice at a time."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -14,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from afterbell.llm.arrays import bounds_of
+from afterbell.llm.columns import with_fields
 
 # A slice holds about this much text, so that its arrays stay in the processor's cache. Each row
 # counts as some bytes more than its text, which also bounds the number of rows.
@@ -21,32 +21,6 @@ _SLICE_BYTES = 1 << 18
 _ROW_BYTES = 128
 
 
-def utf8(text: str | Column = "text") -> Column:
-    """The bytes of a text column. A null text is empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
-def document_key() -> Column:
-    """Tells documents apart even where ids are null or repeat. Only equal rows share a key."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(utf8()).alias("text_hash"))
-
-
-def unused_name(purpose: str) -> str:
-    """The name for a working column that cannot clash with any of the caller's."""
-    return f"{purpose}_{int(uuid.uuid4()) % 10**12}"
-
-
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any columns of the same names.
-
-    The struct passes through a generator. Spark does not copy that into later filters and
-    projections, as it would a plain expression, so a costly struct is computed once.
-    """
-    working = {unused_name(name): name for name in names}
-    widened = rows.select("*", F.inline(F.array(struct)).alias(*working))
-    return widened.drop(*names).withColumnsRenamed(working)
-
-
 def _slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple]:
     sizes = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
     cuts = [0, *(np.flatnonzero(np.diff(sizes // _SLICE_BYTES)) + 1), len(texts)]

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import bounds_of
-from afterbell.llm.batches import annotate, lists, share, utf8
+from afterbell.llm.batches import annotate, lists, share
+from afterbell.llm.columns import utf8
 
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import merge_intervals
-from afterbell.llm.batches import annotate, share, utf8
+from afterbell.llm.batches import annotate, share
+from afterbell.llm.columns import utf8
 from afterbell.llm.suffix_automaton import WindowAutomaton
 from afterbell.llm.words import Vocabulary, Words, bare_words, text_origins
 from afterbell.sources.scratch import materialize

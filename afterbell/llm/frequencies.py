@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from afterbell.llm.batches import map_batches, text_slices, utf8
+from afterbell.llm.batches import map_batches, text_slices
+from afterbell.llm.columns import utf8
 from afterbell.llm.words import Vocabulary, Words, bare_words
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
 from afterbell.llm.arrays import bounds_of
-from afterbell.llm.batches import annotate, lists, map_batches, share, text_slices, utf8
+from afterbell.llm.batches import annotate, lists, map_batches, share, text_slices
+from afterbell.llm.columns import utf8
 from afterbell.llm.maxent import BRANCHES, MaxentModel
 from afterbell.llm.words import Vocabulary, lowered_words
 from afterbell.sources.scratch import materialize

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from afterbell.llm.arrays import ranges
-from afterbell.llm.batches import annotate, share, utf8
+from afterbell.llm.batches import annotate, share
+from afterbell.llm.columns import utf8
 from afterbell.llm.frequencies import inverse_document_frequencies
 from afterbell.llm.license_templates import DEFAULT_TEMPLATES, LicenseTemplate
 from afterbell.llm.words import Vocabulary, bare_words

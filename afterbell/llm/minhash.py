@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import hash_runs, mix
-from afterbell.llm.batches import annotate, text_function, utf8
+from afterbell.llm.batches import annotate, text_function
+from afterbell.llm.columns import utf8
 from afterbell.llm.words import lowered_words
 
 _RESULT = "fingerprint binary"

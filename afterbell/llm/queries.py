@@ -12,11 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.llm.bpe import BytePairCodec, encode_texts, read_ranks
-from afterbell.llm.corpus import read_corpus_table, read_documents
+from afterbell.llm.corpus import read_corpus_table, read_documents, read_pages
 from afterbell.llm.decontamination import decontaminate
+from afterbell.llm.html_templates import extract_articles
 from afterbell.llm.language_model import train_language_model
 from afterbell.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES
 from afterbell.llm.licenses import scan_licenses
+from afterbell.llm.secret_scan import scan_secrets, train_secret_filter
+from afterbell.llm.simhash import near_duplicates
+from afterbell.llm.starter_findings import starter_findings
+from afterbell.llm.substrings import remove_repeated_substrings
+from afterbell.llm.toxicity import train_toxicity_model
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -66,6 +72,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that links of up to three bits lead to."""
+    found = near_duplicates(read_documents(spark, data_dir), shingle_words=3, max_distance=3)
+    return found.selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +94,46 @@ def token_round_trip(
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated 35-word passages, and a digest of the rest."""
+    documents = read_documents(spark, data_dir)
+    return remove_repeated_substrings(documents, window=35, single_spaced=True).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from four fifths of the labels."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = train_toxicity_model(documents, labels).score(documents)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_articles(read_pages(spark, data_dir)).selectExpr(
+        "page_id", "url", "text", "CAST(char_length(text) AS LONG) AS n_chars"
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and a digest of its text with those masked."""
+    forest = train_secret_filter(starter_findings(spark))
+    return scan_secrets(read_documents(spark, data_dir), forest, path="source").selectExpr(
+        "doc_id",
+        "n_candidates",
+        "CAST(size(secrets) AS LONG) AS n_secrets",
+        "secrets",
+        "sha2(coalesce(redacted_text, ''), 256) AS redacted_sha256",
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, by the three base phrases and by all templates."""
     scanned = scan_licenses(read_documents(spark, data_dir), DEFAULT_TEMPLATES)
