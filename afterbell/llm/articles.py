@@ -111,5 +111,8 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
         inside = (block for block in blocks if article.first < block.place < article.last)
         return [block for block in inside if block.place <= last or block.element not in in_record]
     before = [block for block in blocks if block.place < first][-_TITLE_REACH:]
-    titles = [block for block in before if block.element.tag == "h1" != body[0].element.tag]
-    return titles[-1:] + [block for block in blocks if first <= block.place <= last]
+    titles = [block for block in before if block.element.tag == "h1" != body[0].element.tag][-1:]
+    # Where one element below the root holds title and body, what lies between them belongs too.
+    if titles and last < titles[0].element.parent.last < page.elements[0].last:
+        first = titles.pop().place
+    return titles + [block for block in blocks if first <= block.place <= last]

@@ -18,8 +18,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
+_NEXT_TAG = re.compile(r"\s*(<\w+|)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# One line break is white space, of a kind that lets a second one end the block.
+_BREAK = "\v"
+
 # HTML's elements by what they mean for text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption address".split())
@@ -87,11 +92,11 @@ def _token(label: str, path: int) -> int:
 def _described(attributes: str) -> tuple[str, bool, bool]:
     """An element's name without serial numbers, and whether it is furniture, and hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    parts = [[part.lower() for part in _NAME_PART.findall(name)] for name in names]
-    furniture = any(not _FURNITURE_WORDS.isdisjoint(each) for each in parts)
+    classes, own_id, role = (values.get(key, "") for key in ("class", "id", "role"))
+    words = (part.lower() for part in _NAME_PART.findall(f"{classes} {own_id} {role}"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return "-".join(parts[0]) if parts else "", furniture, hidden
+    name = next(iter(_SERIAL_NUMBER.sub("", classes).split()), re.sub(r"\d+", "", own_id))
+    return name, not _FURNITURE_WORDS.isdisjoint(words), hidden
 
 
 class Page:
@@ -117,7 +122,7 @@ class Page:
                 end = _UNREAD_ENDS[tag].search(html, position)
                 position = end.end() if end else len(html)
             elif tag:
-                self._start_tag(tag, found[3])
+                self._start_tag(tag, found[3], _NEXT_TAG.match(html, position)[1])
         self._add_text(html[position:])
         while self._stack:
             self._close()
@@ -150,16 +155,21 @@ class Page:
         self.tokens.append(element.path | 2)
         return element.tag
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag == "hr" or (tag == "br" and "".join(self._pieces[-2:]).strip(" \r\n\t")[-1:] == "\v"):
+    def _follows_break(self) -> bool:
+        return "".join(self._pieces[-2:]).rstrip(" \t\r\n").endswith(_BREAK)
+
+    def _start_tag(self, tag: str, attributes: str, next_tag: str) -> None:
+        if tag == "hr" or (tag == "br" and self._follows_break()):
             self._end_block()
         elif tag == "br":
-            # One break is white space, of a kind that lets a second one end the block.
-            self._pieces.append("\v")
+            self._pieces.append(_BREAK)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             name, furniture, hidden = _described(attributes) if attributes else ("", False, False)
+            # The nameless boxes of a layout are told apart by the block that they begin with.
+            if not name and tag in ("div", "td") and next_tag[1:].lower() in _BLOCKS:
+                name = next_tag.lower()
             if tag in _BLOCKS or hidden or (furniture and self._stack[-1].tag not in PROSE):
                 while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
                     self._close()
