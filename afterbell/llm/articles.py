@@ -76,7 +76,8 @@ def content_blocks(page: Page) -> list[Block]:
 
 def article_blocks(page: Page, template: Template) -> list[Block]:
     """The blocks of the container whose slots are the fullest, together with their title."""
-    blocks = [each for each in content_blocks(page) if page.tokens[each.place] not in template.fixed]
+    fixed = template.fixed
+    blocks = [block for block in content_blocks(page) if page.tokens[block.place] not in fixed]
     containers: dict[Element, Element] = {}
     in_record: set[Element] = set()
     for element, following in zip(page.elements, [*page.elements[1:], None]):

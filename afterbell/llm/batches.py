@@ -29,7 +29,7 @@ def _slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Batches cut into small slices: the first column as a list of bytes, then the other columns."""
+    """Batches cut into small slices: the first column as a list of bytes, then the others."""
     for batch in batches:
         yield from _slices(*batch.columns)
 

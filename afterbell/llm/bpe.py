@@ -58,7 +58,7 @@ class RankQueue:
             self._summary |= 1 << (rank >> 8)
 
     def pop_below(self, limit: int) -> tuple[int, list[int]] | None:
-        """Take out the bucket of the lowest rank, rightmost position first, if it is below a limit."""
+        """Take out the lowest rank, if below the limit, and its positions, the rightmost first."""
         summary = self._summary
         if not summary:
             return None
@@ -145,7 +145,7 @@ class _EncodedPieces(dict):
 
 
 class BytePairCodec:
-    """A vocabulary and its split pattern. Special tokens are not recognised; they are plain text."""
+    """A vocabulary and its split pattern. Special tokens are treated as plain text."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -180,9 +180,9 @@ def encode_texts(
     """Add ``n_tokens`` and the ``token_ids`` of each row's whole text.
 
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in one binary
-    value, as trainers read them. ``round_trip`` also adds ``decoded``, the bytes that the ids decode
-    to. A null text is empty and has no tokens, invalid UTF-8 is read as U+FFFD, and repeated rows
-    stay repeated.
+    value, as trainers read them. ``round_trip`` also adds ``decoded``, the bytes that the ids
+    decode to. A null text is empty and has no tokens, invalid UTF-8 is read as U+FFFD, and repeated
+    rows stay repeated.
     """
     shared = share(documents.sparkSession, codec)
 
@@ -199,7 +199,7 @@ def encode_texts(
 
 
 def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``decoded``, the bytes of each row's array of ``token_ids``; see ``BytePairCodec.decode``."""
+    """Add ``decoded``: what ``BytePairCodec.decode`` makes of each array of ``token_ids``."""
     shared = share(rows.sparkSession, codec)
 
     def decode(token_ids: pa.Array) -> pa.Array:

@@ -81,7 +81,7 @@ class _MinimumTree:
         return self._nodes[self._leaves + positions]
 
     def nearest_below(self, positions: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
-        """From each position on, going by a ``step`` of 1 or -1, the first value below its limit."""
+        """From each position on, by a ``step`` of 1 or -1, the first value below its limit."""
         nodes, nearer_child = self._leaves + positions, int(step < 0)
         while (blocked := self._nodes[nodes] >= limits).any():
             nodes = nodes + step * blocked

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
+from afterbell.llm.columns import with_fields
 from afterbell.session import cached
 
 _NEVER_EXCEEDED = 2**31 - 1
@@ -28,8 +29,9 @@ def _constant(values: list, kind: str) -> Column:
 class Forest:
     """Nodes in parallel lists, the roots first.
 
-    A node sends on to its ``child``, or to the node after that if its feature exceeds its threshold.
-    A leaf is its own child. ``share`` is the part of a node's examples that were positive.
+    A node sends on to its ``child``, or to the node after that if its feature exceeds its
+    threshold. A leaf is its own child. ``share`` is the part of a node's examples that were
+    positive.
     """
 
     trees: int
@@ -79,8 +81,8 @@ def _bootstrap(examples: DataFrame, trees: int) -> DataFrame:
 
 
 def _best_splits(drawn: DataFrame, forest: Forest, first_open: int, min_leaf: int) -> list[Row]:
-    """The split with the least Gini impurity, over a random subset of features, of each open node."""
-    placed = drawn.withColumn("node", F.explode(F.array(forest.leaf_of(drawn.features, drawn.tree))))
+    """Each open node's split with the least Gini impurity, over a random subset of features."""
+    placed = with_fields(drawn, F.struct(forest.leaf_of(drawn.features, drawn.tree)), ["node"])
     values = placed.where(F.col("node") >= first_open).selectExpr(
         "tree", "node", "label", "weight", "posexplode(features) AS (feature, threshold)"
     )
@@ -114,8 +116,9 @@ def train_forest(examples: DataFrame, trees: int = 24, depth: int = 9, min_leaf:
     """Grow a forest on a bounded number of examples, of which each tree's draw is held by one task.
 
     They have ``features``, an array of integers of few distinct values and no nulls, a boolean
-    ``label``, and a ``draw_key`` that seeds their draws. Equally good splits go to the first feature
-    and the lowest threshold, so the same examples give the same forest. Without any, it says 1.
+    ``label``, and a ``draw_key`` that seeds their draws. Equally good splits go to the first
+    feature and the lowest threshold, so the same examples give the same forest. Without any, it
+    says 1.
     """
     forest = Forest(trees)
     with cached(_bootstrap(examples, trees)) as drawn:
@@ -124,7 +127,8 @@ def train_forest(examples: DataFrame, trees: int = 24, depth: int = 9, min_leaf:
             forest.add_leaf(1.0 if base_rate is None else base_rate)
         first_open = 0
         while forest.depth < depth and first_open < len(forest.share):
-            splits, first_open = _best_splits(drawn, forest, first_open, min_leaf), len(forest.share)
+            splits = _best_splits(drawn, forest, first_open, min_leaf)
+            first_open = len(forest.share)
             for node, _, _, feature, threshold, low, high in splits:
                 forest.feature[node], forest.threshold[node] = feature, threshold
                 forest.child[node] = forest.add_leaf(low)

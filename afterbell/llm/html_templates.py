@@ -23,6 +23,7 @@ from afterbell.llm.batches import annotate, map_batches, text_slices
 from afterbell.llm.columns import unused_name, utf8
 from afterbell.llm.markup import Page, is_text_token
 from afterbell.operators.skew import salted_join
+from afterbell.schemas import ddl, typed
 from afterbell.sources.scratch import materialize
 
 # A class stays valid if it is out of order, or crosses another, on this share of its pages at most.
@@ -30,6 +31,8 @@ _TOLERANCE = 0.1
 # Unless some slot gets this many new characters from the usual page, a host only repeats itself.
 _LEAST_ARTICLE = 40
 
+_AMOUNTS = ("pages", "sound", "repeats", "own", "common")
+
 
 def _page(html: bytes) -> Page:
     return Page(html.decode("utf-8-sig", errors="replace"))
@@ -63,7 +66,8 @@ def frequent_classes(pages: DataFrame, min_pages: int, min_share: float) -> Data
     Pages with equal content count once towards ``min_pages``. A class is no larger than a page.
     """
     schema = "content int, counts array<struct<token: long, n: int>>"
-    counted = annotate(pages.withColumn("page", F.hash("url", "html")), schema, _token_counts, "html")
+    named = pages.withColumn("page", F.hash("url", "html"))
+    counted = annotate(named, schema, _token_counts, "html")
     tokens = summarize(
         counted.selectExpr("host", "page", "content", "inline(counts)"),
         ["host", "token"],
@@ -117,30 +121,29 @@ def _sightings(tokens: list[int], classes: list[list[int]]) -> Iterator[_Sightin
 
 
 def _tally_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Tallies for each slice of pages: a row per sighting of a class, and a row per slot.
+    """For each slice of pages, the ``_AMOUNTS`` by host, slot and tokens. There are three kinds.
 
-    A slot's row has the frequent texts found in it, and the amounts of those and of all others.
+    Without a slot, the tokens are a class in the order seen. Within a slot, they are one frequent
+    text, whose characters are ``common``, or else none, for the characters that are pages' ``own``.
     """
     for htmls, hosts, classes_of_hosts in text_slices(batches):
-        tallies: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
+        tallies: dict[tuple, Counter[str]] = defaultdict(Counter)
         for html, host, classes in zip(htmls, hosts.to_pylist(), classes_of_hosts.to_pylist()):
             page, frequent = _page(html), {token for members in classes for token in members}
             for tokens, sound, repeats in _sightings(page.tokens, classes):
-                _add(tallies[host, None, tokens], 1, sound, repeats, 0, 0)
+                tallies[host, None, tokens].update(pages=1, sound=int(sound), repeats=int(repeats))
             filled: set[int] = set()
             for block in content_blocks(page):
                 slot, token = block.element.path, page.tokens[block.place]
                 if token in frequent:
-                    _add(tallies[host, slot, (token,)], slot not in filled, 0, 0, 0, len(block.text))
+                    tallies[host, slot, (token,)]["common"] += len(block.text)
                 elif slot in frequent:
-                    _add(tallies[host, slot, ()], slot not in filled, 0, 0, block.unlinked, 0)
+                    tallies[host, slot, ()]["own"] += block.unlinked
                 filled.add(slot)
-        if tallies:
-            yield tuple(zip(*((*key, *tally) for key, tally in tallies.items())))
-
-
-def _add(tally: list[int], *amounts: int) -> None:
-    tally[:] = map(sum, zip(tally, amounts))
+            for slot in filled & frequent:
+                tallies[host, slot, ()]["pages"] += 1
+        if rows := [(*key, *(tally[name] for name in _AMOUNTS)) for key, tally in tallies.items()]:
+            yield tuple(zip(*rows))
 
 
 def _valid_classes(tallied: DataFrame) -> DataFrame:
@@ -180,10 +183,7 @@ def deduce_templates(
     frequent = frequent_classes(hosted, min_pages, min_share)
     listed = summarize(frequent, ["host"], classes="collect_list(tokens)")
     with_classes = _per_host(hosted, "host", listed, broadcast_bytes).where("classes IS NOT NULL")
-    schema = (
-        "host long, slot long, tokens array<long>, "
-        "pages long, sound long, repeats long, own long, common long"
-    )
+    schema = f"host long, slot long, tokens array<long>, {ddl(typed('long', *_AMOUNTS))}"
     tallies = map_batches(with_classes.select("html", "host", "classes"), schema, _tally_pages)
     tallied = materialize(tallies, "template-tallies")
 
@@ -229,7 +229,7 @@ def _articles(htmls: list[bytes], hosts: pa.Array, stored: pa.Array) -> list[lis
 def extract_articles(
     pages: DataFrame, min_pages: int = 3, min_share: float = 0.05, broadcast_bytes: int = 32 << 20
 ) -> DataFrame:
-    """Add the main ``text`` of each row's ``html``, going by the pages that share its ``url``'s host.
+    """Add the main ``text`` of each row's ``html``, going by all pages of its ``url``'s host.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. A class of tokens is frequent if ``min_pages`` different pages, and
@@ -241,7 +241,8 @@ def extract_articles(
     equally full containers the first is taken. Repeated rows stay repeated.
     """
     host, template = unused_name("host"), unused_name("template")
-    templates = deduce_templates(pages, min_pages, min_share, broadcast_bytes).toDF("host", template)
+    deduced = deduce_templates(pages, min_pages, min_share, broadcast_bytes)
+    templates = deduced.toDF("host", template)
     joined = _per_host(pages.withColumn(host, _host()), host, templates, broadcast_bytes)
     extracted = annotate(joined, "text string", _articles, utf8("html"), host, template)
     return extracted.drop(host, template)

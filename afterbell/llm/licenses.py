@@ -51,7 +51,7 @@ class _Pattern:
         return min(2, max(end - first for first, end in self.phrases))
 
     def verify(self, terms: list[int], start: int, slack: int) -> tuple | None:
-        """The places of the key phrases, the matched words' interval and the score, near a start."""
+        """Near a start: the first key phrase's place, the score, and the matched interval."""
         shifts = sorted(range(-slack, slack + 1), key=abs)
 
         def find(first: int, end: int, expected: int, earliest: int) -> int | None:

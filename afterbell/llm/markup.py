@@ -1,7 +1,8 @@
 """A forgiving reading of HTML as block elements, blocks of text, and one token for each of them.
 
-A token is a hash of an opening tag, a closing tag or a text together with its path from the root, so
-the same word or tag in two roles makes two tokens. Tokens of texts are odd and those of tags even.
+A token is a hash of an opening tag, a closing tag or a text together with its path from the root,
+so the same word or tag in two roles makes two tokens. Tokens of texts are odd and those of tags
+even.
 """
 
 import re

@@ -28,7 +28,7 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _class_tree(masses: list[int]) -> tuple[np.ndarray, list[list[int]]]:
-    """A Huffman tree: each class's log odds, and each leaf's ``class * BRANCHES + branch`` steps."""
+    """A Huffman tree: each class's log odds, and each leaf's steps as class * BRANCHES + branch."""
     heap = [(mass, leaf, [leaf]) for leaf, mass in enumerate(masses)]
     heapq.heapify(heap)
     log_odds, paths = [], [[] for _ in masses]

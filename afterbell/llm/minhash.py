@@ -1,8 +1,8 @@
 """Document fingerprints by one-permutation MinHash, which estimate the overlap of shingle sets.
 
-Each shingle is hashed once and falls into one bin (Li, Owen and Zhang, 2012). Empty bins borrow from
-others by optimal densification (Shrivastava, 2017), and only the lowest bits of each bin's minimum
-are stored (Li and König, 2010). Nothing is shuffled.
+Each shingle is hashed once and falls into one bin (Li, Owen and Zhang, 2012). Empty bins borrow
+from others by optimal densification (Shrivastava, 2017), and only the lowest bits of each bin's
+minimum are stored (Li and König, 2010). Nothing is shuffled.
 """
 
 from dataclasses import dataclass

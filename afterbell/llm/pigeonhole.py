@@ -107,7 +107,7 @@ class Partitioning:
 
 
 def _shares_by_distance(histogram: np.ndarray, distance: int) -> np.ndarray:
-    """``[value, d]``: the share of all fingerprints whose group is exactly d bits from the value."""
+    """``[value, d]``: the share of fingerprints whose group is exactly d bits from the value."""
     shares = np.zeros((len(histogram), distance + 1))
     shares[:, 0] = histogram / max(histogram.sum(), 1)
     for bit in range(len(histogram).bit_length() - 1):
@@ -124,7 +124,7 @@ class ProbePlanner:
         self._shares = [_shares_by_distance(each, distance) for each in histograms]
 
     def thresholds(self, fingerprints: np.ndarray) -> np.ndarray:
-        """The thresholds, ``[part, fingerprint]``, with the fewest expected candidates and probes."""
+        """The thresholds, ``[part, fingerprint]``, that promise fewest candidates and probes."""
         layout, radii = self._partitioning, range(self._distance + 1)
         shares = np.zeros((len(layout.parts), len(fingerprints), len(radii)))
         shares[:, :, 0] = 1
@@ -134,7 +134,8 @@ class ProbePlanner:
             for radius in reversed(radii):
                 ways = shares[part, :, : radius + 1] * own[:, radius::-1]
                 shares[part, :, radius] = ways.sum(axis=1)
-        probes = np.array([[_ball_size(len(bits), each) for each in radii] for bits in layout.parts])
+        widths = map(len, layout.parts)
+        probes = np.array([[_ball_size(width, radius) for radius in radii] for width in widths])
         costs = self._count * shares.cumsum(axis=2) + _PROBE_COST * probes[:, None, :]
         return allocate_thresholds(np.pad(costs, ((0, 0), (0, 0), (1, 0))))
 

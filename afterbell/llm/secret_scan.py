@@ -4,8 +4,6 @@ A generous pattern proposes candidates, and a random forest that has learned fro
 removes the false positives. All of it happens within each document's row, so nothing is shuffled.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,11 @@ MASK = "[SECRET]"
 _CONTEXT_CHARS = 64
 _CONTEXT_WORDS = 5
 
-# What may lead up to a value: an assignment to a telling name, or the user in a URL. Both begin with
-# a rare character, so that the costly part of the pattern is seldom tried.
+# What may lead up to a value: an assignment to a telling name, or the user in a URL. Both begin
+# with a rare character, so that the costly part of the pattern is seldom tried.
 _ASSIGNMENT = (
-    r"""[:=](?<=(?i:password|passwd|passphrase|pwd|secret|token|key|credential)["']?[ \t]{0,4}[:=])"""
+    r"[:=](?<=(?i:password|passwd|passphrase|pwd|secret|token|key|credential)"
+    r"""["']?[ \t]{0,4}[:=])"""
     r"""[=>]?[ \t]*+["']?"""
 )
 _URL_USER = r"://[^\s:/@]*+:"
@@ -43,7 +42,9 @@ _CANDIDATE = "|".join(
 _LEAD = rf"""^(?:{_URL_USER}|[:=][=>]?[ \t]*+["']?)?"""
 
 # The prefixes by which well-known services mark their credentials.
-_ISSUED = r"^(?:AKIA|ASIA|gh[opsru]_|github_pat_|glpat-|xox[abps]-|[sr]k[-_]|AIza|hf_|eyJ|-----BEGIN)"
+_ISSUED = (
+    r"^(?:AKIA|ASIA|gh[opsru]_|github_pat_|glpat-|xox[abps]-|[sr]k[-_]|AIza|hf_|eyJ|-----BEGIN)"
+)
 
 # Words that placeholders, identifiers and paths are often made of, and that random strings lack.
 DICTIONARY = (
@@ -135,13 +136,14 @@ def train_secret_filter(findings: DataFrame, max_findings: int = 200_000, **opti
 
 
 def _running_totals(numbers: Column) -> Column:
-    """The prefix sums of a non-empty array, by doubling; appending to an array would be quadratic."""
+    """The prefix sums of a non-empty array, by doubling; appending to one would be quadratic."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, add_earlier)
+    steps = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    return F.aggregate(steps, numbers, add_earlier)
 
 
 def scan_secrets(
@@ -194,6 +196,6 @@ def scan_secrets(
     results = {
         "n_candidates": F.size(matches).cast("long"),
         "secrets": secrets,
-        "redacted_text": F.when(F.array_max(scores) >= threshold, redacted).otherwise(F.col("text")),
+        "redacted_text": F.coalesce(F.when(F.array_max(scores) >= threshold, redacted), "text"),
     }
     return rows.withColumns(results).drop(*working)

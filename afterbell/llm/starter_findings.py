@@ -129,7 +129,7 @@ def starter_findings(spark: SparkSession, count: int = 6000, first: int = 0) ->
     recipes = [
         F.struct(
             F.lit(is_secret).alias("is_secret"),
-            _one_of("shape", [str(shapes.index(shape)) for shape in own]).cast("int").alias("shape"),
+            _one_of("shape", [str(shapes.index(each)) for each in own]).cast("int").alias("shape"),
             F.split(_one_of("around", surroundings), "[|]").alias("around"),
             _one_of("path", paths).alias("path"),
         )

@@ -75,7 +75,7 @@ def _segments(texts: list[bytes], window: int) -> _Segments:
     gram = min(window, max(8, window // 4))
     places = np.arange(max(0, len(words) - gram + 1))
     grams = hash_runs(hashes, places, places + gram).view(np.int64)
-    # With its place in the low half, the minimum also says where it is; the leftmost of equals wins.
+    # With its place in the low half, the minimum also says where it is, and ties go to the left.
     smallest = _sliding_minimum(grams >> 32 << 32 | places, window - gram + 1)
     counts = np.maximum(words.counts() - window + 1, 0)
     windows = ranges(words.bounds[:-1], counts)
@@ -242,10 +242,11 @@ def remove_repeated_substrings(
     """Remove each word that lies in ``window`` consecutive words which also start anywhere else.
 
     Words are split at ASCII white space and compared exactly. Every occurrence goes, the first too,
-    whether the other is in the same document or not. The new columns are ``n_words``, ``n_removed``,
-    the ``removed`` half-open word intervals, and ``kept_text``. That keeps the text's own white space,
-    or has one space between words if ``single_spaced``. An anchor with more than ``crowd`` segments
-    may be split, and an index holds about ``shard_segments``; neither changes the result.
+    whether the other is in the same document or not. The new columns are ``n_words``,
+    ``n_removed``, the ``removed`` half-open word intervals, and ``kept_text``. That keeps the
+    text's own white space, or has one space between words if ``single_spaced``. An anchor with more
+    than ``crowd`` segments may be split, and an index holds about ``shard_segments``; neither
+    changes the result.
 
     A null text is empty, and a text shorter than a window stays whole. Ids may be null or repeat. A
     row that occurs twice repeats its own text, so both rows lose it. Columns besides ``doc_id`` and

@@ -38,7 +38,7 @@ class WindowAutomaton:
         return len(self._lengths) - 1
 
     def _solid_target(self, state: int, word: bytes) -> int:
-        """The target of a move, split if need be so that its longest run is the state's plus one."""
+        """A move's target, split if need be so that its longest run is the state's plus one."""
         target = self._moves[state][word]
         length = self._lengths[state] + 1
         if self._lengths[target] == length:
@@ -71,7 +71,7 @@ class WindowAutomaton:
                 self._marks.setdefault(state, {}).setdefault(window, set()).add(label)
 
     def longest_matches(self, words: Iterable[bytes]) -> Iterator[tuple[int, int]]:
-        """After each word, the state and length of the longest run ending there that an item has."""
+        """After each word, the state and length of the longest run of an item that ends there."""
         moves, links, lengths = self._moves, self._links, self._lengths
         state, length = _ROOT, 0
         for word in words:

@@ -54,7 +54,7 @@ class TermSpace:
 
 
 def _fit_calibration(log_odds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Platt's slope and intercept, drawn towards leaving the votes as they are if data is scarce."""
+    """Platt's slope and intercept, drawn towards the votes as they are if data is scarce."""
     positives, negatives = toxic.sum(), (~toxic).sum()
     line = identity = np.array([1.0, 0.0])
     if not positives or not negatives:
@@ -102,7 +102,7 @@ class ToxicityModel:
         self._slope, self._intercept = _fit_calibration(log_odds, toxic)
 
     def _log_odds(self, numbers: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """Votes weighted by inverse cosine distance, and one more that is split by the base rate."""
+        """Votes weighted by inverse cosine distance, and one more, split by the base rate."""
         votes = (cosines > 0) / (1 - cosines + _NEAREST_DISTANCE)
         for_toxic = (votes * self._toxic[numbers]).sum(axis=1) + self._base_rate
         return np.log(for_toxic / (votes.sum(axis=1) + 1 - for_toxic))

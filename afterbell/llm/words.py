@@ -11,7 +11,7 @@ from afterbell.llm.arrays import bounds_of, hash_slices, inside, owners_of, rang
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word i is ``data[starts[i]:ends[i]]``, and text t has words ``bounds[t]:bounds[t + 1]``."""
 
     data: bytes
     starts: np.ndarray

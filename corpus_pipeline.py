@@ -62,7 +62,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, none for a null text, and whether they decode to the text again."""
+    """Each document's token ids, none for a null text, and whether they decode to the text."""
     encoded = encode_texts(docs, multilingual_codec(), round_trip=True)
     return encoded.selectExpr(
         "doc_id",
@@ -85,7 +85,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Their tables are written under ``spark.checkpoint.dir``."""
+    """Apply all stages to ``documents``, writing their tables under ``spark.checkpoint.dir``."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)

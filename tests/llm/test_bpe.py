@@ -15,6 +15,8 @@ from afterbell.llm import bpe
 from afterbell.llm.queries import MULTILINGUAL_RANKS
 from tests.llm.texts import documents, in_order, odd_documents
 
+TRICKY = "aeinst l'\n\t\r\x1c\x85\xa0\u20281²é股😀.<|>"
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -28,8 +30,8 @@ def codec(ranks):
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    settings = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
-    return tiktoken.Encoding("multilingual", **settings).encode_ordinary
+    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("multilingual", **options).encode_ordinary
 
 
 def merged_by_rescanning(piece, ranks):
@@ -42,7 +44,7 @@ def merged_by_rescanning(piece, ranks):
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-@given(st.text(st.sampled_from("aeinst l'\n\t\r\x1c\x85  1²é股😀.<|>") | st.characters(max_codepoint=0x52F)))
+@given(st.text(st.sampled_from(TRICKY) | st.characters(max_codepoint=0x52F)))
 @settings(deadline=None, max_examples=300)
 def test_ids_are_those_of_tiktoken(codec, library, text):
     assert codec.encode([text.encode()])[0].tolist() == library(text)

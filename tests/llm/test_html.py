@@ -23,7 +23,7 @@ def marked_up(seed):
 
 def comments(seed, name):
     entries = (
-        f'<div class="{name}"><div class="by">user{seed}{n}</div><p>{prose(-9 * seed - n, 50)}</div>'
+        f"<div class={name}><div class=by>user{seed}{n}</div><p>{prose(-9 * seed - n, 50)}</div>"
         for n in range(seed % 4)
     )
     return "".join(entries)
@@ -77,7 +77,7 @@ def test_templates_leave_exactly_the_articles(spark, broadcast_bytes):
         for seed in [*range(1, 25), *[5] * 12]
     ]
     rows += [(f"http://copies.example/{n}", semantic_site(3), article(3)) for n in range(9)]
-    rows += [("http://single.example", semantic_site(2), article(2)), (None, semantic_site(4), article(4))]
+    rows += [(url, semantic_site(2), article(2)) for url in ("http://single.example", None)]
     rows += [("https://a.example/null", None, ""), ("https://c.example/", "", ""), (None, None, "")]
     found = extract_articles(pages(spark, rows), broadcast_bytes=broadcast_bytes)
     assert in_order(found.select("url", "text", "host").collect()) == in_order(
@@ -90,7 +90,7 @@ def test_templates_leave_exactly_the_articles(spark, broadcast_bytes):
     [
         ("no markup at all", ["no markup at all"]),
         ("<p>a&amp;b &lt;i&gt; &#233;&#x80A1;&nbsp;\n c", ["a&b <i> é股 c"]),
-        ("<P>un<B>broken</b> <a href='x>y'>link</a><br>line<p>1 < 2", ["unbroken link line", "1 < 2"]),
+        ("<P>un<B>cut</b> <a href='x>y'>link</a><br>line<p>1 < 2", ["uncut link line", "1 < 2"]),
         ("<p>a<!-- <p>b --><style>c</style><span hidden>d</span></p><script>e", ["a"]),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d</table></article>", list("abcd")),
         ("<article><pre>x <span class=comment># why</span></pre>", ["x # why"]),

@@ -7,8 +7,8 @@ from afterbell.llm.licenses import scan_licenses
 from tests.llm.texts import documents, odd_documents, plain_words, prose, runs
 
 BSD = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met"
+    "Redistribution and use in source and binary forms, with or without modification, "
+    "are permitted provided that the following conditions are met"
 )
 
 

@@ -21,7 +21,8 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, hasher):
     for words, share in cases:
         kept = round(share * words)
         for seed in range(25):
-            pairs.append((prose(seed, words), f"{prose(seed, kept)} {prose(-99 - seed, words - kept)}"))
+            edited = f"{prose(seed, kept)} {prose(-99 - seed, words - kept)}"
+            pairs.append((prose(seed, words), edited))
     texts = spark.createDataFrame(pa.table(list(zip(*pairs)), names=["one", "other"]))
     hashed = texts.select(*(hasher.fingerprint(name).alias(name) for name in texts.columns))
     estimates = np.array(hashed.select(hasher.likeness("one", "other")).collect()).ravel()

@@ -23,7 +23,7 @@ PLANTED = [
     (303, f'{prose(303, 50)} token = "{TOKEN}"'),
 ]
 DOCUMENTS = pa.schema(
-    {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
+    {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
 
 

@@ -82,5 +82,6 @@ def test_base_licence_phrases_are_counted_and_placed(spark, sample_dir, texts):
         candidates = ((at, " ".join(run)) for n in (3, 4) for at, run in enumerate(runs(words, n)))
         places = {at: phrases[run] for at, run in candidates if run in phrases}
         extremes = min(places, default=None), max(places, default=None)
-        assert row[1:6] == (len(words), len(places), *extremes, ",".join(sorted({*places.values()})))
+        assert row[1:5] == (len(words), len(places), *extremes)
+        assert row.base_labels == ",".join(sorted(set(places.values())))
         assert set(places.values()) <= set(row.labels.split(","))

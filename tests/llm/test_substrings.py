@@ -57,8 +57,9 @@ def test_matching_statistics_are_the_longest_runs_that_occur_often_enough(indexe
     stored = indexed + indexed[1:2]
 
     def longest(rest):
-        counts = (sum(runs(each, n).count(tuple(rest[:n])) for each in stored) for n in range(1, 13))
-        return sum(count >= least for count, _ in zip(counts, rest))
+        prefixes = (tuple(rest[:size]) for size in range(1, len(rest) + 1))
+        counts = (sum(runs(each, len(run)).count(run) for each in stored) for run in prefixes)
+        return sum(count >= least for count in counts)
 
     index = FMIndex(*laid_out(indexed), repeated)
     assert index.matching_statistics(*laid_out(patterns), least).tolist() == [

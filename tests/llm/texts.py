@@ -13,7 +13,8 @@ Document = tuple[int | None, str | None]
 # Extra columns that are named like the operators' results and working columns.
 CLASHING = (
     "anchor count document fingerprint first host intervals item_ids key kept_text licenses "
-    "n_candidates n_tokens N_WORDS row salt score secrets spans tail template token_ids toxic toxicity"
+    "n_candidates n_tokens N_WORDS row salt score secrets spans tail template token_ids toxic "
+    "toxicity"
 ).split()
 
 
@@ -31,7 +32,7 @@ def odd_documents() -> list[Document]:
         (902, " \t\r\n\x0b\x0c"),
         (903, "One"),
         (904, "oNE  two"),
-        (905, "İstanbul ÉTÉ été 股票 𠀋 a b c d e\x1cf g\x00h, snake_case! \x85"),
+        (905, "İstanbul ÉTÉ été 股票 𠀋 a\xa0b c\u2028d e\x1cf g\x00h, snake_case! \x85"),
         (906, prose(906, 60_000, vocabulary=200_000)),
         (907, "x" * 100_000),
         (None, prose(908, 50)),
@@ -44,7 +45,9 @@ def odd_documents() -> list[Document]:
     ]
 
 
-def documents(spark: SparkSession, rows: Iterable[Document], id_column: str = "doc_id") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[Document], id_column: str = "doc_id"
+) -> DataFrame:
     """The rows in three partitions, with extra columns whose names could get in the way."""
     schema = pa.schema({id_column: pa.int64(), "text": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
