@@ -1,16 +1,20 @@
 """Reading a page against the template of its host, to find the slots that hold the article."""
 
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from afterbell.llm.markup import HEADINGS, PAGE_PARTS, PROSE, Block, Element, Page
 
-# Comments and teasers come as repeated records, and can outweigh the article that they follow.
-_RECORD_WEIGHT = 0.1
-# A title may stand this many blocks, such as a byline and a lead, before the article's body.
+# Comments and teasers can outweigh the article that they follow, so their text counts this much.
+_SIDE_WEIGHT = 0.1
+# Text that follows the page's title within a few blocks, past a byline or a lead, counts more.
+_TITLED_WEIGHT = 3
 _TITLE_REACH = 4
 
+_BOXES = ("div", "section", "li", "article")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -74,45 +78,71 @@ def content_blocks(page: Page) -> list[Block]:
     return [each for each in page.blocks if each.element not in excluded and is_content(each)]
 
 
-def article_blocks(page: Page, template: Template) -> list[Block]:
-    """The blocks of the container whose slots are the fullest, together with their title."""
-    fixed = template.fixed
-    blocks = [block for block in content_blocks(page) if page.tokens[block.place] not in fixed]
-    containers: dict[Element, Element] = {}
-    in_record: set[Element] = set()
-    for element, following in zip(page.elements, [*page.elements[1:], None]):
-        containers[element] = containers[element.parent] if element.tag in PROSE else element
-        is_section = following is not None and following.tag in ("h1", "h2")
-        is_record = element.path in template.records and element.tag in ("div", "li", "article")
-        if element.parent in in_record or (is_record and not is_section):
-            in_record.add(element)
+def _side_elements(page: Page, content: list[Block], template: Template) -> set[Element]:
+    """What lies in a repeated record, or in a box that opens with a label of the template's.
+
+    Those are comments, teasers and adverts, unless the record or box is a titled part of the text.
+    """
+    titled = _holders(block.element for block in content if block.element.tag == "h1")
+    places, side = [block.place for block in content], set()
+    for element in page.elements:
+        at = bisect(places, element.first)
+        if element.parent in side:
+            side.add(element)
+        elif element.tag in _BOXES and element not in titled and at < len(places):
+            is_record = element.path in template.records and content[at].element.tag != "h2"
+            is_labelled = places[at] < element.last and page.tokens[places[at]] in template.fixed
+            if is_labelled or (is_record and element.tag != "section"):
+                side.add(element)
+    return side
+
+
+def _body(page: Page, blocks: list[Block], side: set[Element], template: Template) -> list[Block]:
+    """The prose of the kind of container whose slots are the fullest."""
+    containers: dict[Element, int] = {}
+    for element in page.elements:
+        containers[element] = containers[element.parent] if element.tag in PROSE else element.path
 
     sharers = Counter(block.element.path for block in blocks)
     fullness: Counter[int] = Counter()
-    for block in blocks:
-        slot = block.element.path
+    after_title: set[int] = set()
+    for at, block in enumerate(blocks):
+        slot, container = block.element.path, containers[block.element]
         usual = template.slots[slot] / sharers[slot] if slot in template.slots else block.unlinked
-        weight = _RECORD_WEIGHT if block.element in in_record else 1
-        fullness[containers[block.element].path] += usual * weight
+        fullness[container] += usual * (_SIDE_WEIGHT if block.element in side else 1)
+        if block.element.tag == "h1":
+            following = blocks[at + 1 : at + 1 + _TITLE_REACH]
+            after_title.update(containers[each.element] for each in following)
+    for container in after_title:
+        fullness[container] *= _TITLED_WEIGHT
 
     # An article element with the page's title in it settles where to look.
     titled = _holders(block.element for block in blocks if block.element.tag == "h1")
     marked = [each for each in page.elements if each.tag == "article" and each in titled]
     scope = marked[0] if len(marked) == 1 else page.elements[0]
     eligible = [each for each in blocks if scope.first < each.place < scope.last and each.unlinked]
-    if not eligible:
+    fullest = max((containers[each.element] for each in eligible), key=fullness.get, default=None)
+    return [block for block in eligible if containers[block.element] == fullest]
+
+
+def article_blocks(page: Page, template: Template) -> list[Block]:
+    """The page's body with its title and all that lies between, or its whole article element."""
+    content = content_blocks(page)
+    side = _side_elements(page, content, template)
+    blocks = [block for block in content if page.tokens[block.place] not in template.fixed]
+    if not (body := _body(page, blocks, side, template)):
         return []
-    fullest = max((containers[block.element].path for block in eligible), key=fullness.get)
-    body = [block for block in eligible if containers[block.element].path == fullest]
-    plain = [block for block in body if block.element not in in_record] or body
-    first, last = body[0].place, plain[-1].place
+    if plain := [block for block in body if block.element not in side]:
+        body, blocks = plain, [block for block in blocks if block.element not in side]
+    first, last = body[0].place, body[-1].place
 
     around = (each for each in _ancestors(body[0].element) if each.last > last)
     if article := next((each for each in around if each.tag == "article"), None):
-        inside = (block for block in blocks if article.first < block.place < article.last)
-        return [block for block in inside if block.place <= last or block.element not in in_record]
-    before = [block for block in blocks if block.place < first][-_TITLE_REACH:]
-    titles = [block for block in before if block.element.tag == "h1" != body[0].element.tag][-1:]
+        first, last = article.first, article.last
+    opening = [block for block in blocks if block.place <= body[0].place]
+    nearest = next((block for block in reversed(opening) if block.element.tag == "h1"), None)
+    before = [block for block in opening if block.place < first][-_TITLE_REACH:]
+    titles = [nearest] if nearest in before else []
     # Where one element below the root holds title and body, what lies between them belongs too.
     if titles and last < titles[0].element.parent.last < page.elements[0].last:
         first = titles.pop().place

@@ -182,7 +182,8 @@ def encode_texts(
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in one binary
     value, as trainers read them. ``round_trip`` also adds ``decoded``, the bytes that the ids
     decode to. A null text is empty and has no tokens, invalid UTF-8 is read as U+FFFD, and repeated
-    rows stay repeated.
+    rows stay repeated. Texts of any length are read whole, an empty table stays empty, and a column
+    that has a result's name is replaced; other columns pass through.
     """
     shared = share(documents.sparkSession, codec)
 

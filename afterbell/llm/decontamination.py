@@ -126,7 +126,10 @@ def decontaminate(
     benchmark takes one more pass over the documents for each further automaton.
 
     Null texts are empty, and an item without words matches nothing. An item with a null id is cut
-    out but not listed. Repeated items count once; repeated documents each get their row.
+    out but not listed, and items that share a passage are all listed. Repeated items count once;
+    repeated documents each get their row. An empty benchmark gives no hits. Texts of any length are
+    read whole, an empty table stays empty, and a column that has a result's name is replaced; other
+    columns pass through.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")

@@ -238,7 +238,9 @@ def extract_articles(
 
     A page with a null url, or of a host with too few different pages, has no template and is judged
     by its own markup. Null html is empty, and a page without an article gets an empty text. Of
-    equally full containers the first is taken. Repeated rows stay repeated.
+    equally full containers the first is taken. Repeated rows stay repeated. Pages of any length are
+    read whole, an empty table stays empty, and a column that has a result's name is replaced; other
+    columns pass through.
     """
     host, template = unused_name("host"), unused_name("template")
     deduced = deduce_templates(pages, min_pages, min_share, broadcast_bytes)

@@ -140,7 +140,9 @@ def scan_licenses(
     are sorted. ``rare_words`` is the number of words that a long template is indexed under.
 
     A null text is empty and has no matches. Templates that fit the same place all match. Repeated
-    rows stay repeated, and each counts for the IDF.
+    rows stay repeated, and each counts for the IDF. Texts of any length are read whole, an empty
+    table stays empty, and a column that has a result's name is replaced; other columns pass
+    through.
     """
     hashes = bare_words([template.text.encode() for template in templates]).hashes()
     vocabulary = Vocabulary(np.unique(hashes))

@@ -102,5 +102,9 @@ class MinHasher:
         return F.when(F.isnotnull(left) & F.isnotnull(right), F.greatest(estimate, F.lit(0.0)))
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Add the binary ``fingerprint`` of each row's text. Repeated rows stay repeated."""
+        """Add the binary ``fingerprint`` of each row's text. Repeated rows stay repeated.
+
+        Texts of any length are read whole, an empty table stays empty, and a column that has a
+        result's name is replaced; other columns pass through.
+        """
         return annotate(documents, _RESULT, self._fingerprints, utf8())

@@ -154,7 +154,9 @@ def scan_secrets(
     A secret is a candidate whose ``score`` reaches the threshold, and has its ``start`` (in code
     points, from 0) and ``length``; the value itself is not repeated. ``path`` names a column with
     the file's path or source. A null text has no candidates and stays null, a text without secrets
-    stays exactly as it is, a null path is empty, and repeated rows stay repeated.
+    stays exactly as it is, a null path is empty, and repeated rows stay repeated. Texts of any
+    length are read whole, an empty table stays empty, and a column that has a result's name is
+    replaced; other columns pass through.
     """
     rows, working = documents, []
 

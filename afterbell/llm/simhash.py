@@ -172,6 +172,8 @@ def near_duplicates(
 
     Null and empty texts have the fingerprint 0, and link like any other. Null and repeated ids keep
     their rows, and never link anything; ``component_id`` is null only if all ids in reach are null.
+    Texts of any length are read whole, an empty table stays empty, and further columns are ignored,
+    whatever their names.
     """
     return _components(documents, shingle_words, max_distance).selectExpr(
         "document.doc_id", "fingerprint", "first.doc_id AS component_id"

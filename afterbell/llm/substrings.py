@@ -250,7 +250,9 @@ def remove_repeated_substrings(
 
     A null text is empty, and a text shorter than a window stays whole. Ids may be null or repeat. A
     row that occurs twice repeats its own text, so both rows lose it. Columns besides ``doc_id`` and
-    ``text`` are passed on, at the price of a second shuffle of the texts if they are read.
+    ``text`` are passed on, at the price of a second shuffle of the texts if they are read. Texts of
+    any length are read whole, an empty table stays empty, and a column that has a result's name is
+    replaced.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -119,7 +119,10 @@ class ToxicityModel:
         """Add ``toxicity``, a probability, and as ``evidence`` the ``cited`` nearest examples.
 
         Only the text is read, so equal texts score alike. A null or empty text scores like any
-        other without telling words. A model without examples scores everything next to 0.
+        other without telling words. A model without examples scores everything next to 0. Of
+        equally near examples, the first in the index vote. Repeated rows stay repeated. Texts of
+        any length are read whole, an empty table stays empty, and a column that has a result's name
+        is replaced; other columns pass through.
         """
         model = share(documents.sparkSession, self)
         return annotate(

@@ -41,7 +41,8 @@ def anonymous_site(seed):
     """Nothing in its markup tells the parts apart; only comparing its pages does."""
     return f"""<html><body><div class="k1">{prose(77, 300)}</div>
         <div class="k2">{prose(-seed, 12)}</div>
-        <div class="k3 post-{seed}"><h1>Title {seed}</h1>{marked_up(seed)}
+        <div class="k3 post-{seed}"><h1>Title {seed}</h1>
+        <div class="k7"><h4>Paid for</h4><p>{prose(-seed - 50, 20)}</div>{marked_up(seed)}
         <div class="k4">Offer number {seed % 2} ends soon</div><p>Thanks for reading us.</p></div>
         <div class="k5"><h3>Readers say</h3>{comments(seed, "k6")}</div></body></html>"""
 
@@ -96,6 +97,7 @@ def test_templates_leave_exactly_the_articles(spark, broadcast_bytes):
         ("<article><pre>x <span class=comment># why</span></pre>", ["x # why"]),
         ("<nav>menu</nav><form><p>sign up</form><footer>legal</footer>", []),
         ("<p>cut off <a href='", ["cut off"]),
+        ("<h1>Outside</h1><article><p>the body</article>", ["Outside", "the body"]),
     ],
 )
 def test_a_page_without_a_template_is_read_by_its_markup(html, blocks):
