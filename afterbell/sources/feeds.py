@@ -7,7 +7,7 @@ one row here. Cells stay text: a code such as ``0050`` must keep its zeros.
 from pyspark.sql import DataFrame
 
 from afterbell.functions.sql import named, summarize, with_columns
-from afterbell.schemas import LISTED_CELLS, LISTED_FEED, OTC_FEED, ddl, typed
+from afterbell.schemas import LISTED_CELLS, LISTED_FEED, OTC_FEED
 
 # An over-the-counter file has this many keys. The loader reads these ten, as these columns.
 OTC_WIDTH = 16
@@ -34,17 +34,36 @@ _WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL}){{0,{_LISTED_WIDTH - 1}}}\z"
 
 _CSV_LINES = r"array_remove(split(regexp_replace(body, r'\A\x{FEFF}', ''), r'\r?\n'), '')"
 _UNQUOTED_HEADER = rf"""regexp_replace(get(lines, 0), r'(?<![^,]){_OPENED_QUOTE}"?', '')"""
-_CSV_CELLS = f"""from_csv(line, '{ddl(typed("string", *LISTED_CELLS))}', map('escape', '"'))"""
+_CSV_CELLS = rf"regexp_extract_all(concat(line, ','), r'\G({_CELL}),')"
+_QUOTED_CELL = rf'\A{_OPENED_QUOTE}"\z'
+
+# from_json would reprint a bare number, 50.50 as 50.5. Each is therefore parsed as a string, inside
+# two marks that are taken off afterwards. The mark is the body's hash, which the body cannot hold.
+_UP_TO_NUMBER = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
+_MARKED_BODY = f"""regexp_replace(
+    body, r'{_UP_TO_NUMBER}{_JSON_NUMBER}', concat('$1"', mark, '$2', mark, '"'))"""
+_UNMARKED_VALUE = """replace(replace(replace(value, '"' || mark), mark || '"'), mark)"""
 
 # On its own, from_json ignores text after the array and takes a bare object for an array of one.
-# As the first of two elements of an outer array, the body must be exactly one array.
+# In an outer array whose second element is the mark, the body must be exactly one array.
 _JSON_PAIR = """from_json(
-    concat('[', body, ',[]]'),
+    concat('[', marked_body, ',[{"end":"', mark, '"}]]'),
     'array<array<map<string, string>>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_JSON_OBJECTS = """IF(
-    size(json_pair) = 2 AND forall(json_pair[0], object -> object IS NOT NULL),
-    json_pair[0], NULL)"""
+_JSON_OBJECTS = f"""CASE
+    WHEN get(get(json_pair, 1), 0)['end'] IS DISTINCT FROM mark THEN NULL
+    WHEN exists(json_pair[0], object -> object IS NULL) THEN NULL
+    WHEN marked_body = body THEN json_pair[0]
+    ELSE transform(json_pair[0], each -> transform_values(each, (key, value) -> {_UNMARKED_VALUE}))
+    END"""
+
+
+def _cell_text(cell: str) -> str:
+    """A CSV cell without its quotes, and null if that is empty."""
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    is_quoted = f"""startswith({cell}, '"') AND {cell} RLIKE r'{_QUOTED_CELL}'"""
+    return f"nullif(IF({is_quoted}, {inner}, {cell}), '')"
 
 
 def decode_files(files: DataFrame, otc_width: int = OTC_WIDTH) -> DataFrame:
@@ -53,8 +72,12 @@ def decode_files(files: DataFrame, otc_width: int = OTC_WIDTH) -> DataFrame:
     ``status`` is ``unreadable`` for a broken download, ``empty`` for a file without records, as on
     a holiday, ``wrong_width`` for a changed layout, and otherwise ``ok``.
     """
+    marked = with_columns(
+        with_columns(files, mark=f"IF(market = '{OTC_FEED}', concat('#', sha2(body, 224)), NULL)"),
+        marked_body=f"IF(market = '{OTC_FEED}', {_MARKED_BODY}, NULL)",
+    )
     split = with_columns(
-        files,
+        marked,
         lines=f"IF(market = '{LISTED_FEED}', {_CSV_LINES}, NULL)",
         json_pair=f"IF(market = '{OTC_FEED}', {_JSON_PAIR}, NULL)",
     )
@@ -69,7 +92,7 @@ def decode_files(files: DataFrame, otc_width: int = OTC_WIDTH) -> DataFrame:
         WHEN records = 0 THEN 'empty'
         WHEN width != IF(market = '{OTC_FEED}', {otc_width}, {_LISTED_WIDTH}) THEN 'wrong_width'
         ELSE 'ok' END"""
-    return with_columns(measured, status=status).drop("body", "json_pair")
+    return with_columns(measured, status=status).drop("body", "mark", "marked_body", "json_pair")
 
 
 def check_feed_shape(files: DataFrame, otc_width: int = OTC_WIDTH) -> DataFrame:
@@ -99,8 +122,10 @@ def read_listed_quotes(decoded: DataFrame) -> DataFrame:
         _records(decoded, LISTED_FEED, "slice(lines, 2, size(lines))", "line"),
         malformed=f"NOT line RLIKE r'{_WELL_FORMED_LINE}'",
     )
-    return with_columns(lines, cells=f"IF(malformed, NULL, {_CSV_CELLS})").select(
-        "file_id", "record_no", "feed_date", "cells.*", "malformed", "line"
+    texts = f"IF(malformed, NULL, transform({_CSV_CELLS}, cell -> {_cell_text('cell')}))"
+    cells = {name: f"get(cells, {position})" for position, name in enumerate(LISTED_CELLS)}
+    return with_columns(lines, cells=texts).selectExpr(
+        "file_id", "record_no", "feed_date", *named(cells), "malformed", "line"
     )
 
 

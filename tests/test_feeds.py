@@ -86,6 +86,31 @@ def test_json_values_survive_a_round_trip(spark, escaped):
     assert values(read, "record_no", "stock_id") == list(enumerate(codes, start=1))
 
 
+def test_bare_json_values_keep_their_source_text(spark):
+    tokens = ["50.50", "1e3", "12345678.90", "-0.0", "1E+400", "true", '[1.50,{"a":"2.0"}]']
+    record = json.dumps(json_record('a "1", 2]', Close="?"))
+    records = [record.replace('"?"', token) for token in tokens]
+    body = f"[{','.join(records)}]"
+    read = read_otc_quotes(decode_files(files(spark, feed_file("OTC", RUN_DATE, body))))
+    assert values(read, "record_no", "close_price") == list(enumerate(tokens, start=1))
+    assert set(values(read, "stock_id")) == {'a "1", 2]'}
+
+
+def test_anything_but_one_json_array_is_unreadable(spark):
+    valid = json.dumps([json_record("6001")])
+    bodies = [valid + ending for ending in (",[]] junk", ',[{"end":""}]]', "]", ",[]", " 1")]
+    bodies += [valid.replace('"7"', number) for number in ("07", "7.", "+7", "7 7", "NaN")]
+    bodies += ['[{7: "7"}]', "7"]
+    shapes = check_feed_shape(files(spark, *(feed_file("OTC", RUN_DATE, body) for body in bodies)))
+    assert values(shapes, "status") == ["unreadable"] * len(bodies)
+
+
+def test_a_nul_in_a_quoted_last_cell_stays(spark):
+    file = csv_file(RUN_DATE, '\0,"\0",1,1,1,1,1,1,1,"7\0"')
+    read = read_listed_quotes(decode_files(files(spark, file)))
+    assert values(read, "stock_id", "stock_name", "trade_count") == [("\0", "\0", "7\0")]
+
+
 def test_a_holiday_differs_from_a_broken_download_and_a_new_layout(spark):
     shapes = check_feed_shape(
         files(
