@@ -11,7 +11,10 @@ from pyspark import cloudpickle
 # Ship this module with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
+
+# The stocks that lie near no pivot, or near one that has few others around it.
+NO_PIVOT = -1
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
@@ -37,75 +40,102 @@ def project(calendar: np.ndarray, direction: np.ndarray, moves: pa.Array) -> pa.
     return pa.array(unit_profiles(calendar, moves) @ direction)
 
 
-def hash_profiles(calendar: np.ndarray, tables: int, bits: int, moves: pa.Array) -> pa.Array:
-    """The sides of fixed random hyperplanes that each profile lies on.
+class HashPlan(NamedTuple):
+    """How many random lines make a bucket and how many tables there are, and the cells' widths."""
 
-    Some are packed into a ``sketch`` and the rest into ``buckets``, one of ``bits`` bits per table.
-    """
-    shape = (len(calendar), SKETCH_BITS + tables * bits)
-    sides = unit_profiles(calendar, moves) @ np.random.default_rng(0).standard_normal(shape) > 0
-    sketches = [row.tobytes() for row in np.packbits(sides[:, :SKETCH_BITS], axis=1)]
-    keys = sides[:, SKETCH_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits))
-    buckets = _rows_as_lists(keys * tables + np.arange(tables))
+    tables: int
+    lines: int
+    bucket_width: float
+    sketch_width: float
+
+
+def _cells(profiles: np.ndarray, seed: int, lines: int, width: float) -> np.ndarray:
+    """The cell that each profile falls into on some random lines, which the seed fixes."""
+    rng = np.random.default_rng(seed)
+    positions = profiles @ rng.standard_normal((profiles.shape[1], lines))
+    return np.floor(positions / width + rng.random(lines)).astype(np.int64)
+
+
+def hash_profiles(calendar: np.ndarray, plan: HashPlan, moves: pa.Array) -> pa.Array:
+    """Each profile's ``buckets``, one per table, and a ``sketch`` of further cells' parities."""
+    profiles = unit_profiles(calendar, moves)
+    parities = _cells(profiles, 0, SKETCH_BITS, plan.sketch_width) & 1
+    sketches = [row.tobytes() for row in np.packbits(parities, axis=1)]
+    factors = np.random.default_rng(0).integers(1 << 62, size=plan.lines)
+    buckets = [
+        _cells(profiles, table, plan.lines, plan.bucket_width) @ factors + table
+        for table in range(1, plan.tables + 1)
+    ]
     return pa.StructArray.from_arrays(
-        [pa.array(sketches, pa.binary()), buckets], names=["sketch", "buckets"]
+        [pa.array(sketches, pa.binary()), _rows_as_lists(np.stack(buckets, axis=1))],
+        names=["sketch", "buckets"],
     )
 
 
-class _Pairs(NamedTuple):
-    """Row numbers of pairs in a tile, and the dot products of their vectors."""
+def place_by_pivots(
+    calendar: np.ndarray, pivots: np.ndarray, threshold: float, moves: pa.Array
+) -> pa.Array:
+    """The ``pivot`` that a stock correlates with at the threshold, and those in its ``reach``.
 
-    first: np.ndarray
-    second: np.ndarray
-    products: np.ndarray
+    Angles obey the triangle inequality. A stock that is more than twice the threshold's angle from
+    a pivot is therefore out of reach of every stock that belongs to the pivot.
+    """
+    correlations = unit_profiles(calendar, moves) @ pivots.T
+    nearest = np.where(correlations.max(axis=1) >= threshold, correlations.argmax(axis=1), NO_PIVOT)
+    in_reach = correlations >= np.cos(min(2 * np.arccos(threshold), np.pi)) - 1e-9
+    offsets = np.append(0, in_reach.sum(axis=1).cumsum()).astype(np.int32)
+    reach = pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1])
+    return pa.StructArray.from_arrays([nearest, reach], names=["pivot", "reach"])
+
+
+def sketch_candidates(
+    max_differing: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The pairs ``a, b`` among each tile's ``members`` whose sketches differ in few enough bits."""
+    for batch in batches:
+        tiles = batch["members"]
+        blocks, codes, sketches = tiles.flatten().flatten()
+        blocks = blocks.to_numpy()
+        words = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(codes), -1)
+        bounds = np.append(0, tiles.value_lengths().to_numpy().cumsum())
+        for start, end in zip(bounds, bounds[1:]):
+            left, right = (start + side for side in _sides(blocks[start:end]))
+            differing = np.zeros((len(left), len(right)), np.int16)
+            for own, other in zip(words[left].T, words[right].T):
+                differing += np.bitwise_count(own[:, None] ^ other)
+            rows, columns = np.nonzero((differing <= max_differing) & (left[:, None] < right))
+            if len(rows):
+                pairs = {"a": codes.take(left[rows]), "b": codes.take(right[columns])}
+                yield pa.record_batch(pairs)
 
 
-def _close_pairs(tile: pa.Table, vectors: np.ndarray, least: float) -> _Pairs:
-    """The pairs within the tile's one block, or across its two, with at least this product."""
-    blocks = tile["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
-    products = vectors[left] @ vectors[right].T
-    close = products >= least
-    rows, columns = np.nonzero(np.triu(close, 1) if len(left) == len(blocks) else close)
-    return _Pairs(left[rows], right[columns], products[rows, columns])
+def correlate(calendar: np.ndarray, moves: pa.Array, other_moves: pa.Array) -> pa.Array:
+    """The exact correlation of the two profiles in each row."""
+    products = unit_profiles(calendar, moves) * unit_profiles(calendar, other_moves)
+    return pa.array(products.sum(axis=1).clip(-1, 1))
 
 
-def _pair_table(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    return pa.table({"a": tile["stock_id"].take(first), "b": tile["stock_id"].take(second)})
+def _sides(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's lower and of its higher block, which may be one and the same."""
+    return np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
 
 
-def _links_to_roots(tile: pa.Table, pairs: _Pairs) -> pa.Table:
-    """Link each set of stocks that the pairs connect: the others as ``a``, the first as ``b``."""
-    first, second, _ = pairs
-    stocks = np.arange(len(tile))
+def correlation_links(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
+    """At most one link ``a, b`` per stock, connecting all that the tile's true pairs connect."""
+    left, right = _sides(tile["block"].to_numpy())
+    if len(left) == len(tile) and tile["low"][0] != tile["high"][0]:
+        right = right[:0]
+    profiles = unit_profiles(calendar, tile["moves"].combine_chunks())
+    rows, columns = np.nonzero(profiles[left] @ profiles[right].T >= threshold)
+    first, second, stocks = left[rows], right[columns], np.arange(len(tile))
     roots = stocks.copy()
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return _pair_table(tile, stocks[roots != stocks], roots[roots != stocks])
-
-
-def sketch_links(max_differing: float, tile: pa.Table) -> pa.Table:
-    """At most one link per stock, connecting those whose sketches differ in few of their bits."""
-    packed = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8)
-    signs = np.unpackbits(packed).reshape(len(tile), SKETCH_BITS).astype(np.float32) * 2 - 1
-    return _links_to_roots(tile, _close_pairs(tile, signs, SKETCH_BITS * (1 - 2 * max_differing)))
-
-
-def correlation_links(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
-    """At most one link per stock, connecting all that the tile's correlated pairs connect."""
-    profiles = unit_profiles(calendar, tile["moves"].combine_chunks())
-    return _links_to_roots(tile, _close_pairs(tile, profiles, threshold))
-
-
-def exact_pairs(calendar: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
-    """All correlated pairs of a tile, with their ``correlation``."""
-    profiles = unit_profiles(calendar, tile["moves"].combine_chunks())
-    pairs = _close_pairs(tile, profiles, threshold)
-    found = _pair_table(tile, pairs.first, pairs.second)
-    return found.append_column("correlation", pa.array(pairs.products.clip(-1, 1)))
+    linked, codes = roots != stocks, tile["stock_id"]
+    return pa.table({"a": codes.take(stocks[linked]), "b": codes.take(roots[linked])})
 
 
 def partial_gram(

@@ -31,11 +31,20 @@ STRONG_CORRELATION = 0.8
 # Stocks per block. A task compares two blocks at a time, in a 32 MB matrix.
 BLOCK_STOCKS = 2048
 
-# Hash buckets are sized for about this many stocks, with at least 2^4 buckets per table.
-_BUCKET_STOCKS = 256
-_MIN_BUCKET_BITS = 4
+# This many stocks, chosen by hash, serve as pivots and show how alike two stocks usually are.
+# They decide how the work is cut up, but not which stocks take part.
+_PIVOTS = 256
 
-_PAIR = "a string, b string"
+# A hash bucket should hold about this many stocks that are there by chance.
+_BUCKET_STOCKS = 32
+
+# The cells' widths, as multiples of the distance between two stocks right at the threshold. These
+# are about the best for telling such a pair from one that is half as far apart again.
+_BUCKET_WIDTH = 3.0
+_SKETCH_WIDTH = 2.75
+
+# The blocks of each pivot are numbered from a multiple of this.
+_BLOCKS_PER_PIVOT = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -66,76 +75,136 @@ class ReturnProfiles:
         """A function of ``vectors`` as an Arrow UDF, with the calendar and settings filled in."""
         bound = partial(function, self.calendar, *settings)
 
-        def on_profiles(moves: pa.Array) -> pa.Array:
-            return bound(moves)
+        def on_profiles(*moves: pa.Array) -> pa.Array:
+            return bound(*moves)
 
         return F.arrow_udf(on_profiles, result_type)
 
+    def pivots(self) -> np.ndarray:
+        """The unit profiles of a bounded number of stocks, chosen by a hash of their codes."""
+        chosen = self.stocks.orderBy(F.xxhash64("stock_id")).limit(_PIVOTS).toArrow()
+        if not len(chosen):
+            return np.zeros((1, len(self.calendar)))
+        return vectors.unit_profiles(self.calendar, chosen["moves"].combine_chunks())
 
-def _compare_in_tiles(
-    members: DataFrame,
-    compare: Callable[[pa.Table], pa.Table],
-    block_stocks: int,
-    result_schema: str = _PAIR,
-) -> DataFrame:
-    """Run ``compare`` so that every two stocks of a ``pool`` meet in exactly one tile.
-
-    A pool that is larger than a block is hashed into blocks, and each pair of blocks is a tile of
-    its own. A hot pool thus becomes many tasks of a fixed size, and no pair is left out.
-    """
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return compare(tile.sort_by("stock_id"))
+def _dealt_to_tiles(members: DataFrame, partners: str) -> DataFrame:
+    """Each member of a ``block`` once for each of its partner blocks, in the tile of the two.
 
-    large = summarize(members, ["pool"], blocks=f"int(ceil(count(*) / {block_stocks}))")
-    sized = salted_join(members, large.where("blocks > 1"), ["pool"], "stock_id", "left")
-    tiles = (
-        with_columns(sized, block="pmod(xxhash64(stock_id), coalesce(blocks, 1))")
-        .selectExpr("*", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    A hot pool thus becomes many tasks of a fixed size, and no pair is left out.
+    """
+    tiles = members.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
+        "*", "least(block, partner) AS low", "greatest(block, partner) AS high"
     )
-    tile_key = ["pool", "low", "high"]
     # The cost of a tile is far above its size, so the tasks must not be merged by size.
-    spread = tiles.repartition(shuffle_partitions(members.sparkSession), *tile_key)
-    return spread.groupBy(*tile_key).applyInArrow(compare_tile, result_schema)
+    return tiles.repartition(shuffle_partitions(members.sparkSession), "pool", "low", "high")
 
 
-def correlated_pairs(
+def _share_cell(distance: float, width: float) -> float:
+    """The chance that two points this far apart fall into one cell of a random line."""
+    ratio = width / max(distance, 1e-9)
+    edge = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
+    return math.erf(ratio / math.sqrt(2)) - edge
+
+
+def _hash_plan(profiles: ReturnProfiles, distance: float, miss_rate: float) -> vectors.HashPlan:
+    """Enough lines to keep strangers apart in this market, and enough tables to find the pairs."""
+    pivots, width = profiles.pivots(), _BUCKET_WIDTH * distance
+    usual = math.sqrt(max(2 - 2 * np.median(pivots @ pivots.T), 0))
+    buckets = max(profiles.stocks.count() / _BUCKET_STOCKS, 1)
+    # Where most pairs are true ones, no hashing helps, and one line leaves the work to the tiles.
+    lines = math.ceil(math.log(buckets) / -math.log(_share_cell(usual, width)))
+    lines = max(lines, 1) if usual > distance else 1
+    tables = math.log(miss_rate) / math.log1p(-_share_cell(distance, width) ** lines)
+    return vectors.HashPlan(math.ceil(tables), lines, width, _SKETCH_WIDTH * distance)
+
+
+def candidate_pairs(
     profiles: ReturnProfiles,
     threshold: float = STRONG_CORRELATION,
-    miss_rate: float = 0.005,
+    miss_rate: float = 0.01,
     block_stocks: int = BLOCK_STOCKS,
 ) -> DataFrame:
-    """Pairs of stocks with their exact correlation, if it reaches the threshold.
+    """The distinct pairs ``stock_a, stock_b`` that share a bucket and have close sketches.
 
-    Random hyperplanes (Charikar, 2002) hash stocks into buckets, in enough tables that a pair right
-    at the threshold is missed at about ``miss_rate``, and a closer one far less. Only 64-byte
-    sketches travel to the buckets, which sort their stocks into circles with close sketches. A
-    profile then travels once to each of its circles, not once per pair, to be compared in full.
+    Profiles are hashed by the cells they fall into on random lines (Datar et al., 2004). That
+    depends only on the difference of two profiles, so the move that a whole market shares cancels
+    out. A pair right at the threshold is missed at about ``miss_rate``, and a closer one far less.
+    Only 128-byte sketches travel to the buckets, and a large bucket is cut into tiles, never
+    capped.
     """
-    differing = math.acos(threshold) / math.pi
-    bucket_count = max(profiles.stocks.count() / _BUCKET_STOCKS, 1)
-    bits = max(_MIN_BUCKET_BITS, math.ceil(math.log2(bucket_count)))
-    tables = math.ceil(-math.log(miss_rate) / (1 - differing) ** bits)
-    sketch_noise = math.sqrt(differing * (1 - differing) / vectors.SKETCH_BITS)
-
+    plan = _hash_plan(profiles, math.sqrt(max(2 - 2 * threshold, 1e-12)), miss_rate)
     hash_type = "struct<sketch: binary, buckets: array<bigint>>"
-    hashes = profiles.udf(vectors.hash_profiles, hash_type, tables, bits)("moves")
+    hashes = profiles.udf(vectors.hash_profiles, hash_type, plan)("moves")
     hashed = materialize(profiles.stocks.select("stock_id", hashes.alias("hashes")), "sketches")
-    buckets = hashed.selectExpr("stock_id", "hashes.sketch", "explode(hashes.buckets) AS pool")
-    screen = partial(vectors.sketch_links, differing + 4 * sketch_noise)
-    circles = (
-        _compare_in_tiles(buckets, screen, block_stocks)
-        .selectExpr("explode(array(a, b)) AS stock_id", "b AS pool")
-        .distinct()
-        .join(profiles.stocks, "stock_id")
+    members = hashed.selectExpr("stock_id", "hashes.sketch", "explode(hashes.buckets) AS pool")
+
+    sizes = summarize(members, ["pool"], blocks=f"int(ceil(count(*) / {block_stocks}))")
+    sized = salted_join(members, sizes.where("blocks > 1"), ["pool"], "stock_id", "left")
+    blocked = with_columns(sized, block="pmod(xxhash64(stock_id), coalesce(blocks, 1))")
+    tiles = summarize(
+        _dealt_to_tiles(blocked, "sequence(0, coalesce(blocks, 1) - 1)"),
+        ["pool", "low", "high"],
+        members="sort_array(collect_list(struct(block, stock_id, sketch)))",
     )
-    check = partial(vectors.exact_pairs, profiles.calendar, threshold)
-    return summarize(
-        _compare_in_tiles(circles, check, block_stocks, f"{_PAIR}, correlation double"),
-        ["least(a, b) AS stock_a", "greatest(a, b) AS stock_b"],
-        correlation="max(correlation)",
+    # The parities of a pair at the threshold differ this often; three deviations more still pass.
+    differing = 0.5 - 4 / math.pi**2 * math.exp(-((math.pi / _SKETCH_WIDTH) ** 2) / 2)
+    bits = vectors.SKETCH_BITS
+    limit = round(bits * differing + 3 * math.sqrt(bits * differing * (1 - differing)))
+    shared = tiles.where("size(members) > 1").select("members")
+    pairs = shared.mapInArrow(partial(vectors.sketch_candidates, limit), "a string, b string")
+    return pairs.selectExpr("least(a, b) AS stock_a", "greatest(a, b) AS stock_b").distinct()
+
+
+def correlated_pairs(
+    profiles: ReturnProfiles,
+    threshold: float = STRONG_CORRELATION,
+    miss_rate: float = 0.01,
+    block_stocks: int = BLOCK_STOCKS,
+) -> DataFrame:
+    """The ``candidate_pairs`` whose exact correlation, computed once, reaches the threshold."""
+    pairs = materialize(candidate_pairs(profiles, threshold, miss_rate, block_stocks), "candidates")
+    for own, other in (("a", "b"), ("b", "a")):
+        moves = profiles.stocks.toDF(f"stock_{own}", f"moves_{own}")
+        pairs = salted_join(pairs, moves, [f"stock_{own}"], spread_by=f"stock_{other}")
+    # Marked so that Spark does not compute it a second time inside the filter.
+    correlate = profiles.udf(vectors.correlate, "double").asNondeterministic()
+    correlation = correlate("moves_a", "moves_b").alias("correlation")
+    verified = pairs.select("stock_a", "stock_b", correlation)
+    return verified.where(verified.correlation >= threshold)
+
+
+def industry_tiles(
+    profiles: ReturnProfiles,
+    securities: DataFrame,
+    threshold: float = STRONG_CORRELATION,
+    block_stocks: int = BLOCK_STOCKS,
+) -> DataFrame:
+    """The stocks of each ``pool, low, high`` tile, so that all true pairs of an industry meet.
+
+    Stocks that crowd around a pivot get blocks of their own, and another stock is sent to those
+    only if the pivot is within its reach. The remaining stocks of an industry all have to meet.
+    """
+    industries = registered_securities(securities, "industry").where("industry IS NOT NULL")
+    members = profiles.stocks.join(industries.withColumnRenamed("industry", "pool"), "stock_id")
+    place_type = "struct<pivot: bigint, reach: array<bigint>>"
+    place = profiles.udf(vectors.place_by_pivots, place_type, profiles.pivots(), threshold)("moves")
+    placed = materialize(members.withColumn("place", place), "places").select("*", "place.*")
+
+    crowds = summarize(placed, ["pool", "pivot"], stocks="count(*)")
+    own_blocks = f"IF(4 * stocks >= {block_stocks}, pivot, {vectors.NO_PIVOT}) AS cell"
+    cells = summarize(crowds, ["pool", own_blocks], blocks=f"ceil(sum(stocks) / {block_stocks})")
+    layouts = summarize(cells, ["pool"], layout="map_from_entries(collect_list((cell, blocks)))")
+    celled = with_columns(
+        salted_join(placed, layouts, ["pool"], spread_by="stock_id"),
+        cell=f"IF(map_contains_key(layout, pivot), pivot, {vectors.NO_PIVOT})",
     )
+    block = f"cell * {_BLOCKS_PER_PIVOT} + pmod(xxhash64(stock_id), layout[cell])"
+    reached = f"filter(map_keys(layout), c -> c = {vectors.NO_PIVOT} OR array_contains(reach, c))"
+    blocks_of = f"sequence(c * {_BLOCKS_PER_PIVOT}, c * {_BLOCKS_PER_PIVOT} + layout[c] - 1)"
+    partners = f"flatten(transform({reached}, c -> {blocks_of}))"
+    tiles = _dealt_to_tiles(with_columns(celled, block=block), partners)
+    return tiles.select("pool", "low", "high", "block", "stock_id", "moves")
 
 
 def comovement_groups(
@@ -149,10 +218,14 @@ def comovement_groups(
     No pair is missed. A tile reduces its pairs to a spanning forest, so even a crowd of identical
     stocks yields one link per stock and tile. A group is named by its smallest code.
     """
-    industries = registered_securities(securities, "industry").where("industry IS NOT NULL")
-    members = profiles.stocks.join(industries.withColumnRenamed("industry", "pool"), "stock_id")
     link = partial(vectors.correlation_links, profiles.calendar, threshold)
-    roots = component_roots(_compare_in_tiles(members, link, block_stocks))
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return link(tile.sort_by("stock_id"))
+
+    tiles = industry_tiles(profiles, securities, threshold, block_stocks)
+    links = tiles.groupBy("pool", "low", "high").applyInArrow(link_tile, "a string, b string")
+    roots = component_roots(links)
     sizes = summarize(roots, ["root AS group_id"], others="count(*)")
     grouped = profiles.stocks.join(roots.withColumnRenamed("node", "stock_id"), "stock_id", "left")
     labelled = grouped.selectExpr("stock_id", "coalesce(root, stock_id) AS group_id")

@@ -4,6 +4,8 @@ import math
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from afterbell.models import comovement
@@ -113,6 +115,41 @@ def test_groups_miss_no_link(spark, data_dir, block_stocks):
     )
 
 
+def stored_profiles(spark, folder, returns):
+    """The profiles of a matrix with one row per stock, whose codes are the row numbers."""
+    calendar = np.array(weekdays(returns.shape[1]), "datetime64[D]")
+    moves = pa.StructArray.from_arrays(
+        [np.tile(calendar, len(returns)), returns.ravel()], ["trade_date", "daily_return"]
+    )
+    offsets = np.arange(len(returns) + 1, dtype=np.int32) * len(calendar)
+    codes = [f"{n:04}" for n in range(len(returns))]
+    table = pa.table({"stock_id": codes, "moves": pa.ListArray.from_arrays(offsets, moves)})
+    pq.write_table(table, folder / "profiles.parquet", row_group_size=500)
+    return comovement.ReturnProfiles(spark.read.parquet(str(folder / "profiles.parquet")), calendar)
+
+
+def test_a_correlated_market_needs_few_exact_comparisons(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    market, own = rng.normal(size=480), rng.normal(size=(4000, 480))
+    own[1:600:2] = 0.53 * own[:600:2] + math.sqrt(1 - 0.53**2) * own[1:600:2]
+    returns = math.sqrt(0.6) * market / market.std() + math.sqrt(0.4) * own
+    close = zip(*np.nonzero(np.triu(np.corrcoef(returns), 1) >= 0.8))
+    expected = {(f"{a:04}", f"{b:04}") for a, b in close}
+    compared = set(comovement.candidate_pairs(stored_profiles(spark, tmp_path, returns)).collect())
+    assert len(expected) > 150
+    assert len(expected & compared) >= 0.95 * len(expected)
+    assert len(compared) < 0.02 * math.comb(4000, 2)
+
+
+def test_herds_that_are_far_apart_never_share_a_tile(spark, tmp_path):
+    rng = np.random.default_rng(10)
+    returns = np.repeat(rng.normal(size=(8, 400)), 50, axis=0)
+    profiles = stored_profiles(spark, tmp_path, returns)
+    master = profiles.stocks.selectExpr("stock_id", "'chips' AS industry")
+    tiles = comovement.industry_tiles(profiles, master, block_stocks=50)
+    assert values(tiles.groupBy("low", "high").count(), "count") == [50] * 8
+
+
 def test_the_principal_factor_is_the_leading_eigenvector(spark, data_dir):
     matrix = correlations(data_dir)
     eigenvalues, eigenvectors = np.linalg.eigh(matrix)
