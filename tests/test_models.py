@@ -173,26 +173,41 @@ def test_stock_clusters_are_tight(spark, data_dir):
     assert distances[np.arange(len(rows)), rows.cluster_no].sum() <= 0.5 * points.size
 
 
-def test_regimes_recover_planted_storms(spark, tmp_path):
-    rng = np.random.default_rng(6)
-    days = weekdays(300)
-    stormy = np.isin(np.arange(300) // 50, [1, 4])
-    swing = np.where(stormy, 0.025, 0.008)
-    market = rng.normal(0, swing)
-    closes = 100 * np.cumprod(1 + market + rng.normal(0, swing, (20, 300)), axis=1)
+def regimes_of(spark, folder, swing, stale_day=None):
+    """The labels of a made-up market of twenty stocks, with one misprint, by its daily swing."""
+    rng, days = np.random.default_rng(6), weekdays(len(swing))
+    closes = 100 * np.cumprod(1 + rng.normal(0, swing) + rng.normal(0, swing, (20, 300)), axis=1)
     closes[3, 20] *= 10
+    if stale_day:
+        closes[:, stale_day] = closes[:, stale_day - 1]
     rows = [bar(str(n), day, close) for n in range(20) for day, close in zip(days, closes[n])]
     master = [security(str(n)) for n in range(20)]
-    export = write_export(tmp_path, price_bars=numbered("bar_id", rows), securities=master)
-    labelled = values(models.market_regimes(spark, export), "trade_date", "regime")
-    assert [day for day, _ in labelled] == days
-    assert np.mean([regime == "stormy" for _, regime in labelled] == stormy) > 0.9
+    export = write_export(folder, price_bars=numbered("bar_id", rows), securities=master)
+    return dict(values(models.market_regimes(spark, export), "trade_date", "regime"))
+
+
+def test_regimes_recover_planted_storms(spark, tmp_path):
+    stormy = np.isin(np.arange(300) // 50, [1, 4])
+    labels = regimes_of(spark, tmp_path, np.where(stormy, 0.025, 0.008))
+    assert list(labels) == weekdays(300)
+    assert np.mean([regime == "stormy" for regime in labels.values()] == stormy) > 0.9
+
+
+def test_a_market_of_constant_volatility_is_calm_and_its_holiday_has_no_label(spark, tmp_path):
+    days = weekdays(300)
+    labels = regimes_of(spark, tmp_path, np.full(300, 0.015), stale_day=100)
+    assert labels == dict.fromkeys(days[:100] + days[101:], "calm")
+
+
+def test_every_trading_day_with_a_listed_close_gets_a_regime(spark, data_dir):
+    days = set(run_sql(statement("market_breadth"), data_dir)["trade_date"].to_pylist())
+    snapshots = run_sql(statement("stale_snapshot_days"), data_dir).to_pandas()
+    labelled = values(models.market_regimes(spark, data_dir), "trade_date")
+    assert labelled == sorted(days - set(snapshots.trade_date[snapshots.stale]))
 
 
-def test_every_day_with_a_listed_close_gets_a_regime(spark, data_dir):
-    days = run_sql(statement("market_breadth"), data_dir)["trade_date"].to_pylist()
-    rows = models.market_regimes(spark, data_dir).toArrow().to_pandas()
-    assert sorted(rows.trade_date) == sorted(days)
+def test_the_stormy_days_of_the_sample_are_the_more_volatile(spark, sample_dir):
+    rows = models.market_regimes(spark, sample_dir).toArrow().to_pandas()
     volatility = rows.groupby("regime", dropna=False).volatility.mean()
     assert list(volatility.sort_values().index) == ["calm", "stormy"]
 
