@@ -5,10 +5,12 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.plans import daily, maintenance
-from afterbell.plans.indicators import backfill_indicators, refresh_indicators
+from afterbell.plans.indicators import backfill_indicators, complete_indicators, restate_indicators
+from afterbell.plans.loading import replay_rejects
+from afterbell.plans.review import review_dates
 from afterbell.queries.catalog import all_queries
 from afterbell.session import build_session
 from afterbell.sources.export import read_table
@@ -19,11 +21,11 @@ from afterbell.streaming.prices import FeedFileStream
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up a new warehouse from an export."""
-    warehouse = maintenance.warehouse_for(spark, args.data, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
     if warehouse.bars.exists():
         raise SystemExit(f"{args.warehouse} already holds a price table")
     maintenance.import_tables(warehouse, args.data, *maintenance.IMPORTABLE_TABLES)
-    print(f"created {warehouse.root} with one folder per {warehouse.grain}")
+    print(f"created {warehouse.root}")
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -45,11 +47,12 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     def announce(step: str) -> None:
         print(f"{step} done", flush=True)
 
-    print(daily.run_daily(spark, args.landing, args.warehouse, announce, args.compat))
+    options = {"compat": args.compat, "repair": args.repair, "restate": not args.restate_later}
+    print(daily.run_daily(spark, args.landing, args.warehouse, announce, **options))
 
 
 def _redo(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a date's bars from its landed files, and redo its indicators and report."""
+    """Replace a date's bars from its landed files, and redo all that follows from them."""
     daily.redo_date(spark, args.landing, args.warehouse, args.date, args.compat)
     print(f"redid {args.date}")
 
@@ -68,23 +71,41 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply all corrections, and recompute the earlier indicator rows that they affect."""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    tables = (warehouse.bars, warehouse.corrections, warehouse.securities)
-    # Indicators come first: once the bars are corrected, nothing shows which of them changed.
-    refresh_indicators(warehouse, *(table.read() for table in tables))
     maintenance.apply_corrections(warehouse)
+    restate_indicators(warehouse, args.compat)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Repair self-evident misprints in the price table by rule."""
-    changed = maintenance.apply_repair_rules(Warehouse.existing(spark, args.warehouse))
+    """Repair self-evident misprints by rule, and recompute the indicator rows that they affect."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    changed = maintenance.apply_repair_rules(warehouse)
+    restate_indicators(warehouse, args.compat)
     changed.groupBy("repairs").count().orderBy("repairs").show(truncate=False)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the logged quotes that are valid without their thousands separators."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    replay_rejects(warehouse)
+    restate_indicators(warehouse, args.compat)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the indicator rows that are stale or missing, and drop those without a bar."""
+    complete_indicators(Warehouse.existing(spark, args.warehouse), args.compat)
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check coverage, screen the stored indicators and count the errors of one date."""
+    reviewed = review_dates(spark, args.warehouse, [args.date])
+    _deliver(reviewed.orderBy(reviewed.place.asc_nulls_last()), args.output)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write and print the completeness report of one date."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     daily.write_reports(warehouse, [args.date])
-    for row in warehouse.report_lines.read_dates([args.date]).orderBy("line_no").collect():
+    for row in warehouse.report_lines.read_dates([args.date]).orderBy("line_no").toLocalIterator():
         print(row.line)
 
 
@@ -95,7 +116,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over an export."""
+    """Run a ready-made query over an export or a warehouse."""
     query = all_queries()[args.name]
     defaults = {name: p.default for name, p in inspect.signature(query).parameters.items()}
     options = {}
@@ -103,9 +124,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         if not isinstance(defaults.get(name), date):
             raise SystemExit(f"{args.name} has no parameter {name!r}")
         options[name] = type(defaults[name]).fromisoformat(value)
-    result = query(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(query(spark, args.data, **options), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -117,6 +141,8 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder of the tables that the jobs keep"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "--compat": {"action": "store_true", "help": "keep the conventions of older tables"},
+    "--repair": {"action": "store_true", "help": "also repair misprints in all bars by rule"},
+    "--restate-later": {"action": "store_true", "help": "leave earlier dates to restate"},
     "--interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
     "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
     "--set": {"action": "append", "default": [], "help": "a parameter, as in run_date=2024-12-12"},
@@ -126,12 +152,15 @@ _COMMANDS = {
     "init": (_init, ["--data", "--warehouse"]),
     "sync": (_sync, ["--data", "--warehouse"]),
     "land": (_land, ["--data", "--landing"]),
-    "daily": (_daily, ["--landing", "--warehouse", "--compat"]),
+    "daily": (_daily, ["--landing", "--warehouse", "--compat", "--repair", "--restate-later"]),
     "redo": (_redo, ["--landing", "--warehouse", "--date", "--compat"]),
     "indicators": (_indicators, ["--warehouse", "--date", "--compat"]),
     "backfill": (_backfill, ["--warehouse", "--compat"]),
-    "correct": (_correct, ["--warehouse"]),
-    "repair": (_repair, ["--warehouse"]),
+    "restate": (_restate, ["--warehouse", "--compat"]),
+    "correct": (_correct, ["--warehouse", "--compat"]),
+    "repair": (_repair, ["--warehouse", "--compat"]),
+    "replay": (_replay, ["--warehouse", "--compat"]),
+    "review": (_review, ["--warehouse", "--date", "--output"]),
     "report": (_report, ["--warehouse", "--date"]),
     "watch": (_watch, ["--landing", "--warehouse", "--interval"]),
     "query": (_query, ["name", "--data", "--set", "--output"]),

@@ -1,5 +1,6 @@
 """Trading days: Monday to Friday, except market holidays."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,10 +24,12 @@ def distinct_dates(rows: DataFrame, column: str = "trade_date") -> list[date]:
     return sorted(days)
 
 
-def date_rows(spark: SparkSession, days: list[date], column: str = "trade_date") -> DataFrame:
-    """One row for each of the dates, with a task for about every month of them."""
+def date_rows(
+    spark: SparkSession, days: list[date], column: str = "trade_date", per_task: int = 30
+) -> DataFrame:
+    """One row for each of the dates."""
     count = len(set(days))
-    positions = spark.range(count, numPartitions=1 + count // 30)
+    positions = spark.range(count, numPartitions=max(1, math.ceil(count / per_task)))
     return positions.selectExpr(f"{date_array(days)}[int(id)] AS {column}")
 
 

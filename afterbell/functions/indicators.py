@@ -19,6 +19,9 @@ PRICE_SPANS = (5, 10, 20, 60, 120, 240)
 VOLUME_SPANS = (5, 10, 20, 60)
 BIAS_SPANS = (20, 60, 240)
 
+# Closes whose squares overflow are measured in this unit, a power of two, which loses no digit.
+_HUGE_UNIT = f"{2.0**600!r}D"
+
 # Successive projections, each a mapping from column name to SQL expression.
 Steps = Sequence[dict[str, str]]
 
@@ -219,12 +222,20 @@ def bollinger(span: int = 20, up: float = 2.0, down: float = 2.0) -> Indicator:
     }
     # Measuring from the latest close keeps the squares small, and exactly 0 for a flat stock.
     offsets = f"transform({_recent('close_price', span)}, close -> close - close_price)"
-    mean_square = f"{_total('transform(offsets, gap -> gap * gap)')} / {span}"
-    variance = f"{mean_square} - pow({_total('offsets')} / {span}, 2)"
+
+    def of_offsets(unit: str) -> str:
+        mean_square = f"{_total(f'transform(offsets, gap -> pow(gap / {unit}, 2))')} / {span}"
+        variance = f"{mean_square} - pow({_total('offsets')} / {unit} / {span}, 2)"
+        return f"sqrt(greatest({variance}, 0D))"
+
+    finite = {"deviation": f"IF(in_ones < double('inf'), in_ones, in_huge_units * {_HUGE_UNIT})"}
+    rolling = {
+        "in_ones": trailing("stddev_pop(close_price)", span),
+        "in_huge_units": trailing(f"stddev_pop(close_price / {_HUGE_UNIT})", span),
+    }
+    recent = {"in_ones": of_offsets("1D"), "in_huge_units": of_offsets(_HUGE_UNIT)}
     deviation = Indicator(
-        {},
-        at_every_bar=[{"deviation": trailing("stddev_pop(close_price)", span)}],
-        at_last_bar=[{"offsets": offsets}, {"deviation": f"sqrt(greatest({variance}, 0D))"}],
+        {}, at_every_bar=[rolling, finite], at_last_bar=[{"offsets": offsets}, recent, finite]
     )
     return combined([_from_sums("close_price", [span], bands), deviation])
 

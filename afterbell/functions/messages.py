@@ -1,4 +1,6 @@
-"""The text form in which the error log records a refused quote."""
+"""The text form in which the error log records a refused quote or indicator row."""
+
+from collections.abc import Iterable
 
 # Labels of the logged cells in message order, with the quote columns that they show.
 LISTED_LABELS = {
@@ -35,6 +37,12 @@ def quote_message(quote: str, day: str, labels: dict[str, str]) -> str:
     return f"concat_ws('', {head}, {pairs})"
 
 
+def row_message(columns: Iterable[str]) -> str:
+    """The message for a typed row: ``name:value`` for each of the columns."""
+    pairs = ", ".join(f"concat('{name}:', string({name}))" for name in columns)
+    return f"concat_ws(', ', {pairs})"
+
+
 def logged_code(message: str) -> str:
     """The code in the message of a listed quote."""
     return f"regexp_extract({message}, r'{_LISTED_HEAD}', 1)"

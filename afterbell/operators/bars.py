@@ -39,6 +39,13 @@ def first_bars(stored: DataFrame, *columns: str) -> DataFrame:
     return summarize(stored, BAR_KEY, **{name: f"min_by({name}, bar_id)" for name in columns})
 
 
+def earlier_than_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bars that have a lower ``bar_id`` than any stored row of their stock and date."""
+    firsts = summarize(stored, BAR_KEY, first_id="min(bar_id)")
+    paired = bars.join(firsts, BAR_KEY, "left")
+    return paired.where("first_id IS NULL OR bar_id < first_id").drop("first_id")
+
+
 def priced_bars(stored: DataFrame, *columns: str) -> DataFrame:
     """``first_bars`` with the close, leaving out the zero closes of days without trades."""
     return first_bars(stored, "close_price", *columns).where("close_price > 0")

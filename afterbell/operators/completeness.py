@@ -6,10 +6,10 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from afterbell.functions.calendar import TradingCalendar, date_rows, distinct_dates, fill_calendar
+from afterbell.functions.calendar import TradingCalendar, distinct_dates, fill_calendar
 from afterbell.functions.sql import (
     date_among,
     date_array,
@@ -19,13 +19,21 @@ from afterbell.functions.sql import (
     with_columns,
 )
 from afterbell.operators.bars import scan_history
+from afterbell.operators.ranking import with_place
 from afterbell.operators.securities import select_universe
 from afterbell.operators.series import FROM_LISTED_FEED
-from afterbell.schemas import BAR_KEY, LISTED_FEED, LISTED_MARKET, OTC_FEED
+from afterbell.schemas import BAR_KEY, LISTED_FEED, LISTED_MARKET, LOOKBACK_DAYS, OTC_FEED
 
 # The market whose stocks each table must hold; the price table must hold all of them.
 _EXPECTED_MARKET = {"bars": None, "indicators": LISTED_MARKET}
 
+CODES_PER_LINE = 100
+
+_COVERAGE = """CASE WHEN history_rows = 0 THEN 'no_history'
+                    WHEN day_rows = 0 THEN 'no_bar'
+                    WHEN day_rows > 1 THEN 'duplicate'
+                    ELSE 'ok' END"""
+
 
 def recorded_dates(run_log: DataFrame) -> DataFrame:
     """The dates that count as done. The listed market's entries decide for both markets."""
@@ -59,12 +67,25 @@ def check_coverage(stored: DataFrame, securities: DataFrame, as_of: date) -> Dat
         history_rows="count(*)",
         day_rows=f"count_if(trade_date = {date_literal(as_of)})",
     )
-    status = """CASE WHEN history_rows = 0 THEN 'no_history'
-                     WHEN day_rows = 0 THEN 'no_bar'
-                     WHEN day_rows > 1 THEN 'duplicate'
-                     ELSE 'ok' END"""
     listed = select_universe(securities).select("stock_id")
-    return with_columns(listed.join(counts, "stock_id", "left").fillna(0), status=status)
+    return with_columns(listed.join(counts, "stock_id", "left").fillna(0), status=_COVERAGE)
+
+
+def coverage_on_dates(bars: DataFrame, securities: DataFrame, dates: Collection[date]) -> DataFrame:
+    """``check_coverage`` for each ``trade_date`` in one pass, over one bar per stock and date."""
+    present = summarize(bars, ["stock_id"], days="collect_list(trade_date)")
+    listed = select_universe(securities).join(present, "stock_id", "left")
+
+    def bars_within(days: int) -> str:
+        in_reach = f"datediff(trade_date, day) BETWEEN 0 AND {days}"
+        return f"bigint(size(filter(coalesce(days, array()), day -> {in_reach})))"
+
+    counts = with_columns(
+        listed.selectExpr("*", f"explode({date_array(dates)}) AS trade_date"),
+        history_rows=bars_within(LOOKBACK_DAYS),
+        day_rows=bars_within(0),
+    )
+    return counts.selectExpr("trade_date", "stock_id", "history_rows", f"{_COVERAGE} AS status")
 
 
 def _both_tables(stored: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -135,44 +156,59 @@ def missing_on_recorded_dates(
     return since_start("bars", stored).unionByName(since_start("indicators", indicators))
 
 
-def missing_summary(missing: DataFrame) -> DataFrame:
-    """One report ``line`` per date and table, naming its missing stocks in code order."""
+def missing_summary(missing: DataFrame, codes_per_line: int = CODES_PER_LINE) -> DataFrame:
+    """Per date and table, numbered lines that together name its missing stocks in code order."""
+    table = ["trade_date", "table_name"]
+    placed = with_place(missing, [], "missing_stock_id", within=table)
     codes = "listagg(missing_stock_id, ',') WITHIN GROUP (ORDER BY missing_stock_id)"
-    line = f"concat(table_name, ' misses ', {codes})"
-    return summarize(missing, ["trade_date", "table_name"], line=line)
+    return summarize(
+        placed,
+        [*table, f"int((place - 1) DIV {codes_per_line}) + 1 AS line_no"],
+        line=f"concat(table_name, ' misses ', {codes})",
+    )
 
 
-def daily_report(
-    stored: DataFrame, indicators: DataFrame, securities: DataFrame, dates: list[date]
-) -> DataFrame:
-    """The numbered lines of each date's report: row counts and missing stocks for both tables.
+def on_single_lines(summary: DataFrame) -> DataFrame:
+    """A ``missing_summary`` with each table's lines run together, for readers that expect just one.
 
-    A date without any bar is reported as a holiday instead.
+    Such a line grows with the market, so the daily job does not use this form.
     """
-    rows = _both_tables(stored, indicators).where(date_among("trade_date", dates))
-    counts = summarize(
-        rows.unionByName(date_rows(stored.sparkSession, dates), allowMissingColumns=True),
-        ["trade_date"],
-        **{table: f"coalesce(sum({table}), 0)" for table in _EXPECTED_MARKET},
+    codes = "substr(line, length(concat(table_name, ' misses ')) + 1)"
+    return summarize(
+        summary,
+        ["trade_date", "table_name"],
+        line_no="min(line_no)",
+        line=f"table_name || ' misses ' || listagg({codes}, ',') WITHIN GROUP (ORDER BY line_no)",
     )
-    # A holiday would miss every stock, so it is left out first. There is one count per date.
-    missing = missing_stocks(stored, indicators, securities, dates).join(
-        F.broadcast(counts.where("bars > 0")), "trade_date", "left_semi"
+
+
+def report_counts(stored: DataFrame, indicators: DataFrame, dates: list[date]) -> list[Row]:
+    """The ``bars`` and ``indicators`` of each of the dates that has a bar, unlike a holiday."""
+    rows = _both_tables(stored, indicators).where(date_among("trade_date", dates))
+    sums = {table: f"sum({table})" for table in _EXPECTED_MARKET}
+    return summarize(rows, ["trade_date"], **sums).where("bars > 0").collect()
+
+
+def daily_report(counts: list[Row], summary: DataFrame, dates: list[date]) -> DataFrame:
+    """The numbered lines of each date's report, from its ``report_counts`` and ``missing_summary``.
+
+    A date without counts is reported as a holiday, and must not be in the summary.
+    """
+    findings = {day: [f"{day} is holiday"] for day in dates}
+    findings |= {row.trade_date: [f"{t} has {row[t]}" for t in _EXPECTED_MARKET] for row in counts}
+    heads = rows_of(
+        {"trade_date": date_literal(day), "line_no": str(line_no), "line": f"'{line}'"}
+        for day, lines in findings.items()
+        for line_no, line in enumerate([f"Daily check on {day}", *lines], start=1)
     )
-    misses = summarize(
-        missing_summary(missing), ["trade_date"], misses="sort_array(collect_list(line))"
+    # One row for each date and table.
+    offsets = summarize(summary, ["trade_date", "table_name"], lines="max(line_no)").selectExpr(
+        "*", "sum(lines) OVER (PARTITION BY trade_date ORDER BY table_name) - lines AS before"
     )
-    findings = """IF(
-        bars = 0,
-        array(concat(trade_date, ' is holiday')),
-        array(concat('bars has ', bars), concat('indicators has ', indicators))
-            || coalesce(misses, array()))"""
-    lines = f"array_prepend({findings}, concat('Daily check on ', trade_date))"
-    return (
-        counts.join(misses, "trade_date", "left")
-        .selectExpr("trade_date", f"posexplode({lines}) AS (position, line)")
-        .selectExpr("trade_date", "position + 1 AS line_no", "line")
+    misses = summary.join(F.broadcast(offsets), ["trade_date", "table_name"]).selectExpr(
+        "trade_date", f"int({1 + len(_EXPECTED_MARKET)} + before + line_no) AS line_no", "line"
     )
+    return summary.sparkSession.sql(f"SELECT {heads}").unionByName(misses)
 
 
 def trading_gaps(stored: DataFrame, calendar: TradingCalendar) -> DataFrame:

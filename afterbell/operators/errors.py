@@ -30,28 +30,33 @@ def daily_error_alerts(log: DataFrame) -> DataFrame:
     )
 
 
-def _logged_quotes(log: DataFrame) -> DataFrame:
+def _logged_quotes(log: DataFrame, empty_is_zero: bool) -> DataFrame:
     """The price table's errors with the raw cells that they show; others have no ``trade_date``."""
+    cells, code = logged_cells("message"), logged_code("message")
+    if empty_is_zero:
+        cells = f"transform({cells}, cell -> IF(cell = '', '0', cell))"
+        code = f"coalesce(nullif({code}, ''), '0')"
     values = {cell: f"get(cells, {no})" for no, cell in enumerate(LISTED_LABELS.values(), start=1)}
     return with_columns(
-        with_columns(log.where("table_name = 'bars'"), cells=logged_cells("message")),
-        stock_id=logged_code("message"),
+        with_columns(log.where("table_name = 'bars'"), cells=cells),
+        stock_id=code,
         trade_date="try_cast(get(cells, 0) AS DATE)",
         **values,
     )
 
 
-def failing_fields(log: DataFrame) -> DataFrame:
+def failing_fields(log: DataFrame, empty_is_zero: bool = False) -> DataFrame:
     """Per month, how often each field of a logged quote was no number, and for how many stocks.
 
     A quote whose fields are all numbers counts as ``none``, and any other message as ``unparsed``.
+    A warehouse's own log shows missing cells as empty; ``empty_is_zero`` reads them as loaders do.
     """
     labels = ", ".join(f"'{label}'" for label in LISTED_LABELS)
     failures = f"filter(array({labels}), (label, no) -> {number('get(cells, no + 1)')} IS NULL)"
     fields = """CASE WHEN trade_date IS NULL THEN array('unparsed')
                      WHEN size(failures) = 0 THEN array('none')
                      ELSE failures END"""
-    judged = with_columns(_logged_quotes(log), failures=failures)
+    judged = with_columns(_logged_quotes(log, empty_is_zero), failures=failures)
     return summarize(
         judged.selectExpr("*", f"explode({fields}) AS field"),
         ["trunc(date(log_time), 'month') AS month_start", "field"],
@@ -60,10 +65,11 @@ def failing_fields(log: DataFrame) -> DataFrame:
     )
 
 
-def recoverable_bars(log: DataFrame) -> DataFrame:
+def recoverable_bars(log: DataFrame, empty_is_zero: bool = False) -> DataFrame:
     """Bars from logged quotes that are valid without thousands separators; the latest counts."""
     mended = with_columns(
-        _logged_quotes(log), **{cell: without_thousands_separators(cell) for cell in LISTED_NUMBERS}
+        _logged_quotes(log, empty_is_zero),
+        **{cell: without_thousands_separators(cell) for cell in LISTED_NUMBERS},
     )
     bars = with_columns(
         mended,

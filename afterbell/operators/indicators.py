@@ -9,7 +9,8 @@ Three shapes of work share the definitions in ``afterbell.functions.indicators``
 Each shuffles the bars once, by stock, and a stock has at most one bar per calendar day.
 """
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -32,7 +33,14 @@ from afterbell.functions.smoothing import (
     restarted_states,
     state_columns,
 )
-from afterbell.functions.sql import date_among, date_literal, named, summarize, with_columns
+from afterbell.functions.sql import (
+    date_among,
+    date_literal,
+    labels_where,
+    named,
+    summarize,
+    with_columns,
+)
 from afterbell.functions.windows import BAR_NO, running, whole_history
 from afterbell.operators.bars import lookback_start, scan_history, select_as_of
 from afterbell.operators.corrections import correct_bars
@@ -102,8 +110,16 @@ def indicator_lines(bars: DataFrame, *indicators: Indicator) -> DataFrame:
 
 
 def merge_indicators(base: DataFrame, *frames: DataFrame) -> DataFrame:
-    """Attach separately stored indicator lines to bars. ``with_indicators`` needs no such join."""
-    return reduce(lambda merged, frame: merged.join(frame, BAR_KEY, "left"), frames, base)
+    """Attach separately stored indicator lines to bars. ``with_indicators`` needs no such step.
+
+    This is a left join of any number of frames in one shuffle: all rows are stacked, and those of
+    one stock and date are folded into one.
+    """
+    stacked = base.selectExpr("*", "true AS in_base")
+    for frame in frames:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    folded = {name: f"max({name})" for name in stacked.columns if name not in BAR_KEY}
+    return summarize(stacked, BAR_KEY, **folded).where("in_base").drop("in_base")
 
 
 def finalize_indicators(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -117,6 +133,18 @@ def finalize_indicators(rows: DataFrame, carried: Sequence[str] = ()) -> DataFra
     return rows.selectExpr(*BAR_KEY, *named(values), *carried)
 
 
+def with_unstorable_fields(rows: DataFrame, capacity: float = sys.float_info.max) -> DataFrame:
+    """Add the ``bad_fields`` of indicator rows: those that are NaN or beyond the table's capacity.
+
+    They are comma-separated in table order, and empty for a row that can be stored.
+    """
+    # Spark orders NaN above every number.
+    limit = f"{min(float(capacity), sys.float_info.max)!r}D"
+    too_large = {name: f"abs({name}) > {limit}" for name in INDICATORS if name not in BAR_KEY}
+    names = f"array_join({labels_where(too_large)}, ',')"
+    return with_columns(rows, bad_fields=f"IF({' OR '.join(too_large.values())}, {names}, '')")
+
+
 def last_indicators(
     bars: DataFrame, *indicators: Indicator, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -204,6 +232,32 @@ def rows_after_corrections(
     return indicator_rows(marked, f"datediff(trade_date, last_change) <= {LOOKBACK_DAYS}")
 
 
+def with_changes_in_reach(rows: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``affected``: whether the row is 0 to ``reach`` days after one of its stock's changes."""
+    dated = summarize(changes, ["stock_id"], changes="collect_set(struct(trade_date, reach))")
+    in_reach = "datediff(trade_date, change.trade_date) BETWEEN 0 AND change.reach"
+    affected = f"exists(changes, change -> {in_reach}) IS TRUE"
+    return with_columns(rows.join(dated, "stock_id", how), affected=affected).drop("changes")
+
+
+def rows_after_changes(
+    bars: DataFrame, changes: DataFrame, dates: Collection[date], compat: bool = False
+) -> DataFrame:
+    """The indicator rows on these dates within the ``reach`` of a changed stock and date."""
+    concerned = with_changes_in_reach(bars, changes, "inner")
+    return indicator_rows(concerned, f"affected AND {date_among('trade_date', dates)}", compat)
+
+
+def changed_inputs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The stocks and dates that only one price table has, or whose indicator inputs differ."""
+    inputs = f"struct({', '.join(INDICATOR_INPUTS)})"
+    old, new = (
+        bars.selectExpr(*BAR_KEY, f"{inputs} AS {name}")
+        for name, bars in (("old", before), ("new", after))
+    )
+    return old.join(new, BAR_KEY, "full").where("old IS DISTINCT FROM new").select(*BAR_KEY)
+
+
 def rows_to_repair(bars: DataFrame, computed: DataFrame, securities: DataFrame) -> DataFrame:
     """The indicator rows due since the first ``computed`` date that are missing or stale.
 

@@ -50,19 +50,25 @@ _BULLISH_SIGNALS = {
 _BAND_MARGIN = 1e-6
 
 
+def with_signals(rows: DataFrame) -> DataFrame:
+    """Add the bullish ``signals``, and their number as ``score``, to indicators with a close."""
+    bullish = f"array_compact({labels_where(_BULLISH_SIGNALS)})"
+    return with_columns(rows, bullish=bullish).selectExpr(
+        *rows.columns, "size(bullish) AS score", "array_join(bullish, ',') AS signals"
+    )
+
+
+def rank_by_signals(rows: DataFrame) -> DataFrame:
+    """Rank each date's indicator rows, given with close and amount, by score and then amount."""
+    scored = with_signals(rows).select(*BAR_KEY, "close_price", "amount", "score", "signals")
+    return with_place(scored, ["score", "amount"], tie_break="stock_id", within=["trade_date"])
+
+
 def screen_signals(bars: DataFrame, securities: DataFrame, as_of: date) -> DataFrame:
     """Rank the listed stocks on a date by how many signals are bullish, then by money traded."""
     history = keep_listed(scan_history(bars, as_of), securities)
     latest = last_indicators(history, stochastic_kd(), macd(), momentum(), rsi(), price_ma([60]))
-    bullish = f"array_compact({labels_where(_BULLISH_SIGNALS)})"
-    scored = with_columns(select_as_of(latest, as_of), bullish=bullish).selectExpr(
-        "stock_id",
-        "close_price",
-        "amount",
-        "size(bullish) AS score",
-        "array_join(bullish, ',') AS signals",
-    )
-    return with_place(scored, descending=["score", "amount"], tie_break="stock_id")
+    return rank_by_signals(select_as_of(latest, as_of)).drop("trade_date")
 
 
 def _crossings(bars: DataFrame, *carried: str) -> DataFrame:

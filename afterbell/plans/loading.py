@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from afterbell.functions.calendar import distinct_dates
+from afterbell.operators.bars import select_as_of
+from afterbell.operators.corrections import correct_bars
 from afterbell.operators.deliveries import with_merge_action
 from afterbell.operators.errors import recoverable_bars
+from afterbell.operators.indicators import changed_inputs
 from afterbell.operators.quotes import (
     accepted,
     convert_quotes,
@@ -36,6 +40,15 @@ def log_rejects(
     warehouse.error_log.append_new(entries, feed_dates)
 
 
+def add_bars(warehouse: Warehouse, bars: DataFrame, dates: Collection[date]) -> None:
+    """Store the bars, all of these dates, that the price table lacks, already corrected."""
+    warehouse.bars.finish_swap()
+    absent = bars.select(*BARS).join(warehouse.bars.read_dates(dates), BAR_KEY, "left_anti")
+    with cached(correct_bars(absent, warehouse.corrections.read())) as new:
+        warehouse.note_changes(new)
+        warehouse.bars.append(new)
+
+
 def ingest_files(
     warehouse: Warehouse,
     files: DataFrame,
@@ -72,18 +85,21 @@ def load_files(
 ) -> list[date]:
     """Add the bars of the landed files of some or all dates, and return their trade dates.
 
-    A bar that is stored already stays as it is.
+    A bar that is stored already stays as it is, and a new one gets the corrections issued so far.
     """
     files = landing.read(feed_dates)
-    return ingest_files(warehouse, files, warehouse.bars.append_new, feed_dates, compat)
+    return ingest_files(warehouse, files, partial(add_bars, warehouse), feed_dates, compat)
 
 
 def reload_date(warehouse: Warehouse, landing: Landing, day: date, compat: bool = False) -> None:
     """Replace all stored rows of a date, in one write, by that date's bars in its landed files."""
 
     def replace_date(bars: DataFrame, _: list[date]) -> None:
-        warehouse.bars.replace_dates(bars, [day])
+        with cached(correct_bars(select_as_of(bars, day), warehouse.corrections.read())) as new:
+            warehouse.note_changes(changed_inputs(warehouse.bars.read_dates([day]), new))
+            warehouse.bars.replace_dates(new, [day])
 
+    warehouse.bars.finish_swap()
     ingest_files(warehouse, landing.read([day]), replace_date, [day], compat)
 
 
@@ -91,7 +107,7 @@ def quarantine_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -
     """Store good quotes as ``converted_quotes``; log the rest, and return the table of these."""
     key = ["market", "quote_id"]
     good = warehouse.dated_table("converted_quotes", {**_QUOTE, **BARS}, key, "feed_date")
-    quarantine = warehouse.dated_table("quarantine", _QUARANTINE, key, "feed_date", sparse=True)
+    quarantine = warehouse.dated_table("quarantine", _QUARANTINE, key, "feed_date")
     with cached(convert_quotes(listed, otc)) as converted:
         run_together(
             warehouse.spark,
@@ -118,18 +134,23 @@ def upsert_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -> Da
         actions, _ = run_together(
             warehouse.spark, lambda: compare(winners), lambda: log_rejects(warehouse, converted)
         )
-    warehouse.bars.upsert(actions.where("action != 'unchanged'"))
+    changed = actions.where("action != 'unchanged'")
+    warehouse.note_changes(changed)
+    warehouse.bars.upsert(changed)
     return actions
 
 
 def replay_rejects(
-    warehouse: Warehouse, log: DataFrame, stored_elsewhere: DataFrame | None = None
+    warehouse: Warehouse, log: DataFrame | None = None, stored_elsewhere: DataFrame | None = None
 ) -> None:
     """Add the bars that can be recovered from an error log and that the price table lacks.
 
-    Stocks and dates in ``stored_elsewhere`` count as present too.
+    The log is the warehouse's own unless another is given. Stocks and dates in ``stored_elsewhere``
+    count as present too.
     """
-    bars = recoverable_bars(log)
+    own = log is None
+    bars = recoverable_bars(warehouse.error_log.read() if own else log, empty_is_zero=own)
     if stored_elsewhere is not None:
         bars = bars.join(stored_elsewhere.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
-    warehouse.bars.append_new(bars)
+    with cached(bars):
+        add_bars(warehouse, bars, distinct_dates(bars))

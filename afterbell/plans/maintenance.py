@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from afterbell.functions.calendar import distinct_dates
 from afterbell.functions.sql import where_computed
@@ -17,12 +17,11 @@ from afterbell.operators.corrections import (
     repair_bars,
 )
 from afterbell.operators.securities import merge_master
-from afterbell.schemas import BARS, STORED_BARS
-from afterbell.session import run_together
-from afterbell.sources.export import read_table, table_path
-from afterbell.sources.filesystem import Folder
+from afterbell.schemas import BAR_VALUES, BARS, STORED_BARS
+from afterbell.session import cached, run_together
+from afterbell.sources.export import read_table
 from afterbell.sources.scratch import materialize
-from afterbell.sources.tables import DatedTable, grain_for
+from afterbell.sources.tables import DatedTable
 from afterbell.sources.warehouse import Warehouse
 
 # The exported tables that a warehouse can start from, with their names there.
@@ -34,21 +33,23 @@ IMPORTABLE_TABLES = {
 }
 
 
-def warehouse_for(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
-    """A warehouse whose folder grain suits the size of an export's price table."""
-    prices = Folder(spark, table_path(data_dir, "price_bars"))
-    return Warehouse(spark, root, grain_for(prices.size_in_bytes() if prices.exists() else 0))
-
-
 def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
-    """Replace warehouse tables by the named tables of an export; of a repeated bar, the first."""
-
-    def import_table(name: str) -> None:
-        rows = read_table(warehouse.spark, data_dir, name)
-        table = getattr(warehouse, IMPORTABLE_TABLES[name])
-        table.replace(dedupe_bars(rows) if name == "price_bars" else rows)
+    """Replace warehouse tables by the named tables of an export; of a repeated bar, the first.
 
-    run_together(warehouse.spark, *(partial(import_table, name) for name in names))
+    Bars that come together with their corrections are corrected before their one write.
+    """
+    tables = {name: read_table(warehouse.spark, data_dir, name) for name in names}
+    corrections = tables.get("bar_corrections") if "price_bars" in tables else None
+    if "price_bars" in tables:
+        bars = dedupe_bars(tables["price_bars"])
+        tables["price_bars"] = bars if corrections is None else correct_bars(bars, corrections)
+    writes = (
+        partial(getattr(warehouse, IMPORTABLE_TABLES[name]).replace, rows)
+        for name, rows in tables.items()
+    )
+    run_together(warehouse.spark, *writes)
+    if corrections is not None:
+        warehouse.seen_corrections.replace(corrections)
 
 
 def apply_corrections(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
@@ -57,24 +58,35 @@ def apply_corrections(warehouse: Warehouse, dates: Collection[date] | None = Non
     Only folders in which a value really changes are rewritten.
     """
     bars = warehouse.bars.read() if dates is None else warehouse.bars.read_dates(dates)
-    warehouse.bars.upsert(overridden_bars(bars, warehouse.corrections.read()).where("corrected"))
+    overridden = overridden_bars(bars, warehouse.corrections.read())
+    with cached(overridden.where("corrected").select(*BARS)) as changed:
+        warehouse.note_changes(changed)
+        warehouse.bars.upsert(changed)
 
 
-def catch_up_corrections(warehouse: Warehouse, loaded_dates: Collection[date]) -> None:
+def catch_up_corrections(warehouse: Warehouse) -> None:
     """Keep all corrections applied without reading the whole price table every day.
 
-    Only two kinds of dates can be out of line: those just loaded, and those with a new correction.
+    Bars are corrected as they are loaded, so only the dates of new corrections can be out of line.
     """
     seen = warehouse.seen_corrections
     new = warehouse.corrections.read().join(seen.read(), "correction_id", "left_anti")
-    apply_corrections(warehouse, {*loaded_dates, *distinct_dates(new)})
-    seen.append(new)
+    if dates := distinct_dates(new):
+        apply_corrections(warehouse, dates)
+        seen.append(new)
 
 
 def apply_repair_rules(warehouse: Warehouse, rules: Sequence[Rule] = REPAIR_RULES) -> DataFrame:
-    """Repair misprints in the price table by rule. Returns the bars changed, with their repairs."""
-    repaired = repair_bars(warehouse.bars.read(), rules)
-    changed = materialize(where_computed(repaired, "repairs != ''"), "repaired-bars")
+    """Repair misprints in the price table by rule. Returns the bars changed, with their repairs.
+
+    The table ``repairs`` keeps a record of them.
+    """
+    values = f"struct({', '.join(BAR_VALUES)})"
+    repaired = repair_bars(warehouse.bars.read().selectExpr("*", f"{values} AS before"), rules)
+    differing = where_computed(repaired, f"before IS DISTINCT FROM {values}")
+    changed = materialize(differing.drop("before"), "repaired-bars")
+    warehouse.repairs.upsert(changed)
+    warehouse.note_changes(changed)
     warehouse.bars.upsert(changed)
     return changed
 

@@ -16,8 +16,11 @@ def daily_check_report(
 ) -> DataFrame:
     """Write a date's completeness report as text, and return its numbered lines."""
     warehouse = new_warehouse(spark, data_dir)
-    tables = read_tables(spark, data_dir, "price_bars", "indicator_keys", "securities")
-    warehouse.write_reports(completeness.daily_report(*tables, [run_date]), [run_date])
+    *tables, master = read_tables(spark, data_dir, "price_bars", "indicator_keys", "securities")
+    counts = completeness.report_counts(*tables, [run_date])
+    missing = completeness.missing_stocks(*tables, master, [row.trade_date for row in counts])
+    summary = completeness.on_single_lines(completeness.missing_summary(missing))
+    warehouse.write_reports(completeness.daily_report(counts, summary, [run_date]), [run_date])
     return warehouse.report_lines.read().select("line_no", "line")
 
 

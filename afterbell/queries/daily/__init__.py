@@ -6,13 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.operators import completeness
+from afterbell.operators.bars import first_bars
+from afterbell.operators.indicators import INDICATOR_INPUTS, changed_inputs, with_changes_in_reach
 from afterbell.plans.daily import dates_to_run, run_daily, run_totals
+from afterbell.plans.indicators import backfill_indicators, complete_indicators
 from afterbell.plans.loading import reload_date
-from afterbell.plans.maintenance import IMPORTABLE_TABLES
+from afterbell.plans.maintenance import IMPORTABLE_TABLES, import_tables
+from afterbell.plans.review import review_dates
 from afterbell.queries.workspace import DEFAULT_RUN_DATE, new_landing, new_site, new_warehouse
+from afterbell.schemas import BAR_KEY, INDICATORS, LOOKBACK_DAYS, PRICES
 from afterbell.session import run_together
 from afterbell.sources.export import read_table, read_tables
 
+_WITHOUT_CORRECTIONS = ["price_bars", "securities", "run_log"]
+
 
 class _Stopped(Exception):
     """Ends a run on purpose."""
@@ -53,6 +60,54 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_totals(warehouse, pending)
 
 
+def self_correcting_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job with rules instead of overrides; returns all bars and new indicators."""
+    files = read_table(spark, data_dir, "feed_files")
+    warehouse, landing = new_site(spark, data_dir, files, _WITHOUT_CORRECTIONS)
+    run_daily(spark, landing.path, warehouse.root, repair=True)
+    shown = ["price_ma240", "vol_ma60", "slow_k", "macd", "rsi12", "bb_upper"]
+    return (
+        warehouse.bars.read()
+        .join(warehouse.repairs.read(), BAR_KEY, "left")
+        .join(warehouse.indicators.read(), BAR_KEY, "left")
+        .selectExpr("*", "repairs IS NOT NULL AS corrected")
+        .select(*BAR_KEY, "volume", "amount", *PRICES, "corrected", *shown)
+    )
+
+
+def warehouse_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then check coverage, screen signals and count errors on its own tables."""
+    files = read_table(spark, data_dir, "feed_files")
+    warehouse, landing = new_site(spark, data_dir, files, IMPORTABLE_TABLES)
+    return review_dates(spark, warehouse.root, run_daily(spark, landing.path, warehouse.root).dates)
+
+
+def restate_indicator_table(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Redo a date and run the daily job in a filled warehouse, then mend its indicator table.
+
+    Returns that table, and for each row whether it is new, has a changed bar behind it, or neither.
+    """
+    stored, files = read_tables(spark, data_dir, "price_bars", "feed_files")
+    starting = first_bars(stored, *INDICATOR_INPUTS)
+    warehouse, landing = new_site(spark, data_dir, files, _WITHOUT_CORRECTIONS)
+    backfill_indicators(warehouse, starting, warehouse.securities.read())
+
+    reload_date(warehouse, landing, day)
+    import_tables(warehouse, data_dir, "bar_corrections")
+    run_daily(spark, landing.path, warehouse.root, restate=False)
+    complete_indicators(warehouse)
+
+    changes = changed_inputs(starting, warehouse.bars.read())
+    marked = with_changes_in_reach(
+        warehouse.indicators.read().join(starting, BAR_KEY, "left"),
+        changes.selectExpr("*", f"{LOOKBACK_DAYS} AS reach"),
+    )
+    action = "IF(volume IS NULL, 'inserted', IF(affected, 'restated', 'kept'))"
+    return marked.selectExpr(*INDICATORS, f"{action} AS action")
+
+
 def rerun_logged_date(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -13,10 +13,11 @@ from afterbell.plans.indicators import (
     backfill_indicators,
     compute_indicators,
     refresh_indicators,
+    refused_indicator_rows,
     repair_indicators,
 )
 from afterbell.queries.workspace import DEFAULT_RUN_DATE, new_warehouse
-from afterbell.schemas import BAR_VALUES
+from afterbell.schemas import BAR_KEY, BAR_VALUES
 from afterbell.sources.export import read_table, read_tables
 
 DEFAULT_CUT_DATE = date(2024, 11, 29)
@@ -93,6 +94,19 @@ def indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.indicators.read()
 
 
+def quarantine_indicator_rows(
+    spark: SparkSession, data_dir: str, capacity: float = 100_000_000
+) -> DataFrame:
+    """Backfill a table of limited capacity; says of every row whether it was stored or logged."""
+    warehouse = new_warehouse(spark, data_dir)
+    bars = _bars(spark, data_dir, *INDICATOR_INPUTS)
+    securities = read_table(spark, data_dir, "securities")
+    backfill_indicators(warehouse, bars, securities, capacity=capacity)
+    stored = warehouse.indicators.read().selectExpr(*BAR_KEY, "true AS stored", "'' AS bad_fields")
+    refused = refused_indicator_rows(warehouse).selectExpr("*", "false AS stored")
+    return stored.unionByName(refused, allowMissingColumns=True)
+
+
 def refresh_corrected_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store the indicator rows whose 60 weeks hold a corrected bar."""
     warehouse = new_warehouse(spark, data_dir)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.operators import signals
 from afterbell.operators.bars import first_bars, priced_bars
+from afterbell.operators.portfolio import backtest_screen, week_ends
 from afterbell.queries.workspace import DEFAULT_RUN_DATE
-from afterbell.sources.export import read_table
+from afterbell.sources.export import read_table, read_tables
 
 
 def _ranges(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -23,6 +24,12 @@ def signal_screen(
     return signals.screen_signals(_ranges(spark, data_dir, "amount"), securities, run_date)
 
 
+def screen_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly returns of holding the most bullish listed stocks, against holding them all."""
+    stored, securities = read_tables(spark, data_dir, "price_bars", "securities")
+    return backtest_screen(_ranges(spark, data_dir, "volume"), securities, week_ends(stored))
+
+
 def signal_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every golden and death cross of KD, MACD, momentum, RSI and the 5- and 20-bar means."""
     return signals.crossovers(_ranges(spark, data_dir))

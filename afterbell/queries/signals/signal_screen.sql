@@ -1,8 +1,5 @@
 WITH screened AS (
-    SELECT stock_id, close_price, amount, list_where(
-        ['kd', 'macd', 'mtm', 'rsi', 'trend'],
-        [kd_signal = 1, macd_hist > 1e-9, mtm_signal = 1, rsi_signal = 1,
-            price_ma60 > 0 AND close_price - price_ma60 > 1e-9]) AS bullish
+    SELECT stock_id, close_price, amount, ${bullish_signals} AS bullish
     FROM ${daily_indicators} JOIN ${first_bars} USING (stock_id, trade_date)
 )
 SELECT stock_id, close_price, amount, len(bullish)::INT AS score,

@@ -9,6 +9,7 @@ from afterbell.operators import bars, completeness, errors, indicators, quotes,
 from afterbell.queries.workspace import DEFAULT_RUN_DATE
 from afterbell.schemas import BARS, LISTED_CELLS, OTC_QUOTES
 from afterbell.sources.export import read_table, read_tables
+from afterbell.sources.scratch import materialize
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,8 @@ def select_as_of(
 def merge_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close beside its KD, MACD and Bollinger lines, each computed apart and then joined."""
     stored = read_table(spark, data_dir, "price_bars")
-    closes = bars.first_bars(stored, "close_price")
-    ranges = bars.first_bars(stored, "high_price", "low_price", "close_price")
+    ranges = materialize(bars.first_bars(stored, "high_price", "low_price", "close_price"), "bars")
+    closes = ranges.drop("high_price", "low_price")
     return indicators.merge_indicators(
         closes,
         indicators.indicator_lines(ranges, stochastic_kd()),
@@ -77,7 +78,7 @@ def finalize_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_summary(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The report lines that name the stocks which each table lacks on the run date."""
+    """Numbered lines that together name the stocks which each table lacks on the run date."""
     tables = read_tables(spark, data_dir, "price_bars", "indicator_keys", "securities")
     return completeness.missing_summary(completeness.missing_stocks(*tables, [run_date]))
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.plans.maintenance import import_tables, warehouse_for
+from afterbell.plans.maintenance import import_tables
 from afterbell.session import run_together
 from afterbell.sources.landing import Landing
 from afterbell.sources.scratch import scratch_path
@@ -16,7 +16,7 @@ DEFAULT_RUN_DATE = date(2024, 12, 13)
 
 def new_warehouse(spark: SparkSession, data_dir: str, *imported: str) -> Warehouse:
     """A warehouse in a new scratch folder that holds just the named tables of the export."""
-    warehouse = warehouse_for(spark, data_dir, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     import_tables(warehouse, data_dir, *imported)
     return warehouse
 

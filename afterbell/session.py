@@ -14,8 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Bars are narrow and indicators cost far more CPU than bytes, so small partitions pay off.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Indicators and a file per day cost far more than their bytes, so small partitions pay off.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # A look-back opens some 300 day folders, which are not worth a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One job generates more classes than the default cache holds, and each restarted stream
     # would otherwise get a class loader of its own and compile all of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",

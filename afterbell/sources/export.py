@@ -1,8 +1,13 @@
-"""Reading a market database that was exported as one ``<table>.parquet`` per table."""
+"""Reading a market database that was exported as one ``<table>.parquet`` per table.
+
+A warehouse can stand in for an export, so that queries also run on what the jobs wrote.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell import schemas
+from afterbell.sources.filesystem import Folder
+from afterbell.sources.warehouse import Warehouse
 
 EXPORTED_TABLES = {
     "price_bars": schemas.STORED_BARS,
@@ -23,8 +28,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _warehouse_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """A warehouse's table under its exported name. Its rows do not say when they were stored."""
+    if name == "price_bars":
+        return warehouse.bars.read().selectExpr("xxhash64(stock_id, trade_date) AS bar_id", "*")
+    tables = {
+        "securities": warehouse.securities,
+        "bar_corrections": warehouse.corrections,
+        "indicator_keys": warehouse.indicators,
+        "error_log": warehouse.error_log,
+        "run_log": warehouse.run_log,
+    }
+    if name not in tables:
+        raise FileNotFoundError(f"the warehouse {warehouse.root} keeps no table {name}")
+    rows = tables[name].read()
+    return rows.select([column for column in EXPORTED_TABLES[name] if column in rows.columns])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One exported table. Its schema is declared, so reading starts no job."""
+    """One table of an export or a warehouse. Its schema is declared, so no file is opened yet."""
+    if Folder(spark, f"{data_dir}/securities").exists():
+        return _warehouse_table(Warehouse(spark, data_dir), name)
     return spark.read.schema(schemas.ddl(EXPORTED_TABLES[name])).parquet(table_path(data_dir, name))
 
 

@@ -1,9 +1,12 @@
 """Folder metadata through Spark's own Hadoop client, so that any path Spark can read works."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A path on the session's file system."""
@@ -11,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._filesystem = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -35,9 +38,27 @@ class Folder:
 
     def names(self) -> Iterator[str]:
         """The names of the visible entries, in no order; none if the folder is absent."""
-        entries = self._filesystem.listStatus(self._hadoop_path) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+        if not self.exists() or not (entries := self._list()):
+            return iter(())
+        # The paths cross from the JVM as one "{path,path}", not in three round trips for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = (name[:-1] for name in listed.split(f"{paths[0].getParent().toString()}/")[1:])
+        return (name for name in names if not name.startswith(_HIDDEN))
+
+    def modification_times(self) -> dict[str, int]:
+        """When each subfolder last gained or lost an entry, in milliseconds, if the store knows."""
+        entries = filter(lambda entry: entry.isDirectory(), self._list())
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
+
+    def holds_a_file(self) -> bool:
+        """Whether the folder has a visible file. Listing stops at the first."""
+        entries = self._filesystem.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile() and not entry.getPath().getName().startswith(_HIDDEN):
+                return True
+        return False
 
     def folders_holding(self, pattern: str) -> list["Folder"]:
         """The folder of each file that matches a relative glob pattern, the newest file first."""
@@ -49,3 +70,9 @@ class Folder:
         """Rename the folder to a path that does not exist yet."""
         if target.exists() or not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def _list(self) -> Sequence:
+        return self._filesystem.listStatus(self._hadoop_path)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, class_name)

@@ -21,18 +21,13 @@ from afterbell.sources.filesystem import Folder
 # The spans of time that one folder can hold, from fine to coarse.
 GRAINS = ("day", "month", "year")
 
-# From this size on, a table of a few years fills at least one 128 MB file per day.
-_DAY_GRAIN_BYTES = 64 * 2**30
+# The number of folders of a table that is kept by stock.
+STOCK_BUCKETS = 64
 
 # Turns the stored rows and the incoming rows into the rows to store.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def grain_for(size_in_bytes: int) -> str:
-    """Folders by day for a large table, and by month where days would only make tiny files."""
-    return "day" if size_in_bytes >= _DAY_GRAIN_BYTES else "month"
-
-
 class Table:
     """A table in a single partition folder, for data that is replaced as a whole."""
 
@@ -53,7 +48,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored."""
-        self._finish_swap()
+        self.finish_swap()
         # An attempt number of its own keeps this write from committing a killed job's leftovers.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
@@ -61,12 +56,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._finish_swap()
+        self.finish_swap()
         self._rewrite(self._folders(), rows)
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored, rows)``."""
-        self._finish_swap()
+        self.finish_swap()
         with cached(rows):
             self.replace(combine(self.read(), rows))
 
@@ -79,6 +74,12 @@ class Table:
 
         self.merge(rows.select(*self.columns), overlay)
 
+    def finish_swap(self) -> None:
+        """Put back a folder that an application lost by dying between Spark's delete and rename."""
+        for staging in self._root.folders_holding(".spark-staging-*/_SUCCESS"):
+            for folder in set(staging.names()) - set(self._root.names()):
+                (staging / folder).move_to(self._root / folder)
+
     def _partitioning(self) -> tuple[str, str]:
         """The name of the partition column, and the expression that fills it."""
         return "version", "'current'"
@@ -109,12 +110,6 @@ class Table:
         """Store rows in place of all that the folders they fall into held."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def _finish_swap(self) -> None:
-        """Put back a folder that an application lost by dying between Spark's delete and rename."""
-        for staging in self._root.folders_holding(".spark-staging-*/_SUCCESS"):
-            for folder in set(staging.names()) - set(self._root.names()):
-                (staging / folder).move_to(self._root / folder)
-
     def _rewrite(self, folders: list[str], rows: DataFrame) -> None:
         """Write rows that stand for the whole content of ``folders``, and possibly of new ones."""
         locations = [self._root / folder for folder in folders]
@@ -129,7 +124,8 @@ class Table:
 class DatedTable(Table):
     """A table in folders by date, of which a read or a write touches only those it concerns.
 
-    ``grain`` applies to a new table; an existing one keeps the grain that its folders show.
+    A folder holds one day. A new table can be given a coarser ``grain``, at the price that
+    replacing a date rewrites its neighbours; an existing one keeps the grain that its folders show.
     Rows with the same key must have the same date, and no date may be null. Where a write takes
     optional ``dates``, they must include those of all its rows, and save a pass to find them.
     """
@@ -141,7 +137,7 @@ class DatedTable(Table):
         columns: Columns,
         key: list[str],
         date_column: str = "trade_date",
-        grain: str = "month",
+        grain: str = "day",
     ):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
@@ -155,6 +151,12 @@ class DatedTable(Table):
         prefixes = (name.rpartition("=")[0] for name in self._root.names())
         return next((prefix for prefix in prefixes if prefix in GRAINS), self._initial_grain)
 
+    def dates(self) -> list[date]:
+        """The dates that were written, in order. Day folders tell them without reading any row."""
+        if self.grain != "day":
+            return distinct_dates(self.read(), self.date_column)
+        return [date.fromisoformat(folder.partition("=")[2]) for folder in self._folders()]
+
     def read_range(self, first: date, last: date = date.max) -> DataFrame:
         """The rows dated from ``first`` through ``last``."""
         grain = self.grain
@@ -170,14 +172,14 @@ class DatedTable(Table):
 
     def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add the rows whose key is not stored yet."""
-        self._finish_swap()
+        self.finish_swap()
         with self._dates_of(rows, dates) as known_dates:
             stored = self.read_dates(known_dates).select(*self.key)
             self.append(rows.join(stored, self.key, "left_anti"))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of these dates. Rows of other dates are ignored."""
-        self._finish_swap()
+        self.finish_swap()
         folders = self._folders_of(dates)
         on_dates = date_among(self.date_column, dates)
         neighbours = self._scan([] if self.grain == "day" else folders).where(f"NOT {on_dates}")
@@ -187,7 +189,7 @@ class DatedTable(Table):
         self, rows: DataFrame, combine: Combine, dates: Collection[date] | None = None
     ) -> None:
         """Store ``combine(stored, rows)``, where ``stored`` is what the rows' folders hold."""
-        self._finish_swap()
+        self.finish_swap()
         with self._dates_of(rows, dates) as known_dates:
             self._overwrite(combine(self._scan(self._folders_of(known_dates)), rows))
 
@@ -215,6 +217,49 @@ class DatedTable(Table):
         return rows.hint("rebalance", partition).sortWithinPartitions(partition, self.date_column)
 
 
+class StockTable(Table):
+    """A table in folders by a hash of the stock, for work that follows stocks rather than dates.
+
+    ``buckets`` applies to a new table; an existing one keeps the number that its folders show.
+    """
+
+    _PREFIX = "bucket_of_"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        key: list[str],
+        buckets: int = STOCK_BUCKETS,
+    ):
+        super().__init__(spark, path, columns, key)
+        own = (name for name in self._root.names() if name.startswith(self._PREFIX))
+        shown = (int(name.removeprefix(self._PREFIX).partition("=")[0]) for name in own)
+        self.buckets = next(shown, buckets)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the stocks of these rows fall into."""
+        return rows.selectExpr(f"collect_set({self._partitioning()[1]})").first()[0]
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of the given buckets."""
+        wanted = {f"{self._partitioning()[0]}={bucket}" for bucket in buckets}
+        return self._scan([folder for folder in self._folders() if folder in wanted])
+
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
+        """Store ``combine(stored, rows)``, where ``stored`` is what the rows' buckets hold."""
+        self.finish_swap()
+        with cached(rows):
+            self._overwrite(combine(self.read_buckets(self.buckets_of(rows)), rows))
+
+    def _partitioning(self) -> tuple[str, str]:
+        return f"{self._PREFIX}{self.buckets}", f"int(pmod(xxhash64(stock_id), {self.buckets}))"
+
+    def _arrange(self, rows: DataFrame, partition: str) -> DataFrame:
+        return rows.hint("rebalance", partition).sortWithinPartitions(partition, "stock_id")
+
+
 def _folder_name(grain: str, day: date) -> str:
     first_days = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
     return f"{grain}={first_days[grain]}"

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell import schemas
-from afterbell.schemas import BAR_KEY, Columns
-from afterbell.sources.tables import GRAINS, DatedTable, Table
+from afterbell.schemas import BAR_KEY, KEYED, Columns
+from afterbell.sources.tables import STOCK_BUCKETS, DatedTable, StockTable, Table
 
 # ``source`` names the refused record, so that a repeated load can tell what is logged already.
-_ERROR_LOG = {**schemas.ERROR_LOG, "feed_date": "date", "source": "string"}
+_ERROR_LOG = {**schemas.ERROR_LOG, "feed_date": "date", "source": "string", "bad_fields": "string"}
 
 _SKIPPED_FILES = {
     "feed_date": "date",
@@ -21,6 +21,7 @@ _SKIPPED_FILES = {
 }
 
 _REPORT = {"trade_date": "date", "line_no": "int", "line": "string"}
+_MISSING = {"trade_date": "date", "table_name": "string", "missing_stock_id": "string"}
 
 
 class Warehouse:
@@ -30,19 +31,22 @@ class Warehouse:
     further tables follow it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.bars = DatedTable(spark, f"{self.root}/bars", schemas.BARS, BAR_KEY, grain=grain)
         self.grain = self.bars.grain
         self.indicators = self.dated_table("indicators", schemas.INDICATORS)
         self.error_log = self.dated_table(
-            "error_log", _ERROR_LOG, ["feed_date", "source"], "feed_date", sparse=True
+            "error_log", _ERROR_LOG, ["feed_date", "source"], "feed_date"
         )
         self.skipped_files = self.dated_table(
-            "skipped_files", _SKIPPED_FILES, ["feed_date", "file_name"], "feed_date", sparse=True
+            "skipped_files", _SKIPPED_FILES, ["feed_date", "file_name"], "feed_date"
         )
         self.report_lines = self.dated_table("report_lines", _REPORT, ["trade_date", "line_no"])
+        self.missing_stocks = self.dated_table("missing_stocks", _MISSING, list(_MISSING))
+        self.changed_bars = self.table("changed_bars", KEYED, BAR_KEY)
+        self.repairs = self.table("repairs", KEYED | {"repairs": "string"}, BAR_KEY)
         self.securities = self.table("securities", schemas.SECURITIES, ["stock_id"])
         self.corrections = self.table("corrections", schemas.CORRECTIONS, ["correction_id"])
         self.seen_corrections = self.table(
@@ -63,26 +67,34 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", columns, key)
 
     def dated_table(
-        self,
-        name: str,
-        columns: Columns,
-        key: list[str] = BAR_KEY,
-        date_column: str = "trade_date",
-        sparse: bool = False,
+        self, name: str, columns: Columns, key: list[str] = BAR_KEY, date_column: str = "trade_date"
     ) -> DatedTable:
-        """A further table that is replaceable by date.
+        """A further table that is replaceable by date."""
+        return DatedTable(self.spark, f"{self.root}/{name}", columns, key, date_column, self.grain)
 
-        A ``sparse`` one, with far fewer rows than there are bars, gets the next coarser grain.
+    def stock_table(
+        self, name: str, columns: Columns, key: list[str], buckets: int = STOCK_BUCKETS
+    ) -> StockTable:
+        """A further table that is replaceable by groups of stocks."""
+        return StockTable(self.spark, f"{self.root}/{name}", columns, key, buckets)
+
+    def note_changes(self, bars: DataFrame) -> None:
+        """Record which bars are about to change, so that no stop can hide stale indicator rows.
+
+        Call it before the write. While no indicators were ever stored, nothing can go stale.
         """
-        grain = GRAINS[min(GRAINS.index(self.grain) + sparse, len(GRAINS) - 1)]
-        return DatedTable(self.spark, f"{self.root}/{name}", columns, key, date_column, grain)
+        if self.indicators.exists():
+            self.changed_bars.append(bars)
 
     def write_reports(self, lines: DataFrame, dates: list[date]) -> None:
-        """Store the dates' report lines, and as text under ``reports/trade_date=<date>/``."""
+        """Store the dates' report lines, and as text under ``reports/trade_date=<date>/``.
+
+        A long report takes several files, which read in the order of their names.
+        """
         self.report_lines.replace_dates(lines, dates)
         (
             self.report_lines.read_dates(dates)
-            .repartition("trade_date")
+            .repartitionByRange("trade_date", "line_no")
             .sortWithinPartitions("trade_date", "line_no")
             .select("trade_date", "line")
             .write.partitionBy("trade_date")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Rows arrive weeks late and corrections months late, and none may be dropped, so no job has a
-watermark. Per-bar state would then grow for ever in a state store; it lives in dated tables
-instead, of which a batch touches only its own dates. Spark repeats the last batch after a failure,
-so every batch handler leaves the same tables when it runs twice.
+watermark. Per-bar state would then grow for ever in a state store; it lives in tables by
+date or by stock instead, of which a batch touches only its own folders. Spark repeats the last
+batch after a failure, so every batch handler leaves the same tables when it runs twice.
 """

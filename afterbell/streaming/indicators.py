@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.calendar import days_from_to, distinct_dates
 from afterbell.functions.indicators import bollinger
-from afterbell.functions.sql import summarize, with_columns
+from afterbell.functions.sql import date_literal, summarize, with_columns
 from afterbell.functions.windows import following
-from afterbell.operators.bars import first_bars, lookback_start
+from afterbell.operators.bars import earlier_than_stored, first_bars, lookback_start
 from afterbell.operators.indicators import INDICATOR_INPUTS, last_indicator_rows, with_indicators
 from afterbell.operators.quotes import normalize_listed
 from afterbell.operators.securities import keep_listed
@@ -15,6 +15,7 @@ from afterbell.operators.signals import outside_bands
 from afterbell.operators.skew import salted_join
 from afterbell.schemas import BAR_KEY, INDICATORS, KEYED, typed
 from afterbell.session import cached, run_together
+from afterbell.sources.tables import STOCK_BUCKETS
 from afterbell.sources.warehouse import Warehouse
 from afterbell.streaming.runner import start_batches
 
@@ -22,34 +23,35 @@ from afterbell.streaming.runner import start_batches
 class LatestIndicatorStream:
     """Keeps the indicator row of each listed stock's own latest date.
 
-    Arriving bars are appended to a history, where the lowest ``bar_id`` counts however late it
-    comes. The stocks of a batch are then recomputed from their look-back.
+    A batch is reduced to one bar per listed stock and date, and those that count, by having the
+    lowest ``bar_id`` so far, are appended to a history. Its stocks are then recomputed from their
+    look-back. Both tables are in ``buckets`` by stock, and a batch touches only its own.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, buckets: int = STOCK_BUCKETS):
         inputs = {**KEYED, "bar_id": "bigint", **typed("double", *INDICATOR_INPUTS)}
-        self.table = warehouse.table("latest_indicators", INDICATORS, ["stock_id"])
-        self._history = warehouse.dated_table("indicator_inputs", inputs)
+        self.table = warehouse.stock_table("latest_indicators", INDICATORS, ["stock_id"], buckets)
+        self.history = warehouse.stock_table("indicator_inputs", inputs, ["bar_id"], buckets)
         self._warehouse = warehouse
 
     def start(self, stored: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume reading a stream of stored rows."""
-        rows = stored.select(*self._history.columns)
+        rows = stored.select(*self.history.columns)
         return start_batches(self._warehouse, "latest_indicators", rows, self.process, interval)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows and update its stocks."""
-        latest = summarize(rows, ["stock_id"], trade_date="max(trade_date)")
-        with cached(keep_listed(latest, self._warehouse.securities.read())) as touched:
-            latest_dates, _ = run_together(
-                self._warehouse.spark,
-                lambda: distinct_dates(touched),
-                lambda: self._history.append(rows),
-            )
-            if latest_dates:
-                history = self._history.read_range(lookback_start(latest_dates[0]))
-                bars = first_bars(history, *INDICATOR_INPUTS).join(touched, "stock_id", "left_semi")
-                self.table.upsert(last_indicator_rows(bars))
+        reduced = first_bars(rows, "bar_id", *INDICATOR_INPUTS)
+        with cached(keep_listed(reduced, self._warehouse.securities.read())) as batch:
+            touched = summarize(batch, ["stock_id"], trade_date="max(trade_date)")
+            if not (latest_dates := distinct_dates(touched)):
+                return
+            buckets = self.history.buckets_of(batch)
+            self.history.append(earlier_than_stored(batch, self.history.read_buckets(buckets)))
+            since = date_literal(lookback_start(latest_dates[0]))
+            history = self.history.read_buckets(buckets).where(f"trade_date >= {since}")
+            concerned = history.join(touched, "stock_id", "left_semi")
+            self.table.upsert(last_indicator_rows(first_bars(concerned, *INDICATOR_INPUTS)))
 
 
 class BandAlertStream:
@@ -92,8 +94,7 @@ class BandAlertStream:
         """Raise the alerts of one batch of converted quotes."""
         with cached(quotes):
             dates = distinct_dates(quotes)
-            # Both sides of the first join are plain scans, so adaptive execution splits a hot key.
-            revised = quotes.join(self._past_bands.read_dates(dates), BAR_KEY)
-            new = salted_join(quotes, self._last_bands.read(), ["stock_id"], spread_by="quote_id")
+            revised = salted_join(quotes, self._past_bands.read_dates(dates), BAR_KEY, "quote_id")
+            new = salted_join(quotes, self._last_bands.read(), ["stock_id"], "quote_id")
             banded = revised.unionByName(new.where("trade_date > band_date"))
             self.table.append_new(outside_bands(banded), dates)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.calendar import distinct_dates
-from afterbell.functions.sql import summarize
-from afterbell.operators.bars import dedupe_bars, first_bars
+from afterbell.functions.calendar import date_rows, distinct_dates
+from afterbell.functions.sql import date_literal, summarize
+from afterbell.operators.bars import dedupe_bars, earlier_than_stored, first_bars
 from afterbell.operators.corrections import overridden_bars
 from afterbell.operators.quotes import (
     FILE_ORDER,
@@ -33,6 +33,8 @@ class FeedFileStream:
     def __init__(self, warehouse: Warehouse, landing: Landing):
         origin = {"market": "string", "file_id": "bigint", "record_no": "int"}
         self.table = warehouse.dated_table("filed_bars", BARS | origin)
+        listed = {"feed_date": "date", "changed_at": "bigint"}
+        self._listed_folders = warehouse.table("listed_folders", listed, ["feed_date"])
         self._warehouse = warehouse
         self._landing = landing
 
@@ -44,7 +46,11 @@ class FeedFileStream:
         return start_batches(self._warehouse, "feed_files", files, self.process, interval)
 
     def process(self, files: DataFrame, batch_id: int) -> None:
-        """Load one batch of files."""
+        """Load one batch of files.
+
+        Spark's reader passes over files of zero bytes. They are looked for in the batch's own
+        folders and in those that have changed since they were last listed.
+        """
 
         def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return dedupe_bars(stored.unionByName(incoming.select(*stored.columns)), FILE_ORDER)
@@ -52,7 +58,16 @@ class FeedFileStream:
         def store(bars: DataFrame, trade_dates: list[date]) -> None:
             self.table.merge(bars, earliest, trade_dates)
 
-        ingest_files(self._warehouse, files.unionByName(self._landing.empty_files()), store)
+        folders, listed = self._landing.folders(), dict(self._listed_folders.read().collect())
+        changed = {day for day, changed_at in folders.items() if listed.get(day) != changed_at}
+        dates = {*changed, *distinct_dates(files, "feed_date")}
+        with_empty = files.unionByName(self._landing.empty_files(dates))
+        ingest_files(self._warehouse, with_empty, store, dates)
+        if changed:
+            times = ", ".join(f"{date_literal(day)}, {folders[day]}L" for day in folders)
+            days = date_rows(self._warehouse.spark, list(folders), "feed_date")
+            listing = days.selectExpr("*", f"map({times})[feed_date] AS changed_at")
+            self._listed_folders.replace(listing)
 
 
 class QuoteStream:
@@ -98,19 +113,18 @@ class QuoteStream:
 class CorrectionStream:
     """Keeps the corrected form of every bar that has a correction, whichever arrived first.
 
-    Bars and corrections are appended to dated journals, from which a batch's dates are then
-    recomputed. Both carry ids, so an entry that was journalled twice counts once.
+    Corrections, and of a batch's bars those that have the lowest ``bar_id`` so far, are appended to
+    dated journals. Only the batch's own stocks and dates that have a correction are then
+    recomputed.
     """
 
     def __init__(self, warehouse: Warehouse):
         values = typed("double", *BAR_VALUES)
         bar = KEYED | {"bar_id": "bigint"} | values
-        self.table = warehouse.dated_table(
-            "overridden_bars", bar | {"corrections": "bigint"}, sparse=True
-        )
-        self._bars = warehouse.dated_table("bar_journal", bar)
+        self.table = warehouse.dated_table("overridden_bars", bar | {"corrections": "bigint"})
+        self.bars = warehouse.dated_table("bar_journal", bar)
         self._corrections = warehouse.dated_table(
-            "correction_journal", KEYED | {"correction_id": "bigint"} | values, sparse=True
+            "correction_journal", KEYED | {"correction_id": "bigint"} | values, ["correction_id"]
         )
         self._warehouse = warehouse
 
@@ -119,19 +133,22 @@ class CorrectionStream:
     ) -> StreamingQuery:
         """Start or resume reading the streams of stored rows and of corrections."""
         keyed = corrections.dropna(subset=BAR_KEY).select(*self._corrections.columns)
-        entries = stored.select(*self._bars.columns).unionByName(keyed, allowMissingColumns=True)
+        entries = stored.select(*self.bars.columns).unionByName(keyed, allowMissingColumns=True)
         return start_batches(self._warehouse, "corrections", entries, self.process, interval)
 
     def process(self, entries: DataFrame, batch_id: int) -> None:
-        """Journal one batch of bars and corrections, and bring its dates up to date."""
-        dates, *_ = run_together(
-            self._warehouse.spark,
-            lambda: distinct_dates(entries),
-            lambda: self._bars.append(entries.where("bar_id IS NOT NULL")),
-            lambda: self._corrections.append(entries.where("correction_id IS NOT NULL")),
+        """Journal one batch of bars and corrections, and bring its stocks and dates up to date."""
+        spark, dates = self._warehouse.spark, distinct_dates(entries)
+        arrived = first_bars(entries.where("bar_id IS NOT NULL"), "bar_id", *BAR_VALUES)
+        run_together(
+            spark,
+            lambda: self.bars.append(earlier_than_stored(arrived, self.bars.read_dates(dates))),
+            lambda: self._corrections.append_new(entries.where("correction_id IS NOT NULL"), dates),
         )
         corrections = self._corrections.read_dates(dates)
-        bars = first_bars(self._bars.read_dates(dates), "bar_id", *BAR_VALUES)
-        # While the corrections are few, Spark moves this join ahead of the bars' shuffle.
-        concerned = bars.join(corrections.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        self.table.replace_dates(overridden_bars(concerned, corrections.distinct()), dates)
+        keys = corrections.select(*BAR_KEY).distinct()
+        keys = keys.join(entries.select(*BAR_KEY).distinct(), BAR_KEY)
+        with cached(keys):
+            concerned = self.bars.read_dates(distinct_dates(keys)).join(keys, BAR_KEY, "left_semi")
+            bars = first_bars(concerned, "bar_id", *BAR_VALUES)
+            self.table.upsert(overridden_bars(bars, corrections))

@@ -9,6 +9,9 @@ import pytest
 from afterbell.cli import main
 from afterbell.plans.daily import redo_date, run_daily
 from afterbell.plans.maintenance import IMPORTABLE_TABLES, import_tables
+from afterbell.plans.review import review_dates
+from afterbell.queries.checks import coverage_check, daily_error_alerts
+from afterbell.queries.signals import signal_screen
 from afterbell.schemas import CORRECTIONS, FEED_FILES, OTC_MARKET
 from afterbell.sources.export import read_table
 from afterbell.sources.landing import Landing
@@ -73,7 +76,7 @@ def finished(spark, export, landing_dir, tmp_path_factory):
 
 
 def snapshot(warehouse):
-    names = ["bars", "indicators", "error_log", "skipped_files", "report_lines", "run_log"]
+    names = "bars indicators error_log skipped_files missing_stocks report_lines run_log".split()
     tables = {n: getattr(warehouse, n).read().drop("log_time", "finished_at") for n in names}
     return {name: values(rows, *rows.columns) for name, rows in tables.items()}
 
@@ -116,6 +119,60 @@ def test_each_date_gets_its_report(finished):
     assert report(finished, HOLIDAY) == ["Daily check on 2024-12-17", "2024-12-17 is holiday"]
 
 
+def test_missing_stocks_are_stored_as_rows(finished):
+    assert values(finished.missing_stocks.read(), *finished.missing_stocks.columns) == [
+        (MONDAY, "bars", "1101"),
+        (MONDAY, "bars", "6002"),
+        (MONDAY, "indicators", "1101"),
+    ]
+
+
+def test_bars_are_written_only_once(spark, export, landing_dir, warehouse):
+    import_tables(warehouse, export, *IMPORTABLE_TABLES)
+    files = {"import": data_files(warehouse.bars.path)}
+
+    def note_files(step):
+        files[step] = data_files(warehouse.bars.path)
+
+    run_daily(spark, landing_dir, warehouse.root, after_step=note_files)
+    assert files["import"] < files["load"] == files["record"]
+
+
+def test_a_date_waits_for_its_first_file_and_foreign_folders_are_skipped(
+    spark, finished, landing, tmp_path, caplog
+):
+    warehouse = Warehouse(spark, shutil.copytree(finished.root, tmp_path / "copy"))
+    for name in (WEDNESDAY, f"{WEDNESDAY}.bak", "2024-13-01"):
+        Path(landing.path, f"feed_date={name}").mkdir(parents=True)
+    Path(landing.path, f"feed_date={WEDNESDAY}", ".partial").touch()
+    assert run_daily(spark, landing.path, warehouse.root).dates == []
+    assert f"feed_date={WEDNESDAY}.bak" in caplog.text
+    landing.land(frame(spark, FEED_FILES, [csv_file(WEDNESDAY, csv_line("1101")) | {"file_id": 9}]))
+    assert run_daily(spark, landing.path, warehouse.root).dates == [WEDNESDAY]
+    assert values(warehouse.bars.read_dates([WEDNESDAY]), "stock_id") == ["1101"]
+
+
+def test_the_review_reads_what_the_job_wrote_and_changes_nothing(spark, finished):
+    before = data_files(finished.root)
+    reviewed = review_dates(spark, finished.root, [MONDAY, HOLIDAY])
+    assert values(reviewed, *reviewed.columns) == [
+        (MONDAY, "0050", 31, "ok", 2, "kd,mtm", 1, 3, True),
+        (MONDAY, "1101", 0, "no_history", None, None, None, 3, True),
+        (HOLIDAY, "0050", 31, "no_bar", None, None, None, 0, False),
+        (HOLIDAY, "1101", 0, "no_history", None, None, None, 0, False),
+    ]
+    assert data_files(finished.root) == before
+
+
+def test_queries_run_on_a_warehouse_as_on_an_export(spark, finished):
+    screen = signal_screen(spark, finished.root, MONDAY)
+    assert values(screen, "stock_id", "close_price", "signals") == [("0050", 105.0, "kd,mtm")]
+    assert values(coverage_check(spark, finished.root, MONDAY), "status") == ["no_history", "ok"]
+    assert sum(values(daily_error_alerts(spark, finished.root), "errors")) == 3
+    with pytest.raises(FileNotFoundError, match="feed_files"):
+        read_table(spark, finished.root, "feed_files")
+
+
 def test_a_further_run_touches_no_file(spark, landing_dir, finished):
     before = data_files(finished.root)
     assert str(run_daily(spark, landing_dir, finished.root)) == "nothing to do"
@@ -130,7 +187,7 @@ def test_the_next_run_applies_early_and_late_corrections(spark, finished, landin
     landing.land(frame(spark, FEED_FILES, [file]))
     assert run_daily(spark, landing.path, warehouse.root).dates == [WEDNESDAY]
     assert values(warehouse.indicators.read(), "trade_date", "price_ma5") == [
-        (MONDAY, 101.0),
+        (MONDAY, 104.0),
         (WEDNESDAY, 105.0),
     ]
 
@@ -148,7 +205,7 @@ def test_the_correct_command_mends_bars_and_stored_indicators(spark, finished, t
 def test_stopping_after_every_step_in_turn_loses_and_doubles_nothing(
     spark, export, landing_dir, finished, tmp_path
 ):
-    warehouse = Warehouse(spark, tmp_path, grain="day")
+    warehouse = Warehouse(spark, tmp_path)
     import_tables(warehouse, export, *IMPORTABLE_TABLES)
     for last_step in STEPS[:-1]:
 

@@ -69,7 +69,8 @@ def test_replayed_rejects_are_added_once_and_never_over_a_bar(spark, odd_dir, wa
 
 
 def test_corrections_apply_in_place_and_only_once(spark, odd_dir, warehouse, bars):
-    maintenance.import_tables(warehouse, odd_dir, "price_bars", "bar_corrections")
+    maintenance.import_tables(warehouse, odd_dir, "price_bars")
+    maintenance.import_tables(warehouse, odd_dir, "bar_corrections")
     maintenance.apply_corrections(warehouse)
     expected = correct_bars(bars, read_table(spark, odd_dir, "bar_corrections"))
     assert_same_rows(warehouse.bars.read(), expected.select(*BARS))

@@ -89,6 +89,29 @@ def test_top_movers_are_cut_down_before_they_are_shuffled_by_date(spark, odd_dir
     assert re.search("WindowGroupLimit.*10, Partial", plan(rows))
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles", "joins"), [("merge_indicators", 4, 0), ("relative_strength_rank", 4, 1)]
+)
+def test_shared_input_is_computed_once(large, odd_dir, plan, name, shuffles, joins):
+    rows = all_queries()[name](large, odd_dir)
+    text = plan(rows)
+    assert not any("price_bars" in path for path in rows.inputFiles())
+    assert (len(shuffle_keys(text)), text.count("Join")) == (shuffles, joins)
+    assert "trade_date, band" not in shuffle_keys(text)
+
+
+def test_a_hot_key_gets_as_many_salts_as_there_are_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, session.range(30_000).toDF("key"), ["key"], "id")
+    sizes = joined.selectExpr("spark_partition_id() AS task").toArrow().to_pandas().value_counts()
+    assert sizes.sum() == 30_000
+    assert sizes.max() < 3 * sizes.mean()
+
+
 def test_a_salted_join_spreads_a_hot_key(large, odd_dir):
     stored = read_table(large, odd_dir, "price_bars")
     joined = salted_join(stored, stored.select("stock_id").distinct(), ["stock_id"], "bar_id")
@@ -104,6 +127,10 @@ def test_a_salted_join_spreads_a_hot_key(large, odd_dir):
         "repair_indicator_table",
         "relative_strength_rank",
         "signal_screen",
+        "screen_portfolio_backtest",
+        "merge_indicators",
+        "missing_summary",
+        "daily_check_report",
         "load_accounting",
         "universe_history",
     ],

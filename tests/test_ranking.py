@@ -5,6 +5,7 @@ import statistics
 
 import pytest
 
+from afterbell.operators.completeness import missing_summary, on_single_lines
 from afterbell.operators.components import component_roots
 from afterbell.operators.ranking import exact_median, with_place, with_rank_counts
 from tests.builders import frame, values
@@ -56,6 +57,24 @@ def test_places_run_across_all_pieces(spark, entries):
     assert values(placed, "place", "name") == [(n, e["name"]) for n, e in enumerate(in_order, 1)]
 
 
+def test_numbered_lines_name_every_missing_stock_in_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    missing = session.range(10).selectExpr(
+        "current_date() AS trade_date",
+        "IF(id < 7, 'bars', 'indicators') AS table_name",
+        "string(id * 3 % 10) AS missing_stock_id",
+    )
+    summary = missing_summary(missing, codes_per_line=3)
+    assert values(summary, "line", "line_no") == [
+        ("bars misses 0,2,3", 1),
+        ("bars misses 5,6,8", 2),
+        ("bars misses 9", 3),
+        ("indicators misses 1,4,7", 1),
+    ]
+    assert values(on_single_lines(summary), "line")[0] == "bars misses 0,2,3,5,6,8,9"
+
+
 def test_components_follow_long_chains_and_survive_hubs(spark):
     chain = random.Random(4).sample(range(60), 60)
     edges = list(zip(chain, chain[1:])) + [(500, spoke) for spoke in range(100, 400)]

@@ -1,14 +1,30 @@
 """Streams through failures and late rows. ``test_statements`` covers their ordinary results."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from afterbell.queries import streams
 from afterbell.queries.statements import statement
-from afterbell.schemas import ERROR_LOG, FEED_FILES, ddl
+from afterbell.schemas import CORRECTIONS, ERROR_LOG, FEED_FILES, SECURITIES, STORED_BARS, ddl
 from afterbell.sources.export import read_table
 from afterbell.streaming import indicators, monitoring, prices, runner
-from tests.builders import RUN_DATE, at, csv_file, csv_line, frame, values
+from tests.builders import (
+    RUN_DATE,
+    at,
+    bar,
+    correction,
+    csv_file,
+    csv_line,
+    data_files,
+    feed_file,
+    frame,
+    numbered,
+    security,
+    values,
+    weekdays,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
@@ -63,6 +79,75 @@ def test_the_file_stream_reports_every_skipped_file_once(spark, odd_dir, warehou
     assert values(warehouse.skipped_files.read(), "status") == expected
 
 
+def test_the_file_stream_lists_only_changed_folders_and_skips_foreign_ones(
+    spark, warehouse, landing, monkeypatch
+):
+    days, listed, list_empty_files = weekdays(3), [], landing.empty_files
+
+    def note_and_list(dates):
+        listed.append(dates)
+        return list_empty_files(dates)
+
+    monkeypatch.setattr(landing, "empty_files", note_and_list)
+    job = prices.FeedFileStream(warehouse, landing)
+    first = [csv_file(day, csv_line("0050")) for day in days]
+    files = numbered("file_id", [*first, feed_file("OTC", days[0], ""), csv_file(days[2])])
+    foreign = Path(landing.path, f"feed_date={RUN_DATE} copy", "1.csv")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text(csv_file(RUN_DATE, csv_line("stray"))["body"])
+    for arrival in (files[:3], files[3:]):
+        landing.land(frame(spark, FEED_FILES, arrival))
+        job.start().awaitTermination()
+    assert listed == [set(days), {days[0], days[2]}]
+    assert values(job.table.read(), "stock_id") == ["0050"] * 3
+    assert values(warehouse.skipped_files.read(), "status") == ["empty", "unreadable"]
+
+
+def small_market():
+    """Five bars each of forty stocks, and one of them sent two hundred times more."""
+    bars = [bar(str(code), day, 100.0) for code in range(40) for day in weekdays(5)]
+    return numbered("bar_id", bars + [bar("7", RUN_DATE, 1.0)] * 200)
+
+
+def folders_changed(before, warehouse):
+    """The tables, and the names of the folders in them, whose files differ from those before."""
+    folders = {path.parent for path in before ^ data_files(warehouse.root)}
+    return sorted({folder.parent.name for folder in folders}), {folder.name for folder in folders}
+
+
+def test_the_indicator_stream_keeps_what_counts_and_one_row_touches_one_bucket(spark, warehouse):
+    warehouse.securities.replace(frame(spark, SECURITIES, [security(str(n)) for n in range(30)]))
+    job = indicators.LatestIndicatorStream(warehouse)
+    for batch_id in range(2):
+        job.process(frame(spark, STORED_BARS, small_market()), batch_id)
+    assert job.history.read().count() == 30 * 5
+
+    before = data_files(warehouse.root)
+    job.process(frame(spark, STORED_BARS, [bar("7", RUN_DATE, 150.0, bar_id=1)]), 2)
+    tables, folders = folders_changed(before, warehouse)
+    assert (tables, len(folders)) == (["indicator_inputs", "latest_indicators"], 1)
+    moved = job.table.read().where("price_ma5 != 100")
+    assert values(moved, "stock_id", "price_ma5") == [("7", 110)]
+
+
+def test_the_correction_stream_keeps_what_counts_and_one_row_touches_one_date(spark, warehouse):
+    job, columns = prices.CorrectionStream(warehouse), STORED_BARS | CORRECTIONS
+    fixes = numbered("correction_id", [correction("1", day, volume=5.0) for day in weekdays(5)])
+    for batch_id in range(2):
+        job.process(frame(spark, columns, small_market() + fixes), batch_id)
+    assert job.bars.read().count() == 40 * 5
+
+    before = data_files(warehouse.root)
+    job.process(frame(spark, columns, [bar("new", RUN_DATE, 9.0, bar_id=1)]), 2)
+    assert folders_changed(before, warehouse) == (["bar_journal"], {f"day={RUN_DATE}"})
+    job.process(frame(spark, columns, [correction("7", RUN_DATE, correction_id=1)]), 3)
+    assert folders_changed(before, warehouse)[1] == {f"day={RUN_DATE}"}
+    assert values(job.table.read_dates([RUN_DATE]), "stock_id", "volume", "corrections") == [
+        ("1", 5.0, 1),
+        ("7", 1000.0, 1),
+    ]
+
+
 def test_a_late_error_unites_two_bursts_in_a_running_stream(spark, warehouse, tmp_path):
     inbox = tmp_path / "errors"
     inbox.mkdir()

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from afterbell.schemas import BAR_KEY, KEYED
 from afterbell.sources.scratch import materialize, scratch_path
-from afterbell.sources.tables import GRAINS, DatedTable, Table, grain_for
+from afterbell.sources.tables import GRAINS, DatedTable, StockTable, Table
 from tests.builders import data_files, frame, values
 
 COLUMNS = KEYED | {"close_price": "double"}
@@ -95,8 +95,25 @@ def test_an_existing_table_keeps_its_grain(spark, table):
         assert DatedTable(spark, table.path, COLUMNS, BAR_KEY, grain=requested).grain == table.grain
 
 
-def test_the_grain_follows_the_size():
-    assert (grain_for(10**8), grain_for(10**14)) == ("month", "day")
+def test_by_default_replacing_a_date_touches_no_file_of_any_other(warehouse, rows):
+    table = warehouse.dated_table("closes", COLUMNS)
+    table.replace(rows(*STORED))
+    before = data_files(table.path)
+    table.replace_dates(rows(("c", JUNE_3, 9.0)), [JUNE_3])
+    assert {path.parent.name for path in before ^ data_files(table.path)} == {f"day={JUNE_3}"}
+
+
+def test_a_table_knows_its_dates(table):
+    assert table.dates() == [MAY, JUNE_3, JUNE_4]
+
+
+def test_a_table_by_stock_rewrites_only_the_buckets_concerned(spark, tmp_path, rows):
+    StockTable(spark, tmp_path, COLUMNS, BAR_KEY, buckets=16).replace(rows(*STORED))
+    table, before = StockTable(spark, tmp_path, COLUMNS, BAR_KEY), data_files(tmp_path)
+    table.upsert(rows(("b", JUNE_3, 8.0)))
+    assert table.buckets == 16
+    assert content(table) == [*STORED[:3], ("b", JUNE_3, 8.0)]
+    assert len(before & data_files(tmp_path)) == 1
 
 
 def test_a_failed_write_changes_nothing(table):
