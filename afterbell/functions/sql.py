@@ -4,6 +4,7 @@ Operators state their columns as SQL text. An indicator row is several hundred e
 and text reaches the JVM in one call per column where ``Column`` objects need several per node.
 """
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -24,6 +25,11 @@ def named(columns: dict[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in columns.items()]
 
 
+def unused_name(purpose: str) -> str:
+    """The name for a working column that cannot clash with any of the caller's."""
+    return f"{purpose}_{uuid.uuid4().int % 10**12}"
+
+
 def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
     return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})

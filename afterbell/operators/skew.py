@@ -1,10 +1,9 @@
 """Joins whose large side may hold a hot key that cannot be aggregated away first."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.functions.sql import unused_name
 from afterbell.session import shuffle_partitions
 
 # One row in this many is counted to find the hot keys. That sets the salts, never the result.
@@ -31,7 +30,7 @@ def salted_join(
     list of hot keys is broadcast; its length is bounded by the number of partitions. Finding it
     takes a second pass over ``rows``, which must therefore be deterministic.
     """
-    key, salts, salt = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("key", "salts", "salt"))
+    key, salts, salt = map(unused_name, ("key", "salts", "salt"))
     rows, lookup = (side.withColumn(key, F.xxhash64(*on)) for side in (rows, lookup))
     hot = F.broadcast(_hot_keys(rows, key, salts, spread_by))
     salted = rows.join(hot, key, "left").withColumn(
