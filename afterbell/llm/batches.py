@@ -56,27 +56,33 @@ def structs(**fields: Any) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def text_function(schema: str, compute: Callable[..., Sequence]) -> Callable[..., Column]:
-    """A Spark function from ``utf8`` text, and maybe more columns, to a struct of that schema.
+def map_text(text: Column, kind: str, compute: Callable[[list[bytes]], pa.Array]) -> Column:
+    """One value of a Spark type for each ``utf8`` text. Several such columns share a worker."""
 
-    ``compute`` gets one slice, as ``text_slices`` yields it, and returns one sequence per field.
-    """
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
+    def compute_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(each) for (each,) in _slices(texts)])
 
-    def compute_batch(*columns: pa.Array) -> pa.Array:
-        results = (_record_batch(compute(*each), arrow_schema) for each in _slices(*columns))
-        return pa.concat_arrays([result.to_struct_array() for result in results])
-
-    return F.arrow_udf(compute_batch, struct)
+    return F.arrow_udf(compute_batch, kind)(text)
 
 
 def annotate(
     rows: DataFrame, schema: str, compute: Callable[..., Sequence], *inputs: Column | str
 ) -> DataFrame:
-    """Add the fields of a ``text_function`` of the inputs. Only the inputs are sent to Python."""
-    result = text_function(schema, compute)(*inputs)
-    return with_fields(rows, result, StructType.fromDDL(schema).names)
+    """Add the columns of a schema, computed from ``utf8`` text and maybe further inputs.
+
+    ``compute`` gets one slice, as ``text_slices`` yields it, and returns one sequence per column.
+    Only the inputs are sent to Python, and each slice's results go back as soon as they are ready.
+    """
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for each in _slices(*batch.flatten()):
+                yield _record_batch(compute(*each), arrow_schema).to_struct_array()
+
+    result = F.arrow_udf(compute_batches, struct)(F.struct(*inputs))
+    return with_fields(rows, result, struct.names)
 
 
 def map_batches(

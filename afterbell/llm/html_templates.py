@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.sql import summarize
+from afterbell.functions.sql import summarize, unused_name
 from afterbell.llm.articles import Template, article_blocks, content_blocks
 from afterbell.llm.batches import annotate, map_batches, text_slices
-from afterbell.llm.columns import unused_name, utf8
+from afterbell.llm.columns import utf8
 from afterbell.llm.markup import Page, is_text_token
 from afterbell.operators.skew import salted_join
 from afterbell.schemas import ddl, typed

@@ -8,15 +8,15 @@ minimum are stored (Li and König, 2010). Nothing is shuffled.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import hash_runs, mix
-from afterbell.llm.batches import annotate, text_function
+from afterbell.llm.batches import map_text
 from afterbell.llm.columns import utf8
 from afterbell.llm.words import lowered_words
 
-_RESULT = "fingerprint binary"
 _EMPTY = np.iinfo(np.uint64).max
 _PROBES_AT_ONCE = 1 << 14
 
@@ -64,18 +64,18 @@ class MinHasher:
             texts, bins, tried = texts[taken == _EMPTY], bins[taken == _EMPTY], attempts[-1]
         return filled
 
-    def _fingerprints(self, texts: list[bytes]) -> tuple[list[bytes]]:
+    def _fingerprints(self, texts: list[bytes]) -> pa.Array:
         # A short text fills many bins from one shingle. Hashing each value with its bin keeps the
         # chance agreements of those bins independent, as the bias correction assumes.
         salts = mix(np.arange(1, self.bins + 1, dtype=np.uint64))
         values = mix(self._densified(self._minima(texts)) ^ salts).astype(np.uint8)
         low_bits = np.unpackbits(values[:, :, None], axis=2)[:, :, 8 - self.bits :]
         packed = np.packbits(low_bits.reshape(len(texts), self.bins * self.bits), axis=1)
-        return ([row.tobytes() for row in packed],)
+        return pa.array([row.tobytes() for row in packed], pa.binary())
 
     def fingerprint(self, text: str | Column) -> Column:
         """The packed fingerprint of a text column."""
-        return text_function(_RESULT, self._fingerprints)(utf8(text))["fingerprint"]
+        return map_text(utf8(text), "binary", self._fingerprints)
 
     def likeness(self, left: str | Column, right: str | Column) -> Column:
         """The Jaccard similarity that two fingerprints estimate, from 0 to 1; null if one is null.
@@ -107,4 +107,4 @@ class MinHasher:
         Texts of any length are read whole, an empty table stays empty, and a column that has a
         result's name is replaced; other columns pass through.
         """
-        return annotate(documents, _RESULT, self._fingerprints, utf8())
+        return documents.withColumn("fingerprint", self.fingerprint("text"))

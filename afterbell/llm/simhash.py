@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.sql import summarize
+from afterbell.functions.sql import summarize, unused_name
 from afterbell.llm.arrays import hash_slices
 from afterbell.llm.batches import annotate, map_batches, share
-from afterbell.llm.columns import document_key, unused_name, utf8
+from afterbell.llm.columns import document_key, utf8
 from afterbell.llm.pigeonhole import (
     BITS,
     Partitioning,

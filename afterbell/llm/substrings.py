@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.functions.sql import summarize
+from afterbell.functions.sql import summarize, unused_name
 from afterbell.llm.arrays import (
     bounds_of,
     hash_runs,
@@ -35,7 +35,7 @@ from afterbell.llm.arrays import (
     ranges,
 )
 from afterbell.llm.batches import annotate, lists, map_batches, structs, text_slices
-from afterbell.llm.columns import document_key, unused_name, utf8
+from afterbell.llm.columns import document_key, utf8
 from afterbell.llm.fm_index import FMIndex
 from afterbell.llm.words import Words, text_origins, verbatim_words
 from afterbell.operators.skew import salted_join
