@@ -45,6 +45,7 @@ _PLACEHOLDERS = [
     "concat('<', word, '-token>')",
     "elt(1 + n % 4, 'os.environ[', 'get_secret()', 'self.access_token', 'config.api_key')",
 ]
+_PLAIN_WORDS = ["concat(word, 'ing')", "concat(initcap(word), 's.')", "concat(word, '_', other)"]
 _ORDINARY = [
     "left(digits, 16 + n % 5)",
     "regexp_replace(left(digits, 16), '(.{4})(?=.)', '$1-')",
@@ -78,6 +79,7 @@ _IDENTIFIED = [
     "public key: |",
 ]
 _ILLUSTRATED = ['example token = "|"', "dummy password: |", "key = '|'  # fake, replace it"]
+_MENTIONED = ["here is the key: |", "my secret: |", "sorted(rows, key=|)", "token = |"]
 _PROSE = ["|", "(|)", "|."]
 
 _PATHS = ["", "", "web", "crawl/news", "src/client.py", ".env", "deploy/config.yaml"]
@@ -98,6 +100,7 @@ _KINDS = [
     (False, _DIGESTS + _RANDOM, _IDENTIFIED, _PATHS + _TEST_PATHS),
     (False, _DIGESTS + _PASSWORDS, _ILLUSTRATED + _PROSE, _PATHS + _TEST_PATHS),
     (False, _PLACEHOLDERS, _ANNOUNCED + _LOGINS + _PROSE, _PATHS + _TEST_PATHS),
+    (False, _PLAIN_WORDS, _MENTIONED, _PATHS + _TEST_PATHS),
     (False, _ORDINARY, _IDENTIFIED + 4 * _PROSE, _PATHS + _TEST_PATHS),
 ]
 
