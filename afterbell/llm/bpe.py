@@ -1,13 +1,14 @@
 """Byte-level BPE encoding and decoding with a published rank file, as tiktoken does it.
 
 Merges are ordered by a bucket queue under a hierarchical bitmap. A pre-token therefore costs time
-in proportion to its length, even a megabyte of one letter, where rescanning for the best pair would
-be quadratic. Texts are encoded where they lie; nothing is shuffled.
+nearly in proportion to its length, even a megabyte of one letter, where rescanning for the best
+pair would be quadratic. Texts are encoded where they lie; nothing is shuffled.
 """
 
 import base64
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -37,44 +38,45 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 class RankQueue:
     """One bucket of positions per merge rank, under a two-level bitmap of the occupied buckets.
 
-    A leaf has a bit for each of 256 ranks and the summary a bit for each leaf, so two
-    find-first-set steps give the lowest rank. A queue that was drained can be used again.
+    A leaf has a bit for each of 256 ranks and the summary a bit for each leaf, the lower ranks in
+    the higher bits. Two find-first-set steps therefore give the lowest rank.
     """
 
-    __slots__ = ("_buckets", "_leaves", "_summary")
+    __slots__ = ("_buckets", "_leaves", "_summary", "_leaf_bits", "_summary_bits")
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[int]] = {}
-        self._leaves = [0] * ((ranks >> 8) + 1)
-        self._summary = 0
+        self._leaves, self._summary = [0] * ((ranks >> 8) + 1), 0
+        self._leaf_bits = [1 << bit for bit in reversed(range(256))]
+        self._summary_bits = [1 << bit for bit in reversed(range(len(self._leaves)))]
 
     def push(self, rank: int, position: int) -> None:
         """Add a position to the bucket of a rank."""
         if rank in self._buckets:
-            self._buckets[rank].append(position)
+            heappush(self._buckets[rank], position)
         else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 8] |= 1 << (rank & 255)
-            self._summary |= 1 << (rank >> 8)
-
-    def pop_below(self, limit: int) -> tuple[int, list[int]] | None:
-        """Take out the lowest rank, if below the limit, and its positions, the rightmost first."""
-        summary = self._summary
-        if not summary:
-            return None
-        leaf = (summary & -summary).bit_length() - 1
-        bits = self._leaves[leaf]
-        lowest = bits & -bits
-        rank = (leaf << 8) + lowest.bit_length() - 1
-        if rank >= limit:
-            return None
-        self._leaves[leaf] = bits ^ lowest
-        if bits == lowest:
-            self._summary = summary & (summary - 1)
-        positions = self._buckets.pop(rank)
-        if len(positions) > 1:
-            positions.sort(reverse=True)
-        return rank, positions
+            self._buckets[rank], leaf = [position], rank >> 8
+            self._leaves[leaf] |= self._leaf_bits[rank & 255]
+            self._summary |= self._summary_bits[leaf]
+
+    def drain(self, current: list[int | None]) -> Iterator[int]:
+        """Take out all entries, by rank and then by position, while more may be pushed.
+
+        Only those positions are yielded whose ``current`` rank is still the entry's.
+        """
+        buckets, leaves, leaf_count = self._buckets, self._leaves, len(self._leaves)
+        while self._summary:
+            leaf = leaf_count - self._summary.bit_length()
+            bit = 256 - leaves[leaf].bit_length()
+            bucket = buckets[rank := leaf * 256 + bit]
+            position = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                leaves[leaf] = others = leaves[leaf] - self._leaf_bits[bit]
+                if not others:
+                    self._summary -= self._summary_bits[leaf]
+            if current[position] == rank:
+                yield position
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
@@ -85,7 +87,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
     """
     if piece in ranks:
         return [ranks[piece]]
-    size, rank_of, push, pop_below = len(piece), ranks.get, queue.push, queue.pop_below
+    size, rank_of, push = len(piece), ranks.get, queue.push
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
     pair_rank: list[int | None] = [None] * size
     for left in range(size - 1):
@@ -93,30 +95,18 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
         if rank is not None:
             push(rank, left)
 
-    # A merge can create a pair of a lower rank. That goes first, and the bucket in hand waits.
-    waiting: list[tuple[int, list[int]]] = [(1 << 32, [])]
-    while waiting:
-        rank, positions = pop_below(waiting[-1][0]) or waiting.pop()
-        while positions:
-            left = positions.pop()
-            if pair_rank[left] != rank:
-                continue
-            right = following[left]
-            following[left] = end = following[right]
-            preceding[end], pair_rank[right], overtaken = left, None, False
-            pair_rank[left] = new = rank_of(piece[left : following[end]]) if end < size else None
+    for left in queue.drain(pair_rank):
+        right = following[left]
+        following[left] = end = following[right]
+        preceding[end], pair_rank[right] = left, None
+        pair_rank[left] = new = rank_of(piece[left : following[end]]) if end < size else None
+        if new is not None:
+            push(new, left)
+        if left:
+            before = preceding[left]
+            pair_rank[before] = new = rank_of(piece[before:end])
             if new is not None:
-                push(new, left)
-                overtaken = new < rank
-            if left:
-                before = preceding[left]
-                pair_rank[before] = new = rank_of(piece[before:end])
-                if new is not None:
-                    push(new, before)
-                    overtaken = overtaken or new < rank
-            if overtaken and positions:
-                waiting.append((rank, positions))
-                break
+                push(new, before)
 
     ids, left = [], 0
     while left < size:
