@@ -22,7 +22,7 @@ from afterbell.llm.secret_scan import scan_secrets, train_secret_filter
 from afterbell.llm.simhash import near_duplicates
 from afterbell.llm.starter_findings import starter_findings
 from afterbell.llm.substrings import remove_repeated_substrings
-from afterbell.llm.toxicity import train_toxicity_model
+from afterbell.llm.toxicity import score_toxicity, train_toxicity_model
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learned from four fifths of the labels."""
     documents, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scored = train_toxicity_model(documents, labels).score(documents)
+    scored = score_toxicity(documents, train_toxicity_model(documents, labels))
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),

@@ -107,7 +107,8 @@ class ToxicityModel:
         for_toxic = (votes * self._toxic[numbers]).sum(axis=1) + self._base_rate
         return np.log(for_toxic / (votes.sum(axis=1) + 1 - for_toxic))
 
-    def _score_texts(self, texts: list[bytes], cited: int) -> tuple:
+    def score(self, texts: list[bytes], cited: int) -> tuple:
+        """Each text's calibrated probability, and a list of its nearest examples."""
         numbers, cosines = self._index.nearest(self.space.vectors(texts), self._neighbours)
         scores = _logistic(self._slope * self._log_odds(numbers, cosines) + self._intercept)
         seated = numbers[:, :cited] >= 0
@@ -115,20 +116,6 @@ class ToxicityModel:
         nearest = structs(doc_id=self._doc_ids[numbers], toxic=self._toxic[numbers], cosine=cosines)
         return scores, lists(bounds_of(seated.sum(axis=1)), nearest)
 
-    def score(self, documents: DataFrame, cited: int = 3) -> DataFrame:
-        """Add ``toxicity``, a probability, and as ``evidence`` the ``cited`` nearest examples.
-
-        Only the text is read, so equal texts score alike. A null or empty text scores like any
-        other without telling words. A model without examples scores everything next to 0. Of
-        equally near examples, the first in the index vote. Repeated rows stay repeated. Texts of
-        any length are read whole, an empty table stays empty, and a column that has a result's name
-        is replaced; other columns pass through.
-        """
-        model = share(documents.sparkSession, self)
-        return annotate(
-            documents, _RESULT, lambda texts: model.value._score_texts(texts, cited), utf8()
-        )
-
 
 def _families(texts: list[bytes]) -> list[np.ndarray]:
     """Each text's smallest shingle hash, which its copies and most of its near copies share."""
@@ -210,3 +197,16 @@ def train_toxicity_model(
     rows = SparseRows(bounds, terms.flatten().to_numpy(), weights.flatten().to_numpy())
     labelled = toxic.to_numpy(zero_copy_only=False)
     return ToxicityModel(space, rows, doc_ids.to_numpy(), labelled, neighbours)
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, cited: int = 3) -> DataFrame:
+    """Add ``toxicity``, a probability, and as ``evidence`` the ``cited`` nearest examples.
+
+    Only the text is read, so equal texts score alike. A null or empty text scores like any other
+    without telling words. A model without examples scores everything next to 0. Of equally near
+    examples, the first in the index vote. Repeated rows stay repeated. Texts of any length are read
+    whole, an empty table stays empty, and a column that has a result's name is replaced; other
+    columns pass through.
+    """
+    shared = share(documents.sparkSession, model)
+    return annotate(documents, _RESULT, lambda texts: shared.value.score(texts, cited), utf8())

@@ -19,7 +19,7 @@ from afterbell.llm.queries import multilingual_codec
 from afterbell.llm.secret_scan import scan_secrets, train_secret_filter
 from afterbell.llm.simhash import drop_near_duplicates
 from afterbell.llm.starter_findings import starter_findings
-from afterbell.llm.toxicity import train_toxicity_model
+from afterbell.llm.toxicity import score_toxicity, train_toxicity_model
 from afterbell.sources.scratch import scratch_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -40,7 +40,8 @@ def _rewritten(docs: DataFrame, changed: Column, text: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Without labels, all stay."""
     model = train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return model.score(docs).where(F.col("toxicity") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
+    scored = score_toxicity(docs, model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from afterbell.llm.arrays import bounds_of
 from afterbell.llm.block_max import BlockMaxIndex, SparseRows
-from afterbell.llm.toxicity import train_toxicity_model
+from afterbell.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.texts import documents, odd_documents, prose
 
 INSULTS = [f"Grr{letter}!" for letter in "abcdef"]
@@ -65,7 +65,7 @@ def test_held_out_texts_are_told_apart_with_evidence(spark):
     known += [(None, 1), (601, None), (0, 0), (900, 0), (909, 0), (910, 0), (99_999, 1)]
     corpus = documents(spark, rows)
     model = train_toxicity_model(corpus, labels(spark, known), max_examples=800)
-    scored = model.score(corpus).collect()
+    scored = score_toxicity(corpus, model).collect()
 
     assert len(model.space.vocabulary) == len(INSULTS)
     assert len(scored) == len(rows)
@@ -80,9 +80,10 @@ def test_held_out_texts_are_told_apart_with_evidence(spark):
 def test_one_kind_of_label_or_none_decides_for_all(spark, known, toxic):
     corpus = documents(spark, [(1, "some text"), (2, None)])
     model = train_toxicity_model(corpus, labels(spark, known))
-    assert [row.toxicity >= 0.5 for row in model.score(corpus).collect()] == [toxic] * 2
+    assert [row.toxicity >= 0.5 for row in score_toxicity(corpus, model).collect()] == [toxic] * 2
 
 
 def test_an_empty_table_stays_empty(spark):
     nothing = documents(spark, [])
-    assert train_toxicity_model(nothing, labels(spark, [(1, 1)])).score(nothing).collect() == []
+    model = train_toxicity_model(nothing, labels(spark, [(1, 1)]))
+    assert score_toxicity(nothing, model).collect() == []
