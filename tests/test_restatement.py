@@ -115,9 +115,9 @@ def test_a_stop_after_the_bars_changed_loses_no_repair(filled, monkeypatch):
     assert rewritten == {f"day={oldest}", f"day={oldest + timedelta(420)}"}
 
 
-def test_restating_adds_missing_rows_and_then_has_nothing_to_do(filled):
-    partial = filled.indicators.read().where("stock_id != '1101'")
-    filled.indicators.replace_dates(partial, DAYS[5:7])
+def test_restating_adds_and_drops_rows_and_then_has_nothing_to_do(filled):
+    renamed = filled.indicators.read().replace("1101", "delisted")
+    filled.indicators.replace_dates(renamed, DAYS[5:7])
     main(["restate", "--warehouse", filled.root])
     assert_equals_a_backfill(filled)
     once = data_files(filled.root)
