@@ -14,8 +14,16 @@ def utf8(text: str | Column = "text") -> Column:
 
 
 def document_key() -> Column:
-    """Tells documents apart even where ids are null or repeat. Only equal rows share a key."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(utf8()).alias("text_hash"))
+    """Tells documents apart even where ids are null or repeat. Only equal rows share a key.
+
+    Both fields are nullable, as they are once written to a table. Otherwise a join with such a
+    table would cast the key, and could not share a shuffle with other joins.
+    """
+    doc_id, text = F.col("doc_id"), F.col("text")
+    return F.struct(
+        F.when(doc_id.isNotNull(), doc_id).alias("doc_id"),
+        F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash"),
+    )
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:

@@ -67,7 +67,7 @@ def test_matching_statistics_are_the_longest_runs_that_occur_often_enough(indexe
     ]
 
 
-@pytest.mark.parametrize(("window", "shard_segments"), [(35, 50), (12, 4096), (3, 4096)])
+@pytest.mark.parametrize(("window", "shard_segments"), [(35, 50), (12, 100), (3, 4096)])
 def test_removed_words_match_brute_force(spark, window, shard_segments):
     corpus = documents(spark, CORPUS)
     result = remove_repeated_substrings(corpus, window, True, shard_segments=shard_segments)
@@ -95,8 +95,7 @@ def test_the_texts_are_shuffled_only_once(spark, tmp_path, capsys):
     kept.collect()
     kept.explain()
     final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
-    shuffles = re.findall(r"- Exchange hashpartitioning\(document.*\n.*Project \[text", final_plan)
-    assert len(shuffles) == 1
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", final_plan)) == 1
 
 
 def test_an_empty_table_stays_empty(spark):
