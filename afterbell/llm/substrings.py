@@ -195,9 +195,9 @@ def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> tuple:
     return *(shard[name].take(owners) for name in _SEGMENT), firsts, firsts + statistics[starts]
 
 
-def _repeated_intervals(texts: DataFrame, window: int, crowd: int, shard_size: int) -> DataFrame:
+def _repeated_intervals(texts: DataFrame, window: int, shard_size: int) -> DataFrame:
     """The word ``intervals``, unmerged, of each document that has repeats."""
-    places = _places(texts, _shared_anchors(texts, window, crowd), window)
+    places = _places(texts, _shared_anchors(texts, window, crowd=shard_size), window)
     dealt = _distinct_segments(texts, places).repartition("anchor").sortWithinPartitions("anchor")
     repeats = map_batches(
         dealt,
@@ -233,20 +233,15 @@ def _without(texts: list[bytes], intervals: pa.Array, single_spaced: bool) -> tu
 
 
 def remove_repeated_substrings(
-    documents: DataFrame,
-    window: int = 35,
-    single_spaced: bool = False,
-    crowd: int = 256,
-    shard_segments: int = 4096,
+    documents: DataFrame, window: int = 35, single_spaced: bool = False, shard_segments: int = 4096
 ) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which also start anywhere else.
 
     Words are split at ASCII white space and compared exactly. Every occurrence goes, the first too,
     whether the other is in the same document or not. The new columns are ``n_words``,
     ``n_removed``, the ``removed`` half-open word intervals, and ``kept_text``. That keeps the
-    text's own white space, or has one space between words if ``single_spaced``. An anchor with more
-    than ``crowd`` segments may be split, and an index holds about ``shard_segments``; neither
-    changes the result.
+    text's own white space, or has one space between words if ``single_spaced``. An index holds
+    about ``shard_segments``, and an anchor with more is split; the result does not depend on it.
 
     A null text is empty, and a text shorter than a window stays whole. Ids may be null or repeat. A
     row that occurs twice repeats its own text, so both rows lose it. Columns besides ``doc_id`` and
@@ -259,7 +254,7 @@ def remove_repeated_substrings(
     key, found = unused_name("document"), unused_name("intervals")
     keyed = documents.withColumn(key, document_key())
     texts = keyed.select("text", F.col(key).alias("document"))
-    intervals = _repeated_intervals(texts, window, crowd, shard_segments).toDF(key, found)
+    intervals = _repeated_intervals(texts, window, shard_segments).toDF(key, found)
     # With the id taken from the key, this join reads the same two columns as the earlier ones.
     joined = keyed.join(intervals, key, "left").withColumn("doc_id", F.col(key)["doc_id"])
     result = annotate(
