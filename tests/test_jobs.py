@@ -14,10 +14,17 @@ from afterbell.queries.catalog import all_queries
 from afterbell.queries.statements import statement
 from afterbell.schemas import BAR_KEY, BARS
 from afterbell.sources.export import read_table, read_tables
+from afterbell.sources.warehouse import Warehouse
 from tests.builders import RUN_DATE, data_files, values
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """Month folders, the harder case: a job must leave the other dates in a folder as they are."""
+    return Warehouse(spark, tmp_path / "the warehouse", grain="month")
+
+
 @pytest.fixture
 def bars(spark, odd_dir):
     return dedupe_bars(read_table(spark, odd_dir, "price_bars"))
