@@ -9,6 +9,7 @@ class (Mikolov et al., 2011). With zero weights the model is the add-one unigram
 
 import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -24,6 +25,9 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 _STEP_SIZE = 0.6
 _PRIOR = 3.0
 
+# Even a very long text is worked through in stretches of this many tokens.
+_STRETCH = 1 << 14
+
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,14 +89,22 @@ class MaxentModel:
             contexts.append(mix(context))
         return contexts
 
-    def _choices(self, leaves: np.ndarray, counts: np.ndarray) -> tuple:
+    def _stretches(self, numbers: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """The leaves and contexts of the tokens, a bounded number at a time."""
+        leaves = self._leaves(numbers)
+        contexts = self._contexts(leaves, counts)
+        for start in range(0, len(leaves), _STRETCH):
+            part = slice(start, start + _STRETCH)
+            yield leaves[part], [context[part] for context in contexts]
+
+    def _choices(self, leaves: np.ndarray, contexts: list[np.ndarray]) -> tuple:
         """For each choice on the tokens' paths: the branch taken, all odds, and the weight rows."""
         depths = self._depths[leaves]
         steps = self._steps[ranges(self._path_starts[leaves], depths)]
         classes = steps // BRANCHES
         class_hashes, tokens = self._class_hashes[classes], owners_of(depths)
         logits, feature_rows = self._log_odds.take(classes, axis=0), []
-        for context in self._contexts(leaves, counts):
+        for context in contexts:
             rows = (context[tokens] ^ class_hashes) * _SPREAD >> 64 - self._hash_bits
             feature_rows.append(rows.view(np.int64))
             logits += self._weights.take(feature_rows[-1], axis=0)
@@ -105,25 +117,30 @@ class MaxentModel:
         self, numbers: np.ndarray, counts: np.ndarray, log10_masses: np.ndarray
     ) -> np.ndarray:
         """Each token's log probability. Those outside the shortlist share their class by mass."""
-        leaves = self._leaves(numbers)
-        taken, odds, _ = self._choices(leaves, counts)
-        logs = np.log10(odds.ravel()[taken], dtype=np.float64)
-        within_class = (leaves == self._other) * (log10_masses - math.log10(self._other_mass))
-        return np.add.reduceat(logs, bounds_of(self._depths[leaves])[:-1]) + within_class
+        of_leaves = []
+        for leaves, contexts in self._stretches(numbers, counts):
+            taken, odds, _ = self._choices(leaves, contexts)
+            logs = np.log10(odds.ravel()[taken], dtype=np.float64)
+            of_leaves.append(np.add.reduceat(logs, bounds_of(self._depths[leaves])[:-1]))
+        is_other = self._leaves(numbers) == self._other
+        return np.concatenate(of_leaves) + is_other * (log10_masses - math.log10(self._other_mass))
 
     def zero_gradient(self) -> np.ndarray:
-        """Room for the gradient of each row of weights, and then the number of its uses."""
-        return np.zeros((len(self._weights), BRANCHES + 1), np.float32)
+        """Room for the gradient of each branch by row of weights, and then for the rows' uses."""
+        return np.zeros((BRANCHES + 1, len(self._weights)), np.float32)
 
     def add_gradient(self, gradient: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> None:
         """Add the gradient of these tokens' log-likelihood: observed less expected branches."""
-        taken, odds, feature_rows = self._choices(self._leaves(numbers), counts)
-        odds.ravel()[taken] -= 1
-        addends = np.ones((len(odds), BRANCHES + 1), np.float32)
-        np.negative(odds, out=addends[:, :BRANCHES])
-        for rows in feature_rows:
-            cells = (rows * (BRANCHES + 1))[:, None] + np.arange(BRANCHES + 1)
-            np.add.at(gradient.ravel(), cells.ravel(), addends.ravel())
+        for stretch in self._stretches(numbers, counts):
+            taken, odds, feature_rows = self._choices(*stretch)
+            odds.ravel()[taken] -= 1
+            # In a new array: with the odds' own, unpickled dtype, np.add.at is twenty times slower.
+            addends = np.ones((BRANCHES + 1, len(odds)), np.float32)
+            np.negative(odds.T, out=addends[:BRANCHES])
+            # Branch by branch, the scattered additions stay within the processor's cache.
+            for totals, addend in zip(gradient, addends):
+                for rows in feature_rows:
+                    np.add.at(totals, rows, addend)
 
     def update(self, gradient: np.ndarray) -> None:
         """Take a step, scaled for each row by the curvature that its uses so far imply.
@@ -131,6 +148,6 @@ class MaxentModel:
         Earlier uses count less and less, as they met other weights. The slope's own size in the
         divisor bounds the step where one branch was badly mispredicted.
         """
-        slopes = gradient[:, :BRANCHES]
-        self._uses = self._uses / 2 + gradient[:, BRANCHES:]
+        slopes = gradient[:BRANCHES].T
+        self._uses = self._uses / 2 + gradient[BRANCHES:].T
         self._weights += _STEP_SIZE * slopes / (_PRIOR + self._uses / BRANCHES + np.abs(slopes) / 2)
