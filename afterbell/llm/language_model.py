@@ -18,13 +18,15 @@ from afterbell.functions.sql import summarize
 from afterbell.llm.arrays import bounds_of
 from afterbell.llm.batches import annotate, lists, map_batches, share, text_slices
 from afterbell.llm.columns import utf8
-from afterbell.llm.maxent import BRANCHES, MaxentModel
+from afterbell.llm.maxent import MaxentModel
 from afterbell.llm.words import Vocabulary, lowered_words
 from afterbell.sources.scratch import materialize
 
 _END_TOKEN = 0
 _TOKENS_PER_COUNT = 1 << 22
-_ROWS_PER_BLOCK = 128
+_BLOCK_CELLS = 1 << 11
+# A task sends its whole gradient, so it should read this many tokens for each row of weights.
+_TOKENS_PER_ROW = 16
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +47,16 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     yield np.unique(np.concatenate(pending), return_counts=True)
 
 
+def _largest_tail_count(counts: DataFrame, head_size: int) -> int:
+    """The smallest count that at most ``head_size`` tokens exceed.
+
+    Only the distinct counts are put in order, and N tokens have fewer than ``sqrt(2 * N)`` of them.
+    """
+    levels = summarize(counts, ["n"], tokens="count(*)")
+    ranked = levels.selectExpr("n", "sum(tokens) OVER (ORDER BY n DESC) AS rank")
+    return ranked.where(F.col("rank") > head_size).agg(F.max("n")).first()[0] or 0
+
+
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -54,9 +66,9 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     yield list(totals), [total.astype(np.float32).tobytes() for total in totals.values()]
 
 
-def _total_gradient(texts: DataFrame, head: Vocabulary, model: MaxentModel) -> np.ndarray:
-    """Each task sums its own gradient, and blocks of rows are added up in a shuffle."""
-    shared = share(texts.sparkSession, (head, model))
+def _total_gradient(texts: DataFrame, shortlist: Vocabulary, model: MaxentModel) -> np.ndarray:
+    """Each task sums its own gradient, and blocks of it are added up in a shuffle."""
+    shared = share(texts.sparkSession, (shortlist, model))
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         vocabulary, current = shared.value
@@ -64,16 +76,17 @@ def _total_gradient(texts: DataFrame, head: Vocabulary, model: MaxentModel) -> n
         for (each,) in text_slices(batches):
             tokens, counts = _tokens(each)
             current.add_gradient(gradient, vocabulary.numbers(tokens), counts)
-        blocks = gradient.reshape(-1, _ROWS_PER_BLOCK * (BRANCHES + 1))
+        blocks = gradient.reshape(-1, _BLOCK_CELLS)
         touched = np.flatnonzero(blocks.any(axis=1))
         yield touched, [blocks[block].tobytes() for block in touched]
 
     schema = "block int, values binary"
     partial = map_batches(texts, schema, task_gradient).repartition("block")
     total = model.zero_gradient()
-    blocks = total.reshape(-1, _ROWS_PER_BLOCK * (BRANCHES + 1))
+    blocks = total.reshape(-1, _BLOCK_CELLS)
     for block, values in map_batches(partial, schema, _add_blocks).collect():
         blocks[block] = np.frombuffer(values, np.float32)
+    shared.destroy()
     return total
 
 
@@ -117,6 +130,8 @@ class LanguageModel:
         * ``score``, its log10 probability by the model, and the ``perplexity`` that follows.
 
         A null text is empty, and has just the end mark. Null and repeated ids keep their rows.
+        Texts of any length are read whole, an empty table stays empty, and further columns are
+        ignored, whatever their names.
         """
         numbered = self._score_without_tail(documents).withColumn(
             "row", F.monotonically_increasing_id()
@@ -124,9 +139,8 @@ class LanguageModel:
         partial = materialize(numbered, "scores")
         tail = partial.select("row", F.explode("tail").alias("token"))
         # Both scores give a token outside the head a share in proportion to its count plus one.
-        seen = summarize(
-            tail.join(self.tail_counts, "token"), ["row"], known="count(*)", gain="sum(log10(n + 1))"
-        )
+        counted = tail.join(self.tail_counts, "token")
+        seen = summarize(counted, ["row"], known="count(*)", gain="sum(log10(n + 1))")
         scores = partial.join(seen, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
@@ -141,33 +155,31 @@ def train_language_model(
     documents: DataFrame,
     steps: int = 6,
     shortlist: int = 1 << 14,
-    hash_bits: int = 17,
-    head_size: int = 1 << 19,
+    hash_bits: int = 16,
+    head_size: int = 1 << 18,
 ) -> LanguageModel:
     """Train on every document, in one pass that is cut into ``steps`` synchronous gradient updates.
 
     The ``shortlist`` most frequent tokens are predicted from their context one by one, and the
-    others as one class. The weights are ``2 ** hash_bits`` rows, of 64 bytes each, and
+    others as one class. The weights are ``2 ** hash_bits`` rows, of 64 bytes each, and at most
     ``head_size`` counts are broadcast with them; nothing else leaves the cluster. Tokens of equal
     count are ranked by hash. Repeated rows count each time. Without documents, every text gets the
     probability 1, as by the add-one formula.
     """
-    if steps < 1 or 1 << hash_bits < _ROWS_PER_BLOCK or shortlist > head_size:
-        raise ValueError("steps must be at least 1, hash_bits 7, and head_size the shortlist")
+    if steps < 1 or 1 << hash_bits < _BLOCK_CELLS or shortlist > head_size:
+        raise ValueError("steps must be at least 1, hash_bits 11, and head_size the shortlist")
     texts = documents.select(utf8().alias("text"))
     partial = map_batches(texts, "token long, n long", _partial_counts)
     counts = materialize(summarize(partial, ["token"], n="sum(n)"), "token-counts")
     total, distinct = summarize(counts, [], total="coalesce(sum(n), 0)", n="count(*)").first()
-    frequent = counts.orderBy(F.desc("n"), "token").limit(head_size).toArrow()
-    head, head_counts = Vocabulary(frequent["token"].to_numpy()), frequent["n"].to_numpy()
+    in_head = F.col("n") > _largest_tail_count(counts, head_size)
+    by_rank = [("n", "descending"), ("token", "ascending")]
+    frequent, tail = counts.where(in_head).toArrow().sort_by(by_rank), counts.where(~in_head)
+    head, head_counts = frequent["token"].to_numpy(), frequent["n"].to_numpy()
 
     model = MaxentModel(head_counts[:shortlist] + 1, total + distinct + 1, hash_bits)
-    # A step keeps a share of each input split. Joining splits keeps a task's text large against
-    # the gradient that it sends.
-    tasks = math.ceil(max(1, texts.rdd.getNumPartitions()) / steps)
+    tasks = 1 + total // (steps * _TOKENS_PER_ROW << hash_bits)
     for step in range(steps):
         portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        model.update(_total_gradient(portion, head, model))
-    rarest_in_head = int(head_counts.min(initial=total))
-    tail_counts = counts.where(F.col("n") <= rarest_in_head)
-    return LanguageModel(total, distinct, head, head_counts, tail_counts, model)
+        model.update(_total_gradient(portion, Vocabulary(head[:shortlist]), model))
+    return LanguageModel(total, distinct, Vocabulary(head), head_counts, tail, model)
