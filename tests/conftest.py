@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        # The tests write thousands of day folders, and local checksum files nearly double that work.
+        # Local checksum files would nearly double the work of writing thousands of day folders.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving time shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
