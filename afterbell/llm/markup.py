@@ -7,6 +7,7 @@ even.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -36,8 +37,11 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = PROSE | PAGE_PARTS | _CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNREAD = "script style title textarea noscript template iframe svg select button".split()
-_UNREAD_ENDS = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*>?", re.IGNORECASE) for tag in _UNREAD}
+_ROOTS = ("html", "head", "body")
+# Elements whose content is not markup, and those whose content is markup but no text of the page.
+_RAW = "script style title textarea noscript iframe".split()
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*>?", re.IGNORECASE) for tag in _RAW}
+_UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 _ENDED_BY = {
     "p": _BLOCKS,
     "li": {"li"},
@@ -100,6 +104,21 @@ def _described(attributes: str) -> tuple[str, bool, bool]:
     return name, not _FURNITURE_WORDS.isdisjoint(words), hidden
 
 
+def _tags(html: str) -> Iterator[tuple[str, str, re.Match | None]]:
+    """Each run of text, with the name and match of the tag after it.
+
+    The name is empty for a comment, for a whole raw element, and at the end of the page.
+    """
+    position = 0
+    while found := _MARKUP.search(html, position):
+        text, position, tag = html[position : found.start()], found.end(), (found[2] or "").lower()
+        if tag in _RAW_ENDS and not found[1] and not found[3].endswith("/"):
+            end = _RAW_ENDS[tag].search(html, position)
+            position = end.end() if end else len(html)
+        yield text, "" if tag in _RAW_ENDS else tag, found
+    yield html[position:], "", None
+
+
 class Page:
     """The ``tokens``, ``elements`` and ``blocks`` of a page, in order. No input is an error."""
 
@@ -111,30 +130,29 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._unlinked, self._in_link = 0, False
+        # The tag of the element that is being passed over, and the tags open from it inwards.
+        self._unread = ""
+        self._unread_tags: Counter[str] = Counter()
 
         self._open("body", "", False)
-        position = 0
-        while found := _MARKUP.search(html, position):
-            self._add_text(html[position : found.start()])
-            position, tag = found.end(), (found[2] or "").lower()
+        for text, tag, found in _tags(html):
+            if text and not self._unread:
+                self._add_text(text)
+            if not tag or (self._unread and self._stays_unread(tag, found)):
+                continue
             if found[1]:
                 self._end_tag(tag)
-            elif tag in _UNREAD_ENDS and not found[3].endswith("/"):
-                end = _UNREAD_ENDS[tag].search(html, position)
-                position = end.end() if end else len(html)
-            elif tag:
-                self._start_tag(tag, found[3], _NEXT_TAG.match(html, position)[1])
-        self._add_text(html[position:])
+            else:
+                self._start_tag(tag, found)
         while self._stack:
             self._close()
 
     def _add_text(self, source: str) -> None:
-        if source:
-            self._pieces.append(unescape(source))
-            self._unlinked += 0 if self._in_link else len(self._pieces[-1].strip(" \t\r\n|·•»›/"))
+        self._pieces.append(unescape(source))
+        self._unlinked += 0 if self._in_link else len(self._pieces[-1].strip(" \t\r\n|·•»›/"))
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(text, self._unlinked, self._stack[-1], len(self.tokens)))
             self.tokens.append(_token(text, self._stack[-1].path) | 1)
         self._pieces, self._unlinked = [], 0
@@ -159,22 +177,44 @@ class Page:
     def _follows_break(self) -> bool:
         return "".join(self._pieces[-2:]).rstrip(" \t\r\n").endswith(_BREAK)
 
-    def _start_tag(self, tag: str, attributes: str, next_tag: str) -> None:
+    def _stays_unread(self, tag: str, found: re.Match) -> bool:
+        """Whether a tag is part of the unread element. Left open, that ends with its block."""
+        inner = self._unread_tags
+        if found[1]:
+            outside = not inner[tag] and self._open_tags[tag] > 0
+            inner[tag] = max(inner[tag] - 1, 0)
+        else:
+            outside = self._unread not in _UNREAD and tag in _ENDED_BY.get(self._stack[-1].tag, ())
+            inner[tag] += not found[3].endswith("/")
+        if outside or not inner[self._unread]:
+            self._unread = ""
+        return not outside
+
+    def _start_tag(self, tag: str, found: re.Match) -> None:
         if tag == "hr" or (tag == "br" and self._follows_break()):
             self._end_block()
         elif tag == "br":
             self._pieces.append(_BREAK)
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag not in _VOID and tag not in ("html", "head", "body"):
-            name, furniture, hidden = _described(attributes) if attributes else ("", False, False)
+            self._in_link = "href" in found[3].lower()
+        elif tag not in _VOID and tag not in _ROOTS:
+            self._start_element(tag, found)
+
+    def _start_element(self, tag: str, found: re.Match) -> None:
+        name, furniture, hidden = _described(found[3]) if found[3] else ("", False, False)
+        in_prose = self._stack[-1].tag in PROSE
+        # The text on both sides of a control or of a hidden phrase is one block.
+        if tag in _UNREAD or (hidden and tag not in _BLOCKS):
+            if not found[3].endswith("/"):
+                self._unread, self._unread_tags = tag, Counter([tag])
+        elif tag in _BLOCKS or (furniture and not in_prose):
             # The nameless boxes of a layout are told apart by the block that they begin with.
-            if not name and tag in ("div", "td") and next_tag[1:].lower() in _BLOCKS:
-                name = next_tag.lower()
-            if tag in _BLOCKS or hidden or (furniture and self._stack[-1].tag not in PROSE):
-                while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
-                    self._close()
-                self._open(tag, name, furniture or hidden or tag in PAGE_PARTS or tag == "form")
+            if not name and tag in ("div", "td"):
+                next_tag = _NEXT_TAG.match(found.string, found.end())[1].lower()
+                name = next_tag if next_tag[1:] in _BLOCKS else ""
+            while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
+                self._close()
+            self._open(tag, name, furniture or hidden or tag in PAGE_PARTS or tag == "form")
 
     def _end_tag(self, tag: str) -> None:
         if tag == "a":

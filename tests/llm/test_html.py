@@ -104,6 +104,22 @@ def test_a_page_without_a_template_is_read_by_its_markup(html, blocks):
     assert [block.text for block in article_blocks(Page(html), Template())] == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<p>one <span hidden>no <span>no</span> no</span>block", ["one block"]),
+        ("<p>a <span hidden>never closed<p>b", ["a", "b"]),
+        ("<p>a <svg><svg><text>no</text></svg><text>no</text></svg>b <svg/>c", ["a b c"]),
+        ("<div><button>Menu</div><article><p>a<p>b</article>", ["a", "b"]),
+        ("<form><select><option>no<option>no</form><p>a", ["a"]),
+        ("<p>a <video><source src=x><p>Cannot be played</p></video>b", ["a b"]),
+        ("<div>a <template><div>no</div><script>'</template>'</script>no</template>b", ["a b"]),
+    ],
+)
+def test_controls_and_hidden_phrases_neither_split_nor_swallow_the_article(html, blocks):
+    assert [block.text for block in article_blocks(Page(html), Template())] == blocks
+
+
 def test_very_long_and_very_deep_pages_stay_whole():
     assert len(article_blocks(Page("<article>" + "<p>line" * 50_000), Template())) == 50_000
     assert len(article_blocks(Page("<div>" * 50_000 + "deep" + "</i>" * 50_000), Template())) == 1
