@@ -22,6 +22,8 @@ _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 _NEXT_TAG = re.compile(r"\s*(<\w+|)")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # One line break is white space, of a kind that lets a second one end the block.
@@ -148,6 +150,8 @@ class Page:
             self._close()
 
     def _add_text(self, source: str) -> None:
+        if "&#" in source:
+            source = _LONG_REFERENCE.sub(r"&#\1", source)
         self._pieces.append(unescape(source))
         self._unlinked += 0 if self._in_link else len(self._pieces[-1].strip(" \t\r\n|·•»›/"))
 

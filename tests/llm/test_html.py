@@ -120,6 +120,11 @@ def test_controls_and_hidden_phrases_neither_split_nor_swallow_the_article(html,
     assert [block.text for block in article_blocks(Page(html), Template())] == blocks
 
 
+def test_character_references_of_any_length_are_decoded():
+    html = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};"
+    assert [block.text for block in Page(html).blocks] == ["A \ufffd \ufffd"]
+
+
 def test_very_long_and_very_deep_pages_stay_whole():
     assert len(article_blocks(Page("<article>" + "<p>line" * 50_000), Template())) == 50_000
     assert len(article_blocks(Page("<div>" * 50_000 + "deep" + "</i>" * 50_000), Template())) == 1
