@@ -14,6 +14,8 @@ _TITLED_WEIGHT = 3
 _TITLE_REACH = 4
 
 _BOXES = ("div", "section", "li", "article")
+# The blocks of tables and listings, which stand in containers of their own within a text.
+_EXHIBITS = ("caption", "th", "td", "pre")
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,18 @@ def _holders(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
+def _mostly_links(block: Block) -> bool:
+    return block.element.tag != "p" and 5 * block.unlinked < len(block.text)
+
+
 def content_blocks(page: Page) -> list[Block]:
     """The blocks outside the furniture, but for the links of menus and the like."""
     amounts: Counter[Element | None] = Counter()
+    unlinked_items: Counter[Element | None] = Counter()
     for block in page.blocks:
         amounts[block.element] += block.unlinked
+        if block.element.tag == "li":
+            unlinked_items[block.element.parent] += -1 if _mostly_links(block) else 1
     for element in reversed(page.elements):
         amounts[element.parent] += amounts[element]
     # A form or a "with-sidebar" wrapper around the main part of a page is not furniture itself.
@@ -72,22 +81,27 @@ def content_blocks(page: Page) -> list[Block]:
     def is_content(block: Block) -> bool:
         if block.element.tag in HEADINGS:
             return True
-        mostly_links = block.element.tag != "p" and 5 * block.unlinked < len(block.text)
-        return not mostly_links and block.element not in article_heads
+        # A list in which most items are plain text is no menu.
+        in_menu = _mostly_links(block) and unlinked_items[block.element.parent] <= 0
+        return not in_menu and block.element not in article_heads
 
     return [each for each in page.blocks if each.element not in excluded and is_content(each)]
 
 
 def _side_elements(page: Page, content: list[Block], template: Template) -> set[Element]:
-    """What lies in a repeated record, or in a box that opens with a label of the template's.
+    """What lies in a repeated record, a box that opens with a template label, or an inner article.
 
     Those are comments, teasers and adverts, unless the record or box is a titled part of the text.
     """
     titled = _holders(block.element for block in content if block.element.tag == "h1")
     places, side = [block.place for block in content], set()
+    in_story = {element for element in titled if element.tag == "article"}
     for element in page.elements:
         at = bisect(places, element.first)
-        if element.parent in side:
+        if element.parent in in_story:
+            in_story.add(element)
+        is_inner = element.tag == "article" and element in in_story and element not in titled
+        if is_inner or element.parent in side:
             side.add(element)
         elif element.tag in _BOXES and element not in titled and at < len(places):
             is_record = element.path in template.records and content[at].element.tag != "h2"
@@ -125,6 +139,14 @@ def _body(page: Page, blocks: list[Block], side: set[Element], template: Templat
     return [block for block in eligible if containers[block.element] == fullest]
 
 
+def _last_exhibit(blocks: list[Block], ending: Block) -> int:
+    """The place of a text's last block, or of the last table or listing in the same container."""
+    container = next(each for each in _ancestors(ending.element) if each.tag not in PROSE)
+    limit = container.last if container.parent else 0
+    places = (block.place for block in blocks if block.element.tag in _EXHIBITS)
+    return max((place for place in places if ending.place < place < limit), default=ending.place)
+
+
 def article_blocks(page: Page, template: Template) -> list[Block]:
     """The page's body with its title and all that lies between, or its whole article element."""
     content = content_blocks(page)
@@ -134,7 +156,7 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
         return []
     if plain := [block for block in body if block.element not in side]:
         body, blocks = plain, [block for block in blocks if block.element not in side]
-    first, last = body[0].place, body[-1].place
+    first, last = body[0].place, _last_exhibit(blocks, body[-1])
 
     around = (each for each in _ancestors(body[0].element) if each.last > last)
     if article := next((each for each in around if each.tag == "article"), None):
@@ -143,7 +165,13 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
     nearest = next((block for block in reversed(opening) if block.element.tag == "h1"), None)
     before = [block for block in opening if block.place < first][-_TITLE_REACH:]
     titles = [nearest] if nearest in before else []
+    is_headed = any(block.place >= first and block.element.tag in HEADINGS for block in opening)
     # Where one element below the root holds title and body, what lies between them belongs too.
     if titles and last < titles[0].element.parent.last < page.elements[0].last:
         first = titles.pop().place
+    # A title of a lower rank stands just before the body, in an element around it.
+    elif before and not titles and not is_headed:
+        heading = before[-1].element
+        if heading.tag in HEADINGS and last < heading.parent.last < page.elements[0].last:
+            titles = before[-1:]
     return titles + [block for block in blocks if first <= block.place <= last]

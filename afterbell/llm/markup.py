@@ -60,6 +60,8 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Classes such as "tag-social" and "has-sidebar" tell what an element is about or lies beside.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 
 @dataclass(slots=True, eq=False)
@@ -100,7 +102,8 @@ def _described(attributes: str) -> tuple[str, bool, bool]:
     """An element's name without serial numbers, and whether it is furniture, and hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     classes, own_id, role = (values.get(key, "") for key in ("class", "id", "role"))
-    words = (part.lower() for part in _NAME_PART.findall(f"{classes} {own_id} {role}"))
+    names = f"{_QUALIFIER.sub('', classes)} {own_id} {role}"
+    words = (part.lower() for part in _NAME_PART.findall(names))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     name = next(iter(_SERIAL_NUMBER.sub("", classes).split()), re.sub(r"\d+", "", own_id))
     return name, not _FURNITURE_WORDS.isdisjoint(words), hidden

@@ -120,6 +120,27 @@ def test_controls_and_hidden_phrases_neither_split_nor_swallow_the_article(html,
     assert [block.text for block in article_blocks(Page(html), Template())] == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "ending"),
+    [
+        ("<div><h1>Title</h1><p>{}<table><tr><td>a<td>b</table></div>", ["a", "b"]),
+        ("<div><h1>Title</h1><p>{}<div class=code><pre>x = 1</pre></div></div>", ["x = 1"]),
+        ("<h1>Title</h1><p>{}<table><tr><td>Imprint</table>", []),
+        ("<div class=post><h2>Title</h2><div class=text><p>{}</div></div>", []),
+        ("<div><h3>News</h3><article><h1>Title</h1><div><p>{}</div></article></div>", []),
+        ("<article class='post tag-social'><h2>Title</h2><p>{}</article>", []),
+        ("<div class=has-sidebar><article><h2>Title</h2><p>{}</article><aside>no</div>", []),
+        ("<article><h1>Title</h1><p>{}<ul><li><a href=x>a</a><li>b<li>c</article>", list("abc")),
+        ("<article><h1>Title</h1><p>{}<ul><li><a href=x>no</a><li><a href=y>no</article>", []),
+        ("<article><h1>Title</h1><p>{}<article><p>A reader says</article></article>", []),
+    ],
+)
+def test_an_article_reaches_from_its_title_to_its_last_part(html, ending):
+    page = Page(html.format(COMMON_LINE) + "<div class=end>Small print</div>")
+    found = [block.text for block in article_blocks(page, Template())]
+    assert found == ["Title", COMMON_LINE, *ending]
+
+
 def test_character_references_of_any_length_are_decoded():
     html = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};"
     assert [block.text for block in Page(html).blocks] == ["A \ufffd \ufffd"]
