@@ -57,6 +57,18 @@ def _largest_tail_count(counts: DataFrame, head_size: int) -> int:
     return ranked.where(F.col("rank") > head_size).agg(F.max("n")).first()[0] or 0
 
 
+def _rare_masses(
+    counts: DataFrame, shortlist: np.ndarray, masses: np.ndarray, classes: int
+) -> np.ndarray:
+    """The add-one counts outside the shortlist by class, each with one more for an unseen token."""
+    classed = counts.withColumn("leaf", F.pmod("token", F.lit(classes)))
+    sums = summarize(classed, ["leaf"], mass="sum(n + 1)").toArrow()
+    totals = np.ones(classes, np.int64)
+    totals[sums["leaf"].to_numpy()] += sums["mass"].to_numpy()
+    np.subtract.at(totals, shortlist % classes, masses)
+    return totals
+
+
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -66,16 +78,15 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     yield list(totals), [total.astype(np.float32).tobytes() for total in totals.values()]
 
 
-def _total_gradient(texts: DataFrame, shortlist: Vocabulary, model: MaxentModel) -> np.ndarray:
+def _total_gradient(texts: DataFrame, model: MaxentModel) -> np.ndarray:
     """Each task sums its own gradient, and blocks of it are added up in a shuffle."""
-    shared = share(texts.sparkSession, (shortlist, model))
+    shared = share(texts.sparkSession, model)
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        vocabulary, current = shared.value
+        current = shared.value
         gradient = current.zero_gradient()
         for (each,) in text_slices(batches):
-            tokens, counts = _tokens(each)
-            current.add_gradient(gradient, vocabulary.numbers(tokens), counts)
+            current.add_gradient(gradient, *_tokens(each))
         blocks = gradient.reshape(-1, _BLOCK_CELLS)
         touched = np.flatnonzero(blocks.any(axis=1))
         yield touched, [blocks[block].tobytes() for block in touched]
@@ -113,7 +124,7 @@ class LanguageModel:
             in_head = numbers >= 0
             log_counts = np.zeros(len(tokens))
             log_counts[in_head] = np.log10(head_counts[numbers[in_head]] + 1)
-            modelled = model.log10_probabilities(numbers, counts, log_counts)
+            modelled = model.log10_probabilities(tokens, counts, log_counts)
             known = np.add.reduceat(in_head, firsts, dtype=np.int64)
             base = np.add.reduceat(log_counts, firsts) - counts * log_total
             tail = lists(bounds_of(counts - known), tokens[~in_head])
@@ -157,14 +168,18 @@ def train_language_model(
     shortlist: int = 1 << 14,
     hash_bits: int = 16,
     head_size: int = 1 << 18,
+    rare_classes: int = 1 << 16,
 ) -> LanguageModel:
     """Train on every document, in one pass that is cut into ``steps`` synchronous gradient updates.
 
-    The ``shortlist`` most frequent tokens are predicted from their context one by one, and the
-    others as one class. The weights are ``2 ** hash_bits`` rows, of 64 bytes each, and at most
-    ``head_size`` counts are broadcast with them; nothing else leaves the cluster. Tokens of equal
-    count are ranked by hash. Repeated rows count each time. Without documents, every text gets the
-    probability 1, as by the add-one formula.
+    Every token is a context of its own. The ``shortlist`` most frequent ones are predicted from
+    their context one by one, and the others through up to ``rare_classes`` hashed classes.
+
+    The weights are ``2 ** hash_bits`` rows, of 64 bytes each, and at most ``head_size`` counts are
+    broadcast with them; nothing else leaves the cluster.
+
+    Tokens of equal count are ranked by hash. Repeated rows count each time. Without documents,
+    every text gets the probability 1, as by the add-one formula.
     """
     if steps < 1 or 1 << hash_bits < _BLOCK_CELLS or shortlist > head_size:
         raise ValueError("steps must be at least 1, hash_bits 11, and head_size the shortlist")
@@ -177,9 +192,11 @@ def train_language_model(
     frequent, tail = counts.where(in_head).toArrow().sort_by(by_rank), counts.where(~in_head)
     head, head_counts = frequent["token"].to_numpy(), frequent["n"].to_numpy()
 
-    model = MaxentModel(head_counts[:shortlist] + 1, total + distinct + 1, hash_bits)
+    listed, masses = head[:shortlist], head_counts[:shortlist] + 1
+    classes = max(1, min(rare_classes, distinct - len(listed)))
+    model = MaxentModel(listed, masses, _rare_masses(counts, listed, masses, classes), hash_bits)
     tasks = 1 + total // (steps * _TOKENS_PER_ROW << hash_bits)
     for step in range(steps):
         portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        model.update(_total_gradient(portion, Vocabulary(head[:shortlist]), model))
+        model.update(_total_gradient(portion, model))
     return LanguageModel(total, distinct, Vocabulary(head), head_counts, tail, model)

@@ -1,10 +1,11 @@
 """A maximum-entropy model of the next token, with hashed features and a class-factored softmax.
 
 A token's probability is that of its class, times that of its subclass within the class, and so on
-down to the token (Goodman, 2001). Classes are formed by frequency, so the usual token takes two or
-three small softmaxes, and each of them is normalised exactly. A choice's logits are its unigram log
-odds plus one row of weights per feature; the row is found by hashing the feature's context with the
-class (Mikolov et al., 2011). With zero weights the model is the add-one unigram model.
+down to the token (Goodman, 2001). Classes are formed by frequency, so the usual token takes a few
+small softmaxes, and each of them is normalised exactly. A choice's logits are its unigram log odds
+plus one row of weights per feature; the row is found by hashing the feature's context with the
+class (Mikolov et al., 2011). Contexts are made of the tokens' own hashes, however rare the tokens
+are. With zero weights the model is an add-one unigram model.
 """
 
 import heapq
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from afterbell.llm.arrays import bounds_of, mix, owners_of, ranges
+from afterbell.llm.words import Vocabulary
 
 BRANCHES = 16
 
@@ -29,6 +31,7 @@ _PRIOR = 3.0
 _STRETCH = 1 << 14
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_START_MARK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _class_tree(masses: list[int]) -> tuple[np.ndarray, list[list[int]]]:
@@ -54,17 +57,20 @@ def _class_tree(masses: list[int]) -> tuple[np.ndarray, list[list[int]]]:
 
 
 class MaxentModel:
-    """The model of a shortlist of tokens, given their smoothed counts and those of all tokens.
+    """The model of all tokens, given the smoothed counts of a shortlist and of the rare classes.
 
-    Methods take the tokens of several texts, end to end, as ``numbers``, with the ``counts`` of
-    tokens per text. A number outside the shortlist, -1 included, stands for the class of all
-    other tokens.
+    A token of the shortlist is a leaf of its own. Any other belongs to the rare class that its hash
+    selects, modulo their number. Methods take the 64-bit hashes of several texts' ``tokens``, end
+    to end, with the ``counts`` of tokens per text.
     """
 
-    def __init__(self, masses: np.ndarray, total_mass: int, hash_bits: int):
-        self._other = len(masses)
-        self._other_mass = total_mass - int(masses.sum())
-        self._log_odds, paths = _class_tree([*masses.tolist(), self._other_mass])
+    def __init__(
+        self, shortlist: np.ndarray, masses: np.ndarray, rare_masses: np.ndarray, hash_bits: int
+    ):
+        self._shortlist, self._rare_classes = Vocabulary(shortlist), len(rare_masses)
+        leaf_masses = np.concatenate([masses, rare_masses])
+        self._log10_leaf_masses = np.log10(leaf_masses)
+        self._log_odds, paths = _class_tree(leaf_masses.tolist())
         self._depths = np.array([len(path) for path in paths])
         self._path_starts, self._steps = bounds_of(self._depths), np.concatenate(paths)
         self._class_hashes = mix(np.arange(1, len(self._log_odds) + 1, dtype=np.uint64))
@@ -72,27 +78,28 @@ class MaxentModel:
         self._weights = np.zeros((1 << hash_bits, BRANCHES), np.float32)
         self._uses = np.zeros((1 << hash_bits, 1), np.float32)
 
-    def _leaves(self, numbers: np.ndarray) -> np.ndarray:
-        return np.where(numbers < 0, self._other, np.minimum(numbers, self._other))
+    def _leaves(self, tokens: np.ndarray) -> np.ndarray:
+        numbers = self._shortlist.numbers(tokens)
+        return np.where(numbers < 0, len(self._shortlist) + tokens % self._rare_classes, numbers)
 
-    def _contexts(self, leaves: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    def _contexts(self, tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         """A hash of each feature's context at each token. Before a text stand start marks."""
         reach = max(map(max, FEATURES))
-        places = np.arange(len(leaves)) + reach * (owners_of(counts) + 1)
-        padded = np.zeros(len(leaves) + reach * len(counts), np.uint64)
-        padded[places] = leaves + 1
+        places = np.arange(len(tokens)) + reach * (owners_of(counts) + 1)
+        padded = np.full(len(tokens) + reach * len(counts), _START_MARK)
+        padded[places] = tokens.view(np.uint64)
         contexts = []
         for number, distances in enumerate(FEATURES, 1):
-            context = np.full(len(leaves), number, np.uint64)
+            context = np.full(len(tokens), number, np.uint64)
             for distance in distances:
                 context = context * _SPREAD + padded[places - distance]
             contexts.append(mix(context))
         return contexts
 
-    def _stretches(self, numbers: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    def _stretches(self, tokens: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """The leaves and contexts of the tokens, a bounded number at a time."""
-        leaves = self._leaves(numbers)
-        contexts = self._contexts(leaves, counts)
+        leaves = self._leaves(tokens)
+        contexts = self._contexts(tokens, counts)
         for start in range(0, len(leaves), _STRETCH):
             part = slice(start, start + _STRETCH)
             yield leaves[part], [context[part] for context in contexts]
@@ -114,24 +121,24 @@ class MaxentModel:
         return np.arange(len(steps)) * BRANCHES + steps % BRANCHES, odds, feature_rows
 
     def log10_probabilities(
-        self, numbers: np.ndarray, counts: np.ndarray, log10_masses: np.ndarray
+        self, tokens: np.ndarray, counts: np.ndarray, log10_masses: np.ndarray
     ) -> np.ndarray:
-        """Each token's log probability. Those outside the shortlist share their class by mass."""
-        of_leaves = []
-        for leaves, contexts in self._stretches(numbers, counts):
+        """Each token's log probability. The tokens of one rare class share it by mass."""
+        per_mass = []
+        for leaves, contexts in self._stretches(tokens, counts):
             taken, odds, _ = self._choices(leaves, contexts)
             logs = np.log10(odds.ravel()[taken], dtype=np.float64)
-            of_leaves.append(np.add.reduceat(logs, bounds_of(self._depths[leaves])[:-1]))
-        is_other = self._leaves(numbers) == self._other
-        return np.concatenate(of_leaves) + is_other * (log10_masses - math.log10(self._other_mass))
+            of_leaves = np.add.reduceat(logs, bounds_of(self._depths[leaves])[:-1])
+            per_mass.append(of_leaves - self._log10_leaf_masses[leaves])
+        return np.concatenate(per_mass) + log10_masses
 
     def zero_gradient(self) -> np.ndarray:
         """Room for the gradient of each branch by row of weights, and then for the rows' uses."""
         return np.zeros((BRANCHES + 1, len(self._weights)), np.float32)
 
-    def add_gradient(self, gradient: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> None:
+    def add_gradient(self, gradient: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> None:
         """Add the gradient of these tokens' log-likelihood: observed less expected branches."""
-        for stretch in self._stretches(numbers, counts):
+        for stretch in self._stretches(tokens, counts):
             taken, odds, feature_rows = self._choices(*stretch)
             odds.ravel()[taken] -= 1
             # In a new array: with the odds' own, unpickled dtype, np.add.at is twenty times slower.

@@ -66,11 +66,23 @@ def test_new_texts_beat_word_counts_and_their_own_words_shuffled(spark, model):
         assert natural.score > max(natural.base_score, scrambled.score) + 0.5 * natural.n_tokens
 
 
+def test_shuffling_only_words_beyond_the_shortlist_lowers_the_score(spark):
+    corpus = documents(spark, [(n, chain(n)) for n in range(300)])
+    all_rare = train_language_model(corpus, **SMALL | {"shortlist": 0})
+    fluent = [chain(seed) for seed in range(1000, 1010)]
+    shuffled = [" ".join(random.Random(1).sample(text.split(), 80)) for text in fluent]
+    rows = sorted(all_rare.score(documents(spark, enumerate(fluent + shuffled))).collect())
+    for natural, scrambled in zip(rows[:10], rows[10:]):
+        assert natural.score > scrambled.score + 0.5 * natural.n_tokens
+
+
+@pytest.mark.parametrize("classes", [1, 3])
 @pytest.mark.parametrize("shortlist", [0, 1, 15, 16, 300])
-def test_probabilities_add_up_to_one_after_training(shortlist):
+def test_probabilities_add_up_to_one_after_training(shortlist, classes):
     rng = np.random.default_rng(0)
     masses = 1 + 3000 // np.arange(1, shortlist + 6)
-    model = MaxentModel(masses[:shortlist], int(masses.sum()), hash_bits=8)
+    rare_masses = np.bincount(np.arange(shortlist, len(masses)) % classes, masses[shortlist:])
+    model = MaxentModel(np.arange(shortlist), masses[:shortlist], rare_masses, hash_bits=8)
     for _ in range(3):
         gradient = model.zero_gradient()
         model.add_gradient(gradient, rng.integers(len(masses), size=2000), np.array([1500, 500]))
