@@ -6,27 +6,41 @@ broadcast; all others are looked up by a join. See ``maxent`` for the model and
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
 from afterbell.llm.arrays import bounds_of
 from afterbell.llm.batches import annotate, lists, map_batches, share, text_slices
 from afterbell.llm.columns import utf8
-from afterbell.llm.maxent import MaxentModel
+from afterbell.llm.maxent import BRANCHES, Gradient, MaxentModel
 from afterbell.llm.words import Vocabulary, lowered_words
 from afterbell.sources.scratch import materialize
 
 _END_TOKEN = 0
 _TOKENS_PER_COUNT = 1 << 22
-_BLOCK_CELLS = 1 << 11
-# A task sends its whole gradient, so it should read this many tokens for each row of weights.
-_TOKENS_PER_ROW = 16
+_BLOCK_ROWS = 1 << 11
+_ROWS_PER_FETCH = 1 << 18
+# A touched row of a gradient as it is sent, with its place in its block.
+_SENT_ROW = np.dtype([("place", "<u2"), ("slopes", "<f4", BRANCHES), ("uses", "<f4")])
+
+# The weights grow in proportion to the tokens, so that a larger corpus does not crowd them more. A
+# small corpus repeats few of its contexts, and gets more rows, by the square root of its tokens.
+_TOKENS_PER_ROW = 32
+_ROWS_PER_ROOT = 256
+_LEAST_ROWS = 1 << 17
+
+
+def hash_bits_for(tokens: int) -> int:
+    """The base-2 logarithm of the number of weight rows for that many training tokens."""
+    rows = max(_LEAST_ROWS, _ROWS_PER_ROOT * math.isqrt(tokens), -(-tokens // _TOKENS_PER_ROW))
+    return (rows - 1).bit_length()
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,36 +83,68 @@ def _rare_masses(
     return totals
 
 
+class _SharedModel:
+    """A broadcast model. Its weights travel as a plain array, which is pickled without a copy."""
+
+    def __init__(self, spark: SparkSession, model: MaxentModel):
+        self._classes = share(spark, model.with_weights(None))
+        self._weights = spark.sparkContext.broadcast(model.weights)
+
+    @property
+    def value(self) -> MaxentModel:
+        return self._classes.value.with_weights(self._weights.value)
+
+    def destroy(self) -> None:
+        self._classes.destroy()
+        self._weights.destroy()
+
+
+def _touched_rows(slopes: np.ndarray, uses: np.ndarray) -> bytes:
+    """The rows of one block of a gradient that were used at all."""
+    places = np.flatnonzero(uses)
+    sent = np.empty(len(places), _SENT_ROW)
+    sent["place"], sent["slopes"], sent["uses"] = places, slopes.take(places, axis=0), uses[places]
+    return sent.tobytes()
+
+
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    totals: dict[int, np.ndarray] = {}
+    totals = defaultdict(lambda: Gradient(np.zeros((_BLOCK_ROWS, BRANCHES)), np.zeros(_BLOCK_ROWS)))
     for batch in batches:
-        for block, values in zip(batch["block"].to_pylist(), batch["values"]):
-            addend = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
-            totals[block] = totals.get(block, 0) + addend
-    yield list(totals), [total.astype(np.float32).tobytes() for total in totals.values()]
+        for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
+            sent = np.frombuffer(rows.as_buffer(), _SENT_ROW)
+            totals[block].slopes[sent["place"]] += sent["slopes"]
+            totals[block].uses[sent["place"]] += sent["uses"]
+    for block, total in totals.items():
+        yield [block], [_touched_rows(*total)]
 
 
-def _total_gradient(texts: DataFrame, model: MaxentModel) -> np.ndarray:
-    """Each task sums its own gradient, and blocks of it are added up in a shuffle."""
-    shared = share(texts.sparkSession, model)
+def _take_step(texts: DataFrame, model: MaxentModel) -> None:
+    """Each task sums its own gradient, and the rows that it touched are added up in a shuffle."""
+    shared = _SharedModel(texts.sparkSession, model)
 
     def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         current = shared.value
         gradient = current.zero_gradient()
         for (each,) in text_slices(batches):
             current.add_gradient(gradient, *_tokens(each))
-        blocks = gradient.reshape(-1, _BLOCK_CELLS)
-        touched = np.flatnonzero(blocks.any(axis=1))
-        yield touched, [blocks[block].tobytes() for block in touched]
+        for block in range(len(gradient.uses) // _BLOCK_ROWS):
+            part = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+            if rows := _touched_rows(gradient.slopes[part], gradient.uses[part]):
+                yield [block], [rows]
+
+    def unpacked(block: int, rows: bytes) -> tuple[np.ndarray, Gradient]:
+        sent = np.frombuffer(rows, _SENT_ROW)
+        places = block * _BLOCK_ROWS + sent["place"].astype(np.int64)
+        return places, Gradient(sent["slopes"], sent["uses"])
 
-    schema = "block int, values binary"
+    schema = "block int, rows binary"
     partial = map_batches(texts, schema, task_gradient).repartition("block")
-    total = model.zero_gradient()
-    blocks = total.reshape(-1, _BLOCK_CELLS)
-    for block, values in map_batches(partial, schema, _add_blocks).collect():
-        blocks[block] = np.frombuffer(values, np.float32)
+    fetches = -(-len(model.weights) // _ROWS_PER_FETCH)
+    totals = map_batches(partial, schema, _add_blocks).repartition(fetches).rdd
+    model.update_rows(unpacked(*each) for each in totals.toLocalIterator(prefetchPartitions=True))
+    # Spark would keep every step's shuffle files until its next garbage collection.
+    totals.cleanShuffleDependencies(blocking=True)
     shared.destroy()
-    return total
 
 
 @dataclass(frozen=True)
@@ -114,11 +160,12 @@ class LanguageModel:
 
     def _score_without_tail(self, documents: DataFrame) -> DataFrame:
         """Scores as if no token outside the head had been seen, and those tokens, once per text."""
-        shared = share(documents.sparkSession, (self.head, self.head_counts, self.maxent))
+        shared = share(documents.sparkSession, (self.head, self.head_counts))
+        shared_model = _SharedModel(documents.sparkSession, self.maxent)
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
 
         def score(texts: list[bytes]) -> tuple:
-            head, head_counts, model = shared.value
+            (head, head_counts), model = shared.value, shared_model.value
             tokens, counts = _tokens(texts)
             firsts, numbers = bounds_of(counts)[:-1], head.numbers(tokens)
             in_head = numbers >= 0
@@ -166,7 +213,7 @@ def train_language_model(
     documents: DataFrame,
     steps: int = 6,
     shortlist: int = 1 << 14,
-    hash_bits: int = 16,
+    hash_bits: int | None = None,
     head_size: int = 1 << 18,
     rare_classes: int = 1 << 16,
 ) -> LanguageModel:
@@ -175,13 +222,15 @@ def train_language_model(
     Every token is a context of its own. The ``shortlist`` most frequent ones are predicted from
     their context one by one, and the others through up to ``rare_classes`` hashed classes.
 
-    The weights are ``2 ** hash_bits`` rows, of 64 bytes each, and at most ``head_size`` counts are
-    broadcast with them; nothing else leaves the cluster.
+    The weights are ``2 ** hash_bits`` rows of 64 bytes, by default as many as ``hash_bits_for``
+    gives for the counted tokens. That has no upper limit, and each worker needs memory for the
+    weights and for a gradient of their size. At most ``head_size`` counts are broadcast with them.
 
     Tokens of equal count are ranked by hash. Repeated rows count each time. Without documents,
     every text gets the probability 1, as by the add-one formula.
     """
-    if steps < 1 or 1 << hash_bits < _BLOCK_CELLS or shortlist > head_size:
+    too_few_rows = hash_bits is not None and 1 << hash_bits < _BLOCK_ROWS
+    if steps < 1 or too_few_rows or shortlist > head_size:
         raise ValueError("steps must be at least 1, hash_bits 11, and head_size the shortlist")
     texts = documents.select(utf8().alias("text"))
     partial = map_batches(texts, "token long, n long", _partial_counts)
@@ -194,9 +243,10 @@ def train_language_model(
 
     listed, masses = head[:shortlist], head_counts[:shortlist] + 1
     classes = max(1, min(rare_classes, distinct - len(listed)))
+    hash_bits = hash_bits or hash_bits_for(total)
     model = MaxentModel(listed, masses, _rare_masses(counts, listed, masses, classes), hash_bits)
     tasks = 1 + total // (steps * _TOKENS_PER_ROW << hash_bits)
     for step in range(steps):
         portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        model.update(_total_gradient(portion, model))
+        _take_step(portion, model)
     return LanguageModel(total, distinct, Vocabulary(head), head_counts, tail, model)

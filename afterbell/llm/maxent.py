@@ -8,9 +8,11 @@ class (Mikolov et al., 2011). Contexts are made of the tokens' own hashes, howev
 are. With zero weights the model is an add-one unigram model.
 """
 
+import copy
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -56,6 +58,13 @@ def _class_tree(masses: list[int]) -> tuple[np.ndarray, list[list[int]]]:
     return np.array(log_odds), paths
 
 
+class Gradient(NamedTuple):
+    """For each of some rows of weights, the ``slopes`` of its branches and its ``uses``."""
+
+    slopes: np.ndarray
+    uses: np.ndarray
+
+
 class MaxentModel:
     """The model of all tokens, given the smoothed counts of a shortlist and of the rare classes.
 
@@ -75,8 +84,14 @@ class MaxentModel:
         self._path_starts, self._steps = bounds_of(self._depths), np.concatenate(paths)
         self._class_hashes = mix(np.arange(1, len(self._log_odds) + 1, dtype=np.uint64))
         self._hash_bits = hash_bits
-        self._weights = np.zeros((1 << hash_bits, BRANCHES), np.float32)
-        self._uses = np.zeros((1 << hash_bits, 1), np.float32)
+        self.weights = np.zeros((1 << hash_bits, BRANCHES), np.float32)
+        self._uses = np.zeros(1 << hash_bits, np.float32)
+
+    def with_weights(self, weights: np.ndarray | None) -> "MaxentModel":
+        """The same classes with other weights, for scores and gradients but not for updates."""
+        model = copy.copy(self)
+        model.weights, model._uses = weights, None
+        return model
 
     def _leaves(self, tokens: np.ndarray) -> np.ndarray:
         numbers = self._shortlist.numbers(tokens)
@@ -114,7 +129,7 @@ class MaxentModel:
         for context in contexts:
             rows = (context[tokens] ^ class_hashes) * _SPREAD >> 64 - self._hash_bits
             feature_rows.append(rows.view(np.int64))
-            logits += self._weights.take(feature_rows[-1], axis=0)
+            logits += self.weights.take(feature_rows[-1], axis=0)
         # An update moves a weight by a bounded amount, so the exponential cannot overflow.
         odds = np.exp(logits, out=logits)
         odds /= np.einsum("ij->i", odds)[:, None]
@@ -132,29 +147,36 @@ class MaxentModel:
             per_mass.append(of_leaves - self._log10_leaf_masses[leaves])
         return np.concatenate(per_mass) + log10_masses
 
-    def zero_gradient(self) -> np.ndarray:
-        """Room for the gradient of each branch by row of weights, and then for the rows' uses."""
-        return np.zeros((BRANCHES + 1, len(self._weights)), np.float32)
+    def zero_gradient(self) -> Gradient:
+        """Room for the gradient of all rows of weights."""
+        rows = len(self.weights)
+        return Gradient(np.zeros((rows, BRANCHES), np.float32), np.zeros(rows, np.float32))
 
-    def add_gradient(self, gradient: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> None:
+    def add_gradient(self, gradient: Gradient, tokens: np.ndarray, counts: np.ndarray) -> None:
         """Add the gradient of these tokens' log-likelihood: observed less expected branches."""
+        # Read as complex numbers, the slopes take half as many scattered additions.
+        totals, pairs = gradient.slopes.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
         for stretch in self._stretches(tokens, counts):
             taken, odds, feature_rows = self._choices(*stretch)
             odds.ravel()[taken] -= 1
-            # In a new array: with the odds' own, unpickled dtype, np.add.at is twenty times slower.
-            addends = np.ones((BRANCHES + 1, len(odds)), np.float32)
-            np.negative(odds.T, out=addends[:BRANCHES])
-            # Branch by branch, the scattered additions stay within the processor's cache.
-            for totals, addend in zip(gradient, addends):
-                for rows in feature_rows:
-                    np.add.at(totals, rows, addend)
-
-    def update(self, gradient: np.ndarray) -> None:
-        """Take a step, scaled for each row by the curvature that its uses so far imply.
-
-        Earlier uses count less and less, as they met other weights. The slope's own size in the
-        divisor bounds the step where one branch was badly mispredicted.
+            addends = np.negative(odds, out=odds).view(np.complex64).ravel()
+            for rows in feature_rows:
+                np.add.at(totals, (rows[:, None] * len(pairs) + pairs).ravel(), addends)
+                np.add.at(gradient.uses, rows, np.ones(len(rows), np.float32))
+
+    def update(self, gradient: Gradient) -> None:
+        """Take a step along the gradient of all rows."""
+        self.update_rows([(np.arange(len(self.weights)), gradient)])
+
+    def update_rows(self, parts: Iterable[tuple[np.ndarray, Gradient]]) -> None:
+        """Take one step, from disjoint sets of rows and their gradients. Other rows have none.
+
+        It is scaled for each row by the curvature that its uses so far imply. Earlier uses count
+        less and less, as they met other weights. The slope's own size in the divisor bounds the
+        step where one branch was badly mispredicted.
         """
-        slopes = gradient[:BRANCHES].T
-        self._uses = self._uses / 2 + gradient[BRANCHES:].T
-        self._weights += _STEP_SIZE * slopes / (_PRIOR + self._uses / BRANCHES + np.abs(slopes) / 2)
+        self._uses /= 2
+        for rows, (slopes, uses) in parts:
+            self._uses[rows] += uses
+            curvature = _PRIOR + self._uses[rows, None] / BRANCHES + np.abs(slopes) / 2
+            self.weights[rows] += _STEP_SIZE * slopes / curvature

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from afterbell.llm.language_model import train_language_model
+from afterbell.llm.language_model import hash_bits_for, train_language_model
 from afterbell.llm.maxent import MaxentModel
 from tests.llm.texts import documents, in_order, lowered, odd_documents, spaced_words
 
@@ -92,6 +92,13 @@ def test_probabilities_add_up_to_one_after_training(shortlist, classes):
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_weights_grow_with_the_counted_tokens(spark):
+    corpus = documents(spark, [(n, chain(n, words=1000)) for n in range(300)])
+    assert len(train_language_model(corpus, steps=1).maxent.weights) == 1 << 18
+    assert hash_bits_for(0) == 17
+    assert all(10**power <= 32 << hash_bits_for(10**power) for power in range(13))
+
+
 def test_a_model_of_nothing_finds_every_text_certain(spark):
     model = train_language_model(documents(spark, []), **SMALL | {"steps": 1})
     assert in_order(model.score(documents(spark, [(1, "a b")])).collect()) == [(1, 3, 0, 0, 0, 1)]
