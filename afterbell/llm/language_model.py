@@ -245,7 +245,8 @@ def train_language_model(
     classes = max(1, min(rare_classes, distinct - len(listed)))
     hash_bits = hash_bits or hash_bits_for(total)
     model = MaxentModel(listed, masses, _rare_masses(counts, listed, masses, classes), hash_bits)
-    tasks = 1 + total // (steps * _TOKENS_PER_ROW << hash_bits)
+    # One task for each core. Further ones would only send the same rows more often.
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
     for step in range(steps):
         portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
         _take_step(portion, model)

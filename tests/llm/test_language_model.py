@@ -1,5 +1,6 @@
 """Counts against brute force, and the model by its normalisation and its held-out scores."""
 
+import copy
 import math
 import random
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from afterbell.llm import language_model
 from afterbell.llm.language_model import hash_bits_for, train_language_model
 from afterbell.llm.maxent import MaxentModel
 from tests.llm.texts import documents, in_order, lowered, odd_documents, spaced_words
@@ -99,6 +101,24 @@ def test_the_weights_grow_with_the_counted_tokens(spark):
     assert all(10**power <= 32 << hash_bits_for(10**power) for power in range(13))
 
 
+def test_several_tasks_share_a_step_and_reach_the_weights_of_one(spark, monkeypatch):
+    texts, take_step, seen = [chain(n) for n in range(60)], language_model._take_step, []
+
+    def observed(portion, model):
+        seen.append((portion.rdd.getNumPartitions(), copy.deepcopy(model)))
+        take_step(portion, model)
+
+    monkeypatch.setattr(language_model, "_take_step", observed)
+    corpus = documents(spark, enumerate(texts))
+    trained = train_language_model(corpus, **SMALL | {"steps": 1})
+    ((tasks, alone),) = seen
+    gradient = alone.zero_gradient()
+    alone.add_gradient(gradient, *language_model._tokens([text.encode() for text in texts]))
+    alone.update(gradient)
+    assert tasks == min(3, spark.sparkContext.defaultParallelism)
+    np.testing.assert_allclose(trained.maxent.weights, alone.weights, atol=1e-4)
+
+
 def test_a_model_of_nothing_finds_every_text_certain(spark):
     model = train_language_model(documents(spark, []), **SMALL | {"steps": 1})
     assert in_order(model.score(documents(spark, [(1, "a b")])).collect()) == [(1, 3, 0, 0, 0, 1)]
