@@ -23,23 +23,23 @@ _ASSIGNMENT = (
     r"""["']?[ \t]{0,4}[:=])"""
     r"""[=>]?[ \t]*+["']?"""
 )
+_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!-----)[^\s"',;]{{6,}}+"""
 _URL_USER = r"://[^\s:/@]*+:"
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[\w+/=]{16,}+)*+)"
 )
+# An equals sign at its end is padding, unless a value follows and the token is thus a name.
 _LONG_TOKEN = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+\d|[\w+/-][a-z_+/-]*+[A-Z])"
-    r"[\w+/-]++(?:\.[\w-]{8,}+)*+={0,2}"
+    r"[\w+/-]++(?:\.[\w-]{8,}+)*+"
+    rf"""(?:(?!{_ASSIGNED_VALUE}|=["']?[\w+/-])={{1,2}})?"""
 )
 _CANDIDATE = "|".join(
-    [
-        _PRIVATE_KEY,
-        rf"""{_ASSIGNMENT}(?!-----)[^\s"',;]{{6,}}+""",
-        rf"{_URL_USER}[^\s@/]{{3,}}+(?=@)",
-        _LONG_TOKEN,
-    ]
+    [_PRIVATE_KEY, _ASSIGNED_VALUE, rf"{_URL_USER}[^\s@/]{{3,}}+(?=@)", _LONG_TOKEN]
 )
+# A match has seven characters at least, so a context reaches into this many others at most.
+_CONTEXT_MATCHES = -(-_CONTEXT_CHARS // 7)
 _LEAD = rf"""^(?:{_URL_USER}|[:=][=>]?[ \t]*+["']?)?"""
 
 # The prefixes by which well-known services mark their credentials.
@@ -179,11 +179,26 @@ def scan_secrets(
     def features_of(value: Column, at: Column) -> Column:
         return finding_features(value, befores[at], afters[at], where)
 
-    width = F.lit(_CONTEXT_CHARS)
-    befores = computed_once(
-        F.transform(leads, lambda lead, at: F.concat(F.right(gaps[at], width), lead))
+    # Contexts are put together from the neighbouring pieces, as seeking each position in a long
+    # text would be quadratic.
+    width, reach = F.lit(_CONTEXT_CHARS), range(1, _CONTEXT_MATCHES + 1)
+    tails = computed_once(
+        F.transform(matches, lambda match, at: F.right(F.concat(gaps[at], match), width))
+    )
+    heads = computed_once(
+        F.transform(matches, lambda match, at: F.left(F.concat(match, gaps[at + 1]), width))
     )
-    afters = computed_once(F.transform(leads, lambda _, at: F.left(gaps[at + 1], width)))
+
+    def before(lead: Column, at: Column) -> Column:
+        earlier = (F.get(tails, at - step) for step in reversed(reach))
+        return F.right(F.concat_ws("", *earlier, gaps[at], lead), width)
+
+    def after(_: Column, at: Column) -> Column:
+        later = (F.get(heads, at + step) for step in reach)
+        return F.left(F.concat_ws("", gaps[at + 1], *later), width)
+
+    befores = computed_once(F.transform(leads, before))
+    afters = computed_once(F.transform(leads, after))
     scores = computed_once(F.transform(F.transform(values, features_of), forest.probability))
 
     def located(value: Column, at: Column) -> Column:
