@@ -88,7 +88,9 @@ def content_blocks(page: Page) -> list[Block]:
     return [each for each in page.blocks if each.element not in excluded and is_content(each)]
 
 
-def _side_elements(page: Page, content: list[Block], template: Template) -> set[Element]:
+def _side_elements(
+    page: Page, content: list[Block], records: set[Element], template: Template
+) -> set[Element]:
     """What lies in a repeated record, a box that opens with a template label, or an inner article.
 
     Those are comments, teasers and adverts, unless the record or box is a titled part of the text.
@@ -104,7 +106,7 @@ def _side_elements(page: Page, content: list[Block], template: Template) -> set[
         if is_inner or element.parent in side:
             side.add(element)
         elif element.tag in _BOXES and element not in titled and at < len(places):
-            is_record = element.path in template.records and content[at].element.tag != "h2"
+            is_record = element in records and content[at].element.tag != "h2"
             is_labelled = places[at] < element.last and page.tokens[places[at]] in template.fixed
             if is_labelled or (is_record and element.tag != "section"):
                 side.add(element)
@@ -139,6 +141,36 @@ def _body(page: Page, blocks: list[Block], side: set[Element], template: Templat
     return [block for block in eligible if containers[block.element] == fullest]
 
 
+def _own_records(
+    page: Page, blocks: list[Block], body: list[Block], records: set[Element]
+) -> set[Element]:
+    """The records that are part of the text: all amid its body, and lists and listings at its ends.
+
+    At the ends, within the article's own container, a comment or teaser differs from a list item by
+    a box of its own, or by a second kind of block, such as a byline.
+    """
+    containers: dict[Element, Element] = {}
+    nearest: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        containers[element] = containers[element.parent] if element.tag in PROSE else element
+        nearest[element] = element if element in records else nearest[element.parent]
+    first, last = body[0].place, body[-1].place
+    homes = {containers[block.element] for block in body}
+    homes.update(each for each in _ancestors(body[0].element) if each.tag == "article")
+    start, end = min(each.first for each in homes), max(each.last for each in homes)
+
+    slots: dict[Element, int] = {}
+    foreign: set[Element] = set()
+    for element in (block.element for block in blocks):
+        record, container = nearest[element], containers[element]
+        if record and element.tag not in _EXHIBITS and container.tag not in _EXHIBITS:
+            differs = element.tag != "li" and slots.setdefault(record, element.path) != element.path
+            if differs or container not in homes:
+                foreign.add(record)
+    amid = {each for each in records if first < each.first < last}
+    return amid | {each for each in records - foreign if start < each.first < end}
+
+
 def _last_exhibit(blocks: list[Block], ending: Block) -> int:
     """The place of a text's last block, or of the last table or listing in the same container."""
     container = next(each for each in _ancestors(ending.element) if each.tag not in PROSE)
@@ -150,10 +182,15 @@ def _last_exhibit(blocks: list[Block], ending: Block) -> int:
 def article_blocks(page: Page, template: Template) -> list[Block]:
     """The page's body with its title and all that lies between, or its whole article element."""
     content = content_blocks(page)
-    side = _side_elements(page, content, template)
+    boxes = (element for element in page.elements if element.tag in _BOXES)
+    records = {box for box in boxes if box.path in template.records}
+    side = _side_elements(page, content, records, template)
     blocks = [block for block in content if page.tokens[block.place] not in template.fixed]
     if not (body := _body(page, blocks, side, template)):
         return []
+    certain = [block for block in body if block.element not in side]
+    if records and certain and (own := _own_records(page, blocks, certain, records)):
+        side = _side_elements(page, content, records - own, template)
     if plain := [block for block in body if block.element not in side]:
         body, blocks = plain, [block for block in blocks if block.element not in side]
     first, last = body[0].place, _last_exhibit(blocks, body[-1])

@@ -86,6 +86,35 @@ def test_templates_leave_exactly_the_articles(spark, broadcast_bytes):
     )
 
 
+def manual_page(seed, tag, ending):
+    """A page with lists and listings amid and after its prose, then comments, and its article."""
+    shapes = {
+        "prose": ("{}", "<p>{}</p>"),
+        "list": ("<ul>{}</ul>", "<li><p>{}</p></li>"),
+        "listing": ("{}", "<div class=code><pre>{}</pre></div>"),
+    }
+    html, texts = f"<h1>Title {seed}</h1>", [f"Title {seed}"]
+    for part, kind in enumerate(["prose", "list", "listing", "prose", ending]):
+        own = [prose(1000 * seed + 10 * part + n, 20) for n in range(1 + seed % (part + 2))]
+        around, each = shapes[kind]
+        html += around.format("".join(map(each.format, own)))
+        texts += own
+    replies = (f"<li><p class=by>u{seed}{n}<p>{prose(-seed, 9 + n)}</li>" for n in range(seed % 7))
+    html += f"{comments(seed, 'k6')}<ol class=k8>{''.join(replies)}</ol>"
+    return f"<{tag} class=k3>{html}</{tag}>", "\n\n".join(texts)
+
+
+def test_lists_and_listings_survive_a_deduced_template_and_comments_do_not(spark):
+    rows = [
+        (f"https://{tag}.{ending}.example/{seed}", *manual_page(seed, tag, ending))
+        for tag in ("article", "div")
+        for ending in ("prose", "list", "listing")
+        for seed in range(1, 25)
+    ]
+    found = extract_articles(pages(spark, rows)).select("url", "text")
+    assert in_order(found.collect()) == in_order((url, text) for url, _, text in rows)
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
