@@ -33,7 +33,10 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """The postings of some examples by term and block. Bounds are tight if neighbours are alike."""
+    """The postings of some examples by term and block. Bounds are tight if neighbours are alike.
+
+    Only the cells, pairs of a term and a block, that have postings are stored.
+    """
 
     def __init__(self, examples: SparseRows, terms: int, block_size: int = 128):
         self._block_size = block_size
@@ -42,16 +45,30 @@ class BlockMaxIndex:
         cells = examples.terms * self._blocks + blocks
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = places[order], examples.weights[order]
-        self._cell_bounds = bounds_of(np.bincount(cells, minlength=terms * self._blocks))
-        self._maxima = np.zeros((terms, self._blocks))
-        np.maximum.at(self._maxima.ravel(), cells, examples.weights)
+        filled, sizes = np.unique(cells, return_counts=True)
+        # An empty cell after all others gives every search a place to end.
+        self._cells = np.append(filled, terms * self._blocks)
+        self._cell_bounds = bounds_of(np.append(sizes, 0))
+        self._maxima = SparseRows(
+            np.searchsorted(filled, np.arange(terms + 1) * self._blocks),
+            filled % max(self._blocks, 1),
+            np.maximum.reduceat(self._weights, self._cell_bounds[:-2]),
+        )
+
+    def _limits(self, queries: SparseRows) -> np.ndarray:
+        """The most that each query's cosine can be in each block."""
+        maxima, count = self._maxima.take(queries.terms), len(queries.sizes())
+        slots = np.repeat(owners_of(queries.sizes()) * self._blocks, maxima.sizes()) + maxima.terms
+        reach = np.repeat(queries.weights, maxima.sizes()) * maxima.weights
+        return np.bincount(slots, reach, count * self._blocks).reshape(count, self._blocks)
 
     def _cosines(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """Each query's cosine with every example of one block of its own."""
         owners = owners_of(queries.sizes())
         cells = queries.terms * self._blocks + blocks[owners]
-        sizes = self._cell_bounds[cells + 1] - self._cell_bounds[cells]
-        postings = ranges(self._cell_bounds[cells], sizes)
+        at = np.searchsorted(self._cells, cells)
+        sizes = (self._cell_bounds[at + 1] - self._cell_bounds[at]) * (self._cells[at] == cells)
+        postings = ranges(self._cell_bounds[at], sizes)
         slots = np.repeat(owners * self._block_size, sizes) + self._places[postings]
         products = np.repeat(queries.weights, sizes) * self._weights[postings]
         return np.bincount(slots, products, len(blocks) * self._block_size).reshape(len(blocks), -1)
@@ -62,8 +79,7 @@ class BlockMaxIndex:
         Every query needs a term. Examples that share none with it are no neighbours; their seats
         have the number -1 and the cosine 0. Of equally near examples, those met first are taken.
         """
-        reach = queries.weights[:, None] * self._maxima[queries.terms]
-        limits = np.add.reduceat(reach, queries.bounds[:-1])
+        limits = self._limits(queries)
         order = np.argsort(-limits, axis=1, kind="stable")
         numbers, cosines = np.full((len(limits), count), -1), np.zeros((len(limits), count))
         active = np.arange(len(limits))

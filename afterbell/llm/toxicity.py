@@ -146,7 +146,7 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     return materialize(firsts.select("first.*", "toxic"), "examples")
 
 
-def _telling_words(examples: DataFrame, max_terms: int) -> Vocabulary:
+def _telling_words(examples: DataFrame) -> Vocabulary:
     """The words that mostly occur in toxic examples, and more than chance explains."""
     toxic, clean = summarize(examples, [], t="count_if(toxic)", c="count_if(NOT toxic)").first()
     if not toxic or not clean:
@@ -165,25 +165,24 @@ def _telling_words(examples: DataFrame, max_terms: int) -> Vocabulary:
         .selectExpr("word", f"2 * ({apart} - {log_likelihood(toxic, clean)}) AS statistic")
         .where(F.col("statistic") >= _SIGNIFICANT)
     )
-    strongest = telling.orderBy(F.desc("statistic"), "word").limit(max_terms).collect()
-    return Vocabulary(np.array([row.word for row in strongest], np.int64))
+    ranked = telling.toArrow().sort_by([("statistic", "descending"), ("word", "ascending")])
+    return Vocabulary(ranked["word"].to_numpy())
 
 
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 2048,
     neighbours: int = 9,
 ) -> ToxicityModel:
     """Index up to ``max_examples`` documents that ``labels`` (``doc_id, toxic``) covers.
 
-    They are chosen by a hash of the id, and have up to ``max_terms`` telling words; these two bound
-    what is collected and broadcast. The IDF comes from all documents. Labels with a null are left
-    out, an id with conflicting labels is toxic, and one with several texts lends its last in order.
+    They are chosen by a hash of the id, and bound what is collected and broadcast. All their
+    telling words are kept. The IDF comes from all documents. Labels with a null are left out, an id
+    with conflicting labels is toxic, and one with several texts lends its last in order.
     """
     examples = _sample_examples(documents, labels, max_examples)
-    vocabulary = _telling_words(examples, max_terms)
+    vocabulary = _telling_words(examples)
     space = TermSpace(vocabulary, inverse_document_frequencies(documents, vocabulary))
 
     def vectors_of(texts: list[bytes]) -> tuple:

@@ -76,6 +76,18 @@ def test_held_out_texts_are_told_apart_with_evidence(spark):
     assert len({row.toxicity for row in scored if row.text == made_up_text(5)}) == 1
 
 
+def test_the_weakest_of_thousands_of_telling_words_still_count(spark):
+    common, scarce = " ".join(f"grr{n}" for n in range(2100)), " ".join(INSULTS)
+    # A word of its own between all others keeps each text out of the others' families.
+    texts = [common] * 20 + [scarce] * 10 + ["calm and kind words"] * 100
+    rows = [(n, text.replace(" ", f" own{n} ")) for n, text in enumerate(texts)]
+    known = labels(spark, [(n, int(n < 30)) for n, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), known)
+    scored = score_toxicity(documents(spark, [(1, scarce), (2, "kind words")]), model)
+    assert [row.toxicity >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, False]
+    assert len(model.space.vocabulary) == 2100 + len(INSULTS)
+
+
 @pytest.mark.parametrize(("known", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_one_kind_of_label_or_none_decides_for_all(spark, known, toxic):
     corpus = documents(spark, [(1, "some text"), (2, None)])
