@@ -2,6 +2,9 @@
 
 The items go into a generalised suffix automaton, and each document's words stream through it. No
 document is shuffled, and the work for a word does not depend on the number of items.
+
+A benchmark too large for one automaton is cut into groups, whose automata are built in tasks. The
+documents' passages reach them by a join on window hashes, and the hits are joined back.
 """
 
 import math
@@ -12,16 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import merge_intervals
-from afterbell.llm.batches import annotate, share
+from afterbell.functions.sql import summarize, unused_name
+from afterbell.llm.arrays import hash_runs, merge_intervals, owners_of, ranges
+from afterbell.llm.batches import annotate, map_batches, share, text_slices
 from afterbell.llm.columns import utf8
 from afterbell.llm.suffix_automaton import WindowAutomaton
 from afterbell.llm.words import Vocabulary, Words, bare_words, text_origins
+from afterbell.operators.skew import salted_join
 from afterbell.sources.scratch import materialize
 
 _SPANS = "array<struct<first_word: long, end_word: long>>"
 _RESULT = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, clean_text string"
 
+# The Bloom filter of a large benchmark's windows, in 64-bit cells. It never rejects a window; once
+# it has its full size, it only lets more passages through to the join.
+_WINDOWS_PER_CELL = 3
+_MOST_CELLS = 1 << 23
+
 
 class _ItemMatcher:
     """The automaton of some items, and a quick way past the words that cannot be in a window."""
@@ -57,6 +67,13 @@ class _ItemMatcher:
         texts = np.searchsorted(words.bounds, cuts[long], side="right") - 1
         return zip(texts.tolist(), cuts[long].tolist(), cuts[long + 1].tolist())
 
+    def items_with(self, passage: bytes) -> set:
+        """The items of which these single-spaced words, all of them, are a window."""
+        automaton, words = self._automaton, passage.split(b" ")
+        *_, last = automaton.longest_matches(words)
+        whole = (each for each in automaton.windows(*last) if each[1] == len(words))
+        return set().union(*(automaton.labels(*each) for each in whole))
+
     def matches(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int]], set]]:
         """For each stretch with windows in it: its text, their word intervals, and their items."""
         automaton = self._automaton
@@ -92,14 +109,88 @@ def _add_matches(matcher: _ItemMatcher, texts: list[bytes], spans: pa.Array, ite
     return words.counts(), hits, spans, [sorted(each) for each in items], clean
 
 
-def _item_groups(benchmark: DataFrame, group_bytes: int) -> Iterator[list]:
-    """The items in groups of about that many bytes at most, fetched one group at a time."""
-    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
-    total = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    groups = max(1, math.ceil(total / group_bytes))
-    for group in range(groups):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)
-        yield [(item_id, bytes(text)) for item_id, text in chosen.collect()]
+def _windows(words: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and end of every window, given each text's window length."""
+    counts = np.maximum(words.counts() - sizes + 1, 0)
+    owners, firsts = owners_of(counts), ranges(words.bounds[:-1], counts)
+    return owners, firsts, firsts + sizes[owners]
+
+
+def _filter_bits(hashes: np.ndarray) -> np.ndarray:
+    """The bits that each window sets in its cell of the Bloom filter."""
+    return np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in range(34, 64, 6)])
+
+
+def _routes(items: DataFrame, min_words: int, coverage: float) -> DataFrame:
+    """The ``hash``, ``size`` and filter ``bits`` of every window, with its item's ``part``."""
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for texts, parts in text_slices(batches):
+            words = bare_words(texts)
+            sizes = np.clip(np.ceil(coverage * words.counts()), 1, min_words).astype(np.int64)
+            owners, firsts, ends = _windows(words, sizes)
+            hashes = hash_runs(words.hashes(), firsts, ends).view(np.int64)
+            yield hashes, ends - firsts, _filter_bits(hashes), parts.take(owners)
+
+    schema = "hash long, size long, bits long, part long"
+    return materialize(map_batches(items.select("text", "part"), schema, windows_of), "windows")
+
+
+def _candidates(texts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every ``passage`` of the ``text, digest`` rows that may be a window, with its place."""
+    count, sizes = summarize(routes, [], n="count(*)", sizes="collect_set(size)").first()
+    cells = np.zeros(min(1 + count // _WINDOWS_PER_CELL, _MOST_CELLS), np.int64)
+    placed = routes.withColumn("cell", F.pmod("hash", F.lit(len(cells))))
+    filled = summarize(placed, ["cell"], bits="bit_or(bits)").toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    shared = share(texts.sparkSession, cells)
+
+    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for each, digests in text_slices(batches):
+            words, bloom = bare_words(each), shared.value
+            word_hashes = words.hashes()
+            for size in sizes:
+                owners, firsts, ends = _windows(words, np.full(len(each), size))
+                hashes = hash_runs(word_hashes, firsts, ends).view(np.int64)
+                at = np.flatnonzero(_filter_bits(hashes) & ~bloom[hashes % len(bloom)] == 0)
+                if len(at):
+                    places = firsts[at] - words.bounds[owners[at]]
+                    passages = words.joined(firsts[at], ends[at])
+                    yield digests.take(owners[at]), places, places + size, hashes[at], passages
+
+    schema = "digest binary, first_word long, end_word long, hash long, passage binary"
+    return materialize(map_batches(texts, schema, passages_of), "passages")
+
+
+def _routed_hits(texts: DataFrame, items: DataFrame, min_words: int, coverage: float) -> DataFrame:
+    """The unmerged ``spans`` and ``item_ids`` by ``digest``, from one automaton per ``part``.
+
+    Each distinct passage is verified once, so a part meets no more of them than it has windows.
+    """
+
+    def verify(own: pa.Table, routed: pa.Table) -> pa.Table:
+        passages, found = routed["passage"].to_pylist(), []
+        if passages:
+            pairs = list(zip(own["item_id"].to_pylist(), own["text"].to_pylist()))
+            matcher = _ItemMatcher(pairs, min_words, coverage)
+            for passage in passages:
+                found += [{"passage": passage, "item_id": n} for n in matcher.items_with(passage)]
+        schema = pa.schema({"passage": pa.binary(), "item_id": pa.string()})
+        return pa.Table.from_pylist(found, schema)
+
+    routes = _routes(items, min_words, coverage)
+    candidates = _candidates(texts, routes)
+    distinct = candidates.select("hash", "passage").distinct()
+    routed = distinct.join(routes.select("hash", "part").distinct(), "hash")
+    together = items.groupBy("part").cogroup(routed.groupBy("part"))
+    verified = together.applyInArrow(verify, "passage binary, item_id string")
+    windows = summarize(verified, ["passage"], item_ids="collect_set(item_id)")
+    return summarize(
+        salted_join(candidates, windows, ["passage"], "digest, first_word"),
+        ["digest"],
+        spans="collect_set(struct(first_word, end_word))",
+        item_ids="array_distinct(flatten(collect_set(item_ids)))",
+    )
 
 
 def _scan(documents: DataFrame, matcher: _ItemMatcher) -> DataFrame:
@@ -122,8 +213,9 @@ def decontaminate(
     ``n_hit``, the words in such passages; ``spans``, their merged half-open word intervals; the
     distinct ``item_ids``, sorted as text; and ``clean_text``, the text with the spans cut out.
 
-    An automaton is broadcast, so it holds about ``automaton_bytes`` of items at most. A larger
-    benchmark takes one more pass over the documents for each further automaton.
+    An automaton holds about ``automaton_bytes`` of items. If one is enough, it is broadcast. A
+    larger benchmark stays in the cluster, and whatever its size, the documents are read twice and
+    shuffled once at most; they must then be the same rows on both readings.
 
     Null texts are empty, and an item without words matches nothing. An item with a null id is cut
     out but not listed, and items that share a passage are all listed. Repeated items count once;
@@ -133,11 +225,21 @@ def decontaminate(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")
-    found = documents.withColumns(
-        {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, items in enumerate(_item_groups(benchmark, automaton_bytes)):
-        if number:
-            found = materialize(found.drop("clean_text"), "contamination")
-        found = _scan(found, _ItemMatcher(items, min_words, min_coverage))
-    return found
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
+    total = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    if total <= automaton_bytes:
+        fetched = [(item_id, bytes(text)) for item_id, text in items.collect()]
+        return _scan(documents.withColumns(nothing), _ItemMatcher(fetched, min_words, min_coverage))
+
+    parts = math.ceil(total / automaton_bytes)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    digest = F.unhex(F.sha2(utf8(), 256))
+    texts = documents.select(utf8().alias("text"), digest.alias("digest"))
+    hits = _routed_hits(texts, items, min_words, min_coverage)
+    key = unused_name("digest")
+    hits = materialize(hits, "contamination").withColumnRenamed("digest", key)
+    joined = documents.drop(*nothing).withColumn(key, digest).join(hits, key, "left").drop(key)
+    found = joined.withColumns({name: F.coalesce(name, empty) for name, empty in nothing.items()})
+    # With no items of its own, the scan only merges the spans and cuts them out.
+    return _scan(found, _ItemMatcher([], min_words, min_coverage))

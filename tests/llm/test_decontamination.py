@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from afterbell.llm import decontamination
 from afterbell.llm.decontamination import decontaminate
 from afterbell.llm.suffix_automaton import WindowAutomaton
 from tests.llm.texts import documents, in_order, odd_documents, plain_words, prose, runs
@@ -82,6 +83,25 @@ def test_hits_match_brute_force_with_one_automaton_or_several(
     assert {row["passed.on"] for row in rows} == {"extra"}
 
 
+def test_a_large_benchmark_is_built_in_tasks_and_gives_the_same_hits(spark, monkeypatch):
+    corpus, items = documents(spark, CORPUS), documents(spark, ITEMS, "item_id")
+    columns = ["doc_id", "n_words", "n_hit", "spans", "item_ids", "clean_text"]
+    expected = in_order(decontaminate(corpus, items).select(columns).collect())
+    scan, scanned = decontamination._scan, []
+    monkeypatch.setattr(
+        decontamination, "_scan", lambda rows, each: scanned.append(each) or scan(rows, each)
+    )
+    found = decontaminate(corpus, items, automaton_bytes=100)
+    assert in_order(found.select(columns).collect()) == expected
+    assert [len(matcher._words) for matcher in scanned] == [0]
+
+
+def test_a_large_benchmark_without_words_has_no_hits(spark):
+    corpus, items = documents(spark, CORPUS[:2]), documents(spark, [(1, "?!")], "item_id")
+    found = decontaminate(corpus, items, automaton_bytes=1)
+    assert [row.n_hit for row in found.collect()] == [0, 0]
+
+
 def test_empty_tables_have_no_hits(spark):
     corpus, items = documents(spark, CORPUS[:2]), documents(spark, ITEMS, "item_id")
     assert [row.n_hit for row in decontaminate(corpus, items.limit(0)).collect()] == [0, 0]
