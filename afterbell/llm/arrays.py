@@ -46,6 +46,15 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate([starts[:1], starts[apart + 1]]), np.concatenate([ends[apart], ends[-1:]])
 
 
+def leaders(
+    groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's first ``count`` elements by falling score, then rising tie, and their places."""
+    order = np.lexsort([ties, -scores, groups])
+    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return order[places < count], places[places < count]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit values in which every bit affects every other."""
     values = (values ^ (values >> 33)) * _PRIME_2

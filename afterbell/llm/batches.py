@@ -51,6 +51,13 @@ def lists(bounds: np.ndarray, values: Any) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binaries(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """An Arrow array whose row ``i`` is the bytes of ``values[bounds[i]:bounds[i + 1]]``."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def structs(**fields: Any) -> pa.Array:
     """An Arrow array of structs from one array for each field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -95,6 +102,22 @@ def map_batches(
     )
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    schema: str,
+    compute: Callable[[pa.Table, pa.Table], Sequence],
+) -> DataFrame:
+    """A cogroup of bounded groups, for a function that returns one sequence per field."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def compute_group(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_record_batch(compute(left_rows, right_rows), arrow_schema)])
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compute_group, schema)
+
+
 class _ByValue:
     """Unpickles as the wrapped object, even on a machine that lacks the object's class."""
 
