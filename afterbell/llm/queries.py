@@ -1,8 +1,8 @@
 """Ready-made reports on a corpus, each a function of ``(spark, data_dir)``.
 
-Every report runs one operator on a whole table and returns one row per document or page, with
-digests in place of long outputs. The ``.sql`` files beside this module state some of the results a
-second time, for DuckDB.
+Every report runs one operator on a whole table and returns its whole result, with digests in place
+of long outputs. The ``.sql`` files beside this module state some of the results a second time, for
+DuckDB.
 """
 
 import os
@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.llm.bpe import BytePairCodec, encode_texts, read_ranks
+from afterbell.llm.columns import utf8
 from afterbell.llm.corpus import read_corpus_table, read_documents, read_pages
 from afterbell.llm.decontamination import decontaminate
+from afterbell.llm.hard_negatives import mine_hard_negatives
 from afterbell.llm.html_templates import extract_articles
 from afterbell.llm.language_model import train_language_model
+from afterbell.llm.lexical_search import rank_documents
 from afterbell.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES
 from afterbell.llm.licenses import scan_licenses
 from afterbell.llm.secret_scan import scan_secrets, train_secret_filter
+from afterbell.llm.sharding import ShardTree, assign_shards
 from afterbell.llm.simhash import near_duplicates
 from afterbell.llm.starter_findings import starter_findings
 from afterbell.llm.substrings import remove_repeated_substrings
@@ -148,3 +152,35 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(array_sort(array_distinct(licenses.label)), ',') AS labels",
         "coalesce(array_max(licenses.score), 0D) AS score",
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Each document's shard and slot, decided by its id, and its shard once one more is added."""
+    tree = ShardTree.regular(shards)
+    grown = tree.grown(ShardTree.regular(shards + 1).shards[-1])
+    digests = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(utf8()).cast("long") + 1).alias("size"),
+        F.crc32(utf8()).alias("text_crc32"),
+    )
+    return assign_shards(digests, tree).select(
+        *digests.columns,
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        grown.place("doc_id")["shard"].alias("grown_shard"),
+        "region",
+        "rack",
+    )
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 50 == 0)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return rank_documents(read_documents(spark, data_dir), benchmark, top=50)

@@ -25,10 +25,18 @@ def texts(sample_dir):
     return column(sample_dir, "documents", "doc_id", "text")
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "repeated_substrings"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "benchmark_contamination",
+        "repeated_substrings",
+        "hard_negative_triples",
+        "benchmark_rankings",
+    ],
+)
 def test_query_agrees_with_its_statement(spark, sample_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(table_path(sample_dir, table)).create_view(table)
         expected = connection.sql(queries.statement(name)).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
@@ -85,3 +93,14 @@ def test_base_licence_phrases_are_counted_and_placed(spark, sample_dir, texts):
         assert row[1:5] == (len(words), len(places), *extremes)
         assert row.base_labels == ",".join(sorted(set(places.values())))
         assert set(places.values()) <= set(row.labels.split(","))
+
+
+def test_every_document_has_a_slot_and_moves_only_into_a_new_shard(spark, sample_dir, texts):
+    rows = queries.document_shards(spark, sample_dir).collect()
+    assert {row.doc_id: (row.size, row.text_crc32, row.law) for row in rows} == {
+        n: (len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for n, text in texts.items()
+    }
+    for shard in range(16):
+        slots = sorted(row.slot for row in rows if row.shard == shard)
+        assert slots == list(range(len(slots))) and len(slots) > len(rows) / 32
+    assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
