@@ -6,7 +6,8 @@ size allows and shuffles beyond that. Codes and markets are compared as exact te
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
 from afterbell.operators.bars import keep_first, scan_history
@@ -27,6 +28,18 @@ def keep_listed(bars: DataFrame, securities: DataFrame) -> DataFrame:
     return bars.join(select_universe(securities), "stock_id", "left_semi")
 
 
+def scan_filter(rows: DataFrame, most_stocks: int = 256) -> Column:
+    """A condition that all stocks of these rows meet, and that Parquet scans can push down.
+
+    It names the stocks while they are few. More are spread over most pages anyway, so then it is
+    always true.
+    """
+    codes = rows.select("stock_id").distinct().limit(most_stocks + 1).collect()
+    if len(codes) > most_stocks:
+        return F.lit(True)
+    return F.col("stock_id").isin([code for (code,) in codes])
+
+
 def master_row_counts(securities: DataFrame) -> DataFrame:
     """How many ``master_rows`` each code has; identical rows count separately."""
     return summarize(securities, ["stock_id"], master_rows="count(*)")

@@ -121,7 +121,7 @@ def quarantine_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -
 def upsert_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -> DataFrame:
     """Merge raw quotes into the price table; the latest delivery replaces a stored bar whole.
 
-    Returns the incoming bars with the ``action`` taken. Only folders that change are rewritten.
+    Returns the incoming bars with the ``action`` taken. Only those that change are written.
     """
 
     def compare(incoming: DataFrame) -> DataFrame:
@@ -142,15 +142,17 @@ def upsert_quotes(warehouse: Warehouse, listed: DataFrame, otc: DataFrame) -> Da
 
 def replay_rejects(
     warehouse: Warehouse, log: DataFrame | None = None, stored_elsewhere: DataFrame | None = None
-) -> None:
+) -> list[date]:
     """Add the bars that can be recovered from an error log and that the price table lacks.
 
     The log is the warehouse's own unless another is given. Stocks and dates in ``stored_elsewhere``
-    count as present too.
+    count as present too. Returns the trade dates of the recovered bars.
     """
     own = log is None
     bars = recoverable_bars(warehouse.error_log.read() if own else log, empty_is_zero=own)
     if stored_elsewhere is not None:
         bars = bars.join(stored_elsewhere.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
     with cached(bars):
-        add_bars(warehouse, bars, distinct_dates(bars))
+        dates = distinct_dates(bars)
+        add_bars(warehouse, bars, dates)
+    return dates

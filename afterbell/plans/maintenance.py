@@ -16,6 +16,7 @@ from afterbell.operators.corrections import (
     overridden_bars,
     repair_bars,
 )
+from afterbell.operators.indicators import INDICATOR_INPUTS
 from afterbell.operators.securities import merge_master
 from afterbell.schemas import BAR_VALUES, BARS, STORED_BARS
 from afterbell.session import cached, run_together
@@ -55,12 +56,16 @@ def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
 def apply_corrections(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
     """Bring the bars of some or all dates in line with the corrections.
 
-    Only folders in which a value really changes are rewritten.
+    Only the bars in which a value really changes are written, and of those only the ones with
+    another high, low, close or volume make indicator rows stale.
     """
+    warehouse.bars.finish_swap()
     bars = warehouse.bars.read() if dates is None else warehouse.bars.read_dates(dates)
-    overridden = overridden_bars(bars, warehouse.corrections.read())
-    with cached(overridden.where("corrected").select(*BARS)) as changed:
-        warehouse.note_changes(changed)
+    inputs = f"struct({', '.join(INDICATOR_INPUTS)})"
+    before = bars.selectExpr("*", f"{inputs} AS before")
+    overridden = overridden_bars(before, warehouse.corrections.read())
+    with cached(overridden.where("corrected")) as changed:
+        warehouse.note_changes(changed.where(f"before IS DISTINCT FROM {inputs}"))
         warehouse.bars.upsert(changed)
 
 

@@ -118,7 +118,8 @@ class Table:
         # A dynamic overwrite passes over a folder that gets no rows, as a surviving file shows.
         for location, old_file in zip(locations, old_files):
             if old_file and (location / old_file).exists():
-                self._scan([]).write.mode("overwrite").parquet(location.path)
+                nothing = self._writer(self._scan([])).option("path", location.path)
+                nothing.mode("overwrite").option("partitionOverwriteMode", "static").save()
 
 
 class DatedTable(Table):
@@ -168,7 +169,16 @@ class DatedTable(Table):
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of the given dates."""
-        return self._scan(self._folders_of(dates)).where(date_among(self.date_column, dates))
+        return self.read_folders(dates).where(date_among(self.date_column, dates))
+
+    def read_folders(self, dates: Collection[date]) -> DataFrame:
+        """All rows of the folders that hold the given dates."""
+        return self._scan(self._folders_of(dates))
+
+    def dates_with_folder(self, dates: Collection[date]) -> set[date]:
+        """Those of the dates whose folder exists."""
+        grain, folders = self.grain, set(self._folders())
+        return {day for day in dates if _folder_name(grain, day) in folders}
 
     def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add the rows whose key is not stored yet."""
@@ -191,7 +201,7 @@ class DatedTable(Table):
         """Store ``combine(stored, rows)``, where ``stored`` is what the rows' folders hold."""
         self.finish_swap()
         with self._dates_of(rows, dates) as known_dates:
-            self._overwrite(combine(self._scan(self._folders_of(known_dates)), rows))
+            self._overwrite(combine(self.read_folders(known_dates), rows))
 
     @contextmanager
     def _dates_of(
@@ -209,12 +219,14 @@ class DatedTable(Table):
         return [folder for folder in self._folders() if folder in wanted]
 
     def _partitioning(self) -> tuple[str, str]:
-        grain, day = self.grain, self.date_column
-        return grain, day if grain == "day" else f"trunc({day}, '{grain}')"
+        grain = self.grain
+        return grain, first_day(grain, self.date_column)
 
     def _arrange(self, rows: DataFrame, partition: str) -> DataFrame:
         # Rebalancing splits a large folder over many tasks and gives a small one a single file.
-        return rows.hint("rebalance", partition).sortWithinPartitions(partition, self.date_column)
+        # In key order, a reader of a few stocks can skip most pages of a file.
+        order = dict.fromkeys([partition, self.date_column, *self.key])
+        return rows.hint("rebalance", partition).sortWithinPartitions(*order)
 
 
 class StockTable(Table):
@@ -244,8 +256,7 @@ class StockTable(Table):
 
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:
         """The rows of the given buckets."""
-        wanted = {f"{self._partitioning()[0]}={bucket}" for bucket in buckets}
-        return self._scan([folder for folder in self._folders() if folder in wanted])
+        return self._scan(self._folders_of(buckets))
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored, rows)``, where ``stored`` is what the rows' buckets hold."""
@@ -253,6 +264,24 @@ class StockTable(Table):
         with cached(rows):
             self._overwrite(combine(self.read_buckets(self.buckets_of(rows)), rows))
 
+    def compact(
+        self, buckets: Collection[int], keep: Callable[[DataFrame], DataFrame], most_appends: int
+    ) -> None:
+        """Rewrite as ``keep(rows)`` those of the buckets whose files stem from more writes."""
+
+        def writes(folder: str) -> int:
+            # Spark names a file part-<task>-<id of the write>.<further parts>.
+            names = (self._root / folder).names()
+            return len({name.split("-", 2)[-1].partition(".")[0] for name in names})
+
+        self.finish_swap()
+        if crowded := [each for each in self._folders_of(buckets) if writes(each) > most_appends]:
+            self._rewrite(crowded, keep(self._scan(crowded)))
+
+    def _folders_of(self, buckets: Collection[int]) -> list[str]:
+        wanted = {f"{self._partitioning()[0]}={bucket}" for bucket in buckets}
+        return [folder for folder in self._folders() if folder in wanted]
+
     def _partitioning(self) -> tuple[str, str]:
         return f"{self._PREFIX}{self.buckets}", f"int(pmod(xxhash64(stock_id), {self.buckets}))"
 
@@ -260,6 +289,11 @@ class StockTable(Table):
         return rows.hint("rebalance", partition).sortWithinPartitions(partition, "stock_id")
 
 
+def first_day(grain: str, day: str) -> str:
+    """The SQL expression of the first day that shares a folder with a date."""
+    return day if grain == "day" else f"trunc({day}, '{grain}')"
+
+
 def _folder_name(grain: str, day: date) -> str:
     first_days = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
     return f"{grain}={first_days[grain]}"

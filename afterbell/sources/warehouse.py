@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell import schemas
 from afterbell.schemas import BAR_KEY, KEYED, Columns
+from afterbell.session import run_together
+from afterbell.sources.revisions import COMPACTION_SHARE, RevisedTable
 from afterbell.sources.tables import STOCK_BUCKETS, DatedTable, StockTable, Table
 
 # ``source`` names the refused record, so that a repeated load can tell what is logged already.
@@ -34,9 +36,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.bars = DatedTable(spark, f"{self.root}/bars", schemas.BARS, BAR_KEY, grain=grain)
+        self.bars = RevisedTable(spark, f"{self.root}/bars", schemas.BARS, BAR_KEY, grain)
         self.grain = self.bars.grain
-        self.indicators = self.dated_table("indicators", schemas.INDICATORS)
+        self.indicators = RevisedTable(
+            spark, f"{self.root}/indicators", schemas.INDICATORS, BAR_KEY, self.grain
+        )
         self.error_log = self.dated_table(
             "error_log", _ERROR_LOG, ["feed_date", "source"], "feed_date"
         )
@@ -46,6 +50,7 @@ class Warehouse:
         self.report_lines = self.dated_table("report_lines", _REPORT, ["trade_date", "line_no"])
         self.missing_stocks = self.dated_table("missing_stocks", _MISSING, list(_MISSING))
         self.changed_bars = self.table("changed_bars", KEYED, BAR_KEY)
+        self.stale_reports = self.table("stale_reports", {"trade_date": "date"}, ["trade_date"])
         self.repairs = self.table("repairs", KEYED | {"repairs": "string"}, BAR_KEY)
         self.securities = self.table("securities", schemas.SECURITIES, ["stock_id"])
         self.corrections = self.table("corrections", schemas.CORRECTIONS, ["correction_id"])
@@ -86,6 +91,13 @@ class Warehouse:
         if self.indicators.exists():
             self.changed_bars.append(bars)
 
+    def compact(self, share: float = COMPACTION_SHARE) -> dict[str, list[date]]:
+        """Compact the bars and the indicators, and return the dates that each table rewrote."""
+        bars, indicators = run_together(
+            self.spark, lambda: self.bars.compact(share), lambda: self.indicators.compact(share)
+        )
+        return {"bars": bars, "indicators": indicators}
+
     def write_reports(self, lines: DataFrame, dates: list[date]) -> None:
         """Store the dates' report lines, and as text under ``reports/trade_date=<date>/``.
 

@@ -57,6 +57,12 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def rows_in(files: set[Path], *columns: str) -> list[tuple]:
+    """The sorted tuples of some columns in these Parquet files."""
+    rows = (row for file in files for row in pq.ParquetFile(file).read(list(columns)).to_pylist())
+    return sorted(tuple(row.values()) for row in rows)
+
+
 def at(day: date, hour: int = 15, minute: int = 0) -> datetime:
     """A local time on a date."""
     return datetime.combine(day, time(hour, minute))
