@@ -15,8 +15,9 @@ from afterbell.queries.catalog import all_queries
 from afterbell.session import build_session
 from afterbell.sources.export import read_table
 from afterbell.sources.landing import Landing
+from afterbell.sources.revisions import COMPACTION_SHARE
 from afterbell.sources.warehouse import Warehouse
-from afterbell.streaming.prices import FeedFileStream
+from afterbell.streaming.daily import DailyStream
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,14 +42,14 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{landing.path} holds {len(landing.dates())} dates")
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the daily job for every landed date that is still pending."""
+def _announce(step: str) -> None:
+    print(f"{step} done", flush=True)
 
-    def announce(step: str) -> None:
-        print(f"{step} done", flush=True)
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the daily job for every landed date that is still pending."""
     options = {"compat": args.compat, "repair": args.repair, "restate": not args.restate_later}
-    print(daily.run_daily(spark, args.landing, args.warehouse, announce, **options))
+    print(daily.run_daily(spark, args.landing, args.warehouse, _announce, **options))
 
 
 def _redo(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +74,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse.existing(spark, args.warehouse)
     maintenance.apply_corrections(warehouse)
     restate_indicators(warehouse, args.compat)
+    daily.renew_reports(warehouse)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,19 +82,23 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse.existing(spark, args.warehouse)
     changed = maintenance.apply_repair_rules(warehouse)
     restate_indicators(warehouse, args.compat)
+    daily.renew_reports(warehouse)
     changed.groupBy("repairs").count().orderBy("repairs").show(truncate=False)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the logged quotes that are valid without their thousands separators."""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    replay_rejects(warehouse)
+    loaded = replay_rejects(warehouse)
     restate_indicators(warehouse, args.compat)
+    daily.renew_reports(warehouse, loaded=loaded)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the indicator rows that are stale or missing, and drop those without a bar."""
-    complete_indicators(Warehouse.existing(spark, args.warehouse), args.compat)
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    complete_indicators(warehouse, args.compat)
+    daily.renew_reports(warehouse)
 
 
 def _review(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,9 +116,16 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load files as they land, into the table filed_bars."""
-    job = FeedFileStream(Warehouse.existing(spark, args.warehouse), Landing(spark, args.landing))
-    job.start(args.interval).awaitTermination()
+    """Run the daily job on files as they land, late ones included."""
+    warehouse, landing = Warehouse.existing(spark, args.warehouse), Landing(spark, args.landing)
+    DailyStream(warehouse, landing, args.compat, _announce).start(args.interval).awaitTermination()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold revised rows into the folders of the bars and the indicators."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    for table, dates in warehouse.compact(0 if args.all else COMPACTION_SHARE).items():
+        print(f"{table}: rewrote {len(dates)} dates")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,6 +156,7 @@ _ARGUMENTS = {
     "--compat": {"action": "store_true", "help": "keep the conventions of older tables"},
     "--repair": {"action": "store_true", "help": "also repair misprints in all bars by rule"},
     "--restate-later": {"action": "store_true", "help": "leave earlier dates to restate"},
+    "--all": {"action": "store_true", "help": "every revised row, leaving plain Parquet folders"},
     "--interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
     "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
     "--set": {"action": "append", "default": [], "help": "a parameter, as in run_date=2024-12-12"},
@@ -162,7 +176,8 @@ _COMMANDS = {
     "replay": (_replay, ["--warehouse", "--compat"]),
     "review": (_review, ["--warehouse", "--date", "--output"]),
     "report": (_report, ["--warehouse", "--date"]),
-    "watch": (_watch, ["--landing", "--warehouse", "--interval"]),
+    "watch": (_watch, ["--landing", "--warehouse", "--interval", "--compat"]),
+    "compact": (_compact, ["--warehouse", "--all"]),
     "query": (_query, ["name", "--data", "--set", "--output"]),
 }
 

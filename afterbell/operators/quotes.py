@@ -33,6 +33,7 @@ RECENCY = f"struct(received_at, {IS_LISTED}, quote_id)"
 
 # Orders file records of one bar: the listed feed first, then as they landed.
 FILE_ORDER = f"{IS_LISTED} DESC, file_id, record_no"
+FILE_PRECEDENCE = f"struct(NOT {IS_LISTED}, file_id, record_no)"
 
 _OTC_CELLS = list(OTC_FIELDS.values())
 _CONVERTED = ["market", *BARS, "raw_stock_id", "bad_fields", "message"]

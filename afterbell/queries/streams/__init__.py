@@ -4,12 +4,16 @@ Every query returns the table that its job maintains, as it stands after the las
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbell.operators.bars import first_bars
 from afterbell.operators.indicators import INDICATOR_INPUTS
+from afterbell.plans.daily import reported_figures
+from afterbell.plans.maintenance import IMPORTABLE_TABLES
 from afterbell.queries.workspace import new_landing, new_warehouse
-from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS
+from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS, INDICATORS
 from afterbell.sources.export import read_table, read_tables
+from afterbell.streaming.daily import DailyStream
 from afterbell.streaming.indicators import BandAlertStream, LatestIndicatorStream
 from afterbell.streaming.monitoring import CompletenessStream, ErrorBurstStream
 from afterbell.streaming.prices import CorrectionStream, FeedFileStream, QuoteStream
@@ -28,6 +32,16 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read().select(*BARS, "market", "file_id")
 
 
+def stream_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole daily job as files land; returns its indicators with their reports' figures."""
+    warehouse, landing = new_warehouse(spark, data_dir, *IMPORTABLE_TABLES), new_landing(spark)
+    job = DailyStream(warehouse, landing)
+    replay_files(landing, read_table(spark, data_dir, "feed_files"), job.start)
+    # There is one row of figures per date.
+    reported = job.table.read().join(F.broadcast(reported_figures(warehouse)), "trade_date", "left")
+    return reported.select(*INDICATORS, "reported_bars", "reported_missing")
+
+
 def stream_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a price table current from both quote streams, the latest delivery winning."""
     job = QuoteStream(new_warehouse(spark, data_dir, "securities"))

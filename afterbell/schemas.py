@@ -83,6 +83,9 @@ FEED_FILES = {
     "body": "string",
 }
 
+# The record of a landed file that a bar came from.
+FILE_ORIGIN = {"market": "string", "file_id": "bigint", "record_no": "int"}
+
 # The cells of a listed quote, in the order of the CSV file.
 LISTED_NUMBERS = ["volume", "amount", *PRICES, "spread", "trade_count"]
 LISTED_CELLS = ["stock_id", "stock_name", *LISTED_NUMBERS]

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.calendar import date_rows, distinct_dates
-from afterbell.functions.sql import date_literal, summarize
+from afterbell.functions.calendar import distinct_dates
+from afterbell.functions.sql import summarize
 from afterbell.operators.bars import dedupe_bars, earlier_than_stored, first_bars
 from afterbell.operators.corrections import overridden_bars
 from afterbell.operators.quotes import (
@@ -17,40 +17,27 @@ from afterbell.operators.quotes import (
     latest_quoted_bars,
 )
 from afterbell.plans.loading import ingest_files, log_rejects
-from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS, KEYED, typed
+from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS, FILE_ORIGIN, KEYED, typed
 from afterbell.session import cached, run_together
 from afterbell.sources.landing import Landing
 from afterbell.sources.warehouse import Warehouse
+from afterbell.streaming.files import LandingStream
 from afterbell.streaming.runner import start_batches
 
 
-class FeedFileStream:
+class FeedFileStream(LandingStream):
     """Loads both markets' files as they land, reporting bad files and logging bad records.
 
     A stored bar remembers its file and record, so that an earlier file still wins when it is late.
+    Its table holds the files' own bars, uncorrected; ``DailyStream`` fills the price table instead.
     """
 
     def __init__(self, warehouse: Warehouse, landing: Landing):
-        origin = {"market": "string", "file_id": "bigint", "record_no": "int"}
-        self.table = warehouse.dated_table("filed_bars", BARS | origin)
-        listed = {"feed_date": "date", "changed_at": "bigint"}
-        self._listed_folders = warehouse.table("listed_folders", listed, ["feed_date"])
-        self._warehouse = warehouse
-        self._landing = landing
-
-    def start(
-        self, interval: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        """Start or resume watching the landing folder."""
-        files = self._landing.read_stream(files_per_batch)
-        return start_batches(self._warehouse, "feed_files", files, self.process, interval)
-
-    def process(self, files: DataFrame, batch_id: int) -> None:
-        """Load one batch of files.
+        super().__init__(warehouse, landing, "feed_files")
+        self.table = warehouse.dated_table("filed_bars", BARS | FILE_ORIGIN)
 
-        Spark's reader passes over files of zero bytes. They are looked for in the batch's own
-        folders and in those that have changed since they were last listed.
-        """
+    def load(self, files: DataFrame, feed_dates: set[date]) -> None:
+        """Merge the bars of one batch into those stored."""
 
         def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return dedupe_bars(stored.unionByName(incoming.select(*stored.columns)), FILE_ORDER)
@@ -58,16 +45,7 @@ class FeedFileStream:
         def store(bars: DataFrame, trade_dates: list[date]) -> None:
             self.table.merge(bars, earliest, trade_dates)
 
-        folders, listed = self._landing.folders(), dict(self._listed_folders.read().collect())
-        changed = {day for day, changed_at in folders.items() if listed.get(day) != changed_at}
-        dates = {*changed, *distinct_dates(files, "feed_date")}
-        with_empty = files.unionByName(self._landing.empty_files(dates))
-        ingest_files(self._warehouse, with_empty, store, dates)
-        if changed:
-            times = ", ".join(f"{date_literal(day)}, {folders[day]}L" for day in folders)
-            days = date_rows(self._warehouse.spark, list(folders), "feed_date")
-            listing = days.selectExpr("*", f"map({times})[feed_date] AS changed_at")
-            self._listed_folders.replace(listing)
+        ingest_files(self._warehouse, files, store, feed_dates)
 
 
 class QuoteStream:

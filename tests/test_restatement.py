@@ -1,6 +1,7 @@
 """Stored indicators stay true as bars change, and rows that cannot be stored are logged."""
 
 import math
+import re
 import shutil
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ import pytest
 
 from afterbell.cli import main
 from afterbell.operators.indicators import indicator_rows
+from afterbell.operators.securities import scan_filter
 from afterbell.plans import daily, maintenance
 from afterbell.plans.indicators import backfill_indicators, refused_indicator_rows
 from afterbell.queries.daily import self_correcting_daily_run
@@ -24,6 +26,7 @@ from tests.builders import (
     data_files,
     frame,
     numbered,
+    rows_in,
     security,
     values,
     weekdays,
@@ -107,12 +110,64 @@ def test_a_stop_after_the_bars_changed_loses_no_repair(filled, monkeypatch):
     maintenance.apply_corrections(filled)
     before = data_files(filled.indicators.path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(DatedTable, "replace_dates", lambda *_: 1 / 0)
+        patch.setattr(DatedTable, "append", lambda *_: 1 / 0)
         main(["correct", "--warehouse", filled.root])
     main(["correct", "--warehouse", filled.root])
     assert_equals_a_backfill(filled)
-    rewritten = {path.parent.name for path in before - data_files(filled.indicators.path)}
-    assert rewritten == {f"day={oldest}", f"day={oldest + timedelta(420)}"}
+    after = data_files(filled.indicators.path)
+    assert before < after
+    assert rows_in(after - before, *BAR_KEY) == [("old", oldest), ("old", oldest + timedelta(420))]
+
+
+def test_a_run_writes_only_the_new_date_and_the_rows_of_changed_stocks(spark, landing, tmp_path):
+    codes = [f"{number:04}" for number in range(40)]
+    bars = numbered("bar_id", [bar(code, day, 100.0) for code in codes for day in DAYS])
+    export = write_export(tmp_path, price_bars=bars, securities=list(map(security, codes)))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    main(["init", "--data", export, "--warehouse", warehouse.root])
+    main(["backfill", "--warehouse", warehouse.root])
+    late = correction("0007", DAYS[5], close_price=150.0), correction("0008", DAYS[0], amount=1.0)
+    issue(warehouse, *late)
+    land(landing, csv_file(MONDAY, *map(csv_line, codes)))
+    before = data_files(warehouse.bars.path) | data_files(warehouse.indicators.path)
+
+    daily.run_daily(spark, landing.path, warehouse.root)
+
+    assert before <= data_files(warehouse.root)
+    new_date = [(code, MONDAY) for code in codes]
+    assert rows_in(data_files(warehouse.bars.path) - before, *BAR_KEY) == sorted(
+        [*new_date, ("0007", DAYS[5]), ("0008", DAYS[0])]
+    )
+    assert rows_in(data_files(warehouse.indicators.path) - before, *BAR_KEY) == sorted(
+        [*new_date, *(("0007", day) for day in DAYS[5:])]
+    )
+    assert_equals_a_backfill(warehouse)
+
+
+def test_a_restatement_of_few_stocks_pushes_their_codes_into_the_scan(spark, filled, capsys):
+    bars = filled.bars.read()
+    bars.where(scan_filter(bars.where("stock_id != 'old'"))).explain("formatted")
+    assert re.search(r"PushedFilters: \[In\(stock_id, \[0050,1101\]", capsys.readouterr().out)
+    assert bars.where(scan_filter(bars, most_stocks=2)).count() == bars.count()
+
+
+def test_compacting_all_leaves_plain_parquet_with_the_same_rows(spark, filled):
+    issue(filled, correction("0050", DAYS[-2], close_price=150.0))
+    main(["correct", "--warehouse", filled.root])
+    main(["compact", "--all", "--warehouse", filled.root])
+    for table in (filled.bars, filled.indicators):
+        assert not data_files(table.deltas.path)
+        assert_same_rows(spark.read.parquet(table.path).drop("day"), table.read())
+    assert_equals_a_backfill(filled)
+
+
+def test_a_row_that_turns_unstorable_is_deleted_and_its_report_renewed(filled):
+    daily.write_reports(filled, [RUN_DATE])
+    issue(filled, *(correction("0050", day, close_price=1.7e308) for day in DAYS[-3:-1]))
+    main(["correct", "--warehouse", filled.root])
+    assert values(filled.indicators.read_dates([RUN_DATE]), "stock_id") == ["1101", "old"]
+    assert "indicators misses 0050,new" in values(filled.report_lines.read(), "line")
+    assert filled.report_lines.dates() == [RUN_DATE] and filled.stale_reports.read().isEmpty()
 
 
 def test_restating_adds_and_drops_rows_and_then_has_nothing_to_do(filled):
@@ -131,6 +186,7 @@ def test_the_job_replays_its_own_rejects_with_empty_cells(spark, filled, landing
     main(["replay", "--warehouse", filled.root])
     recovered = filled.bars.read_dates([MONDAY]).where("stock_id = '0050'")
     assert values(recovered, "volume", "spread", "trade_count") == [(1000, 0, 0)]
+    assert "bars has 2" in values(filled.report_lines.read(), "line")
     assert_equals_a_backfill(filled)
 
 
