@@ -5,34 +5,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.calendar import days_from_to, distinct_dates
 from afterbell.functions.indicators import bollinger
-from afterbell.functions.sql import date_literal, summarize, with_columns
-from afterbell.functions.windows import following
+from afterbell.functions.sql import date_among, date_literal, summarize, with_columns
+from afterbell.functions.windows import following, whole_history
 from afterbell.operators.bars import earlier_than_stored, first_bars, lookback_start
 from afterbell.operators.indicators import INDICATOR_INPUTS, last_indicator_rows, with_indicators
 from afterbell.operators.quotes import normalize_listed
 from afterbell.operators.securities import keep_listed
 from afterbell.operators.signals import outside_bands
 from afterbell.operators.skew import salted_join
-from afterbell.schemas import BAR_KEY, INDICATORS, KEYED, typed
+from afterbell.schemas import BAR_KEY, INDICATORS, KEYED, LOOKBACK_DAYS, typed
 from afterbell.session import cached, run_together
 from afterbell.sources.tables import STOCK_BUCKETS
 from afterbell.sources.warehouse import Warehouse
 from afterbell.streaming.runner import start_batches
 
 
+def _bars_that_count(rows: DataFrame) -> DataFrame:
+    """The first row per stock and date, within the look-back of the stock's latest among them."""
+    bars = first_bars(rows, "bar_id", *INDICATOR_INPUTS)
+    aged = with_columns(bars, age=f"datediff({whole_history('max(trade_date)')}, trade_date)")
+    return aged.where(f"age <= {LOOKBACK_DAYS}").drop("age")
+
+
 class LatestIndicatorStream:
     """Keeps the indicator row of each listed stock's own latest date.
 
     A batch is reduced to one bar per listed stock and date, and those that count, by having the
     lowest ``bar_id`` so far, are appended to a history. Its stocks are then recomputed from their
     look-back. Both tables are in ``buckets`` by stock, and a batch touches only its own.
+
+    A stock's latest date never goes back, so a bar that has left its look-back never counts again.
+    A bucket is rewritten without such bars after ``most_appends`` batches, which bounds both the
+    history and its number of files.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int = STOCK_BUCKETS):
+    def __init__(self, warehouse: Warehouse, buckets: int = STOCK_BUCKETS, most_appends: int = 16):
         inputs = {**KEYED, "bar_id": "bigint", **typed("double", *INDICATOR_INPUTS)}
         self.table = warehouse.stock_table("latest_indicators", INDICATORS, ["stock_id"], buckets)
         self.history = warehouse.stock_table("indicator_inputs", inputs, ["bar_id"], buckets)
-        self._warehouse = warehouse
+        self._warehouse, self._most_appends = warehouse, most_appends
 
     def start(self, stored: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume reading a stream of stored rows."""
@@ -41,13 +52,18 @@ class LatestIndicatorStream:
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows and update its stocks."""
-        reduced = first_bars(rows, "bar_id", *INDICATOR_INPUTS)
-        with cached(keep_listed(reduced, self._warehouse.securities.read())) as batch:
+        spark, securities = self._warehouse.spark, self._warehouse.securities.read()
+        self.history.finish_swap()
+        with cached(keep_listed(_bars_that_count(rows), securities)) as batch:
             touched = summarize(batch, ["stock_id"], trade_date="max(trade_date)")
             if not (latest_dates := distinct_dates(touched)):
                 return
-            buckets = self.history.buckets_of(batch)
-            self.history.append(earlier_than_stored(batch, self.history.read_buckets(buckets)))
+            dates, buckets = run_together(
+                spark, lambda: distinct_dates(batch), lambda: self.history.buckets_of(batch)
+            )
+            rivals = self.history.read_buckets(buckets).where(date_among("trade_date", dates))
+            self.history.append(earlier_than_stored(batch, rivals))
+            self.history.compact(buckets, _bars_that_count, self._most_appends)
             since = date_literal(lookback_start(latest_dates[0]))
             history = self.history.read_buckets(buckets).where(f"trade_date >= {since}")
             concerned = history.join(touched, "stock_id", "left_semi")

@@ -1,15 +1,18 @@
 """Streams through failures and late rows. ``test_statements`` covers their ordinary results."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from afterbell.operators.bars import lookback_start
+from afterbell.operators.indicators import last_indicator_rows
 from afterbell.queries import streams
 from afterbell.queries.statements import statement
 from afterbell.schemas import CORRECTIONS, ERROR_LOG, FEED_FILES, SECURITIES, STORED_BARS, ddl
 from afterbell.sources.export import read_table
-from afterbell.streaming import indicators, monitoring, prices, runner
+from afterbell.streaming import files, indicators, monitoring, prices, runner
 from tests.builders import (
     RUN_DATE,
     at,
@@ -21,6 +24,7 @@ from tests.builders import (
     feed_file,
     frame,
     numbered,
+    rows_in,
     security,
     values,
     weekdays,
@@ -32,6 +36,8 @@ STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 # The statements that count the rejects which a stream must log.
 REJECTS = {
     "stream_feed_files": f"SELECT * FROM ({statement('converted_records')}) WHERE rejected",
+    "stream_daily_run": f"""SELECT * FROM ({statement('converted_records')})
+        WHERE rejected AND feed_date IN ({statement('dates_to_run')})""",
     "stream_quote_upsert": statement("quarantine_rejects"),
 }
 
@@ -54,7 +60,7 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, odd_dir, monk
             return runner.start_batches(warehouse, progress, stream, handle, *options)
         return query
 
-    for module in (indicators, monitoring, prices):
+    for module in (files, indicators, monitoring, prices):
         monkeypatch.setattr(module, "start_batches", start_with_crash)
     assert_same_rows(getattr(streams, name)(spark, odd_dir), run_sql(statement(name), odd_dir))
     (warehouse,) = crashed_in
@@ -91,11 +97,11 @@ def test_the_file_stream_lists_only_changed_folders_and_skips_foreign_ones(
     monkeypatch.setattr(landing, "empty_files", note_and_list)
     job = prices.FeedFileStream(warehouse, landing)
     first = [csv_file(day, csv_line("0050")) for day in days]
-    files = numbered("file_id", [*first, feed_file("OTC", days[0], ""), csv_file(days[2])])
+    landed = numbered("file_id", [*first, feed_file("OTC", days[0], ""), csv_file(days[2])])
     foreign = Path(landing.path, f"feed_date={RUN_DATE} copy", "1.csv")
     foreign.parent.mkdir(parents=True)
     foreign.write_text(csv_file(RUN_DATE, csv_line("stray"))["body"])
-    for arrival in (files[:3], files[3:]):
+    for arrival in (landed[:3], landed[3:]):
         landing.land(frame(spark, FEED_FILES, arrival))
         job.start().awaitTermination()
     assert listed == [set(days), {days[0], days[2]}]
@@ -130,6 +136,22 @@ def test_the_indicator_stream_keeps_what_counts_and_one_row_touches_one_bucket(s
     assert values(moved, "stock_id", "price_ma5") == [("7", 110)]
 
 
+def test_a_one_day_batch_of_all_stocks_reads_only_the_look_back(spark, warehouse):
+    codes, days = list("abcdef"), weekdays(700)
+    bars = numbered("bar_id", [bar(c, day, 99.0 + day.day) for day in days for c in codes])
+    warehouse.securities.replace(frame(spark, SECURITIES, list(map(security, codes))))
+    job = indicators.LatestIndicatorStream(warehouse, buckets=2, most_appends=2)
+    job.process(frame(spark, STORED_BARS, bars[: -4 * len(codes)]), 0)
+    for batch_id, day in enumerate(days[-4:], 1):
+        todays = [each for each in bars if each["trade_date"] == day]
+        job.process(frame(spark, STORED_BARS, todays), batch_id)
+        history = data_files(job.history.path)
+        assert len(history) <= 2 * 2
+        assert min(rows_in(history, "trade_date"))[0] >= lookback_start(day) - timedelta(1)
+    assert min(rows_in(history, "trade_date"))[0] == lookback_start(RUN_DATE)
+    assert_same_rows(job.table.read(), last_indicator_rows(frame(spark, STORED_BARS, bars)))
+
+
 def test_the_correction_stream_keeps_what_counts_and_one_row_touches_one_date(spark, warehouse):
     job, columns = prices.CorrectionStream(warehouse), STORED_BARS | CORRECTIONS
     fixes = numbered("correction_id", [correction("1", day, volume=5.0) for day in weekdays(5)])
