@@ -71,6 +71,11 @@ class TradingCalendar:
         dates = days_from_to(first, last)
         return f"IF({first} <= {last}, filter({dates}, day -> {self.is_open('day')}), array())"
 
+    def days_spanned(self, rows: DataFrame) -> DataFrame:
+        """A row for every trading day from the rows' earliest ``trade_date`` to their latest."""
+        span = rows.selectExpr("min(trade_date) AS earliest", "max(trade_date) AS latest")
+        return span.selectExpr(f"explode({self.open_days('earliest', 'latest')}) AS trade_date")
+
     def open_days_between(self, earlier: str, later: str) -> str:
         """The trading days strictly between two dates."""
         return self.open_days(f"date_add({earlier}, 1)", f"date_sub({later}, 1)")

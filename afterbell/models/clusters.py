@@ -1,4 +1,4 @@
-"""Kinds of stocks and kinds of market days, found with k-means."""
+"""Kinds of stocks, found with k-means."""
 
 from functools import partial
 
@@ -6,14 +6,9 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from afterbell.functions.calendar import distinct_dates
-from afterbell.functions.indicators import price_ma, stochastic_kd
-from afterbell.functions.sql import date_among, exceeds, summarize, with_columns
+from afterbell.functions.sql import summarize, with_columns
 from afterbell.models.linear import with_feature_vector
-from afterbell.operators.audits import stale_snapshot_days
-from afterbell.operators.bars import MISPRINT_RETURN, plausible_returns, with_returns
-from afterbell.operators.indicators import with_indicators
-from afterbell.operators.securities import keep_listed
+from afterbell.operators.bars import plausible_returns
 from afterbell.session import cached, run_together
 from afterbell.sources.scratch import materialize
 
@@ -22,17 +17,6 @@ _SEEDS = (1, 2, 3)
 
 # How much each standardized measure counts. Clusters are numbered along the first one.
 _STOCK_WEIGHTS = {"volatility": 1.0, "mean_return": 1.0, "liquidity": 1.0}
-_REGIME_WEIGHTS = {
-    "volatility": 1.0,
-    "market_swing": 1.0,
-    "one_sidedness": 1.0,
-    "above_ma20_share": 0.5,
-    "mean_slow_k": 0.5,
-}
-
-# How far stocks moved on a day, and on the days before it.
-_AGITATION = ("agitation", "earlier_agitation")
-_AGITATION_SPREAD = " * ".join(f"var_pop({name})" for name in _AGITATION)
 
 
 def _standardized(rows: DataFrame, weights: dict[str, float]) -> list[str]:
@@ -78,52 +62,3 @@ def cluster_stocks(priced: DataFrame, clusters: int = 4, min_returns: int = 60)
     )
     stocks = materialize(behaviour.where(f"returns >= {min_returns}").drop("returns"), "behaviour")
     return with_columns(stocks, cluster_no=_cluster_no(stocks, _STOCK_WEIGHTS, clusters))
-
-
-def _market_days(priced: DataFrame, securities: DataFrame, smoothing_days: int) -> DataFrame:
-    """One row per date on which a listed stock traded, with the measures of ``_REGIME_WEIGHTS``."""
-    lines = with_indicators(keep_listed(priced, securities), price_ma([20]), stochastic_kd())
-    move = f"IF(abs(daily_return) <= {MISPRINT_RETURN}, daily_return, NULL)"
-    daily = summarize(
-        with_columns(with_returns(lines), move=move),
-        ["trade_date"],
-        stocks="count(*)",
-        mean_return="avg(move)",
-        mean_square="avg(move * move)",
-        net_advances="avg(signum(move))",
-        above_ma20_share=f"avg(double({exceeds('close_price', 'price_ma20')}))",
-        mean_slow_k="avg(IF(slow_k BETWEEN 0 AND 100, slow_k, NULL))",
-    )
-    recently = f"OVER (ORDER BY trade_date ROWS {smoothing_days - 1} PRECEDING)"
-    before = f"OVER (ORDER BY trade_date ROWS BETWEEN {smoothing_days} PRECEDING AND 1 PRECEDING)"
-    return with_columns(
-        daily,
-        agitation="sqrt(mean_square)",
-        earlier_agitation=f"avg(sqrt(mean_square)) {before}",
-        volatility=f"sqrt(avg(mean_square) {recently})",
-        market_swing=f"avg(abs(mean_return)) {recently}",
-        one_sidedness=f"avg(abs(net_advances)) {recently}",
-    ).select("trade_date", "stocks", "mean_return", *_REGIME_WEIGHTS, *_AGITATION)
-
-
-def _has_spells(days: DataFrame) -> bool:
-    """Whether agitated days follow one another, by over three standard errors of chance."""
-    persistence = f"try_divide(covar_pop({', '.join(_AGITATION)}), sqrt({_AGITATION_SPREAD}))"
-    return days.selectExpr(f"({persistence} * sqrt(count(agitation)) > 3) IS TRUE").first()[0]
-
-
-def label_regimes(priced: DataFrame, securities: DataFrame, smoothing_days: int = 10) -> DataFrame:
-    """Label every trading day of the listed market ``calm`` or ``stormy``.
-
-    A day is described by how far stocks and the market moved over the last few days, how one-sided
-    advances and declines were, and where the indicators stand. Of two clusters, the more volatile
-    is stormy. Clusters are learned from the whole history: labels describe, they do not predict.
-
-    K-means splits even an even market in two, so all days are calm unless the gap shows in lasting
-    spells. A holiday that merely repeats the day before is no trading day, and is left out.
-    """
-    stale = distinct_dates(stale_snapshot_days(priced).where("stale"))
-    traded = priced.where(f"NOT {date_among('trade_date', stale)}")
-    days = materialize(_market_days(traded, securities, smoothing_days), "market-days")
-    cluster_no = _cluster_no(days, _REGIME_WEIGHTS, clusters=2) if _has_spells(days) else "0"
-    return with_columns(days, regime=f"IF({cluster_no} = 0, 'calm', 'stormy')").drop(*_AGITATION)

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.models import bad_bars, clusters, comovement, forecasts
-from afterbell.operators.audits import SNAPSHOT_VALUES
+from afterbell.functions.calendar import TradingCalendar
+from afterbell.models import bad_bars, clusters, comovement, forecasts, regimes
 from afterbell.operators.bars import first_bars, priced_bars
 from afterbell.schemas import BAR_VALUES
 from afterbell.sources.export import read_table, read_tables
@@ -69,5 +69,8 @@ def stock_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day labelled calm or stormy, with the measures that decided it."""
-    priced = _priced(spark, data_dir, *SNAPSHOT_VALUES, "spread")
-    return clusters.label_regimes(priced, read_table(spark, data_dir, "securities"))
+    stored, securities, holidays = read_tables(
+        spark, data_dir, "price_bars", "securities", "market_holidays"
+    )
+    days = TradingCalendar.from_table(holidays).days_spanned(stored)
+    return regimes.label_regimes(priced_bars(stored, "high_price", "low_price"), securities, days)

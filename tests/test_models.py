@@ -182,7 +182,10 @@ def regimes_of(spark, folder, swing, stale_day=None):
         closes[:, stale_day] = closes[:, stale_day - 1]
     rows = [bar(str(n), day, close) for n in range(20) for day, close in zip(days, closes[n])]
     master = [security(str(n)) for n in range(20)]
-    export = write_export(folder, price_bars=numbered("bar_id", rows), securities=master)
+    holidays = [{"holiday_date": days[stale_day]}] if stale_day else []
+    export = write_export(
+        folder, price_bars=numbered("bar_id", rows), securities=master, market_holidays=holidays
+    )
     return dict(values(models.market_regimes(spark, export), "trade_date", "regime"))
 
 
@@ -199,11 +202,33 @@ def test_a_market_of_constant_volatility_is_calm_and_its_holiday_has_no_label(sp
     assert labels == dict.fromkeys(days[:100] + days[101:], "calm")
 
 
-def test_every_trading_day_with_a_listed_close_gets_a_regime(spark, data_dir):
-    days = set(run_sql(statement("market_breadth"), data_dir)["trade_date"].to_pylist())
-    snapshots = run_sql(statement("stale_snapshot_days"), data_dir).to_pandas()
-    labelled = values(models.market_regimes(spark, data_dir), "trade_date")
-    assert labelled == sorted(days - set(snapshots.trade_date[snapshots.stale]))
+def test_every_trading_day_gets_a_regime_and_the_figures_of_the_index(spark, data_dir):
+    expected = f"""
+        WITH days AS (
+            SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE
+                AS trade_date
+            FROM price_bars
+        )
+        SELECT trade_date, coalesce(stocks, 0) AS stocks, mean_return
+        FROM days LEFT JOIN ({statement("equal_weight_index")}) USING (trade_date)
+        WHERE isodow(trade_date) < 6
+            AND trade_date NOT IN (SELECT holiday_date FROM market_holidays)
+    """
+    labelled = models.market_regimes(spark, data_dir).where("regime IN ('calm', 'stormy')")
+    assert_same_rows(labelled["trade_date", "stocks", "mean_return"], run_sql(expected, data_dir))
+
+
+def test_the_regimes_of_the_sample_last_and_differ_as_much_as_its_months(spark, sample_dir):
+    rows = models.market_regimes(spark, sample_dir).toArrow().sort_by("trade_date").to_pandas()
+    squares, stormy = rows.mean_return**2, rows.regime == "stormy"
+    months = squares.groupby(pd.to_datetime(rows.trade_date).dt.to_period("M")).transform("mean")
+
+    def contrast(labels):
+        return np.sqrt(squares[labels].mean() / squares[~labels].mean())
+
+    assert contrast(stormy) > 0.95 * contrast(months > squares.mean())
+    assert 0.1 < stormy.mean() < 0.9
+    assert len(rows) > 10 * (stormy != stormy.shift()).sum()
 
 
 def test_the_stormy_days_of_the_sample_are_the_more_volatile(spark, sample_dir):

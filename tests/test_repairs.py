@@ -1,15 +1,17 @@
 """The rule-based correction, on made-up misprints and against corrections that people issued."""
 
+import pandas as pd
 import pytest
 
 from afterbell.operators.corrections import Rule, repair_bars
 from afterbell.plans.maintenance import apply_repair_rules, import_tables
 from afterbell.queries.prices import rule_based_price_correction
 from afterbell.queries.statements import statement
-from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS
+from afterbell.schemas import BAR_KEY, BAR_VALUES, BARS, PRICES
 from tests.builders import RUN_DATE, bar, frame, values
 from tests.comparison import run_sql
 
+SIX_VALUES = ["volume", "amount", *PRICES]
 LISTED = bar("x", RUN_DATE, 50.5, open_price=50.25, spread=0.25, amount=50437.5)
 OTC = LISTED | {"volume": 1.0, "spread": None, "direction": "+0.25 "}
 MISPRINTS = [
@@ -71,5 +73,39 @@ def test_the_rules_anticipate_most_issued_corrections(spark, sample_dir):
     assert touched[both.corrected].mean() > 0.85
     assert both.corrected[touched].mean() > 0.75
     agreed = both[touched & both.corrected]
-    for name in ("volume", "amount", "open_price", "high_price", "low_price", "close_price"):
+    for name in SIX_VALUES:
         assert ((agreed[name] / agreed[f"{name}_issued"] - 1).abs() < 0.05).mean() > 0.95
+
+
+def problems(bars):
+    prices = bars[PRICES]
+    return pd.concat(
+        [
+            (bars[BAR_VALUES] < 0).any(axis=1),
+            bars.high_price < bars.low_price,
+            ~bars.open_price.between(bars.low_price, bars.high_price),
+            ~bars.close_price.between(bars.low_price, bars.high_price),
+            (bars.volume > 0) & (prices == 0).any(axis=1),
+            (bars.volume == 0) != (bars.amount == 0),
+        ],
+        axis=1,
+        ignore_index=True,
+    )
+
+
+def is_sound(bars):
+    paid = bars.amount / (bars.volume * bars.spread.isna().map({True: 1000, False: 1}))
+    plausible = paid.between(0.9 * bars.low_price, 1.1 * bars.high_price)
+    traded = (bars[SIX_VALUES] > 0).all(axis=1) & plausible & ~problems(bars).any(axis=1)
+    return traded | (bars[SIX_VALUES] == 0).all(axis=1)
+
+
+def test_the_rules_restore_unsound_bars_and_harm_no_other(spark, sample_dir):
+    tables = [run_sql(statement(name), sample_dir) for name in ("first_bars", "correct_bars")]
+    tables.append(rule_based_price_correction(spark, sample_dir).toArrow())
+    stored, issued, repaired = (each.to_pandas().set_index(BAR_KEY).sort_index() for each in tables)
+    assert (repaired[SIX_VALUES] != stored[SIX_VALUES]).any(axis=1)[is_sound(stored)].mean() <= 1e-4
+    assert not (problems(repaired) & ~problems(stored)).any(axis=None)
+    near = (repaired[SIX_VALUES] - issued[SIX_VALUES]).abs() <= 0.03 * issued[SIX_VALUES]
+    restored = (is_sound(repaired) & near.all(axis=1))[is_sound(issued) & ~is_sound(stored)]
+    assert len(restored) >= 10 and restored.mean() >= 0.9
