@@ -38,6 +38,7 @@ from afterbell.functions.sql import (
     date_literal,
     labels_where,
     named,
+    rows_of,
     summarize,
     with_columns,
 )
@@ -297,3 +298,13 @@ def latest_states(*states: DataFrame) -> DataFrame:
     """Of all the given ``RESUMABLE_STATE`` rows, each stock's one that has seen the most bars."""
     rows = reduce(DataFrame.union, (each.select("stock_id", *RESUMABLE_STATE) for each in states))
     return summarize(rows, ["stock_id"], **{n: f"max_by({n}, bars_seen)" for n in RESUMABLE_STATE})
+
+
+def flipped_flags(changes: DataFrame) -> DataFrame:
+    """Each ``flag`` that differs between the ``old`` and the ``new`` form of an indicator row."""
+    pairs = rows_of(
+        {"flag": f"'{flag}'", "old_value": f"old.{flag}", "new_value": f"new.{flag}"}
+        for flag, kind in INDICATORS.items()
+        if kind == "int" and flag not in HOLDINGS
+    )
+    return changes.selectExpr(*BAR_KEY, pairs).where("old_value != new_value")

@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.operators import completeness
 from afterbell.operators.bars import first_bars
-from afterbell.operators.indicators import INDICATOR_INPUTS, changed_inputs, with_changes_in_reach
+from afterbell.operators.indicators import (
+    INDICATOR_INPUTS,
+    changed_inputs,
+    flipped_flags,
+    with_changes_in_reach,
+)
 from afterbell.plans.daily import dates_to_run, run_daily, run_totals
-from afterbell.plans.indicators import backfill_indicators, complete_indicators
+from afterbell.plans.indicators import backfill_indicators, complete_indicators, restate_indicators
 from afterbell.plans.loading import reload_date
-from afterbell.plans.maintenance import IMPORTABLE_TABLES, import_tables
+from afterbell.plans.maintenance import IMPORTABLE_TABLES, apply_corrections, import_tables
 from afterbell.plans.review import review_dates
 from afterbell.queries.workspace import DEFAULT_RUN_DATE, new_landing, new_site, new_warehouse
 from afterbell.schemas import BAR_KEY, INDICATORS, LOOKBACK_DAYS, PRICES
 from afterbell.session import run_together
 from afterbell.sources.export import read_table, read_tables
+from afterbell.sources.landing import Landing
+from afterbell.sources.revisions import COMPACTION_SHARE
+from afterbell.sources.warehouse import Warehouse
 
 _WITHOUT_CORRECTIONS = ["price_bars", "securities", "run_log"]
 
@@ -25,6 +33,27 @@ class _Stopped(Exception):
     """Ends a run on purpose."""
 
 
+def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with all bars and their indicators, whose corrections have only just come in."""
+    warehouse = new_warehouse(spark, data_dir)
+    stored, securities = read_tables(spark, data_dir, "price_bars", "securities")
+    run_together(
+        spark,
+        lambda: import_tables(warehouse, data_dir, *_WITHOUT_CORRECTIONS),
+        lambda: import_tables(warehouse, data_dir, "bar_corrections"),
+        lambda: backfill_indicators(warehouse, first_bars(stored, *INDICATOR_INPUTS), securities),
+    )
+    return warehouse
+
+
+def _filled_site(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Landing]:
+    files = read_table(spark, data_dir, "feed_files")
+    warehouse, landing = run_together(
+        spark, lambda: _filled_warehouse(spark, data_dir), lambda: new_landing(spark, files)
+    )
+    return warehouse, landing
+
+
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed dates still need the daily job, going by the run log."""
     return completeness.pending_dates(*read_tables(spark, data_dir, "feed_files", "run_log"))
@@ -89,13 +118,9 @@ def restate_indicator_table(
 
     Returns that table, and for each row whether it is new, has a changed bar behind it, or neither.
     """
-    stored, files = read_tables(spark, data_dir, "price_bars", "feed_files")
-    starting = first_bars(stored, *INDICATOR_INPUTS)
-    warehouse, landing = new_site(spark, data_dir, files, _WITHOUT_CORRECTIONS)
-    backfill_indicators(warehouse, starting, warehouse.securities.read())
-
+    starting = first_bars(read_table(spark, data_dir, "price_bars"), *INDICATOR_INPUTS)
+    warehouse, landing = _filled_site(spark, data_dir)
     reload_date(warehouse, landing, day)
-    import_tables(warehouse, data_dir, "bar_corrections")
     run_daily(spark, landing.path, warehouse.root, restate=False)
     complete_indicators(warehouse)
 
@@ -108,6 +133,35 @@ def restate_indicator_table(
     return marked.selectExpr(*INDICATORS, f"{action} AS action")
 
 
+def restatement_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a daily run with late corrections writes to the earlier dates of a filled warehouse.
+
+    Per table and date that it touches: the rows stored there, the revised rows that it adds beside
+    them, and whether these are enough for the next compaction to rewrite the date.
+    """
+    warehouse, landing = _filled_site(spark, data_dir)
+    run_daily(spark, landing.path, warehouse.root, compact=False)
+    bars, indicators = (
+        table.backlog().selectExpr(
+            f"'{name}' AS table_name",
+            "folder AS trade_date",
+            "base_rows AS stored_rows",
+            "delta_rows AS revised_rows",
+            f"delta_rows >= {COMPACTION_SHARE} * base_rows AS compaction_due",
+        )
+        for name, table in (("bars", warehouse.bars), ("indicators", warehouse.indicators))
+    )
+    return bars.union(indicators)
+
+
+def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KD, MACD, momentum and RSI flags that late corrections turn the other way."""
+    warehouse = _filled_warehouse(spark, data_dir)
+    apply_corrections(warehouse)
+    restate_indicators(warehouse)
+    return flipped_flags(warehouse.indicators.changes())
+
+
 def rerun_logged_date(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
