@@ -34,3 +34,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder, and release the shuffle files that they came from.
+
+    Spark would keep those until its next garbage collection, beside the files of later shuffles.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    saved = rows.checkpoint()
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return saved
