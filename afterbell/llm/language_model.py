@@ -2,63 +2,87 @@
 
 Tokens are lower-cased words and one end mark per text, told apart by their 64-bit hashes. Their
 exact counts live in a Spark table. The most frequent ones, which are also the only hot keys, are
-broadcast; all others are looked up by a join. See ``maxent`` for the model and its updates.
+broadcast; all others are looked up by a join.
+
+The weights grow with the corpus, so they live in a Spark table too, in shards of at most 64 MB.
+They do not travel to the texts. Packets of token records travel to them, once to train and once to
+score, and a task holds one shard at a time. See ``token_records`` for which record goes where, and
+``maxent`` for the model and its updates.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
-from afterbell.llm.arrays import bounds_of
-from afterbell.llm.batches import annotate, lists, map_batches, share, text_slices
+from afterbell.llm.arrays import bounds_of, owners_of
+from afterbell.llm.batches import lists, map_batches, share, text_slices
 from afterbell.llm.columns import utf8
-from afterbell.llm.maxent import BRANCHES, Gradient, MaxentModel
-from afterbell.llm.words import Vocabulary, lowered_words
-from afterbell.sources.scratch import materialize
+from afterbell.llm.maxent import BRANCHES, REACH, SPREAD, ClassTree, MaxentShard
+from afterbell.llm.token_records import CODES, Lexicon, by_group, pack, runs_of, tokens_of, unpack
+from afterbell.session import shuffle_partitions
+from afterbell.sources.scratch import materialize, settle
 
-_END_TOKEN = 0
 _TOKENS_PER_COUNT = 1 << 22
-_BLOCK_ROWS = 1 << 11
-_ROWS_PER_FETCH = 1 << 18
-# A touched row of a gradient as it is sent, with its place in its block.
-_SENT_ROW = np.dtype([("place", "<u2"), ("slopes", "<f4", BRANCHES), ("uses", "<f4")])
+# The texts of about this many tokens form a block, which sends one packet to each shard.
+_BLOCK_TOKENS = 1 << 20
+# A shard is stored in half precision, in table rows of this many rows of weights.
+_STORED, _STORED_ROWS = np.dtype("<f2"), 1 << 12
+# A shard that would score more text than this is copied to further tasks.
+_BYTES_PER_COPY = 1 << 28
 
 # The weights grow in proportion to the tokens, so that a larger corpus does not crowd them more. A
 # small corpus repeats few of its contexts, and gets more rows, by the square root of its tokens.
-_TOKENS_PER_ROW = 32
-_ROWS_PER_ROOT = 256
+_TOKENS_PER_ROW = 16
+_ROWS_PER_ROOT = 512
 _LEAST_ROWS = 1 << 17
+_LEAST_SHARD_BITS, _MOST_SHARD_BITS = 16, 20
+
+# What a scoring task is sent, in this order. A block's directory has its texts' figures so far.
+_WEIGHTS, _RECORDS, _DIRECTORY = range(3)
+_FIGURES = "n_tokens long, n_known long, base_score double, score double, tail array<long>"
+
+
+def weight_rows_for(tokens: int) -> int:
+    """The number of weight rows for that many training tokens."""
+    return max(_LEAST_ROWS, _ROWS_PER_ROOT * math.isqrt(tokens), -(-tokens // _TOKENS_PER_ROW))
+
+
+def shard_bits_for(rows: int) -> int:
+    """The base-2 logarithm of a shard's rows. Shards grow with their number until they are full."""
+    return min(max(rows.bit_length() // 2 + 5, _LEAST_SHARD_BITS), _MOST_SHARD_BITS)
 
 
-def hash_bits_for(tokens: int) -> int:
-    """The base-2 logarithm of the number of weight rows for that many training tokens."""
-    rows = max(_LEAST_ROWS, _ROWS_PER_ROOT * math.isqrt(tokens), -(-tokens // _TOKENS_PER_ROW))
-    return (rows - 1).bit_length()
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows one at a time, so that only one packet of a batch is copied at once."""
+    for batch in batches:
+        yield from (tuple(cell.as_py() for cell in row) for row in zip(*batch.columns))
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, end to end, and how many each text has."""
-    words = lowered_words(texts)
-    tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN)
-    return tokens, words.counts() + 1
+def _token_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
+    """Blocks of whole texts, as each slice's tokens, their number per text, and other columns."""
+    block, filled = [], 0
+    for texts, *others in text_slices(batches):
+        block.append((*tokens_of(texts), *others))
+        if (filled := filled + len(block[-1][0])) >= size:
+            yield block
+            block, filled = [], 0
+    if block:
+        yield block
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    pending, size = [np.empty(0, np.int64)], 0
-    for (texts,) in text_slices(batches):
-        if size >= _TOKENS_PER_COUNT:
-            yield np.unique(np.concatenate(pending), return_counts=True)
-            pending, size = [], 0
-        pending.append(_tokens(texts)[0])
-        size += len(pending[-1])
-    yield np.unique(np.concatenate(pending), return_counts=True)
+    for block in _token_blocks(batches, _TOKENS_PER_COUNT):
+        yield np.unique(np.concatenate([tokens for tokens, _ in block]), return_counts=True)
 
 
 def _largest_tail_count(counts: DataFrame, head_size: int) -> int:
@@ -83,102 +107,178 @@ def _rare_masses(
     return totals
 
 
-class _SharedModel:
-    """A broadcast model. Its weights travel as a plain array, which is pickled without a copy."""
-
-    def __init__(self, spark: SparkSession, model: MaxentModel):
-        self._classes = share(spark, model.with_weights(None))
-        self._weights = spark.sparkContext.broadcast(model.weights)
-
-    @property
-    def value(self) -> MaxentModel:
-        return self._classes.value.with_weights(self._weights.value)
-
-    def destroy(self) -> None:
-        self._classes.destroy()
-        self._weights.destroy()
-
-
-def _touched_rows(slopes: np.ndarray, uses: np.ndarray) -> bytes:
-    """The rows of one block of a gradient that were used at all."""
-    places = np.flatnonzero(uses)
-    sent = np.empty(len(places), _SENT_ROW)
-    sent["place"], sent["slopes"], sent["uses"] = places, slopes.take(places, axis=0), uses[places]
-    return sent.tobytes()
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    totals = defaultdict(lambda: Gradient(np.zeros((_BLOCK_ROWS, BRANCHES)), np.zeros(_BLOCK_ROWS)))
-    for batch in batches:
-        for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-            sent = np.frombuffer(rows.as_buffer(), _SENT_ROW)
-            totals[block].slopes[sent["place"]] += sent["slopes"]
-            totals[block].uses[sent["place"]] += sent["uses"]
-    for block, total in totals.items():
-        yield [block], [_touched_rows(*total)]
-
-
-def _take_step(texts: DataFrame, model: MaxentModel) -> None:
-    """Each task sums its own gradient, and the rows that it touched are added up in a shuffle."""
-    shared = _SharedModel(texts.sparkSession, model)
-
-    def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        current = shared.value
-        gradient = current.zero_gradient()
-        for (each,) in text_slices(batches):
-            current.add_gradient(gradient, *_tokens(each))
-        for block in range(len(gradient.uses) // _BLOCK_ROWS):
-            part = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
-            if rows := _touched_rows(gradient.slopes[part], gradient.uses[part]):
-                yield [block], [rows]
-
-    def unpacked(block: int, rows: bytes) -> tuple[np.ndarray, Gradient]:
-        sent = np.frombuffer(rows, _SENT_ROW)
-        places = block * _BLOCK_ROWS + sent["place"].astype(np.int64)
-        return places, Gradient(sent["slopes"], sent["uses"])
-
-    schema = "block int, rows binary"
-    partial = map_batches(texts, schema, task_gradient).repartition("block")
-    fetches = -(-len(model.weights) // _ROWS_PER_FETCH)
-    totals = map_batches(partial, schema, _add_blocks).repartition(fetches).rdd
-    model.update_rows(unpacked(*each) for each in totals.toLocalIterator(prefetchPartitions=True))
-    # Spark would keep every step's shuffle files until its next garbage collection.
-    totals.cleanShuffleDependencies(blocking=True)
-    shared.destroy()
+def _training_packets(
+    shared: Broadcast, steps: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """Per block, shard and step, the distinct records with their counts."""
+    lexicon = shared.value
+
+    def keyed(tokens: np.ndarray, counts: np.ndarray, text_steps: pa.Array) -> tuple:
+        records, _ = lexicon.records(tokens, counts)
+        groups = lexicon.shards_of(records) * steps + np.repeat(text_steps.to_numpy(), counts)
+        # In this order equal records meet, and those after one word compress best.
+        rest = ((records[0] * SPREAD + records[2]) * SPREAD + records[3]) * SPREAD >> 50
+        return records, (groups.view(np.uint64) * CODES + records[1]) << 14 | rest
+
+    for block in _token_blocks(batches, _BLOCK_TOKENS):
+        records, keys = map(np.hstack, zip(*(keyed(*each) for each in block)))
+        order = np.argsort(keys)
+        records, groups = records.take(order, axis=1), (keys[order] >> 14) // CODES
+        firsts = runs_of(groups, *records)
+        copies = np.diff(firsts, append=len(groups)).astype(np.uint32)
+        counted = by_group(groups[firsts], np.vstack([records.take(firsts, axis=1), copies]))
+        yield tuple(zip(*((*divmod(n, steps), each.shape[1], pack(each)) for n, each in counted)))
+
+
+def _train_shards(
+    shared: Broadcast, bits: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """The weights of each shard, from its packets in the order of their steps."""
+
+    def unpacked(packets: Iterable[tuple], loads: list[int]) -> Iterator[tuple]:
+        for *_, size, packed in packets:
+            counted = unpack(packed, REACH + 2, size)
+            loads.append(int(counted[-1].sum()))
+            yield counted[:-1], counted[-1]
+
+    for number, own in groupby(_rows(batches), itemgetter(0)):
+        shard, loads = MaxentShard(shared.value, np.zeros((1 << bits, BRANCHES), _STORED)), []
+        for _, packets in groupby(own, itemgetter(1)):
+            shard.take_step(unpacked(packets, loads))
+        for first in range(0, len(shard.weights), _STORED_ROWS):
+            stored = shard.weights[first : first + _STORED_ROWS].astype(_STORED).tobytes()
+            yield [number], [sum(loads)], [first], [stored]
+
+
+def _scoring_packets(
+    shared: Broadcast, log_total: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """Per block, its directory and each shard's records, with the steps from text to text.
+
+    The figures so far are as if no token beyond the head had been seen; ``tail`` lists those.
+    """
+    lexicon, copies = shared.value
+
+    def described(tokens: np.ndarray, counts: np.ndarray, doc_ids: pa.Array) -> tuple:
+        (records, ranks), firsts = lexicon.records(tokens, counts), bounds_of(counts)[:-1]
+        known = np.add.reduceat(ranks >= 0, firsts, dtype=np.int64)
+        masses = np.add.reduceat(lexicon.log10_masses[ranks], firsts)
+        figures = {
+            "doc_id": doc_ids,
+            "n_tokens": counts,
+            "n_known": known,
+            "base_score": masses - counts * log_total,
+            "score": masses - np.add.reduceat(lexicon.log10_leaf_masses[records[0]], firsts),
+            "tail": lists(bounds_of(counts - known), tokens[ranks < 0]),
+        }
+        return records, lexicon.shards_of(records), pa.record_batch(figures)
+
+    numbers = count(TaskContext.get().partitionId() << 32)
+    for number, block in zip(numbers, _token_blocks(batches, _BLOCK_TOKENS)):
+        records, shards, figures = zip(*(described(*each) for each in block))
+        directory, shards = pa.concat_batches(figures), np.concatenate(shards)
+        order = np.argsort(shards.astype(np.min_scalar_type(lexicon.shards)), kind="stable")
+        texts = owners_of(directory["n_tokens"].to_numpy()).astype(np.uint32)
+        in_order = np.vstack([np.hstack(records), texts]).take(order, axis=1)
+        rows = [(-1, number, _DIRECTORY, number, 0, _serialized(directory))]
+        for shard, own in by_group(shards[order], in_order):
+            own[-1, 1:] = np.diff(own[-1])
+            copy = sum(divmod(number, 1 << 32)) % copies.get(shard, 1)
+            rows.append((shard, copy, _RECORDS, number, own.shape[1], pack(own)))
+        yield tuple(zip(*rows))
+
+
+def _serialized(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _score_shards(
+    shared: Broadcast, bits: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """For each packet, the sum of its log probabilities by text. Directories pass through."""
+    for _, own in groupby(_rows(batches), itemgetter(0, 1)):
+        weights = np.zeros((1 << bits, BRANCHES), _STORED)
+        for kind, rows in groupby(own, itemgetter(2)):
+            if kind == _WEIGHTS:
+                weights.ravel()[:] = np.frombuffer(b"".join(row[-1] for row in rows), _STORED)
+            elif kind == _DIRECTORY:
+                yield from (([block], [kind], [size], [data]) for *_, block, size, data in rows)
+            else:
+                yield from _answers(MaxentShard(shared.value, weights), rows)
+
+
+def _answers(shard: MaxentShard, packets: Iterable[tuple]) -> Iterator[tuple]:
+    for *_, block, size, packed in packets:
+        records = unpack(packed, REACH + 2, size)
+        firsts = runs_of(np.cumsum(records[-1]))
+        sums = np.add.reduceat(shard.log10_probabilities(records[:-1]), firsts)
+        answer = np.stack([records[-1, firsts], sums.astype(np.float32).view(np.uint32)])
+        yield [block], [_RECORDS], [len(firsts)], [pack(answer)]
+
+
+def _add_up_block(answers: pa.Table) -> pa.Table:
+    """The block's directory, with the sums of all shards added to its scores."""
+    directory, *others = answers.sort_by([("kind", "descending")]).to_pylist()
+    figures = pa.ipc.open_stream(directory["data"]).read_all()
+    scores = figures["score"].to_numpy().copy()
+    for answer in others:
+        steps, sums = unpack(answer["data"], 2, answer["size"])
+        scores[np.cumsum(steps)] += sums.view(np.float32)
+    return figures.set_column(figures.column_names.index("score"), "score", pa.array(scores))
+
+
+def _to_shards(rows: DataFrame, groups: int, keys: list[str], order: list[str]) -> DataFrame:
+    """Bring each group's rows to one task, in order. They stream through it, and may spill."""
+    tasks = max(groups, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of all training tokens, split into a head and a tail, and the trained weights."""
+    """The counts of all training tokens, split into a head and a tail, and the trained weights.
+
+    The table ``weights`` has each ``shard``'s rows from ``first`` on as ``data``, and its ``load``
+    of training tokens.
+    """
 
     train_tokens: int
     distinct_tokens: int
-    head: Vocabulary
-    head_counts: np.ndarray
+    lexicon: Lexicon
     tail_counts: DataFrame
-    maxent: MaxentModel
+    tree: ClassTree
+    shard_bits: int
+    weights: DataFrame
 
     def _score_without_tail(self, documents: DataFrame) -> DataFrame:
-        """Scores as if no token outside the head had been seen, and those tokens, once per text."""
-        shared = share(documents.sparkSession, (self.head, self.head_counts))
-        shared_model = _SharedModel(documents.sparkSession, self.maxent)
-        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
+        spark, texts = documents.sparkSession, documents.select(utf8().alias("text"), "doc_id")
+        total_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+        per_token = total_bytes / _BYTES_PER_COPY / max(self.train_tokens, 1)
+        copied = self.weights.selectExpr("*", f"1 + floor(load * {per_token!r}D) AS copies")
+        # One number for each shard at most.
+        copies = dict(copied.where("copies > 1 AND first = 0").select("shard", "copies").collect())
+        weights = copied.selectExpr(
+            "shard", "explode(sequence(0, copies - 1))", str(_WEIGHTS), "first", "0", "data"
+        )
 
-        def score(texts: list[bytes]) -> tuple:
-            (head, head_counts), model = shared.value, shared_model.value
-            tokens, counts = _tokens(texts)
-            firsts, numbers = bounds_of(counts)[:-1], head.numbers(tokens)
-            in_head = numbers >= 0
-            log_counts = np.zeros(len(tokens))
-            log_counts[in_head] = np.log10(head_counts[numbers[in_head]] + 1)
-            modelled = model.log10_probabilities(tokens, counts, log_counts)
-            known = np.add.reduceat(in_head, firsts, dtype=np.int64)
-            base = np.add.reduceat(log_counts, firsts) - counts * log_total
-            tail = lists(bounds_of(counts - known), tokens[~in_head])
-            return counts, known, base, np.add.reduceat(modelled, firsts), tail
-
-        schema = "n_tokens long, n_known long, base_score double, score double, tail array<long>"
-        return annotate(documents.select("doc_id", "text"), schema, score, utf8()).drop("text")
+        # In a fixed order, a task that is run again cuts its texts into the very same blocks.
+        in_order = texts.sortWithinPartitions(F.xxhash64("doc_id"), "text")
+        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
+        packets = map_batches(
+            in_order,
+            "shard int, copy long, kind int, place long, size int, data binary",
+            partial(_scoring_packets, share(spark, (self.lexicon, copies)), log_total),
+        )
+        groups = self.lexicon.shards + sum(copies.values()) - len(copies)
+        answers = map_batches(
+            _to_shards(packets.union(weights), groups, ["shard", "copy"], ["kind", "place"]),
+            "block long, kind int, size int, data binary",
+            partial(_score_shards, share(spark, self.tree), self.shard_bits),
+        )
+        schema = f"{texts.select('doc_id').schema.toNullable().toDDL()}, {_FIGURES}"
+        return answers.groupBy("block").applyInArrow(_add_up_block, schema)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document, with its ``doc_id`` and these columns only:
@@ -194,12 +294,12 @@ class LanguageModel:
         numbered = self._score_without_tail(documents).withColumn(
             "row", F.monotonically_increasing_id()
         )
-        partial = materialize(numbered, "scores")
-        tail = partial.select("row", F.explode("tail").alias("token"))
+        partial_scores = materialize(numbered, "scores")
+        tail = partial_scores.select("row", F.explode("tail").alias("token"))
         # Both scores give a token outside the head a share in proportion to its count plus one.
         counted = tail.join(self.tail_counts, "token")
         seen = summarize(counted, ["row"], known="count(*)", gain="sum(log10(n + 1))")
-        scores = partial.join(seen, "row", "left").selectExpr(
+        scores = partial_scores.join(seen, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + coalesce(known, 0) AS n_known",
@@ -213,28 +313,29 @@ def train_language_model(
     documents: DataFrame,
     steps: int = 6,
     shortlist: int = 1 << 14,
-    hash_bits: int | None = None,
+    weight_rows: int | None = None,
     head_size: int = 1 << 18,
     rare_classes: int = 1 << 16,
+    shard_bits: int | None = None,
 ) -> LanguageModel:
-    """Train on every document, in one pass that is cut into ``steps`` synchronous gradient updates.
+    """Train on every document, in one pass that each shard takes as ``steps`` gradient updates.
 
-    Every token is a context of its own. The ``shortlist`` most frequent ones are predicted from
-    their context one by one, and the others through up to ``rare_classes`` hashed classes.
+    A hash of its text assigns a document to a step, so the model does not depend on the order or
+    the partitions of the rows. The ``shortlist`` most frequent tokens are predicted from their
+    context one by one, and the others through up to ``rare_classes`` hashed classes. In contexts,
+    the ``head_size`` most frequent tokens count by rank, and the others by 24 bits of their hash.
 
-    The weights are ``2 ** hash_bits`` rows of 64 bytes, by default as many as ``hash_bits_for``
-    gives for the counted tokens. That has no upper limit, and each worker needs memory for the
-    weights and for a gradient of their size. At most ``head_size`` counts are broadcast with them.
+    There are at least ``weight_rows`` rows of 16 weights, by default as many as ``weight_rows_for``
+    gives for the counted tokens, without an upper limit. A shard has ``2 ** shard_bits`` of them.
 
     Tokens of equal count are ranked by hash. Repeated rows count each time. Without documents,
     every text gets the probability 1, as by the add-one formula.
     """
-    too_few_rows = hash_bits is not None and 1 << hash_bits < _BLOCK_ROWS
-    if steps < 1 or too_few_rows or shortlist > head_size:
-        raise ValueError("steps must be at least 1, hash_bits 11, and head_size the shortlist")
-    texts = documents.select(utf8().alias("text"))
-    partial = map_batches(texts, "token long, n long", _partial_counts)
-    counts = materialize(summarize(partial, ["token"], n="sum(n)"), "token-counts")
+    if steps < 1 or not shortlist <= head_size < CODES:
+        raise ValueError("steps must be at least 1, and head_size from the shortlist to 2 ** 24")
+    spark, texts = documents.sparkSession, documents.select(utf8().alias("text"))
+    partial_counts = map_batches(texts, "token long, n long", _partial_counts)
+    counts = materialize(summarize(partial_counts, ["token"], n="sum(n)"), "token-counts")
     total, distinct = summarize(counts, [], total="coalesce(sum(n), 0)", n="count(*)").first()
     in_head = F.col("n") > _largest_tail_count(counts, head_size)
     by_rank = [("n", "descending"), ("token", "ascending")]
@@ -243,11 +344,20 @@ def train_language_model(
 
     listed, masses = head[:shortlist], head_counts[:shortlist] + 1
     classes = max(1, min(rare_classes, distinct - len(listed)))
-    hash_bits = hash_bits or hash_bits_for(total)
-    model = MaxentModel(listed, masses, _rare_masses(counts, listed, masses, classes), hash_bits)
-    # One task for each core. Further ones would only send the same rows more often.
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
-    for step in range(steps):
-        portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        _take_step(portion, model)
-    return LanguageModel(total, distinct, Vocabulary(head), head_counts, tail, model)
+    leaf_masses = np.concatenate([masses, _rare_masses(counts, listed, masses, classes)])
+    weight_rows = weight_rows or weight_rows_for(total)
+    shard_bits = shard_bits or shard_bits_for(weight_rows)
+    shards, tree = math.ceil(weight_rows / 2**shard_bits), ClassTree(leaf_masses.tolist())
+    lexicon = Lexicon(head, head_counts, leaf_masses, len(listed), shards, total)
+
+    packets = map_batches(
+        texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps))),
+        "shard int, step int, size int, data binary",
+        partial(_training_packets, share(spark, lexicon), steps),
+    )
+    weights = map_batches(
+        _to_shards(packets, shards, ["shard"], ["step"]),
+        "shard int, load long, first long, data binary",
+        partial(_train_shards, share(spark, tree), shard_bits),
+    )
+    return LanguageModel(total, distinct, lexicon, tail, tree, shard_bits, settle(weights))

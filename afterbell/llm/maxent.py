@@ -1,182 +1,161 @@
 """A maximum-entropy model of the next token, with hashed features and a class-factored softmax.
 
 A token's probability is that of its class, times that of its subclass within the class, and so on
-down to the token (Goodman, 2001). Classes are formed by frequency, so the usual token takes a few
+down to its leaf (Goodman, 2001). Classes are formed by frequency, so the usual token takes a few
 small softmaxes, and each of them is normalised exactly. A choice's logits are its unigram log odds
 plus one row of weights per feature; the row is found by hashing the feature's context with the
-class (Mikolov et al., 2011). Contexts are made of the tokens' own hashes, however rare the tokens
-are. With zero weights the model is an add-one unigram model.
+class (Mikolov et al., 2011). With zero weights the model is an add-one unigram model.
+
+Tokens come as ``records``: a matrix with one column per token, which holds the token's leaf and
+then the codes of the three tokens before it, the nearest first.
 """
 
-import copy
 import heapq
 import math
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-from afterbell.llm.arrays import bounds_of, mix, owners_of, ranges
-from afterbell.llm.words import Vocabulary
+from afterbell.llm.arrays import mix, owners_of
 
 BRANCHES = 16
 
 # The distances of the earlier tokens that each feature sees: bigram, trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+REACH = max(map(max, FEATURES))
 
 # The features tell much the same, so each takes a part of a full step. The prior on the weights
 # counts as this many observations.
-_STEP_SIZE = 0.6
-_PRIOR = 3.0
-
-# Even a very long text is worked through in stretches of this many tokens.
-_STRETCH = 1 << 14
-
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_START_MARK = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _class_tree(masses: list[int]) -> tuple[np.ndarray, list[list[int]]]:
-    """A Huffman tree: each class's log odds, and each leaf's steps as class * BRANCHES + branch."""
-    heap = [(mass, leaf, [leaf]) for leaf, mass in enumerate(masses)]
-    heapq.heapify(heap)
-    log_odds, paths = [], [[] for _ in masses]
-    # Only the rarest class may be short of members, so that the root is full.
-    size = min(len(heap), 2 + (len(heap) - 2) % (BRANCHES - 1))
-    while len(heap) > 1 or not log_odds:
-        members = [heapq.heappop(heap) for _ in range(size)]
-        total = sum(mass for mass, _, _ in members)
-        odds = np.full(BRANCHES, -np.inf, np.float32)
-        for branch, (mass, _, leaves) in enumerate(members):
-            odds[branch] = math.log(mass / total)
-            for leaf in leaves:
-                paths[leaf].append(len(log_odds) * BRANCHES + branch)
-        log_odds.append(odds)
-        below = [leaf for _, _, leaves in members for leaf in leaves]
-        heapq.heappush(heap, (total, len(masses) + len(log_odds), below))
-        size = BRANCHES
-    return np.array(log_odds), paths
-
-
-class Gradient(NamedTuple):
-    """For each of some rows of weights, the ``slopes`` of its branches and its ``uses``."""
-
-    slopes: np.ndarray
-    uses: np.ndarray
-
-
-class MaxentModel:
-    """The model of all tokens, given the smoothed counts of a shortlist and of the rare classes.
-
-    A token of the shortlist is a leaf of its own. Any other belongs to the rare class that its hash
-    selects, modulo their number. Methods take the 64-bit hashes of several texts' ``tokens``, end
-    to end, with the ``counts`` of tokens per text.
+STEP_SIZE = 0.6
+PRIOR = 3.0
+
+CODE_BITS = 24
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+# Records are worked through in stretches whose arrays stay in the processor's cache.
+_STRETCH = 1 << 11
+_CACHE_LINE = 64
+
+
+class ClassTree:
+    """A Huffman tree over leaves of the given masses, with each class's unigram ``odds``.
+
+    The way to a leaf is a list of steps, each of them ``class * BRANCHES + branch``.
     """
 
-    def __init__(
-        self, shortlist: np.ndarray, masses: np.ndarray, rare_masses: np.ndarray, hash_bits: int
-    ):
-        self._shortlist, self._rare_classes = Vocabulary(shortlist), len(rare_masses)
-        leaf_masses = np.concatenate([masses, rare_masses])
-        self._log10_leaf_masses = np.log10(leaf_masses)
-        self._log_odds, paths = _class_tree(leaf_masses.tolist())
-        self._depths = np.array([len(path) for path in paths])
-        self._path_starts, self._steps = bounds_of(self._depths), np.concatenate(paths)
-        self._class_hashes = mix(np.arange(1, len(self._log_odds) + 1, dtype=np.uint64))
-        self._hash_bits = hash_bits
-        self.weights = np.zeros((1 << hash_bits, BRANCHES), np.float32)
-        self._uses = np.zeros(1 << hash_bits, np.float32)
-
-    def with_weights(self, weights: np.ndarray | None) -> "MaxentModel":
-        """The same classes with other weights, for scores and gradients but not for updates."""
-        model = copy.copy(self)
-        model.weights, model._uses = weights, None
-        return model
-
-    def _leaves(self, tokens: np.ndarray) -> np.ndarray:
-        numbers = self._shortlist.numbers(tokens)
-        return np.where(numbers < 0, len(self._shortlist) + tokens % self._rare_classes, numbers)
-
-    def _contexts(self, tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        """A hash of each feature's context at each token. Before a text stand start marks."""
-        reach = max(map(max, FEATURES))
-        places = np.arange(len(tokens)) + reach * (owners_of(counts) + 1)
-        padded = np.full(len(tokens) + reach * len(counts), _START_MARK)
-        padded[places] = tokens.view(np.uint64)
-        contexts = []
+    def __init__(self, masses: list[int]):
+        heap = [(mass, leaf, [leaf]) for leaf, mass in enumerate(masses)]
+        heapq.heapify(heap)
+        classes, paths = [], [[] for _ in masses]
+        # Only the rarest class may be short of members, so that the root is full.
+        size = min(len(heap), 2 + (len(heap) - 2) % (BRANCHES - 1))
+        while len(heap) > 1 or not classes:
+            members = [heapq.heappop(heap) for _ in range(size)]
+            total = sum(mass for mass, _, _ in members)
+            odds = np.zeros(BRANCHES, np.float32)
+            for branch, (mass, _, leaves) in enumerate(members):
+                odds[branch] = mass / total
+                for leaf in leaves:
+                    paths[leaf].append(len(classes) * BRANCHES + branch)
+            classes.append(odds)
+            below = [leaf for _, _, leaves in members for leaf in leaves]
+            heapq.heappush(heap, (total, len(masses) + len(classes), below))
+            size = BRANCHES
+        self.odds = np.array(classes)
+        self.class_hashes = mix(np.arange(1, len(classes) + 1, dtype=np.uint64))
+        self.depths = np.array([len(path) for path in paths])
+        self._paths = np.full((len(paths), self.depths.max()), -1, np.int32)
+        self._paths[np.arange(self.depths.max()) < self.depths[:, None]] = np.concatenate(paths)
+
+    def steps(self, leaves: np.ndarray) -> np.ndarray:
+        """The steps to these leaves, end to end."""
+        padded = self._paths.take(leaves, axis=0).ravel()
+        return padded.take(np.flatnonzero(padded >= 0)).astype(np.int64)
+
+
+def _stretches(count: int) -> Iterator[slice]:
+    return (slice(start, start + _STRETCH) for start in range(0, count, _STRETCH))
+
+
+def _aligned_zeros(rows: int) -> np.ndarray:
+    """Rows that each fill one cache line. Numpy's own would straddle two."""
+    space = np.zeros((rows + 1) * BRANCHES, np.float32)
+    return space[-space.ctypes.data % _CACHE_LINE // 4 :][: rows * BRANCHES].reshape(rows, BRANCHES)
+
+
+def _add_rows(totals: np.ndarray, rows: np.ndarray, addends: np.ndarray, marks: np.ndarray) -> None:
+    """``np.add.at(totals, rows, addends)``, several times faster. ``marks`` is working space.
+
+    One gather and one scatter add the last addend of each row. Only the earlier ones of a repeated
+    row are added one by one, and as complex numbers they take half as many additions.
+    """
+    whole_row, places = f"V{totals[0].nbytes}", np.arange(len(rows), dtype=marks.dtype)
+    sums = totals.take(rows, axis=0, mode="clip")
+    sums += addends
+    totals.view(whole_row).put(rows, sums.view(whole_row), mode="clip")
+    marks.put(rows, places, mode="clip")
+    earlier = np.flatnonzero(marks.take(rows, mode="clip") != places)
+    rows, pairs = rows[earlier], addends.take(earlier, axis=0).view(np.complex64)
+    for lane, values in zip(totals.view(np.complex64).T, pairs.T):
+        np.add.at(lane, rows, values)
+
+
+class MaxentShard:
+    """Rows of ``weights``, a power of two of them, that predict the tokens after some contexts."""
+
+    def __init__(self, tree: ClassTree, weights: np.ndarray):
+        self._tree, self._bits = tree, len(weights).bit_length() - 1
+        self.weights = weights.astype(np.float32)
+        self._uses = np.zeros(len(weights), np.float32)
+        # Multiplying these spares an exponential per choice. An update moves a weight by a bounded
+        # amount, so their product cannot overflow.
+        self._factors = np.exp(self.weights, out=_aligned_zeros(len(weights)))
+
+    def _choices(self, records: np.ndarray) -> tuple:
+        """For each choice: its record, the branch taken, all unscaled odds, and the weight rows."""
+        tree, leaves = self._tree, records[0].astype(np.int64)
+        steps, depths = tree.steps(leaves), tree.depths[leaves]
+        classes = steps // BRANCHES
+        class_hashes, odds = tree.class_hashes[classes], tree.odds.take(classes, 0, mode="clip")
+        feature_rows, factors = [], np.empty_like(odds)
         for number, distances in enumerate(FEATURES, 1):
-            context = np.full(len(tokens), number, np.uint64)
+            context = np.full(len(leaves), number, np.uint64)
             for distance in distances:
-                context = context * _SPREAD + padded[places - distance]
-            contexts.append(mix(context))
-        return contexts
-
-    def _stretches(self, tokens: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """The leaves and contexts of the tokens, a bounded number at a time."""
-        leaves = self._leaves(tokens)
-        contexts = self._contexts(tokens, counts)
-        for start in range(0, len(leaves), _STRETCH):
-            part = slice(start, start + _STRETCH)
-            yield leaves[part], [context[part] for context in contexts]
-
-    def _choices(self, leaves: np.ndarray, contexts: list[np.ndarray]) -> tuple:
-        """For each choice on the tokens' paths: the branch taken, all odds, and the weight rows."""
-        depths = self._depths[leaves]
-        steps = self._steps[ranges(self._path_starts[leaves], depths)]
-        classes = steps // BRANCHES
-        class_hashes, tokens = self._class_hashes[classes], owners_of(depths)
-        logits, feature_rows = self._log_odds.take(classes, axis=0), []
-        for context in contexts:
-            rows = (context[tokens] ^ class_hashes) * _SPREAD >> 64 - self._hash_bits
+                context = context << CODE_BITS | records[distance]
+            rows = ((context * SPREAD).repeat(depths) ^ class_hashes) * SPREAD >> 64 - self._bits
             feature_rows.append(rows.view(np.int64))
-            logits += self.weights.take(feature_rows[-1], axis=0)
-        # An update moves a weight by a bounded amount, so the exponential cannot overflow.
-        odds = np.exp(logits, out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return np.arange(len(steps)) * BRANCHES + steps % BRANCHES, odds, feature_rows
-
-    def log10_probabilities(
-        self, tokens: np.ndarray, counts: np.ndarray, log10_masses: np.ndarray
-    ) -> np.ndarray:
-        """Each token's log probability. The tokens of one rare class share it by mass."""
-        per_mass = []
-        for leaves, contexts in self._stretches(tokens, counts):
-            taken, odds, _ = self._choices(leaves, contexts)
-            logs = np.log10(odds.ravel()[taken], dtype=np.float64)
-            of_leaves = np.add.reduceat(logs, bounds_of(self._depths[leaves])[:-1])
-            per_mass.append(of_leaves - self._log10_leaf_masses[leaves])
-        return np.concatenate(per_mass) + log10_masses
-
-    def zero_gradient(self) -> Gradient:
-        """Room for the gradient of all rows of weights."""
-        rows = len(self.weights)
-        return Gradient(np.zeros((rows, BRANCHES), np.float32), np.zeros(rows, np.float32))
-
-    def add_gradient(self, gradient: Gradient, tokens: np.ndarray, counts: np.ndarray) -> None:
-        """Add the gradient of these tokens' log-likelihood: observed less expected branches."""
-        # Read as complex numbers, the slopes take half as many scattered additions.
-        totals, pairs = gradient.slopes.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for stretch in self._stretches(tokens, counts):
-            taken, odds, feature_rows = self._choices(*stretch)
-            odds.ravel()[taken] -= 1
-            addends = np.negative(odds, out=odds).view(np.complex64).ravel()
-            for rows in feature_rows:
-                np.add.at(totals, (rows[:, None] * len(pairs) + pairs).ravel(), addends)
-                np.add.at(gradient.uses, rows, np.ones(len(rows), np.float32))
-
-    def update(self, gradient: Gradient) -> None:
-        """Take a step along the gradient of all rows."""
-        self.update_rows([(np.arange(len(self.weights)), gradient)])
-
-    def update_rows(self, parts: Iterable[tuple[np.ndarray, Gradient]]) -> None:
-        """Take one step, from disjoint sets of rows and their gradients. Other rows have none.
-
-        It is scaled for each row by the curvature that its uses so far imply. Earlier uses count
-        less and less, as they met other weights. The slope's own size in the divisor bounds the
-        step where one branch was badly mispredicted.
+            odds *= self._factors.take(feature_rows[-1], 0, factors, mode="clip")
+        taken = steps + (np.arange(len(steps)) - classes) * BRANCHES
+        return owners_of(depths), taken, odds, feature_rows
+
+    def log10_probabilities(self, records: np.ndarray) -> np.ndarray:
+        """The log probability of each record's leaf after its context."""
+        logs = np.empty(records.shape[1])
+        for part in _stretches(len(logs)):
+            owners, taken, odds, _ = self._choices(records[:, part])
+            logs[part] = np.bincount(owners, np.log(odds.take(taken) / np.einsum("ij->i", odds)))
+        return logs / math.log(10)
+
+    def take_step(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Follow the gradient of the log likelihood of some records, each with its count.
+
+        The step is scaled for each row by the curvature that its uses so far imply. Earlier uses
+        count less and less, as they met other weights. The slope's own size in the divisor bounds
+        the step where one branch was badly mispredicted.
         """
+        slopes, marks = _aligned_zeros(len(self.weights)), np.empty(len(self.weights), np.int32)
         self._uses /= 2
-        for rows, (slopes, uses) in parts:
-            self._uses[rows] += uses
-            curvature = _PRIOR + self._uses[rows, None] / BRANCHES + np.abs(slopes) / 2
-            self.weights[rows] += _STEP_SIZE * slopes / curvature
+        for records, counts in batches:
+            for part in _stretches(len(counts)):
+                owners, taken, addends, feature_rows = self._choices(records[:, part])
+                copies = counts[part].astype(np.float32)[owners]
+                # The gradient is the observed branches less the expected ones.
+                addends *= (-copies / np.einsum("ij->i", addends))[:, None]
+                addends.ravel()[taken] += copies
+                for rows in feature_rows:
+                    _add_rows(slopes, rows, addends, marks)
+                    np.add.at(self._uses, rows, copies)
+        for part in _stretches(len(slopes)):
+            curvature = PRIOR + self._uses[part, None] / BRANCHES + np.abs(slopes[part]) * 0.5
+            self.weights[part] += STEP_SIZE * slopes[part] / curvature
+            np.exp(self.weights[part], out=self._factors[part])

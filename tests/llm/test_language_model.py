@@ -1,19 +1,22 @@
-"""Counts against brute force, and the model by its normalisation and its held-out scores."""
+"""Counts and scores against plain versions, and the model by its normalisation and held-out use."""
 
-import copy
+import heapq
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from afterbell.llm import language_model
-from afterbell.llm.language_model import hash_bits_for, train_language_model
-from afterbell.llm.maxent import MaxentModel
-from tests.llm.texts import documents, in_order, lowered, odd_documents, spaced_words
+from afterbell.llm.arrays import mix
+from afterbell.llm.language_model import shard_bits_for, train_language_model, weight_rows_for
+from afterbell.llm.maxent import PRIOR, SPREAD, STEP_SIZE, ClassTree, MaxentShard
+from afterbell.llm.token_records import pack, unpack
+from tests.llm.texts import documents, in_order, lowered, odd_documents, prose, spaced_words
 
-SMALL = {"steps": 3, "shortlist": 60, "hash_bits": 12, "head_size": 100}
+SMALL = {"steps": 3, "shortlist": 60, "weight_rows": 4096, "shard_bits": 10, "head_size": 100}
 
 
 def chain(seed, words=80):
@@ -29,6 +32,80 @@ def tokens(text):
     return [*spaced_words(lowered(text)), None]
 
 
+def mixed(value):
+    return int(mix(np.array([value], np.uint64))[0])
+
+
+class PlainModel:
+    """The whole model in one dictionary, trained and applied one token at a time."""
+
+    def __init__(self, texts, steps, shortlist, classes, shards, bits):
+        self.counts = Counter(token for text in texts for token in self.hashes(text))
+        ranked = sorted(self.counts, key=lambda token: (-self.counts[token], token))
+        self.ranks = {token: rank for rank, token in enumerate(ranked)}
+        self.shortlist, self.classes, self.shards, self.bits = shortlist, classes, shards, bits
+        self.masses = [0] * shortlist + [1] * classes
+        for token, count in self.counts.items():
+            self.masses[self.leaf(token)] += count + 1
+        self.plant_tree()
+        self.weights, uses = defaultdict(lambda: np.zeros(16)), Counter()
+        for step in range(steps):
+            slopes = defaultdict(lambda: np.zeros(16))
+            uses = Counter({row: count / 2 for row, count in uses.items()})
+            for text in (each for each in texts if self.signed(each or "") % steps == step):
+                for branch, chances, rows in self.choices(text):
+                    for row in rows:
+                        slopes[row] += np.eye(16)[branch] - chances
+                        uses[row] += 1
+            for row, slope in slopes.items():
+                self.weights[row] += STEP_SIZE * slope / (PRIOR + uses[row] / 16 + abs(slope) / 2)
+
+    @staticmethod
+    def signed(text):
+        return (xxh64_intdigest(text.encode(), 42) + 2**63) % 2**64 - 2**63
+
+    def hashes(self, text):
+        return [0 if token is None else self.signed(token) for token in tokens(text)]
+
+    def leaf(self, token):
+        rank = self.ranks.get(token, self.shortlist)
+        return rank if rank < self.shortlist else self.shortlist + token % self.classes
+
+    def code(self, token):
+        return self.ranks.get(token, len(self.ranks) + token % (2**24 - len(self.ranks)))
+
+    def plant_tree(self):
+        nodes, self.parents, self.odds = [(m, n) for n, m in enumerate(self.masses)], {}, []
+        while len(nodes) > 1:
+            members = heapq.nsmallest(2 + (len(nodes) - 2) % 15, nodes)
+            self.parents |= {node: (len(self.odds), at) for at, (_, node) in enumerate(members)}
+            masses = [mass for mass, _ in members]
+            nodes = [*set(nodes) - set(members), (sum(masses), len(self.masses) + len(self.odds))]
+            self.odds.append(np.pad(masses, (0, 16 - len(masses))))
+
+    def choices(self, text):
+        history = [0, 0, 0, *self.hashes(text)]
+        for third, second, first, token in zip(history, history[1:], history[2:], history[3:]):
+            shard = mixed(self.code(third) + 1)
+            for earlier in (second, first):
+                spread = 1 + 4 * self.shards * self.counts[earlier] // self.counts.total()
+                shard = mixed(self.code(earlier) + 1) + shard % spread
+            a, b, c = map(self.code, (first, second, third))
+            contexts = [1 << 24 | a, (2 << 24 | a) << 24 | b, 3 << 24 | b, 4 << 24 | c]
+            node, spread = self.leaf(token), int(SPREAD)
+            while node in self.parents:
+                number, branch = self.parents[node]
+                hashes = ((each * spread ^ mixed(number + 1)) * spread % 2**64 for each in contexts)
+                rows = [(shard % self.shards, each >> 64 - self.bits) for each in hashes]
+                odds = self.odds[number] * np.exp(sum(self.weights[row] for row in rows))
+                yield branch, odds / odds.sum(), rows
+                node = len(self.masses) + number
+
+    def score(self, text):
+        shares = [(self.counts[t] + 1) / self.masses[self.leaf(t)] for t in self.hashes(text)]
+        return np.log10([*shares, *(chances[at] for at, chances, _ in self.choices(text))]).sum()
+
+
 @pytest.fixture(scope="module")
 def training():
     return [(n, chain(n)) for n in range(300)] + odd_documents()
@@ -78,45 +155,58 @@ def test_shuffling_only_words_beyond_the_shortlist_lowers_the_score(spark):
         assert natural.score > scrambled.score + 0.5 * natural.n_tokens
 
 
-@pytest.mark.parametrize("classes", [1, 3])
-@pytest.mark.parametrize("shortlist", [0, 1, 15, 16, 300])
-def test_probabilities_add_up_to_one_after_training(shortlist, classes):
-    rng = np.random.default_rng(0)
-    masses = 1 + 3000 // np.arange(1, shortlist + 6)
-    rare_masses = np.bincount(np.arange(shortlist, len(masses)) % classes, masses[shortlist:])
-    model = MaxentModel(np.arange(shortlist), masses[:shortlist], rare_masses, hash_bits=8)
+def test_scores_equal_those_of_a_plain_model_in_any_blocks_and_copies(spark, monkeypatch):
+    texts = [chain(n, 30) for n in range(25)] + ["the the the of the"] * 9 + [None, "", "Once"]
+    scored = [*texts[::4], chain(99, 30), "never seen s1 the never"]
+    plain = PlainModel(texts, steps=3, shortlist=20, classes=7, shards=5, bits=6)
+    monkeypatch.setattr(language_model, "_BYTES_PER_COPY", 100)
+    options = {"shortlist": 20, "rare_classes": 7, "weight_rows": 5 * 64, "shard_bits": 6}
+    trained = train_language_model(documents(spark, enumerate(texts)), steps=3, **options)
+    rows = sorted(trained.score(documents(spark, enumerate(scored))).collect())
+    assert [row.score for row in rows] == pytest.approx(list(map(plain.score, scored)), rel=1e-3)
+
+
+def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
+    leaves, weights = len(model.tree.depths), sorted(model.weights.collect())
+    records = np.array([range(leaves), *([code] * leaves for code in (3, 0, 4))], np.uint32)
+    (number,) = set(model.lexicon.shards_of(records))
+    stored = np.frombuffer(weights[number].data, "<f2").reshape(-1, 16)
+    logs = MaxentShard(model.tree, stored).log10_probabilities(records)
+    assert stored.any() and (10**logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("leaves", [1, 2, 16, 17, 300])
+def test_a_tree_of_any_size_stays_normalised_through_training(leaves):
+    rng, tree = np.random.default_rng(0), ClassTree([1 + 3000 // n for n in range(1, leaves + 1)])
+    shard = MaxentShard(tree, np.zeros((256, 16)))
     for _ in range(3):
-        gradient = model.zero_gradient()
-        model.add_gradient(gradient, rng.integers(len(masses), size=2000), np.array([1500, 500]))
-        model.update(gradient)
-    texts = np.array([[3, 0, 4, last] for last in range(len(masses))]).ravel()
-    logs = model.log10_probabilities(texts, np.full(len(masses), 4), np.log10(masses[texts]))
-    assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
+        shard.take_step([(rng.integers(leaves, size=(4, 3000), dtype=np.uint32), np.ones(3000))])
+    records = np.array([range(leaves), *[[0] * leaves] * 3], np.uint32)
+    assert (10 ** shard.log10_probabilities(records)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_the_weights_grow_with_the_counted_tokens(spark):
+def test_the_weights_grow_with_the_tokens_while_a_shard_stays_bounded(spark):
     corpus = documents(spark, [(n, chain(n, words=1000)) for n in range(300)])
-    assert len(train_language_model(corpus, steps=1).maxent.weights) == 1 << 18
-    assert hash_bits_for(0) == 17
-    assert all(10**power <= 32 << hash_bits_for(10**power) for power in range(13))
-
-
-def test_several_tasks_share_a_step_and_reach_the_weights_of_one(spark, monkeypatch):
-    texts, take_step, seen = [chain(n) for n in range(60)], language_model._take_step, []
-
-    def observed(portion, model):
-        seen.append((portion.rdd.getNumPartitions(), copy.deepcopy(model)))
-        take_step(portion, model)
-
-    monkeypatch.setattr(language_model, "_take_step", observed)
-    corpus = documents(spark, enumerate(texts))
-    trained = train_language_model(corpus, **SMALL | {"steps": 1})
-    ((tasks, alone),) = seen
-    gradient = alone.zero_gradient()
-    alone.add_gradient(gradient, *language_model._tokens([text.encode() for text in texts]))
-    alone.update(gradient)
-    assert tasks == min(3, spark.sparkContext.defaultParallelism)
-    np.testing.assert_allclose(trained.maxent.weights, alone.weights, atol=1e-4)
+    trained = train_language_model(corpus, steps=1)
+    assert (trained.lexicon.shards, trained.shard_bits) == (5, 16)
+    assert weight_rows_for(0) == 1 << 17
+    for tokens_counted in (10**power for power in range(15)):
+        assert tokens_counted <= 16 * weight_rows_for(tokens_counted)
+        assert shard_bits_for(weight_rows_for(tokens_counted)) <= 20
+
+
+def test_a_word_and_a_pair_that_fill_the_corpus_overload_no_shard(spark):
+    corpus = documents(spark, [(n, prose(n, 100).replace(" ", " of the ")) for n in range(200)])
+    trained = train_language_model(corpus, steps=1, weight_rows=16 * 256, shard_bits=8)
+    loads = [row.load for row in trained.weights.collect()]
+    # Unless they are spread, either word gives one shard over five times its share.
+    assert sum(loads) == trained.train_tokens and max(loads) < 1.5 * sum(loads) / 16
+
+
+@pytest.mark.parametrize("columns", [1, 600])
+def test_packed_records_come_back_whole(columns):
+    matrix = np.random.default_rng(0).integers(2**32, size=(5, 2 * columns), dtype=np.uint32)
+    assert (unpack(pack(matrix[:, columns:]), 5, columns) == matrix[:, columns:]).all()
 
 
 def test_a_model_of_nothing_finds_every_text_certain(spark):
