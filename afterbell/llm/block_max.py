@@ -1,17 +1,25 @@
 """Exact nearest neighbours of sparse unit vectors, from an inverted index with block maxima.
 
-Examples are cut into blocks, and each term knows its largest weight in each block. That bounds a
-query's cosine with anything in a block. Blocks are scored in the order of their bounds, until none
-of the rest could beat the neighbours found (Mallia, Suel and Tonellotto, 2024).
+The lists of rare terms are short, and a query walks them whole. Those of common terms are cut into
+blocks of examples, and each knows its largest weight in each block. What the rare terms gave a
+block's best example, plus those maxima, bounds a query's cosine with anything in the block. A block
+is opened only if that could reach the neighbours found so far (Chakrabarti et al., 2011).
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from afterbell.llm.arrays import bounds_of, owners_of, ranges
 
-_ROUNDING = 1e-12
+# Weights are multiples of this. Their products then add up without rounding, in any order.
+WEIGHT_UNIT = 2.0**-24
+
+# A term is common if one example in this many has it. The most common ones' lists are kept as dense
+# blocks, of which there are at most this many cells.
+_COMMON_ONE_IN = 12
+_MOST_CELLS = 1 << 23
 
 
 class SparseRows(NamedTuple):
@@ -31,66 +39,80 @@ class SparseRows(NamedTuple):
         entries = ranges(self.bounds[rows], sizes)
         return SparseRows(bounds_of(sizes), self.terms[entries], self.weights[entries])
 
+    def normalised(self) -> "SparseRows":
+        """The rows scaled to length 1, in whole ``WEIGHT_UNIT``s and never down to nothing."""
+        owners = owners_of(self.sizes())
+        scaled = self.weights / np.sqrt(np.bincount(owners, self.weights**2))[owners]
+        return self._replace(weights=np.maximum(np.rint(scaled / WEIGHT_UNIT), 1) * WEIGHT_UNIT)
+
+
+class Neighbours(NamedTuple):
+    """Pairs of ``queries`` and ``examples``, by query, then falling cosine, then example."""
+
+    queries: np.ndarray
+    examples: np.ndarray
+    cosines: np.ndarray
+
 
 class BlockMaxIndex:
-    """The postings of some examples by term and block. Bounds are tight if neighbours are alike.
-
-    Only the cells, pairs of a term and a block, that have postings are stored.
-    """
-
-    def __init__(self, examples: SparseRows, terms: int, block_size: int = 128):
-        self._block_size = block_size
-        self._blocks = -(-len(examples.sizes()) // block_size)
-        blocks, places = np.divmod(owners_of(examples.sizes()), block_size)
-        cells = examples.terms * self._blocks + blocks
-        order = np.argsort(cells, kind="stable")
-        self._places, self._weights = places[order], examples.weights[order]
-        filled, sizes = np.unique(cells, return_counts=True)
-        # An empty cell after all others gives every search a place to end.
-        self._cells = np.append(filled, terms * self._blocks)
-        self._cell_bounds = bounds_of(np.append(sizes, 0))
-        self._maxima = SparseRows(
-            np.searchsorted(filled, np.arange(terms + 1) * self._blocks),
-            filled % max(self._blocks, 1),
-            np.maximum.reduceat(self._weights, self._cell_bounds[:-2]),
-        )
-
-    def _limits(self, queries: SparseRows) -> np.ndarray:
-        """The most that each query's cosine can be in each block."""
-        maxima, count = self._maxima.take(queries.terms), len(queries.sizes())
-        slots = np.repeat(owners_of(queries.sizes()) * self._blocks, maxima.sizes()) + maxima.terms
-        reach = np.repeat(queries.weights, maxima.sizes()) * maxima.weights
-        return np.bincount(slots, reach, count * self._blocks).reshape(count, self._blocks)
-
-    def _cosines(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """Each query's cosine with every example of one block of its own."""
-        owners = owners_of(queries.sizes())
-        cells = queries.terms * self._blocks + blocks[owners]
-        at = np.searchsorted(self._cells, cells)
-        sizes = (self._cell_bounds[at + 1] - self._cell_bounds[at]) * (self._cells[at] == cells)
-        postings = ranges(self._cell_bounds[at], sizes)
-        slots = np.repeat(owners * self._block_size, sizes) + self._places[postings]
-        products = np.repeat(queries.weights, sizes) * self._weights[postings]
-        return np.bincount(slots, products, len(blocks) * self._block_size).reshape(len(blocks), -1)
-
-    def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and cosines of each query's nearest examples, the nearest first.
-
-        Every query needs a term. Examples that share none with it are no neighbours; their seats
-        have the number -1 and the cosine 0. Of equally near examples, those met first are taken.
+    """The postings of some normalised examples. Bounds are tight if neighbouring ones are alike."""
+
+    def __init__(self, examples: SparseRows, terms: int, block_size: int = 256):
+        self._shape = -(-len(examples.sizes()) // block_size), block_size
+        order, sizes = np.argsort(examples.terms), np.bincount(examples.terms, minlength=terms)
+        holders = owners_of(examples.sizes()).astype(np.int32)[order]
+        self._lists = SparseRows(bounds_of(sizes), holders, examples.weights[order].astype("f4"))
+        common = np.flatnonzero(sizes * _COMMON_ONE_IN >= max(len(examples.sizes()), block_size))
+        most = _MOST_CELLS // (len(examples.sizes()) + block_size)
+        self._common = common[np.argsort(-sizes[common], kind="stable")[:most]]
+        self._common_numbers = np.full(terms, -1, np.int32)
+        self._common_numbers[self._common] = np.arange(len(self._common))
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """The common terms' weights by block, term and place, and maxima by term and block."""
+        lists, (count, size) = self._lists.take(self._common), self._shape
+        blocks = np.zeros((count, len(self._common), size))
+        blocks[lists.terms // size, owners_of(lists.sizes()), lists.terms % size] = lists.weights
+        return blocks, blocks.max(axis=2).T
+
+    def _split(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's weights of the common terms, and what its other terms give each example."""
+        owners, numbers = owners_of(queries.sizes()), self._common_numbers[queries.terms]
+        common = np.zeros((len(queries.sizes()), len(self._common)))
+        common[owners[numbers >= 0], numbers[numbers >= 0]] = queries.weights[numbers >= 0]
+        partial = np.zeros((len(common), *self._shape))
+        for sums, first, end in zip(partial, queries.bounds, queries.bounds[1:]):
+            rare = first + np.flatnonzero(numbers[first:end] < 0)
+            lists = self._lists.take(queries.terms[rare])
+            products = queries.weights[rare].repeat(lists.sizes()) * lists.weights
+            np.add.at(sums.ravel(), lists.terms, products)
+        return common, partial
+
+    def _open(self, block: int, common: np.ndarray) -> np.ndarray:
+        """What the common terms add to the cosines of some queries with a block's examples."""
+        return common @ self._blocks[0][block]
+
+    def nearest(self, queries: SparseRows, count: int) -> Neighbours:
+        """Each query's ``count`` nearest examples, and all that are exactly as near as the last.
+
+        Examples that share no term with a query are not its neighbours.
         """
-        limits = self._limits(queries)
-        order = np.argsort(-limits, axis=1, kind="stable")
-        numbers, cosines = np.full((len(limits), count), -1), np.zeros((len(limits), count))
-        active = np.arange(len(limits))
-        for turn in order.T:
-            promise = np.minimum(limits[active, turn[active]], 1) - _ROUNDING
-            active = active[promise > cosines[active, -1]]
-            if not len(active):
-                break
-            met = turn[active, None] * self._block_size + np.arange(self._block_size)
-            scores = np.hstack([cosines[active], self._cosines(queries.take(active), turn[active])])
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            cosines[active] = np.take_along_axis(scores, best, axis=1)
-            numbers[active] = np.take_along_axis(np.hstack([numbers[active], met]), best, axis=1)
-        return numbers, cosines
+        common, partial = self._split(queries)
+        limits = partial.max(axis=2) + common @ self._blocks[1]
+        is_best = limits == limits.max(axis=1, keepdims=True, initial=0)
+        # The first of each row is the bar that a further neighbour must reach.
+        leading = np.full((len(common), count), WEIGHT_UNIT**2)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for due in (is_best, ~is_best):
+            for block in np.flatnonzero(due.any(axis=0)):
+                asking = np.flatnonzero(due[:, block] & (limits[:, block] >= leading[:, 0]))
+                cosines = partial[asking, block] + self._open(block, common[asking])
+                both = np.hstack([leading[asking], cosines])
+                leading[asking] = np.partition(both, -count, axis=1)[:, -count:]
+                at, places = np.nonzero(cosines >= leading[asking, :1])
+                found.append((asking[at], block * self._shape[1] + places, cosines[at, places]))
+        asking, examples, cosines = map(np.concatenate, zip(*found))
+        kept = np.flatnonzero(cosines >= leading[asking, 0])
+        kept = kept[np.lexsort([examples[kept], -cosines[kept], asking[kept]])]
+        return Neighbours(asking[kept], examples[kept], cosines[kept])

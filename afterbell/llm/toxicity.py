@@ -1,21 +1,25 @@
 """Scoring toxicity by the votes of a text's nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, a text's neighbours would be those on its topic, whatever their tone. The vectors
-therefore have a dimension for each word that the labels show to go with toxicity, and one more for
-all other words together, which tells a stray word in a long text from the same word in a short one.
-The examples are a bounded sample; their index is broadcast, and no scored document is shuffled.
+Every word of the examples is a dimension. By IDF alone, a text's neighbours would be those on its
+topic, whatever their tone. A word's IDF is therefore raised smoothly with the labels' evidence that
+it goes with toxicity (supervised term weighting; Debole and Sebastiani, 2003).
+
+The examples are a bounded sample. Their index is broadcast, and no scored document is shuffled. Ids
+only tie labels to texts: every choice and every tie is decided by the texts.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
 from afterbell.llm.arrays import bounds_of, hash_runs, owners_of
-from afterbell.llm.batches import annotate, lists, share, structs
-from afterbell.llm.block_max import BlockMaxIndex, SparseRows
+from afterbell.llm.batches import annotate, lists, map_batches, share, structs
+from afterbell.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from afterbell.llm.columns import utf8
 from afterbell.llm.frequencies import inverse_document_frequencies, term_counts
 from afterbell.llm.words import Vocabulary, bare_words
@@ -23,49 +27,48 @@ from afterbell.sources.scratch import materialize
 
 _RESULT = "toxicity double, evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
 
-# Nearly every text has some other word, so their IDF would be nil; this is its floor.
-_IDF_OF_OTHER_WORDS = 0.01
-# A word's likelihood-ratio statistic must reach this, which chance does once in 10,000 times.
-_SIGNIFICANT = 15.1
+# The surest words' IDF is raised by this many times itself; this much evidence gives half of that.
+MOST_EMPHASIS = 40
+HALF_EVIDENCE = 25
 # Added to distances, so that an identical example has a large vote rather than the only one.
-_NEAREST_DISTANCE = 0.02
+NEAREST_DISTANCE = 0.02
+
 _FAMILY_SHINGLE_WORDS = 5
-_QUERIES_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The telling words and their IDF. The dimension after theirs stands for all other words."""
+    """The words of the examples, and the weight of one occurrence of each."""
 
     vocabulary: Vocabulary
-    idf: np.ndarray
+    weights: np.ndarray
 
     def vectors(self, texts: list[bytes]) -> SparseRows:
-        """Each text's TF-IDF vector, of length 1. The end of a text counts as an other word."""
-        words = bare_words(texts)
-        owners, terms, counts = term_counts(words, self.vocabulary)
-        others = words.counts() + 1 - np.bincount(owners, counts, len(texts))
-        sizes = np.bincount(owners, minlength=len(texts))
-        ends, bounds = bounds_of(sizes)[1:], bounds_of(sizes + 1)
-        weights = np.insert(counts * self.idf[terms], ends, others * _IDF_OF_OTHER_WORDS)
-        norms = np.sqrt(np.add.reduceat(weights**2, bounds[:-1]))
-        terms = np.insert(terms, ends, len(self.vocabulary))
-        return SparseRows(bounds, terms, weights / np.repeat(norms, sizes + 1))
-
-
-def _fit_calibration(log_odds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Platt's slope and intercept, drawn towards the votes as they are if data is scarce."""
+        """Each text's vector, of length 1 unless the text has none of the words."""
+        owners, terms, counts = term_counts(bare_words(texts), self.vocabulary)
+        bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
+        return SparseRows(bounds, terms, counts * self.weights[terms]).normalised()
+
+
+def _fit_calibration(log_odds: np.ndarray, toxic: np.ndarray, base_rate: float) -> np.ndarray:
+    """Platt's slope and intercept, drawn towards the votes as they are if data is scarce.
+
+    The labels are weighted to the base rate, since the sample may hold more than its share of one.
+    """
     positives, negatives = toxic.sum(), (~toxic).sum()
     line = identity = np.array([1.0, 0.0])
     if not positives or not negatives:
         return identity
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs = np.stack([log_odds, np.ones(len(log_odds))], axis=1)
+    shares = np.where(toxic, base_rate / positives, (1 - base_rate) / negatives)
+    weighted = inputs.T * shares * len(toxic)
     for _ in range(100):
         # Jaakkola and Jordan's bound on the curvature makes every step an improvement.
         margins = np.maximum(np.abs(inputs @ line), 1e-6)
-        curvature = inputs.T * (np.tanh(margins / 2) / (2 * margins)) @ inputs + np.eye(2)
-        slope = inputs.T @ (_logistic(inputs @ line) - targets) + line - identity
+        curvature = weighted * (np.tanh(margins / 2) / (2 * margins)) @ inputs + np.eye(2)
+        slope = weighted @ (_logistic(inputs @ line) - targets) + line - identity
         line = line - np.linalg.solve(curvature, slope)
     return line
 
@@ -74,85 +77,91 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
     """The indexed examples, and the calibration that was fitted to their votes on one another."""
 
-    def __init__(
-        self,
-        space: TermSpace,
-        examples: SparseRows,
-        doc_ids: np.ndarray,
-        toxic: np.ndarray,
-        neighbours: int,
-    ):
-        self.space, self._neighbours = space, neighbours
-        # Sorting by the first telling word puts like examples into one block; those with none lead.
-        order = np.lexsort([doc_ids, -examples.terms[examples.bounds[:-1]]])
-        examples, toxic = examples.take(order), toxic[order]
-        self._index = BlockMaxIndex(examples, len(space.vocabulary) + 1)
-        # The extra entry belongs to example -1, an empty seat.
-        self._doc_ids, self._toxic = np.append(doc_ids[order], 0), np.append(toxic, False)
-        self._base_rate = max(toxic.sum() / (len(toxic) + 1), 1e-9)
-
-        log_odds = np.empty(len(toxic))
-        for first in range(0, len(toxic), _QUERIES_AT_ONCE):
-            own = np.arange(first, min(first + _QUERIES_AT_ONCE, len(toxic)))
-            numbers, cosines = self._index.nearest(examples.take(own), neighbours + 1)
-            log_odds[own] = self._log_odds(numbers, cosines * (numbers != own[:, None]))
-        self._slope, self._intercept = _fit_calibration(log_odds, toxic)
-
-    def _log_odds(self, numbers: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """Votes weighted by inverse cosine distance, and one more, split by the base rate."""
-        votes = (cosines > 0) / (1 - cosines + _NEAREST_DISTANCE)
-        for_toxic = (votes * self._toxic[numbers]).sum(axis=1) + self._base_rate
-        return np.log(for_toxic / (votes.sum(axis=1) + 1 - for_toxic))
+    space: TermSpace
+    index: BlockMaxIndex
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    base_rate: float
+    neighbours: int
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    def nearest(self, texts: list[bytes], count: int) -> Neighbours:
+        """Each text's nearest examples, as ``BlockMaxIndex.nearest`` gives them."""
+
+        def parts() -> Iterator[Neighbours]:
+            for first in range(0, len(texts), _TEXTS_AT_ONCE):
+                vectors = self.space.vectors(texts[first : first + _TEXTS_AT_ONCE])
+                found = self.index.nearest(vectors, count)
+                yield found._replace(queries=found.queries + first)
+
+        return Neighbours(*map(np.concatenate, zip(*parts())))
+
+    def log_odds(self, found: Neighbours, texts: int) -> np.ndarray:
+        """Votes weighted by inverse cosine distance, and one more that is split by the base rate.
+
+        The examples that are as near as the last neighbour share the remaining seats equally.
+        """
+        queries, examples, cosines = found
+        is_last = cosines == cosines[np.searchsorted(queries, queries, side="right") - 1]
+        tied, nearer = (np.bincount(queries, each)[queries] for each in (is_last, ~is_last))
+        seats = np.where(is_last, np.minimum((self.neighbours - nearer) / tied, 1), 1)
+        votes, toxic = seats / (1 - np.minimum(cosines, 1) + NEAREST_DISTANCE), self.toxic[examples]
+        for_toxic, against = (np.bincount(queries, votes * side, texts) for side in (toxic, ~toxic))
+        return np.log((for_toxic + self.base_rate) / (against + 1 - self.base_rate))
 
     def score(self, texts: list[bytes], cited: int) -> tuple:
         """Each text's calibrated probability, and a list of its nearest examples."""
-        numbers, cosines = self._index.nearest(self.space.vectors(texts), self._neighbours)
-        scores = _logistic(self._slope * self._log_odds(numbers, cosines) + self._intercept)
-        seated = numbers[:, :cited] >= 0
-        numbers, cosines = numbers[:, :cited][seated], cosines[:, :cited][seated]
-        nearest = structs(doc_id=self._doc_ids[numbers], toxic=self._toxic[numbers], cosine=cosines)
-        return scores, lists(bounds_of(seated.sum(axis=1)), nearest)
+        queries, examples, cosines = found = self.nearest(texts, self.neighbours)
+        scores = _logistic(self.slope * self.log_odds(found, len(texts)) + self.intercept)
+        voters = np.bincount(queries, minlength=len(texts))
+        shown = np.arange(len(queries)) - bounds_of(voters)[queries] < cited
+        examples, cosines = examples[shown], np.minimum(cosines[shown], 1)
+        cites = structs(doc_id=self.doc_ids[examples], toxic=self.toxic[examples], cosine=cosines)
+        evidence = lists(bounds_of(np.minimum(voters, cited)), cites)
+        return np.where(voters > 0, scores, self.base_rate), evidence
 
 
-def _families(texts: list[bytes]) -> list[np.ndarray]:
-    """Each text's smallest shingle hash, which its copies and most of its near copies share."""
-    words = bare_words(texts)
-    owners, firsts, ends = words.shingles(_FAMILY_SHINGLE_WORDS)
-    smallest = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, owners, hash_runs(words.hashes(), firsts, ends).view(np.int64))
-    return [smallest]
-
+def _described(texts: list[bytes]) -> list:
+    """Each text's family, and its distinct words with their counts.
 
-def _distinct_words(texts: list[bytes]) -> list:
+    The family is its smallest shingle hash, which its copies and most of its near copies share.
+    """
     words = bare_words(texts)
-    hashes, numbers = np.unique(words.hashes().view(np.int64), return_inverse=True)
-    pairs, _ = np.unique(owners_of(words.counts()) << 32 | numbers, return_counts=True)
+    hashes, (owners, firsts, ends) = words.hashes(), words.shingles(_FAMILY_SHINGLE_WORDS)
+    families = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(families, owners, hash_runs(hashes, firsts, ends).view(np.int64))
+    distinct, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+    pairs, counts = np.unique(words.owners() << 32 | numbers, return_counts=True)
     bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return [lists(bounds, hashes[pairs & 0xFFFFFFFF])]
+    return [families, lists(bounds, distinct[pairs & 0xFFFFFFFF]), lists(bounds, counts)]
 
 
-def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Labelled texts, one per family and label, so that a much copied text has no more say."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     labelled = summarize(known, ["doc_id"], toxic="bool_or(boolean(toxic))")
-    chosen = labelled.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_per_id = summarize(texts, ["doc_id", "toxic"], text="max(text)")
-    related = annotate(one_per_id, "family long", _families, utf8())
-    firsts = summarize(related, ["family", "toxic"], first="min(struct(doc_id, text))")
-    return materialize(firsts.select("first.*", "toxic"), "examples")
-
-
-def _telling_words(examples: DataFrame) -> Vocabulary:
-    """The words that mostly occur in toxic examples, and more than chance explains."""
-    toxic, clean = summarize(examples, [], t="count_if(toxic)", c="count_if(NOT toxic)").first()
-    if not toxic or not clean:
-        return Vocabulary(np.empty(0, np.int64))
-    listed = annotate(examples, "words array<long>", _distinct_words, utf8())
-    words = listed.selectExpr("toxic", "explode(words) AS word")
+    texts = documents.select("doc_id", utf8().alias("text")).withColumn("lot", F.xxhash64("text"))
+    drawn = texts.select("doc_id", "lot").distinct().join(labelled, "doc_id")
+    distinct = summarize(drawn, ["lot", "toxic"], doc_id="min(doc_id)")
+    chosen = F.broadcast(distinct.orderBy("lot", "toxic").limit(size))
+    schema = "family long, words array<long>, counts array<int>"
+    described = annotate(texts.join(chosen, ["doc_id", "lot"]), schema, _described, "text")
+    first = "min_by(struct(lot, bigint(doc_id) AS doc_id, words, counts), lot)"
+    firsts = summarize(described, ["family", "toxic"], first=first)
+    return materialize(firsts.select("first.*", "toxic"), "labelled")
+
+
+def _emphases(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """The ``emphasis`` above 1 of each ``word`` that is commoner in toxic texts than in clean ones.
+
+    Its evidence is its likelihood-ratio statistic, times the share of its texts that are toxic.
+    """
+    words = sample.selectExpr("toxic", "explode(words) AS word")
     counts = summarize(words, ["word"], t="count_if(toxic)", c="count_if(NOT toxic)")
 
     def log_likelihood(one: str | int, other: str | int) -> str:
@@ -160,52 +169,109 @@ def _telling_words(examples: DataFrame) -> Vocabulary:
         return f"({' + '.join(cells)})"
 
     apart = f"{log_likelihood('t', 'c')} + {log_likelihood(f'{toxic} - t', f'{clean} - c')}"
-    telling = (
-        counts.where(f"t > c AND t / {toxic} > c / {clean}")
-        .selectExpr("word", f"2 * ({apart} - {log_likelihood(toxic, clean)}) AS statistic")
-        .where(F.col("statistic") >= _SIGNIFICANT)
+    evidence = f"2 * ({apart} - {log_likelihood(toxic, clean)}) * t / (t + c + 1)"
+    return (
+        counts.where(f"t * {clean} > c * {toxic}")
+        .selectExpr("word", f"{evidence} AS e")
+        .selectExpr("word", f"1 + {MOST_EMPHASIS} * e / (e + {HALF_EVIDENCE}) AS emphasis")
     )
-    ranked = telling.toArrow().sort_by([("statistic", "descending"), ("word", "ascending")])
-    return Vocabulary(ranked["word"].to_numpy())
+
+
+def _term_space(documents: DataFrame, examples: DataFrame, emphases: DataFrame) -> TermSpace:
+    words = examples.selectExpr("explode(words) AS word").distinct()
+    table = words.join(emphases, "word", "left").fillna(1.0).toArrow().sort_by("word")
+    vocabulary = Vocabulary(table["word"].to_numpy())
+    idf = inverse_document_frequencies(documents, vocabulary)
+    return TermSpace(vocabulary, idf * table["emphasis"].to_numpy())
+
+
+def _counted_vectors(space: TermSpace, words: pa.Array, counts: pa.Array) -> SparseRows:
+    """``TermSpace.vectors`` for texts that are given as their words, all known, and counts."""
+    terms = space.vocabulary.numbers(words.flatten().to_numpy())
+    weights = counts.flatten().to_numpy() * space.weights[terms]
+    return SparseRows(bounds_of(words.value_lengths().to_numpy()), terms, weights).normalised()
+
+
+def _alike_order(vectors: SparseRows) -> np.ndarray:
+    """The rows by the term that ties each most to all others, which puts like rows side by side."""
+    owners = owners_of(vectors.sizes())
+    ties = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms]
+    strongest, terms = np.zeros(len(vectors.sizes())), np.zeros(len(vectors.sizes()), np.int64)
+    np.maximum.at(strongest, owners, ties)
+    np.maximum.at(terms, owners, vectors.terms * (ties == strongest[owners]))
+    return np.lexsort([strongest, terms])
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame, lots: np.ndarray) -> ToxicityModel:
+    """Let all other examples vote on each example, in tasks, and fit the calibration to that."""
+    numbers = {key: number for number, key in enumerate(zip(lots.tolist(), model.toxic.tolist()))}
+    shared = share(examples.sparkSession, (model, numbers))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        voting, number_of = shared.value
+        for batch in batches:
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                lot, toxic, *counted = batch[first : first + _TEXTS_AT_ONCE].columns
+                own = np.array([number_of[key] for key in zip(lot.to_pylist(), toxic.to_pylist())])
+                vectors = _counted_vectors(voting.space, *counted)
+                found = voting.index.nearest(vectors, voting.neighbours + 1)
+                others = Neighbours(*(each[found.examples != own[found.queries]] for each in found))
+                yield own, voting.log_odds(others, len(own))
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    spread = examples.select("lot", "toxic", "words", "counts").repartition(cores)
+    votes = map_batches(spread, "number long, log_odds double", vote).toArrow().sort_by("number")
+    shared.destroy()
+    line = _fit_calibration(votes["log_odds"].to_numpy(), model.toxic, model.base_rate)
+    return replace(model, slope=line[0], intercept=line[1])
 
 
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = 50_000,
+    max_labelled: int = 50_000,
+    max_examples: int = 10_000,
     neighbours: int = 9,
 ) -> ToxicityModel:
-    """Index up to ``max_examples`` documents that ``labels`` (``doc_id, toxic``) covers.
+    """Learn from the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    They are chosen by a hash of the id, and bound what is collected and broadcast. All their
-    telling words are kept. The IDF comes from all documents. Labels with a null are left out, an id
-    with conflicting labels is toxic, and one with several texts lends its last in order.
-    """
-    examples = _sample_examples(documents, labels, max_examples)
-    vocabulary = _telling_words(examples)
-    space = TermSpace(vocabulary, inverse_document_frequencies(documents, vocabulary))
+    The words' emphasis comes from up to ``max_labelled`` distinct texts, chosen by their hash. Up
+    to ``max_examples`` of those are indexed, half for each label as far as there are enough. They
+    bound what is collected and broadcast, and the time to score a text grows with their number. The
+    IDF comes from all documents.
 
-    def vectors_of(texts: list[bytes]) -> tuple:
-        bounds, terms, weights = space.vectors(texts)
-        return lists(bounds, terms), lists(bounds, weights)
+    Labels with a null are left out, an id with conflicting labels is toxic, and one with several
+    texts lends its label to each of them.
+    """
+    sample = _labelled_sample(documents, labels, max_labelled)
+    toxic, clean = summarize(sample, [], t="count_if(toxic)", c="count_if(NOT toxic)").first()
+    most_toxic = min(toxic, max(max_examples // 2, max_examples - clean))
+    of_toxic, of_clean = (
+        sample.where(side).orderBy("lot").limit(most)
+        for side, most in (("toxic", most_toxic), ("NOT toxic", max_examples - most_toxic))
+    )
+    keys = of_toxic.union(of_clean).select("lot", "toxic")
+    examples = sample.join(F.broadcast(keys), ["lot", "toxic"], "left_semi")
+    space = _term_space(documents, examples, _emphases(sample, toxic, clean))
 
-    vectors = annotate(examples, "terms array<long>, weights array<double>", vectors_of, utf8())
-    table = vectors.selectExpr("bigint(doc_id)", "toxic", "terms", "weights").toArrow()
-    doc_ids, toxic, terms, weights = (column.combine_chunks() for column in table.columns)
-    bounds = bounds_of(terms.value_lengths().to_numpy())
-    rows = SparseRows(bounds, terms.flatten().to_numpy(), weights.flatten().to_numpy())
-    labelled = toxic.to_numpy(zero_copy_only=False)
-    return ToxicityModel(space, rows, doc_ids.to_numpy(), labelled, neighbours)
+    table = examples.toArrow().sort_by([("lot", "ascending"), ("toxic", "ascending")])
+    vectors = _counted_vectors(space, *(table[n].combine_chunks() for n in ("words", "counts")))
+    order = _alike_order(vectors)
+    lots, doc_ids, is_toxic = (table[n].to_numpy()[order] for n in ("lot", "doc_id", "toxic"))
+    index = BlockMaxIndex(vectors.take(order), len(space.vocabulary))
+    base_rate = max(toxic / (toxic + clean + 1), 1e-9)
+    model = ToxicityModel(space, index, doc_ids, is_toxic, base_rate, neighbours)
+    return _calibrated(model, examples, lots)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, cited: int = 3) -> DataFrame:
     """Add ``toxicity``, a probability, and as ``evidence`` the ``cited`` nearest examples.
 
-    Only the text is read, so equal texts score alike. A null or empty text scores like any other
-    without telling words. A model without examples scores everything next to 0. Of equally near
-    examples, the first in the index vote. Repeated rows stay repeated. Texts of any length are read
-    whole, an empty table stays empty, and a column that has a result's name is replaced; other
-    columns pass through.
+    Only the text is read, so equal texts score alike. Equally near examples vote together. A text
+    that shares no word with any example, such as a null or empty one, has no evidence and scores
+    the share of toxic labels, which without labels is next to 0. Repeated rows stay repeated. Texts
+    of any length are read whole, an empty table stays empty, and a column that has a result's name
+    is replaced; other columns pass through.
     """
     shared = share(documents.sparkSession, model)
     return annotate(documents, _RESULT, lambda texts: shared.value.score(texts, cited), utf8())

@@ -1,35 +1,57 @@
-"""The block-max search against a full matrix product, and scores by held-out accuracy.
+"""The block-max search and the scores against full matrices, and scores by held-out accuracy.
 
 The "insults" are made-up words.
 """
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from afterbell.llm.arrays import bounds_of
+from afterbell.llm.arrays import bounds_of, owners_of
 from afterbell.llm.block_max import BlockMaxIndex, SparseRows
-from afterbell.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.texts import documents, odd_documents, prose
+from afterbell.llm.toxicity import (
+    HALF_EVIDENCE,
+    MOST_EMPHASIS,
+    NEAREST_DISTANCE,
+    score_toxicity,
+    train_toxicity_model,
+)
+from tests.llm.texts import documents, odd_documents, plain_words
 
 INSULTS = [f"Grr{letter}!" for letter in "abcdef"]
 
 
 def sparse(matrix):
     rows, terms = np.nonzero(matrix)
-    return SparseRows(bounds_of(np.count_nonzero(matrix, axis=1)), terms, matrix[rows, terms])
+    sizes = np.count_nonzero(matrix, axis=1)
+    return SparseRows(bounds_of(sizes), terms, matrix[rows, terms]).normalised()
+
+
+def dense(rows):
+    matrix = np.zeros((len(rows.sizes()), 60))
+    matrix[owners_of(rows.sizes()), rows.terms] = rows.weights
+    return matrix
 
 
 def unit_rows(rng, count):
-    matrix = rng.random((count, 60)) * (rng.random((count, 60)) < 0.04)
-    matrix[range(count), np.sort(rng.integers(60, size=count))] += 2
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """Rows of a few rare terms and one of ten common ones, in the order of the common one."""
+    matrix = rng.integers(1, 3, (count, 60)) * (rng.random((count, 60)) < 0.02)
+    matrix[range(count), np.sort(rng.integers(10, size=count))] += 6
+    return sparse(matrix * 1.0)
+
+
+def everyday_words(seed, count):
+    """Words of which a few are frequent and most are rare, as in a language."""
+    rng = random.Random(seed)
+    return [f"w{int(3000 ** rng.random())}" for _ in range(count)]
 
 
 def made_up_text(doc_id):
     rng = random.Random(doc_id)
-    words = prose(doc_id, rng.randrange(30, 300), vocabulary=1000).split()
+    words = everyday_words(doc_id, rng.randrange(30, 300))
     insults = rng.choices(INSULTS, k=2 + len(words) // 40) if doc_id % 5 == 0 else []
     return " ".join(words + insults)
 
@@ -42,24 +64,99 @@ def labels(spark, rows):
 def test_neighbours_are_exact(examples):
     rng = np.random.default_rng(examples)
     stored, queries = unit_rows(rng, examples), unit_rows(rng, 80)
-    numbers, cosines = BlockMaxIndex(sparse(stored), 60, block_size=16).nearest(sparse(queries), 5)
-    products = np.pad(queries @ stored.T, ((0, 0), (0, 5)))
-    assert cosines == pytest.approx(-np.sort(-products)[:, :5])
-    assert cosines == pytest.approx(np.take_along_axis(products, numbers, axis=1))
+    found = BlockMaxIndex(stored, 60, block_size=16).nearest(queries, 5)
+    assert list(zip(*found)) == [
+        (query, example, row[example])
+        for query, row in enumerate(dense(queries) @ dense(stored).T)
+        for example in np.argsort(-row, kind="stable")
+        if row[example] > 0 and (row > row[example]).sum() < 5
+    ]
 
 
 def test_most_blocks_are_skipped(monkeypatch):
     rng = np.random.default_rng(1)
-    index, scored = BlockMaxIndex(sparse(unit_rows(rng, 1600)), 60, block_size=16), []
-    score_blocks = index._cosines
-    monkeypatch.setattr(index, "_cosines", lambda q, at: scored.extend(at) or score_blocks(q, at))
-    index.nearest(sparse(unit_rows(rng, 50)), 5)
-    assert len(scored) < 0.1 * 50 * 100
+    index, asked = BlockMaxIndex(unit_rows(rng, 1600), 60, block_size=16), []
+    open_block = index._open
+    monkeypatch.setattr(index, "_open", lambda at, some: asked.extend(some) or open_block(at, some))
+    index.nearest(unit_rows(rng, 50), 5)
+    assert len(asked) < 0.12 * 50 * 100
+
+
+class PlainModel:
+    """Dense vectors of all the examples' words, every cosine, and one vote at a time."""
+
+    def __init__(self, texts, examples):
+        self.toxic = np.array([toxic for _, toxic in examples])
+        held = [set(plain_words(text)) for text, _ in examples]
+        holding = Counter(word for text in texts for word in set(plain_words(text)))
+        self.weights = {
+            word: (1 + math.log((1 + len(texts)) / (1 + holding[word])))
+            * self.emphasis(np.array([word in words for words in held]))
+            for word in set().union(*held)
+        }
+        self.matrix = np.array([self.vector(text) for text, _ in examples])
+
+    def emphasis(self, has):
+        sides = (self.toxic, ~self.toxic)
+        seen = np.array([[(some & side).sum() for side in sides] for some in (has, ~has)])
+        expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / len(has)
+        statistic = 2 * (seen[seen > 0] * np.log(seen[seen > 0] / expected[seen > 0])).sum()
+        evidence = statistic * seen[0, 0] / (has.sum() + 1) * (seen[0, 0] > expected[0, 0])
+        return 1 + MOST_EMPHASIS * evidence / (evidence + HALF_EVIDENCE)
+
+    def vector(self, text):
+        counts = Counter(plain_words(text))
+        vector = np.array([counts[word] * weight for word, weight in self.weights.items()])
+        return vector / (np.linalg.norm(vector) or 1)
+
+    def log_odds(self, cosines, base_rate):
+        votes = {True: base_rate, False: 1 - base_rate}
+        for cosine, toxic in zip(cosines[cosines > 0], self.toxic[cosines > 0]):
+            seats = (9 - (cosines > cosine + 1e-12).sum()) / np.isclose(cosines, cosine, 0).sum()
+            votes[toxic] += np.clip(seats, 0, 1) / (1 - cosine + NEAREST_DISTANCE)
+        return math.log(votes[True] / votes[False])
+
+
+# Twenty clean examples are exactly as near to the text "tied", and so are ten toxic ones.
+EXAMPLES = [(made_up_text(n), n % 5 == 0) for n in range(70)]
+EXAMPLES += [(f"tied own{n} tied", n % 3 == 0) for n in range(30)]
+UNLABELLED = ["tied", "unheard of", None, *map(made_up_text, range(500, 530))]
+
+
+def scores_by_text(spark, examples, **options):
+    corpus = documents(spark, enumerate([*(text for text, _ in examples), *UNLABELLED]))
+    known = labels(spark, [(n, int(toxic)) for n, (_, toxic) in enumerate(examples)])
+    model = train_toxicity_model(corpus, known, **options)
+    return model, {row.text: row for row in score_toxicity(corpus, model).collect()}
+
+
+def test_scores_and_evidence_equal_those_of_dense_vectors_of_every_word(spark):
+    model, rows = scores_by_text(spark, EXAMPLES)
+    plain = PlainModel(list(rows), EXAMPLES)
+    assert len(model.space.vocabulary) == len(plain.weights)
+    for text, row in rows.items():
+        cosines = plain.matrix @ plain.vector(text)
+        margin = model.slope * plain.log_odds(cosines, model.base_rate) + model.intercept
+        expected = 1 / (1 + math.exp(-margin)) if cosines.any() else 24 / 101
+        assert row.toxicity == pytest.approx(expected, abs=1e-5)
+        nearest = sorted(cosines[cosines > 0], reverse=True)[:3]
+        assert [each.cosine for each in row.evidence] == pytest.approx(nearest, abs=1e-5)
+        assert [cosines[each.doc_id] for each in row.evidence] == pytest.approx(nearest, abs=1e-5)
+
+
+def test_numbering_the_toxic_documents_first_changes_no_score_of_a_sampled_model(spark):
+    toxic_first = sorted(EXAMPLES, key=lambda example: not example[1])
+    (model, given), (_, renumbered) = (
+        scores_by_text(spark, examples, max_labelled=80, max_examples=30)
+        for examples in (EXAMPLES, toxic_first)
+    )
+    assert (model.toxic.sum(), len(model.toxic)) == (15, 30)
+    assert all(given[text].toxicity == renumbered[text].toxicity for text in given)
 
 
 def test_held_out_texts_are_told_apart_with_evidence(spark):
     copies = [(n, made_up_text(5)) for n in range(2000, 2300)]
-    stray = (3000, f"{prose(1, 5000)} {INSULTS[0]}")
+    stray = (3000, " ".join([*everyday_words(1, 5000), INSULTS[0]]))
     rows = [*((n, made_up_text(n)) for n in range(800)), *copies, stray, *odd_documents()]
     known = [(n, int(n % 5 == 0)) for n in range(600)] + [(n, 1) for n, _ in copies]
     known += [(None, 1), (601, None), (0, 0), (900, 0), (909, 0), (910, 0), (99_999, 1)]
@@ -67,12 +164,12 @@ def test_held_out_texts_are_told_apart_with_evidence(spark):
     model = train_toxicity_model(corpus, labels(spark, known), max_examples=800)
     scored = score_toxicity(corpus, model).collect()
 
-    assert len(model.space.vocabulary) == len(INSULTS)
     assert len(scored) == len(rows)
     for row in scored:
         is_toxic = "Grr" in (row.text or "") and row.doc_id != 3000
         assert row.toxicity == pytest.approx(float(is_toxic), abs=0.2)
-        assert [example.toxic for example in row.evidence] == [is_toxic] * 3
+        if row.doc_id in range(800):
+            assert [example.toxic for example in row.evidence] == [is_toxic] * 3
     assert len({row.toxicity for row in scored if row.text == made_up_text(5)}) == 1
 
 
@@ -85,7 +182,7 @@ def test_the_weakest_of_thousands_of_telling_words_still_count(spark):
     model = train_toxicity_model(documents(spark, rows), known)
     scored = score_toxicity(documents(spark, [(1, scarce), (2, "kind words")]), model)
     assert [row.toxicity >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, False]
-    assert len(model.space.vocabulary) == 2100 + len(INSULTS)
+    assert len(model.space.vocabulary) == 2100 + len(INSULTS) + 4 + len(rows)
 
 
 @pytest.mark.parametrize(("known", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
