@@ -3,8 +3,9 @@
 The items go into a generalised suffix automaton, and each document's words stream through it. No
 document is shuffled, and the work for a word does not depend on the number of items.
 
-A benchmark too large for one automaton is cut into groups, whose automata are built in tasks. The
-documents' passages reach them by a join on window hashes, and the hits are joined back.
+A benchmark too large for one automaton is cut into groups, whose automata are built in tasks. Then
+the stretches that may hold a match travel to the automata, instead of one automaton to the
+documents. Either way the same code streams the stretches and tracks their longest matches.
 """
 
 import math
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize, unused_name
 from afterbell.llm.arrays import hash_runs, merge_intervals, owners_of, ranges
-from afterbell.llm.batches import annotate, map_batches, share, text_slices
+from afterbell.llm.batches import annotate, lists, map_batches, map_cogroups, share, text_slices
+from afterbell.llm.bloom import bloom_filter
 from afterbell.llm.columns import utf8
 from afterbell.llm.suffix_automaton import WindowAutomaton
 from afterbell.llm.words import Vocabulary, Words, bare_words, text_origins
@@ -27,10 +29,8 @@ from afterbell.sources.scratch import materialize
 _SPANS = "array<struct<first_word: long, end_word: long>>"
 _RESULT = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, clean_text string"
 
-# The Bloom filter of a large benchmark's windows, in 64-bit cells. It never rejects a window; once
-# it has its full size, it only lets more passages through to the join.
-_WINDOWS_PER_CELL = 3
-_MOST_CELLS = 1 << 23
+# A group's automaton is built again in a further task for every so many bytes of stretches.
+_STRETCH_BYTES = 16 << 20
 
 
 class _ItemMatcher:
@@ -67,13 +67,6 @@ class _ItemMatcher:
         texts = np.searchsorted(words.bounds, cuts[long], side="right") - 1
         return zip(texts.tolist(), cuts[long].tolist(), cuts[long + 1].tolist())
 
-    def items_with(self, passage: bytes) -> set:
-        """The items of which these single-spaced words, all of them, are a window."""
-        automaton, words = self._automaton, passage.split(b" ")
-        *_, last = automaton.longest_matches(words)
-        whole = (each for each in automaton.windows(*last) if each[1] == len(words))
-        return set().union(*(automaton.labels(*each) for each in whole))
-
     def matches(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int]], set]]:
         """For each stretch with windows in it: its text, their word intervals, and their items."""
         automaton = self._automaton
@@ -116,13 +109,8 @@ def _windows(words: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return owners, firsts, firsts + sizes[owners]
 
 
-def _filter_bits(hashes: np.ndarray) -> np.ndarray:
-    """The bits that each window sets in its cell of the Bloom filter."""
-    return np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in range(34, 64, 6)])
-
-
 def _routes(items: DataFrame, min_words: int, coverage: float) -> DataFrame:
-    """The ``hash``, ``size`` and filter ``bits`` of every window, with its item's ``part``."""
+    """The ``hash`` and ``size`` of every window, with its item's ``part``."""
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for texts, parts in text_slices(batches):
@@ -130,67 +118,83 @@ def _routes(items: DataFrame, min_words: int, coverage: float) -> DataFrame:
             sizes = np.clip(np.ceil(coverage * words.counts()), 1, min_words).astype(np.int64)
             owners, firsts, ends = _windows(words, sizes)
             hashes = hash_runs(words.hashes(), firsts, ends).view(np.int64)
-            yield hashes, ends - firsts, _filter_bits(hashes), parts.take(owners)
+            yield hashes, ends - firsts, parts.take(owners)
 
-    schema = "hash long, size long, bits long, part long"
-    return materialize(map_batches(items.select("text", "part"), schema, windows_of), "windows")
+    schema = "hash long, size long, part long"
+    windows = map_batches(items.select("text", "part"), schema, windows_of)
+    return materialize(windows.distinct(), "windows")
 
 
 def _candidates(texts: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every ``passage`` of the ``text, digest`` rows that may be a window, with its place."""
-    count, sizes = summarize(routes, [], n="count(*)", sizes="collect_set(size)").first()
-    cells = np.zeros(min(1 + count // _WINDOWS_PER_CELL, _MOST_CELLS), np.int64)
-    placed = routes.withColumn("cell", F.pmod("hash", F.lit(len(cells))))
-    filled = summarize(placed, ["cell"], bits="bit_or(bits)").toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    shared = share(texts.sparkSession, cells)
-
-    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each ``stretch`` of the ``text, digest`` rows that overlapping windows may cover.
+
+    It comes with its ``first_word``, the ``hashes`` of those windows, and a ``key`` of its words.
+    """
+    (sizes,) = routes.selectExpr("collect_set(size)").first()
+    shared = share(texts.sparkSession, bloom_filter(routes, "hash"))
+
+    def admitted(words: Words) -> Iterator[np.ndarray]:
+        word_hashes = words.hashes()
+        for size in sizes:
+            _, firsts, ends = _windows(words, np.full(len(words.counts()), size))
+            hashes = hash_runs(word_hashes, firsts, ends).view(np.int64)
+            if len(at := np.flatnonzero(shared.value.admits(hashes))):
+                yield np.stack([firsts[at], ends[at] - 1, hashes[at]])
+
+    def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for each, digests in text_slices(batches):
-            words, bloom = bare_words(each), shared.value
-            word_hashes = words.hashes()
-            for size in sizes:
-                owners, firsts, ends = _windows(words, np.full(len(each), size))
-                hashes = hash_runs(word_hashes, firsts, ends).view(np.int64)
-                at = np.flatnonzero(_filter_bits(hashes) & ~bloom[hashes % len(bloom)] == 0)
-                if len(at):
-                    places = firsts[at] - words.bounds[owners[at]]
-                    passages = words.joined(firsts[at], ends[at])
-                    yield digests.take(owners[at]), places, places + size, hashes[at], passages
+            if found := list(admitted(words := bare_words(each))):
+                windows = np.hstack(found)
+                starts, lasts, hashes = windows[:, np.argsort(windows[0])]
+                firsts, lasts = merge_intervals(starts, lasts)
+                owners = np.searchsorted(words.bounds, firsts, side="right") - 1
+                within = lists(np.append(np.searchsorted(starts, firsts), len(starts)), hashes)
+                spelled = words.joined(firsts, lasts + 1)
+                yield digests.take(owners), firsts - words.bounds[owners], spelled, within
 
-    schema = "digest binary, first_word long, end_word long, hash long, passage binary"
-    return materialize(map_batches(texts, schema, passages_of), "passages")
+    schema = "digest binary, first_word long, stretch binary, hashes array<long>"
+    stretches = map_batches(texts, schema, stretches_of)
+    return materialize(stretches.withColumn("key", F.unhex(F.sha2("stretch", 256))), "stretches")
 
 
 def _routed_hits(texts: DataFrame, items: DataFrame, min_words: int, coverage: float) -> DataFrame:
     """The unmerged ``spans`` and ``item_ids`` by ``digest``, from one automaton per ``part``.
 
-    Each distinct passage is verified once, so a part meets no more of them than it has windows.
+    However often a stretch is copied, it streams once through each part that has a window of it.
     """
 
-    def verify(own: pa.Table, routed: pa.Table) -> pa.Table:
-        passages, found = routed["passage"].to_pylist(), []
-        if passages:
-            pairs = list(zip(own["item_id"].to_pylist(), own["text"].to_pylist()))
-            matcher = _ItemMatcher(pairs, min_words, coverage)
-            for passage in passages:
-                found += [{"passage": passage, "item_id": n} for n in matcher.items_with(passage)]
-        schema = pa.schema({"passage": pa.binary(), "item_id": pa.string()})
-        return pa.Table.from_pylist(found, schema)
+    def stream(own: pa.Table, routed: pa.Table) -> list:
+        pairs = list(zip(own["item_id"].to_pylist(), own["text"].to_pylist()))
+        matcher, keys = _ItemMatcher(pairs, min_words, coverage), routed["key"].to_pylist()
+        found = [
+            (keys[at], list(zip(*merge_intervals(*np.array(intervals).T))), list(labels - {None}))
+            for at, intervals, labels in matcher.matches(bare_words(routed["stretch"].to_pylist()))
+        ]
+        return list(zip(*found)) or [[]] * 3
 
     routes = _routes(items, min_words, coverage)
     candidates = _candidates(texts, routes)
-    distinct = candidates.select("hash", "passage").distinct()
-    routed = distinct.join(routes.select("hash", "part").distinct(), "hash")
-    together = items.groupBy("part").cogroup(routed.groupBy("part"))
-    verified = together.applyInArrow(verify, "passage binary, item_id string")
-    windows = summarize(verified, ["passage"], item_ids="collect_set(item_id)")
-    return summarize(
-        salted_join(candidates, windows, ["passage"], "digest, first_word"),
-        ["digest"],
-        spans="collect_set(struct(first_word, end_word))",
-        item_ids="array_distinct(flatten(collect_set(item_ids)))",
+    distinct = candidates.select("key", "stretch", "hashes").dropDuplicates(["key"])
+    windows = distinct.selectExpr("key", "explode(array_distinct(hashes)) AS hash")
+    parts = salted_join(windows, routes, ["hash"], "key").select("key", "part").distinct()
+    routed = materialize(distinct.select("key", "stretch").join(parts, "key"), "routed")
+
+    tasks = summarize(routed, ["part"], tasks=f"ceil(sum(length(stretch)) / {_STRETCH_BYTES})")
+    matches = map_cogroups(
+        items.join(tasks, "part").selectExpr("*", "explode(sequence(0, tasks - 1)) AS task"),
+        salted_join(routed, tasks, ["part"], "key").selectExpr(
+            "part AS part", "pmod(xxhash64(key), tasks) AS task", "key", "stretch"
+        ),
+        ["part", "task"],
+        f"key binary, within {_SPANS}, item_ids array<string>",
+        stream,
+    )
+    placed = salted_join(candidates, matches, ["key"], "digest, first_word").selectExpr(
+        "digest", "first_word AS origin", "item_ids", "inline(within)"
     )
+    span = "struct(origin + first_word AS first_word, origin + end_word AS end_word)"
+    all_ids = "array_distinct(flatten(collect_set(item_ids)))"
+    return summarize(placed, ["digest"], spans=f"collect_set({span})", item_ids=all_ids)
 
 
 def _scan(documents: DataFrame, matcher: _ItemMatcher) -> DataFrame:

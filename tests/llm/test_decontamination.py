@@ -96,6 +96,21 @@ def test_a_large_benchmark_is_built_in_tasks_and_gives_the_same_hits(spark, monk
     assert [len(matcher._words) for matcher in scanned] == [0]
 
 
+def test_whole_stretches_reach_the_automata_of_a_large_benchmark(spark, monkeypatch):
+    find, routed = decontamination._candidates, []
+    monkeypatch.setattr(decontamination, "_STRETCH_BYTES", 100)
+    monkeypatch.setattr(
+        decontamination, "_candidates", lambda *given: routed.append(find(*given)) or routed[0]
+    )
+    rows = [(n, f"{prose(7, n)} {prose(1, 10 + n)} {prose(8, 5)}") for n in range(21)]
+    items = documents(spark, ITEMS, "item_id")
+    found = decontaminate(documents(spark, rows), items, automaton_bytes=100).collect()
+    assert sorted(row.stretch.decode() for row in routed[0].collect()) == [
+        prose(1, 10 + n) for n in range(21)
+    ]
+    assert all(row.spans == [(row.doc_id, 10 + 2 * row.doc_id)] for row in found)
+
+
 def test_a_large_benchmark_without_words_has_no_hits(spark):
     corpus, items = documents(spark, CORPUS[:2]), documents(spark, [(1, "?!")], "item_id")
     found = decontaminate(corpus, items, automaton_bytes=1)
