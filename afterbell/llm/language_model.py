@@ -107,6 +107,14 @@ def _rare_masses(
     return totals
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """``np.argsort`` by as many leading bits as leave room for the places, and much faster."""
+    place_bits = len(keys).bit_length()
+    dropped = max(0, int(keys.max()).bit_length() + place_bits - 64)
+    placed = keys >> dropped << place_bits | np.arange(len(keys), dtype=np.uint64)
+    return (np.sort(placed) & (1 << place_bits) - 1).view(np.int64)
+
+
 def _training_packets(
     shared: Broadcast, steps: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
@@ -122,7 +130,7 @@ def _training_packets(
 
     for block in _token_blocks(batches, _BLOCK_TOKENS):
         records, keys = map(np.hstack, zip(*(keyed(*each) for each in block)))
-        order = np.argsort(keys)
+        order = _rough_order(keys)
         records, groups = records.take(order, axis=1), (keys[order] >> 14) // CODES
         firsts = runs_of(groups, *records)
         copies = np.diff(firsts, append=len(groups)).astype(np.uint32)
@@ -142,7 +150,7 @@ def _train_shards(
             yield counted[:-1], counted[-1]
 
     for number, own in groupby(_rows(batches), itemgetter(0)):
-        shard, loads = MaxentShard(shared.value, np.zeros((1 << bits, BRANCHES), _STORED)), []
+        shard, loads = MaxentShard(shared.value, np.zeros((1 << bits, BRANCHES), np.float32)), []
         for _, packets in groupby(own, itemgetter(1)):
             shard.take_step(unpacked(packets, loads))
         for first in range(0, len(shard.weights), _STORED_ROWS):
@@ -350,8 +358,11 @@ def train_language_model(
     shards, tree = math.ceil(weight_rows / 2**shard_bits), ClassTree(leaf_masses.tolist())
     lexicon = Lexicon(head, head_counts, leaf_masses, len(listed), shards, total)
 
+    # In this order a block spans few steps, which keeps its packets large, and copies meet in it.
+    hashed = texts.selectExpr("text", "xxhash64(text) AS hash")
+    stepped = hashed.selectExpr("*", f"pmod(hash, {steps}) AS step")
     packets = map_batches(
-        texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps))),
+        stepped.sortWithinPartitions("step", "hash").drop("hash"),
         "shard int, step int, size int, data binary",
         partial(_training_packets, share(spark, lexicon), steps),
     )

@@ -16,9 +16,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from afterbell.llm.arrays import mix, owners_of
+from afterbell.llm.arrays import mix
 
-BRANCHES = 16
+_BRANCH_BITS = 4
+BRANCHES = 1 << _BRANCH_BITS
 
 # The distances of the earlier tokens that each feature sees: bigram, trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -33,7 +34,7 @@ CODE_BITS = 24
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 # Records are worked through in stretches whose arrays stay in the processor's cache.
-_STRETCH = 1 << 11
+_STRETCH = 1 << 12
 _CACHE_LINE = 64
 
 
@@ -64,17 +65,20 @@ class ClassTree:
         self.odds = np.array(classes)
         self.class_hashes = mix(np.arange(1, len(classes) + 1, dtype=np.uint64))
         self.depths = np.array([len(path) for path in paths])
-        self._paths = np.full((len(paths), self.depths.max()), -1, np.int32)
-        self._paths[np.arange(self.depths.max()) < self.depths[:, None]] = np.concatenate(paths)
+        self._depth_bits = int(self.depths.max() - 1).bit_length()
+        self._paths = np.full((len(paths), 1 << self._depth_bits), -1, np.int32)
+        self._paths[np.arange(1 << self._depth_bits) < self.depths[:, None]] = np.concatenate(paths)
 
-    def steps(self, leaves: np.ndarray) -> np.ndarray:
-        """The steps to these leaves, end to end."""
+    def steps(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each step to any of these leaves, end to end: which one it leads to, and the step."""
         padded = self._paths.take(leaves, axis=0).ravel()
-        return padded.take(np.flatnonzero(padded >= 0)).astype(np.int64)
+        places = np.flatnonzero(padded >= 0)
+        return places >> self._depth_bits, padded.take(places, mode="clip").astype(np.int64)
 
 
 def _stretches(count: int) -> Iterator[slice]:
-    return (slice(start, start + _STRETCH) for start in range(0, count, _STRETCH))
+    size = 1 + count // (1 + count // _STRETCH)
+    return (slice(start, start + size) for start in range(0, count, size))
 
 
 def _aligned_zeros(rows: int) -> np.ndarray:
@@ -104,8 +108,10 @@ class MaxentShard:
     """Rows of ``weights``, a power of two of them, that predict the tokens after some contexts."""
 
     def __init__(self, tree: ClassTree, weights: np.ndarray):
-        self._tree, self._bits = tree, len(weights).bit_length() - 1
+        self._tree, self._shift = tree, 65 - len(weights).bit_length()
+        self._class_rows = (tree.class_hashes >> self._shift).view(np.int64)
         self.weights = weights.astype(np.float32)
+        self._is_trained = self.weights.any()
         self._uses = np.zeros(len(weights), np.float32)
         # Multiplying these spares an exponential per choice. An update moves a weight by a bounded
         # amount, so their product cannot overflow.
@@ -113,20 +119,20 @@ class MaxentShard:
 
     def _choices(self, records: np.ndarray) -> tuple:
         """For each choice: its record, the branch taken, all unscaled odds, and the weight rows."""
-        tree, leaves = self._tree, records[0].astype(np.int64)
-        steps, depths = tree.steps(leaves), tree.depths[leaves]
-        classes = steps // BRANCHES
-        class_hashes, odds = tree.class_hashes[classes], tree.odds.take(classes, 0, mode="clip")
+        owners, steps = self._tree.steps(records[0])
+        classes = steps >> _BRANCH_BITS
+        class_rows, odds = self._class_rows.take(classes), self._tree.odds.take(classes, axis=0)
         feature_rows, factors = [], np.empty_like(odds)
         for number, distances in enumerate(FEATURES, 1):
-            context = np.full(len(leaves), number, np.uint64)
+            context = np.uint64(number)
             for distance in distances:
                 context = context << CODE_BITS | records[distance]
-            rows = ((context * SPREAD).repeat(depths) ^ class_hashes) * SPREAD >> 64 - self._bits
-            feature_rows.append(rows.view(np.int64))
-            odds *= self._factors.take(feature_rows[-1], 0, factors, mode="clip")
-        taken = steps + (np.arange(len(steps)) - classes) * BRANCHES
-        return owners_of(depths), taken, odds, feature_rows
+            rows = (context * SPREAD >> self._shift).view(np.int64).take(owners, mode="clip")
+            feature_rows.append(np.bitwise_xor(rows, class_rows, out=rows))
+            if self._is_trained:
+                odds *= self._factors.take(rows, 0, factors, mode="clip")
+        taken = np.arange(0, odds.size, BRANCHES) + (steps & BRANCHES - 1)
+        return owners, taken, odds, feature_rows
 
     def log10_probabilities(self, records: np.ndarray) -> np.ndarray:
         """The log probability of each record's leaf after its context."""
@@ -143,19 +149,22 @@ class MaxentShard:
         count less and less, as they met other weights. The slope's own size in the divisor bounds
         the step where one branch was badly mispredicted.
         """
-        slopes, marks = _aligned_zeros(len(self.weights)), np.empty(len(self.weights), np.int32)
-        self._uses /= 2
+        totals, marks = _aligned_zeros(len(self.weights)), np.empty(len(self.weights), np.int32)
         for records, counts in batches:
             for part in _stretches(len(counts)):
                 owners, taken, addends, feature_rows = self._choices(records[:, part])
-                copies = counts[part].astype(np.float32)[owners]
-                # The gradient is the observed branches less the expected ones.
+                copies = counts[part].astype(np.float32).take(owners, mode="clip")
+                # The slopes are the observed branches less the expected ones. They add up to zero,
+                # so the last follows from the others, and its place can count the row's uses.
                 addends *= (-copies / np.einsum("ij->i", addends))[:, None]
-                addends.ravel()[taken] += copies
+                np.add.at(addends.ravel(), taken, copies)
+                addends[:, -1] = copies
                 for rows in feature_rows:
-                    _add_rows(slopes, rows, addends, marks)
-                    np.add.at(self._uses, rows, copies)
-        for part in _stretches(len(slopes)):
-            curvature = PRIOR + self._uses[part, None] / BRANCHES + np.abs(slopes[part]) * 0.5
-            self.weights[part] += STEP_SIZE * slopes[part] / curvature
+                    _add_rows(totals, rows, addends, marks)
+        self._uses, totals[:, -1] = self._uses / 2 + totals[:, -1], 0
+        totals[:, -1] = -np.einsum("ij->i", totals)
+        for part in _stretches(len(totals)):
+            curvature = PRIOR + self._uses[part, None] / BRANCHES + np.abs(totals[part]) * 0.5
+            self.weights[part] += STEP_SIZE * totals[part] / curvature
             np.exp(self.weights[part], out=self._factors[part])
+        self._is_trained = True

@@ -22,7 +22,7 @@ CODES = 1 << CODE_BITS
 # A word's records are spread until each of its shards gets at most one part in this many from it.
 PARTS_OF_A_SHARD = 4
 
-# From this many columns on, each byte of a row is compressed with statistics of its own.
+# From this many columns on, each low byte of a row is compressed with statistics of its own.
 _LEAST_PLANE = 512
 
 
@@ -83,18 +83,16 @@ class Lexicon:
 
 def pack(matrix: np.ndarray) -> bytes:
     """A matrix of 32-bit values, byte plane by byte plane. Small ranks take under two bytes."""
-    planes = matrix[:, :, None].view(np.uint8).transpose(2, 0, 1)
-    frames = planes.reshape(4 * len(matrix) if matrix.shape[1] >= _LEAST_PLANE else 1, -1)
-    return b"".join(map(pa.Codec("zstd", 1).compress, np.ascontiguousarray(frames)))
+    planes = np.ascontiguousarray(matrix[:, :, None].view(np.uint8).transpose(2, 0, 1))
+    frames = [*planes[0], *planes[1], planes[2:]] if matrix.shape[1] >= _LEAST_PLANE else [planes]
+    return b"".join(map(pa.Codec("zstd", 1).compress, frames))
 
 
 def unpack(packed: bytes, rows: int, columns: int) -> np.ndarray:
     """The unsigned matrix of this shape that was packed."""
     planes = np.frombuffer(pa.decompress(packed, 4 * rows * columns, "zstd"), np.uint8)
-    matrix = np.empty((rows, columns, 4), np.uint8)
-    for byte, plane in enumerate(planes.reshape(4, rows, columns)):
-        matrix[:, :, byte] = plane
-    return matrix.view(np.uint32)[:, :, 0]
+    low, second, third, high = planes.reshape(4, rows, columns).astype(np.uint32)
+    return low | second << 8 | third << 16 | high << 24
 
 
 def runs_of(*keys: np.ndarray) -> np.ndarray:

@@ -95,7 +95,7 @@ class PlainModel:
             node, spread = self.leaf(token), int(SPREAD)
             while node in self.parents:
                 number, branch = self.parents[node]
-                hashes = ((each * spread ^ mixed(number + 1)) * spread % 2**64 for each in contexts)
+                hashes = (each * spread % 2**64 ^ mixed(number + 1) for each in contexts)
                 rows = [(shard % self.shards, each >> 64 - self.bits) for each in hashes]
                 odds = self.odds[number] * np.exp(sum(self.weights[row] for row in rows))
                 yield branch, odds / odds.sum(), rows
