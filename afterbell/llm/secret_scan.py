@@ -16,31 +16,56 @@ MASK = "[SECRET]"
 _CONTEXT_CHARS = 64
 _CONTEXT_WORDS = 5
 
-# What may lead up to a value: an assignment to a telling name, or the user in a URL. Both begin
-# with a rare character, so that the costly part of the pattern is seldom tried.
-_ASSIGNMENT = (
-    r"[:=](?<=(?i:password|passwd|passphrase|pwd|secret|token|key|credential)"
-    r"""["']?[ \t]{0,4}[:=])"""
-    r"""[=>]?[ \t]*+["']?"""
+# The endings of names that announce a credential. "pass" must be a word of its own.
+_NAME = (
+    r"(?:(?i:password|passwd|passphrase|pwd|secret|token|key|credential)"
+    r"|(?<![A-Za-z])(?i:pass)|(?<=[a-z])Pass)"
 )
-_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!-----)[^\s"',;]{{6,}}+"""
-_URL_USER = r"://[^\s:/@]*+:"
+# A quoted value runs to its closing quote. Any other ends at white space, or at a separator that
+# ends the phrase or that the next setting follows.
+_VALUE = (
+    r"""(?:"(?!-----)(?:[^"\\\r\n]|\\.){6,}+(?=")|'(?!-----)(?:[^'\\\r\n]|\\.){6,}+(?=')"""
+    r"""|["']?(?!-----)(?:[^\s"',;&]|[,;&](?![\s"']|$|\w{1,30}(?: \w{1,30})?[=:])){6,}+)"""
+)
+# What may lead up to a value: an assignment, an option or an element with a telling name, or the
+# user in a URL. Each begins with a rare character, so that the costly parts are seldom tried.
+_ASSIGNED_VALUE = rf"""[:=](?<={_NAME}["']?[ \t]{{0,4}}[:=])[=>]?[ \t]*+{_VALUE}"""
+_OPTION, _ELEMENT, _URL_USER = r"--[a-z][\w-]{1,40}+", r"<[\w:.-]{3,40}+", r"://[^\s:/@]*+:"
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[\w+/=]{16,}+)*+)"
 )
-# An equals sign at its end is padding, unless a value follows and the token is thus a name.
-_LONG_TOKEN = (
-    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+\d|[\w+/-][a-z_+/-]*+[A-Z])"
-    r"[\w+/-]++(?:\.[\w-]{8,}+)*+"
-    rf"""(?:(?!{_ASSIGNED_VALUE}|=["']?[\w+/-])={{1,2}})?"""
-)
-_CANDIDATE = "|".join(
-    [_PRIVATE_KEY, _ASSIGNED_VALUE, rf"{_URL_USER}[^\s@/]{{3,}}+(?=@)", _LONG_TOKEN]
-)
+
+
+def _long_token(letters: str, before: str) -> str:
+    """Sixteen or more of these characters, with a digit or an inner capital among them.
+
+    An equals sign at its end is padding, unless a value follows and the token is thus a name.
+    """
+    return (
+        rf"{before}(?=[\w{letters}]{{16}})"
+        rf"(?=[A-Za-z_{letters}]*+\d|[\w{letters}][a-z_{letters}]*+[A-Z])"
+        rf"[\w{letters}]++(?:\.[\w-]{{8,}}+)*+"
+        rf"""(?:(?!{_ASSIGNED_VALUE}|=["']?[\w+/-])={{1,2}})?"""
+    )
+
+
+_LED = [
+    _PRIVATE_KEY,
+    _ASSIGNED_VALUE,
+    rf"{_OPTION}(?<={_NAME})[ \t]++(?!-){_VALUE}",
+    rf"{_ELEMENT}(?<={_NAME})>[^<\r\n]{{6,}}+(?=</)",
+    rf"{_URL_USER}[^\s@/]{{3,}}+(?=@)",
+    # In a URL or a dotted name, a slash parts the tokens. Elsewhere it is a digit of base 64.
+    _long_token("+-", "[./]"),
+]
+_CANDIDATE = rf"(?=[-:=<./])(?:{'|'.join(_LED)})|" + _long_token("+/-", r"(?<![\w+/.-])(?!//)")
 # A match has seven characters at least, so a context reaches into this many others at most.
 _CONTEXT_MATCHES = -(-_CONTEXT_CHARS // 7)
-_LEAD = rf"""^(?:{_URL_USER}|[:=][=>]?[ \t]*+["']?)?"""
+_LEAD = (
+    rf"""^(?:{_URL_USER}|(?:[:=][=>]?[ \t]*+|{_OPTION}[ \t]++)["']?|{_ELEMENT}>"""
+    r"|\.|/(?!.*/))?"
+)
 
 # The prefixes by which well-known services mark their credentials.
 _ISSUED = (
@@ -58,10 +83,11 @@ DICTIONARY = (
     "todo token type update user util value version view with word write your"
 ).split()
 
-# Neighbouring words that announce a credential, a harmless identifier, or a mere illustration.
-_SECRET_WORDS = (
-    "access apikey auth authorization bearer credential credentials key passphrase passwd password "
-    "private pwd secret token"
+# Neighbouring words that announce a password, any credential, a harmless identifier, or a mere
+# illustration.
+_PASSWORD_WORDS = "pass passphrase passwd password pwd".split()
+_SECRET_WORDS = _PASSWORD_WORDS + (
+    "access apikey auth authorization bearer credential credentials key private secret token"
 ).split()
 _IDENTIFIER_WORDS = (
     "build cache card checksum commit digest etag fingerprint hash id integrity md order primary "
@@ -69,6 +95,9 @@ _IDENTIFIER_WORDS = (
 ).split()
 _ILLUSTRATION_WORDS = "demo dummy example fake placeholder replace sample".split()
 
+# The small words of a sentence, which a message has and a passphrase mostly lacks.
+_SENTENCE_WORDS = "a an and at be for in is it must not of or please the this to you your".split()
+
 # Paths of tests and documentation, and of configuration.
 _ILLUSTRATION_PATH = r"(?i)(?<![a-z])(?:tests?|spec|fixtures?|examples?|docs?|readme)(?![a-z])"
 _CONFIGURATION_PATH = r"(?i)\.env|config|settings|secret|credential|deploy|\.(?:ya?ml|ini|pem)$"
@@ -102,17 +131,24 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
         twentieths("[0-9]"),
         twentieths("[A-Z]"),
         twentieths("[^a-zA-Z0-9]"),
+        twentieths("[A-Z]?[a-z]{3,}"),
+        twentieths("(?i)[aeiou]"),
+        F.least(F.regexp_count(value, F.lit("[-_./]")), F.lit(8)),
+        value.contains(" "),
         value.rlike("^[0-9a-fA-F-]+$"),
         value.rlike(_ISSUED),
         value.rlike(r"^[$<{%\[*]|[(\[]"),
         twentieths(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
+        value.rlike(rf"(?i)(?<!\S)(?:{'|'.join(_SENTENCE_WORDS)})(?!\S)"),
         path.rlike(_ILLUSTRATION_PATH),
         path.rlike(_CONFIGURATION_PATH),
+        distance(_PASSWORD_WORDS),
         distance(_SECRET_WORDS),
         distance(_IDENTIFIER_WORDS),
         distance(_ILLUSTRATION_WORDS),
         distance(_ILLUSTRATION_WORDS, F.slice(_words(trail), 1, _CONTEXT_WORDS)),
-        lead.rlike(r"""[:=]>?\s*["']?$"""),
+        lead.rlike(r"""(?:[:=>]|--[\w-]+\s)\s*["']?$"""),
+        lead.rlike(r"(?:[./]|base64,)$"),
         trail.startswith("@"),
     ]
     return F.array(*(feature.cast("int") for feature in features))

@@ -35,6 +35,12 @@ _PASSWORDS = [
     "concat(word, left(digits, 1 + n % 4))",
     "concat(left(mixed, 5), '#', right(mixed, 4 + n % 5))",
     "concat(translate(initcap(word), 'aeio', '@310'), other)",
+    "concat(initcap(word), left(digits, 1), substr(';,&%', 1 + n % 4, 1), left(mixed, 3 + n % 5))",
+    "concat(word, '-', initcap(other), '-', left(digits, 2 + n % 3))",
+]
+_PASSPHRASES = [
+    "concat_ws(' ', word, other, reverse(word), concat(other, 's'))",
+    "concat_ws(' ', initcap(word), other, left(digits, 2), reverse(other))",
 ]
 _PLACEHOLDERS = [
     "elt(1 + n % 4, 'your_api_key_here', 'YOUR-TOKEN-HERE', 'changeme', 'replace_this_value')",
@@ -46,6 +52,11 @@ _PLACEHOLDERS = [
     "elt(1 + n % 4, 'os.environ[', 'get_secret()', 'self.access_token', 'config.api_key')",
 ]
 _PLAIN_WORDS = ["concat(word, 'ing')", "concat(initcap(word), 's.')", "concat(word, '_', other)"]
+_MESSAGES = [
+    "concat('Please enter the ', word, ' ', other)",
+    "concat(initcap(word), ' must be at least ', n, ' ', other, 's')",
+    "concat('a ', word, ' of ', other)",
+]
 _ORDINARY = [
     "left(digits, 16 + n % 5)",
     "regexp_replace(left(digits, 16), '(.{4})(?=.)', '$1-')",
@@ -54,6 +65,9 @@ _ORDINARY = [
     "concat('get', initcap(word), initcap(other), 'Handler', left(digits, n % 3))",
     "upper(concat(word, '_', other, '_version_', n))",
     "upper(concat(word, other, reverse(word)))",
+    "concat(initcap(word), initcap(other), initcap(reverse(word)), 'Factory', left(digits, n % 3))",
+    "upper(concat_ws('_', left(word, 3), left(mixed, 5), other, left(digits, 3), right(word, 3)))",
+    "concat_ws('-', word, concat('x', left(digits, 2), '_64'), other, concat('v', n))",
 ]
 
 # Surroundings, with a bar where the value stands.
@@ -67,8 +81,19 @@ _ANNOUNCED = [
     "aws_secret_access_key = |",
     "Authorization: Bearer |",
     "the secret key is |",
+    "--token |",
+    "<apiKey>|</apiKey>",
+    "https://host.invalid/items?access_token=|&page=2",
+]
+_QUOTED_LOGINS = ['password = "|"', "passphrase: '|'", '"pass": "|",', "<password>|</password>"]
+_LOGINS = [
+    *_QUOTED_LOGINS,
+    "DB_PASSWORD=|",
+    "MAIL_PASS=|",
+    "pwd: |",
+    "--password |",
+    "postgres://admin:|@db.invalid/main",
 ]
-_LOGINS = ['password = "|"', "DB_PASSWORD=|", "pwd: |", "postgres://admin:|@db.invalid/main"]
 _IDENTIFIED = [
     "commit |",
     "sha256: |",
@@ -81,6 +106,12 @@ _IDENTIFIED = [
 _ILLUSTRATED = ['example token = "|"', "dummy password: |", "key = '|'  # fake, replace it"]
 _MENTIONED = ["here is the key: |", "my secret: |", "sorted(rows, key=|)", "token = |"]
 _PROSE = ["|", "(|)", "|."]
+_ADDRESSES = [
+    "https://host.invalid/files/|/view",
+    "www.host.invalid/|",
+    "https://host.invalid/watch?list=|",
+    'src="data:image/png;base64,|"',
+]
 
 _PATHS = ["", "", "web", "crawl/news", "src/client.py", ".env", "deploy/config.yaml"]
 _TEST_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/demo.js", "spec/fixtures/db.yml"]
@@ -91,17 +122,20 @@ _WORDS = (
 
 # Whether they are secrets, and the shapes, surroundings and paths of each kind of finding.
 _KINDS = [
-    (True, _ISSUED, _ANNOUNCED + _IDENTIFIED + 3 * _PROSE, _PATHS + _TEST_PATHS),
+    (True, _ISSUED, _ANNOUNCED + _IDENTIFIED + 3 * _PROSE + _ADDRESSES[:3], _PATHS + _TEST_PATHS),
     (True, _DIGESTS, _ANNOUNCED, _PATHS + _TEST_PATHS),
     (True, _DIGESTS + _RANDOM, _ANNOUNCED + _LOGINS, _PATHS + _TEST_PATHS),
-    (True, _RANDOM, _ANNOUNCED + _PROSE, _PATHS),
+    (True, _RANDOM, _ANNOUNCED, _PATHS),
     (True, _PASSWORDS, _LOGINS, _PATHS),
+    (True, _PASSWORDS + 3 * _PASSPHRASES, _QUOTED_LOGINS, _PATHS),
+    (False, _MESSAGES, _QUOTED_LOGINS + _ANNOUNCED[:2], _PATHS + _TEST_PATHS),
+    (False, _DIGESTS + 2 * _RANDOM, _ADDRESSES + _PROSE, _PATHS + _TEST_PATHS),
     (False, _PASSWORDS, _LOGINS, _TEST_PATHS),
     (False, _DIGESTS + _RANDOM, _IDENTIFIED, _PATHS + _TEST_PATHS),
     (False, _DIGESTS + _PASSWORDS, _ILLUSTRATED + _PROSE, _PATHS + _TEST_PATHS),
     (False, _PLACEHOLDERS, _ANNOUNCED + _LOGINS + _PROSE, _PATHS + _TEST_PATHS),
     (False, _PLAIN_WORDS, _MENTIONED, _PATHS + _TEST_PATHS),
-    (False, _ORDINARY, _IDENTIFIED + 4 * _PROSE, _PATHS + _TEST_PATHS),
+    (False, _ORDINARY, _IDENTIFIED + 4 * _PROSE + _ADDRESSES[:2], _PATHS + _TEST_PATHS),
 ]
 
 
