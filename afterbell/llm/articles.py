@@ -1,11 +1,27 @@
-"""Reading a page against the template of its host, to find the slots that hold the article."""
+"""Reading a page against the template of its host, to find the slots that hold the article.
 
+The fullest slot shows where the article lies. Within the element that holds that slot and the
+title, everything remains but the template's own texts, its repeated records such as comments, and
+the boxes that it labels as adverts or the like.
+"""
+
+import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-from afterbell.llm.markup import HEADINGS, PAGE_PARTS, PROSE, Block, Element, Page
+from afterbell.llm.markup import (
+    FURNITURE_WORDS,
+    HEADINGS,
+    LAYOUT_WORDS,
+    PAGE_PARTS,
+    PROSE,
+    Block,
+    Element,
+    Furniture,
+    Page,
+)
 
 # Comments and teasers can outweigh the article that they follow, so their text counts this much.
 _SIDE_WEIGHT = 0.1
@@ -16,6 +32,17 @@ _TITLE_REACH = 4
 _BOXES = ("div", "section", "li", "article")
 # The blocks of tables and listings, which stand in containers of their own within a text.
 _EXHIBITS = ("caption", "th", "td", "pre")
+# A fixed text in one of these heads a part of the article, unless its words announce side matter.
+_PART_LABELS = ("h2", "h3", "caption", "th", "dt")
+_SIDE_WORDS = FURNITURE_WORDS | set(
+    "also discussion latest more paid popular readers recommended reply responses trending".split()
+)
+_FILLER_WORDS = LAYOUT_WORDS | set(
+    "a by for from leave like may might most news on our read say see the this to us you".split()
+)
+_SENTENCE_ENDS = tuple(".!?…。！？\"”")
+# Without such an end, a paragraph of an article's header is its lead from this length on.
+_LEAST_LEAD = 60
 
 
 @dataclass(frozen=True)
@@ -64,16 +91,30 @@ def content_blocks(page: Page) -> list[Block]:
     # A form or a "with-sidebar" wrapper around the main part of a page is not furniture itself.
     wrappers = _holders(each for each in page.elements if each.tag in ("main", "h1"))
 
+    titled = {each.parent for each in page.elements if each.tag == "h1"} - {page.elements[0]}
+    places = [block.place for block in page.blocks]
+
+    def is_a_part(element: Element) -> bool:
+        """Whether it is a heading, or a section of running text, whatever its name suggests."""
+        if element.tag in HEADINGS or element.furniture == Furniture.SURELY:
+            return element.tag in HEADINGS
+        own = page.blocks[bisect(places, element.first) : bisect(places, element.last)]
+        headed = element.tag in ("section", "p") or any(b.element.tag in HEADINGS for b in own[:1])
+        return headed and 3 * amounts[element] > 2 * sum(len(block.text) for block in own)
+
     in_article, article_heads, excluded = set(), set(), set()
     for element in page.elements:
         wraps = element in wrappers and 2 * amounts[element] > amounts[None]
-        if element.tag in ("article", "main") or element.parent in in_article:
+        inside = element.parent in in_article
+        if inside or element.tag in ("article", "main") or (wraps and element in titled):
             in_article.add(element)
         if element.parent in excluded:
             excluded.add(element)
-        elif element.tag == "header" and element in in_article:
+        elif element.tag == "header" and inside:
             article_heads.add(element)
-        elif element.furniture and (element.tag in PAGE_PARTS or not wraps):
+        elif element.tag in PAGE_PARTS:
+            excluded.add(element)
+        elif element.furniture and not wraps and not (inside and is_a_part(element)):
             excluded.add(element)
         elif element.parent in article_heads:
             article_heads.add(element)
@@ -81,13 +122,23 @@ def content_blocks(page: Page) -> list[Block]:
     def is_content(block: Block) -> bool:
         if block.element.tag in HEADINGS:
             return True
+        if block.element in article_heads:
+            is_lead = block.text.endswith(_SENTENCE_ENDS) or len(block.text) >= _LEAST_LEAD
+            return is_lead and not _mostly_links(block)
         # A list in which most items are plain text is no menu.
-        in_menu = _mostly_links(block) and unlinked_items[block.element.parent] <= 0
-        return not in_menu and block.element not in article_heads
+        return not _mostly_links(block) or unlinked_items[block.element.parent] > 0
 
     return [each for each in page.blocks if each.element not in excluded and is_content(each)]
 
 
+def _heads_a_part(label: Block) -> bool:
+    """Whether a fixed text is a heading such as "Ingredients", rather than "Advertisement"."""
+    element, words = label.element, re.findall(r"[^\W\d]+", label.text.lower())
+    in_section = element.tag in HEADINGS and element.parent.tag == "section"
+    announces = not _SIDE_WORDS.isdisjoint(words) and _SIDE_WORDS | _FILLER_WORDS >= set(words)
+    return (in_section or element.tag in _PART_LABELS) and not announces
+
+
 def _side_elements(
     page: Page, content: list[Block], records: set[Element], template: Template
 ) -> set[Element]:
@@ -107,8 +158,10 @@ def _side_elements(
             side.add(element)
         elif element.tag in _BOXES and element not in titled and at < len(places):
             is_record = element in records and content[at].element.tag != "h2"
-            is_labelled = places[at] < element.last and page.tokens[places[at]] in template.fixed
-            if is_labelled or (is_record and element.tag != "section"):
+            if places[at] < element.last and page.tokens[places[at]] in template.fixed:
+                if not _heads_a_part(content[at]):
+                    side.add(element)
+            elif is_record and element.tag != "section":
                 side.add(element)
     return side
 
@@ -179,8 +232,35 @@ def _last_exhibit(blocks: list[Block], ending: Block) -> int:
     return max((place for place in places if ending.place < place < limit), default=ending.place)
 
 
+def _home(page: Page, blocks: list[Block], body: list[Block], last: int) -> Element:
+    """The element that holds the whole article: the marked one, or that of its title and body."""
+    around = [each for each in _ancestors(body[0].element) if each.last > last]
+    if marked := next((each for each in around if each.tag == "article"), None):
+        return marked
+    titles = (each for each in blocks if each.place <= body[0].place and each.element.tag == "h1")
+    start = max((title.place for title in titles), default=body[0].place)
+    # Sections come several to an article, and a paragraph or a list is only a part of one.
+    whole = (each for each in around if each.tag != "section" and each.tag not in PROSE)
+    home = next(each for each in whole if each.first < start)
+    return home.parent if home.parent and home.parent.tag == "main" else home
+
+
+def _with_headings(page: Page, labels: list[Block], kept: list[Block]) -> list[Block]:
+    """The kept blocks and the labels just before them, less the headings of dropped furniture."""
+    labels, kept, found = set(labels), set(kept), []
+    is_followed = False
+    for block in reversed(page.blocks):
+        if block in labels or (block.element.furniture and block.element.tag in HEADINGS):
+            is_followed = is_followed and (block in labels or block in kept)
+        else:
+            is_followed = block in kept
+        if is_followed:
+            found.append(block)
+    return found[::-1]
+
+
 def article_blocks(page: Page, template: Template) -> list[Block]:
-    """The page's body with its title and all that lies between, or its whole article element."""
+    """The page's title and the remaining slots of its article, with the headings of its parts."""
     content = content_blocks(page)
     boxes = (element for element in page.elements if element.tag in _BOXES)
     records = {box for box in boxes if box.path in template.records}
@@ -195,11 +275,16 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
         body, blocks = plain, [block for block in blocks if block.element not in side]
     first, last = body[0].place, _last_exhibit(blocks, body[-1])
 
-    around = (each for each in _ancestors(body[0].element) if each.last > last)
-    if article := next((each for each in around if each.tag == "article"), None):
-        first, last = article.first, article.last
+    home = _home(page, blocks, body, last)
     opening = [block for block in blocks if block.place <= body[0].place]
     nearest = next((block for block in reversed(opening) if block.element.tag == "h1"), None)
+    if home.tag in ("article", "main"):
+        first, last = home.first, home.last
+    elif nearest and (template.slots or home.parent):
+        # Without a template, nothing tells a page's own loose text from the site's small print.
+        is_known = bool(template.slots and home.parent)
+        rest = (each.place for each in blocks if is_known or each.element.tag in PROSE)
+        first, last = nearest.place, max(last, *(place for place in rest if place < home.last))
     before = [block for block in opening if block.place < first][-_TITLE_REACH:]
     titles = [nearest] if nearest in before else []
     is_headed = any(block.place >= first and block.element.tag in HEADINGS for block in opening)
@@ -211,4 +296,7 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
         heading = before[-1].element
         if heading.tag in HEADINGS and last < heading.parent.last < page.elements[0].last:
             titles = before[-1:]
-    return titles + [block for block in blocks if first <= block.place <= last]
+    kept = titles + [block for block in blocks if first <= block.place <= last]
+    fixed = (each for each in content if page.tokens[each.place] in template.fixed)
+    labels = [each for each in fixed if first < each.place and _heads_a_part(each)]
+    return _with_headings(page, labels, kept)

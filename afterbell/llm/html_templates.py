@@ -3,7 +3,7 @@
 The method is that of Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
 Tokens that occur equally often on every page of a host form an equivalence class. The frequent
 classes that keep their order and nest inside one another are the template; what lies between their
-tokens are the slots that pages fill, and the fullest of those hold the article.
+tokens are the slots that pages fill, and those around the fullest hold the article.
 
 A token's occurrence vector is never built. It is reduced to a sum of hashes, which aggregates
 partially like any sum, so a host's pages never meet in one task however many they are.

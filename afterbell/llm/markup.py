@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 
 from xxhash import xxh64_intdigest
@@ -54,27 +55,39 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role by which sites name the parts of a page around its article.
-_FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that go with those in such names. Beside any other, as in "social-security", a furniture
+# word may as well name a topic.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry icons "
+    "inline item items left link links list main media page post posts right section site slot "
+    "stories text title top unit wrap wrapper".split()
+)
 # Classes such as "tag-social" and "has-sidebar" tell what an element is about or lies beside.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 
+class Furniture(IntEnum):
+    """How far an element's tag or names say that it is no part of an article."""
+
+    NO = 0
+    PERHAPS = 1
+    SURELY = 2
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element, whose tokens are ``first`` through ``last``.
-
-    It is ``furniture`` if its tag or its names say that it is no part of an article.
-    """
+    """A block element, whose tokens are ``first`` through ``last``."""
 
     tag: str
     parent: "Element | None"
     path: int
-    furniture: bool
+    furniture: Furniture
     first: int
     last: int = 0
 
@@ -98,15 +111,21 @@ def _token(label: str, path: int) -> int:
     return xxh64_intdigest(label.encode(errors="replace"), path) >> 3 << 2
 
 
-def _described(attributes: str) -> tuple[str, bool, bool]:
+def _furniture_by(name: str) -> Furniture:
+    words = {part.lower() for part in _NAME_PART.findall(name)}
+    if FURNITURE_WORDS.isdisjoint(words):
+        return Furniture.NO
+    return Furniture.SURELY if words - LAYOUT_WORDS <= FURNITURE_WORDS else Furniture.PERHAPS
+
+
+def _described(attributes: str) -> tuple[str, Furniture, bool]:
     """An element's name without serial numbers, and whether it is furniture, and hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     classes, own_id, role = (values.get(key, "") for key in ("class", "id", "role"))
-    names = f"{_QUALIFIER.sub('', classes)} {own_id} {role}"
-    words = (part.lower() for part in _NAME_PART.findall(names))
+    names = f"{_QUALIFIER.sub('', classes)} {own_id} {role}".split()
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     name = next(iter(_SERIAL_NUMBER.sub("", classes).split()), re.sub(r"\d+", "", own_id))
-    return name, not _FURNITURE_WORDS.isdisjoint(words), hidden
+    return name, max(map(_furniture_by, names), default=Furniture.NO), hidden
 
 
 def _tags(html: str) -> Iterator[tuple[str, str, re.Match | None]]:
@@ -139,7 +158,7 @@ class Page:
         self._unread = ""
         self._unread_tags: Counter[str] = Counter()
 
-        self._open("body", "", False)
+        self._open("body", "", Furniture.NO)
         for text, tag, found in _tags(html):
             if text and not self._unread:
                 self._add_text(text)
@@ -164,7 +183,7 @@ class Page:
             self.tokens.append(_token(text, self._stack[-1].path) | 1)
         self._pieces, self._unlinked = [], 0
 
-    def _open(self, tag: str, name: str, furniture: bool) -> None:
+    def _open(self, tag: str, name: str, furniture: Furniture) -> None:
         self._end_block()
         parent = self._stack[-1] if self._stack else None
         path = _token(f"<{tag} {name}", parent.path if parent else 0)
@@ -208,7 +227,7 @@ class Page:
             self._start_element(tag, found)
 
     def _start_element(self, tag: str, found: re.Match) -> None:
-        name, furniture, hidden = _described(found[3]) if found[3] else ("", False, False)
+        name, furniture, hidden = _described(found[3]) if found[3] else ("", Furniture.NO, False)
         in_prose = self._stack[-1].tag in PROSE
         # The text on both sides of a control or of a hidden phrase is one block.
         if tag in _UNREAD or (hidden and tag not in _BLOCKS):
@@ -221,7 +240,8 @@ class Page:
                 name = next_tag if next_tag[1:] in _BLOCKS else ""
             while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
                 self._close()
-            self._open(tag, name, furniture or hidden or tag in PAGE_PARTS or tag == "form")
+            is_sure = hidden or tag in PAGE_PARTS or tag == "form"
+            self._open(tag, name, Furniture.SURELY if is_sure else furniture)
 
     def _end_tag(self, tag: str) -> None:
         if tag == "a":

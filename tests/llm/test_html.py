@@ -1,11 +1,15 @@
 """Article extraction on made-up sites, whose articles are known."""
 
+import re
+from collections import Counter, defaultdict
+from itertools import count
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from afterbell.llm.articles import Template, article_blocks
-from afterbell.llm.html_templates import extract_articles
+from afterbell.llm.html_templates import extract_articles, frequent_classes
 from afterbell.llm.markup import Page
 from tests.llm.texts import CLASHING, in_order, prose
 
@@ -115,6 +119,67 @@ def test_lists_and_listings_survive_a_deduced_template_and_comments_do_not(spark
     assert in_order(found.collect()) == in_order((url, text) for url, _, text in rows)
 
 
+# In a layout, TITLE, SHORT and LONG stand for a page's own texts, and AD and TALK for side matter.
+LAYOUTS = {
+    "topics": """<article><h1>TITLE</h1><p>LONG<p>LONG</p>AD
+        <section id=related-work><h2>Related work</h2><p>SHORT</section>
+        <section id=social-security><h2>SHORT</h2><p>SHORT</section>TALK</article>""",
+    "anchors": """<article><h1>TITLE</h1><p>LONG</p><h2 id=share-price>Share price</h2><p>LONG</p>
+        AD<h2 id=cookies>SHORT</h2><p>LONG</p><h2 id=comments>Comments</h2>TALK</article>""",
+    "recipe": """<article><h1>TITLE</h1><p>LONG</p>
+        <section><h2>Ingredients</h2><ul><li>SHORT<li>SHORT</ul></section>AD
+        <section><h2>Method</h2><p>SHORT</section></article>TALK""",
+    "boxes": """<div class=k1><h1>TITLE</h1><div class=k2><h3>You need</h3><ul><li>SHORT</ul></div>
+        <div class=k3><h3>Steps</h3><p>LONG<p>LONG</div>AD
+        <table><tr><th>Energy<th>Fat<tr><td>SHORT<td>SHORT</table>TALK</div>""",
+    "sections": """<main><section class=opening><h1>TITLE</h1><p>LONG<p>LONG</section>AD
+        <section class=middle><h2>SHORT</h2><p>SHORT</section>
+        <section class=ending><p>SHORT</section>TALK</main>""",
+    "parts": """<div class=story><h1>TITLE</h1><div class=intro><p>SHORT</div>AD
+        <div class=body><p>LONG<p>LONG</div><div class=closing>SHORT</div></div>TALK""",
+    "flat": """<h1>TITLE</h1><div class=intro><p>SHORT</div><div class=body><p>LONG<p>LONG</div>
+        AD<div class=closing><p>SHORT</div>TALK""",
+    "lead": """<article><header><h1>TITLE</h1><p>SHORT.</p><time></time></header>AD
+        <p>LONG<p>LONG</p></article>TALK""",
+}
+
+
+def laid_out(layout, seed):
+    numbers, lengths = count(1000 * seed), {"TITLE": 4, "SHORT": 7, "LONG": 40}
+    own = re.sub("TITLE|SHORT|LONG", lambda kind: prose(next(numbers), lengths[kind[0]]), layout)
+    texts = (" ".join(each.split()) for each in re.split("<[^>]*>|AD|TALK|Comments", own))
+    adverts = f"<div class=ad-banner><p>{prose(-seed, 30)}</div>"
+    adverts += f"<div class=k7><h3>Sponsored</h3><p>{prose(-seed - 50, 20)}</div>"
+    html = own.replace("AD", adverts).replace("<time>", f"<time>{seed} May")
+    html = html.replace("TALK", f"<div class=k5><h3>Readers say</h3>{comments(seed, 'k6')}</div>")
+    html = f"<div class=k0>{prose(77, 30)}</div>{html}<div class=k9><p>{prose(78, 30)}</div>"
+    return html, "\n\n".join(filter(None, texts))
+
+
+def test_every_part_of_an_article_stays_and_comments_and_adverts_go(spark):
+    rows = [
+        (f"https://{name}.example/{seed}", *laid_out(layout, seed))
+        for name, layout in LAYOUTS.items()
+        for seed in range(1, 13)
+    ]
+    found = extract_articles(pages(spark, rows)).select("url", "text")
+    assert dict(found.collect()) == {url: text for url, _, text in rows}
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    sites, expected = [semantic_site, anonymous_site, table_site], set()
+    for host, site in enumerate(sites):
+        counts, classes = [Counter(Page(site(seed)).tokens) for seed in range(20)], defaultdict(set)
+        for token in set().union(*counts):
+            classes[tuple(page[token] for page in counts)].add(token)
+        frequent = (tokens for vector, tokens in classes.items() if vector.count(0) <= 15)
+        expected.update((host, frozenset(tokens)) for tokens in frequent)
+    rows = [(f"{host}/{n}", site(n)) for host, site in enumerate(sites) for n in range(20)]
+    hosted = pages(spark, rows).selectExpr("int(left(url, 1)) AS host", "url", "binary(html)")
+    found = frequent_classes(hosted, min_pages=3, min_share=0.25).collect()
+    assert {(row.host, frozenset(row.tokens)) for row in found} == expected
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
