@@ -9,6 +9,7 @@ import base64
 from array import array
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,19 @@ from afterbell.llm.columns import utf8
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16. The regex package knows them, but
+# tiktoken splits texts as if they were symbols.
+_NEWER_LETTERS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "
+    "12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA "
+    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 "
+    "1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_NEWER_RANGES = [[int(end, 16) for end in span.split("-")] for span in _NEWER_LETTERS.split()]
+_SYMBOL = "\ufffd"
+
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 32
 
@@ -141,17 +155,25 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._pattern = regex.compile(pattern)
+        newer = (range(span[0], span[-1] + 1) for span in _NEWER_RANGES)
+        self._as_symbols = dict.fromkeys(chain.from_iterable(newer), _SYMBOL)
+        self._newer_starts = {chr(point).encode()[:2] for point in self._as_symbols}
         self._pieces = _EncodedPieces(ranks)
         token_of = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)])
 
+    def _split(self, data: bytes) -> list[str]:
+        """The pre-tokens of a text. Most texts lack even the first byte of any newer letter."""
+        text = data.decode(errors="replace")
+        if not any(start[0] in data and start in data for start in self._newer_starts):
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(text.translate(self._as_symbols), concurrent=False)
+        return [text[match.start() : match.end()] for match in matches]
+
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's ids among them."""
-        split, packed_ids = self._pattern.findall, self._pieces.__getitem__
-        packed = [
-            b"".join(map(packed_ids, split(text.decode(errors="replace"), concurrent=False)))
-            for text in texts
-        ]
+        packed_ids = self._pieces.__getitem__
+        packed = [b"".join(map(packed_ids, self._split(text))) for text in texts]
         counts = np.array([len(each) // 4 for each in packed], np.int64)
         return np.frombuffer(b"".join(packed), np.int32), bounds_of(counts)
 

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 import time
+import unicodedata
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,13 @@ def test_ids_are_those_of_tiktoken(codec, library, text):
     assert codec.encode([text.encode()])[0].tolist() == library(text)
 
 
+def test_the_newest_letters_and_digits_are_split_as_by_tiktoken(codec, library):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    unknown_here = [each for each in characters if unicodedata.category(each) == "Cn"]
+    for text in ("\u088f's", "".join(f"{each}'s " for each in unknown_here)):
+        assert codec.encode([text.encode()])[0].tolist() == library(text)
+
+
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1))
 @settings(deadline=None, max_examples=500)
 def test_merges_go_by_rank_then_place_even_if_long_tokens_rank_first(tokens, text):
