@@ -133,11 +133,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``: every place where a text matches one of the templates.
 
-    Words are compared without case (A to Z) and ASCII punctuation. A match has all key phrases in
-    order, each at most ``slack`` words from where the template puts it. Its ``score`` is the share,
-    by IDF, of the template's words that stand as near, and must reach ``min_score``. It also gives
-    its ``label``, the number of its ``template``, and its half-open word interval, by which matches
-    are sorted. ``rare_words`` is the number of words that a long template is indexed under.
+    Words are compared without case (A to Z) and ASCII punctuation. A template is laid over the text
+    so that one of its rarest words is in place. A match has all key phrases in order, each at most
+    ``slack`` words from where the template then puts it. Its ``score`` is the share, by IDF, of the
+    template's words that stand as near, and must reach ``min_score``. It also gives its ``label``,
+    the number of its ``template``, and its half-open word interval, by which matches are sorted.
+    ``rare_words`` is the number of words that a long template is indexed under.
 
     A null text is empty and has no matches. Templates that fit the same place all match. Repeated
     rows stay repeated, and each counts for the IDF. Texts of any length are read whole, an empty

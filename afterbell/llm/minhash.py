@@ -108,3 +108,13 @@ class MinHasher:
         result's name is replaced; other columns pass through.
         """
         return documents.withColumn("fingerprint", self.fingerprint("text"))
+
+    def compare(self, rows: DataFrame, *others: str) -> DataFrame:
+        """``transform``, plus ``<other>_fingerprint`` and ``near_<other>`` for other text columns.
+
+        The latter is the ``likeness`` of that column's text to the row's own. Null texts are empty.
+        """
+        theirs = {f"{name}_fingerprint": self.fingerprint(name) for name in others}
+        near = {f"near_{n}": self.likeness("fingerprint", f"{n}_fingerprint") for n in others}
+        own = {"fingerprint": self.fingerprint("text")}
+        return rows.withColumns(own | theirs).withColumns(near)

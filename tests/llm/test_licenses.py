@@ -1,6 +1,10 @@
 """Licence matches against a word-by-word search, and on edited notices."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import accumulate
 
 from afterbell.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES, LicenseTemplate
 from afterbell.llm.licenses import scan_licenses
@@ -31,6 +35,60 @@ def test_phrases_are_found_at_every_place(spark):
         assert (row.n_words, row.licenses) == (len(words), sorted(expected))
 
 
+def match_at(words, start, parts, idf):
+    """The first key phrase's place and the score of a template that is laid at a start, if any."""
+
+    def nearest(run, offset, earliest=0):
+        near = sorted(range(-4, 5), key=abs)
+        places = (start + offset + shift for shift in near if start + offset + shift >= earliest)
+        return next((at for at in places if words[at : at + len(run)] == run), None)
+
+    offset, earliest, places, found = 0, 0, [], []
+    for number, part in enumerate(parts):
+        if number % 2 == 0:
+            found += [w for at, w in enumerate(part, offset) if nearest([w], at) is not None]
+        elif (place := nearest(part, offset, earliest)) is None:
+            return None
+        else:
+            earliest, places, found = place + len(part), [*places, place], found + part
+        offset += len(part)
+    return places[0], sum(map(idf, found)) / sum(idf(word) for part in parts for word in part)
+
+
+def rarest_offsets(parts, idf):
+    """Of the template's six rarest words, but half at most, and two of its longest key phrase."""
+    ends, words = list(accumulate(map(len, parts))), sum(parts, [])
+    phrase = max((range(*pair) for pair in zip(ends[::2], ends[1::2])), key=len)
+    by_rarity = sorted(range(len(words)), key=lambda offset: -idf(words[offset]))
+    chosen = by_rarity[: min(6, len(words) // 2)] + [at for at in by_rarity if at in phrase][:2]
+    return {offset: words[offset] for offset in chosen}
+
+
+def test_labels_and_scores_equal_those_of_trying_every_template_without_an_index(spark):
+    rng, texts = random.Random(2), []
+    for template in DEFAULT_TEMPLATES * 2:
+        edits = (rng.choices([word, "", f"{word} x"], [12, 1, 1]) for word in template.text.split())
+        texts.append(" ".join([prose(1, rng.randrange(4)), *(word for (word,) in edits)]))
+    holding = Counter(word for text in texts for word in set(plain_words(text)))
+
+    def idf(word):
+        return 1 + math.log((1 + len(texts)) / (1 + holding[word]))
+
+    rows = scan_licenses(documents(spark, enumerate(texts))).collect()
+    assert any(match.score < 1 for row in rows for match in row.licenses)
+    for row in rows:
+        words, best = plain_words(row.text), {}
+        for number, (label, text) in enumerate(DEFAULT_TEMPLATES):
+            parts = list(map(plain_words, re.split(r"[][]", text if "[" in text else f"[{text}]")))
+            rarest = rarest_offsets(parts, idf)
+            starts = {at - n for at, word in enumerate(words) for n in rarest if rarest[n] == word}
+            tried = (match_at(words, start, parts, idf) for start in starts)
+            for place, score in filter(None, tried):
+                best[number, label, place] = max(score, best.get((number, label, place), 0))
+        expected = sorted((*key[:2], round(best[key], 9)) for key in best if best[key] >= 0.7)
+        assert sorted((m.template, m.label, round(m.score, 9)) for m in row.licenses) == expected
+
+
 def test_notices_may_be_edited_outside_their_key_phrases(spark):
     texts = [
         f"{prose(1, 30_000)}\n * {BSD}",

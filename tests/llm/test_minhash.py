@@ -1,12 +1,15 @@
-"""Fingerprints against the exact Jaccard similarity of shingle sets."""
+"""Fingerprints against a plain version, and the exact Jaccard similarity of shingle sets."""
+
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from afterbell.llm.minhash import MinHasher
-from tests.llm.texts import documents, odd_documents, prose, runs
+from tests.llm.texts import documents, lowered, odd_documents, prose, runs, spaced_words
 
 
 def jaccard(left, right):
@@ -14,6 +17,41 @@ def jaccard(left, right):
     return len(one & other) / len(one | other)
 
 
+def mixed(value):
+    for shift, prime in ((33, 0xC2B2AE3D27D4EB4F), (29, 0x165667B19E3779F9), (32, 1)):
+        value = (value ^ value >> shift) * prime % 2**64
+    return value
+
+
+def plain_fingerprint(text, bins, bits):
+    """The low bits of each bin, from one shingle and one probe at a time."""
+    words = [xxh64_intdigest(word.encode(), 42) for word in spaced_words(lowered(text))]
+    minima = {} if words else dict.fromkeys(range(bins), 0)
+    for shingle in runs(words, min(5, len(words))) if words else []:
+        hashed = mixed(sum(h * 0x9E3779B185EBCA87**at for at, h in enumerate(shingle)) % 2**64)
+        number = (hashed >> 32) * bins >> 32
+        minima[number] = min(minima.get(number, 2**63), hashed % 2**63)
+    values = []
+    for number in range(bins):
+        probes = ((mixed(number << 32 | attempt) >> 32) * bins >> 32 for attempt in count(1))
+        donor = number if number in minima else next(filter(minima.__contains__, probes))
+        values.append(mixed(minima[donor] ^ mixed(number + 1)) % 2**bits)
+    return values
+
+
+@pytest.mark.parametrize(("bins", "bits"), [(256, 8), (96, 1), (48, 2)])
+def test_every_bit_and_likeness_equals_that_of_a_plain_version(spark, bins, bits):
+    other = f"{prose(909, 45)} {prose(1, 15)}"
+    corpus = documents(spark, odd_documents()).withColumn("other", F.lit(other))
+    theirs = plain_fingerprint(other, bins, bits)
+    for row in MinHasher(bins, bits).compare(corpus, "other").collect():
+        own = plain_fingerprint(row.text, bins, bits)
+        spelled = "".join(f"{byte:08b}" for byte in row.fingerprint + row.other_fingerprint)
+        assert spelled == "".join(f"{value:0{bits}b}" for value in own + theirs)
+        agreeing = np.mean(np.equal(own, theirs))
+        assert row.near_other == pytest.approx(max(0, (agreeing - 0.5**bits) / (1 - 0.5**bits)))
+
+
 @pytest.mark.parametrize("hasher", [MinHasher(), MinHasher(bins=1024, bits=1), MinHasher(400, 2)])
 def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, hasher):
     cases = [(words, share) for words in (12, 150, 2000) for share in (0, 0.5, 0.9, 1)]

@@ -60,3 +60,11 @@ def test_stages_accept_an_empty_table_and_return_no_extra_columns(spark, corpus_
     result = stage(spark, nothing.withColumns(dict.fromkeys(CLASHING, F.lit(1))), corpus_dir)
     assert result.collect() == []
     assert result.dtypes == nothing.dtypes or name == "byte_bpe"
+
+
+@pytest.mark.parametrize("name", ["toxicity", "benchmark_decontamination", "secret_scan"])
+def test_repeated_null_and_very_long_rows_pass_through_the_filters(spark, corpus_dir, name):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    odd = kept.where("doc_id IS NULL OR doc_id NOT BETWEEN 100 AND 400").select("doc_id", "text")
+    assert in_order(odd.collect()) == in_order(odd_documents())
