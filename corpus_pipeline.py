@@ -6,7 +6,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 
 All stages but the last return the columns of ``documents`` and drop any others, whatever their
 names. A document that a stage has no reason to change passes through it exactly as it is, nulls
-included, and an empty table stays empty.
+included, and an empty table stays empty. Every stage reads texts of any length whole. Repeated rows
+stay repeated, except in the stage that keeps one of each group of near duplicates.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,10 @@ def _rewritten(docs: DataFrame, changed: Column, text: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Without labels, all stay."""
+    """Drop the documents that are at least as likely toxic as not. Without labels, all stay.
+
+    A null or empty text is as likely toxic as the labelled documents are on the whole.
+    """
     model = train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs, model)
     return scored.where(F.col("toxicity") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
