@@ -44,7 +44,7 @@ def add_bars(warehouse: Warehouse, bars: DataFrame, dates: Collection[date]) ->
     """Store the bars, all of these dates, that the price table lacks, already corrected."""
     warehouse.bars.finish_swap()
     absent = bars.select(*BARS).join(warehouse.bars.read_dates(dates), BAR_KEY, "left_anti")
-    with cached(correct_bars(absent, warehouse.corrections.read())) as new:
+    with cached(correct_bars(absent, warehouse.corrections_of(dates))) as new:
         warehouse.note_changes(new)
         warehouse.bars.append(new)
 
@@ -95,7 +95,7 @@ def reload_date(warehouse: Warehouse, landing: Landing, day: date, compat: bool
     """Replace all stored rows of a date, in one write, by that date's bars in its landed files."""
 
     def replace_date(bars: DataFrame, _: list[date]) -> None:
-        with cached(correct_bars(select_as_of(bars, day), warehouse.corrections.read())) as new:
+        with cached(correct_bars(select_as_of(bars, day), warehouse.corrections_of([day]))) as new:
             warehouse.note_changes(changed_inputs(warehouse.bars.read_dates([day]), new))
             warehouse.bars.replace_dates(new, [day])
 

@@ -1,10 +1,12 @@
 """The warehouse: the tables that the jobs keep under one folder."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell import schemas
+from afterbell.functions.sql import date_among
 from afterbell.schemas import BAR_KEY, KEYED, Columns
 from afterbell.session import run_together
 from afterbell.sources.revisions import COMPACTION_SHARE, RevisedTable
@@ -83,6 +85,10 @@ class Warehouse:
         """A further table that is replaceable by groups of stocks."""
         return StockTable(self.spark, f"{self.root}/{name}", columns, key, buckets)
 
+    def corrections_of(self, dates: Collection[date]) -> DataFrame:
+        """The corrections issued so far for bars of these dates."""
+        return self.corrections.read().where(date_among("trade_date", dates))
+
     def note_changes(self, bars: DataFrame) -> None:
         """Record which bars are about to change, so that no stop can hide stale indicator rows.
 

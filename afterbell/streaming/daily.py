@@ -71,7 +71,7 @@ class DailyStream(LandingStream):
         stored = table.read_dates(trade_dates).selectExpr(*BAR_KEY, f"{whole_bar} AS stored")
         origins = self.origins.read_dates(trade_dates)
         winners = materialize(
-            correct_bars(bars.select(*BARS, *FILE_ORIGIN), warehouse.corrections.read())
+            correct_bars(bars.select(*BARS, *FILE_ORIGIN), warehouse.corrections_of(trade_dates))
             .join(stored, BAR_KEY, "left")
             .join(summarize(origins, BAR_KEY, best=f"min({FILE_PRECEDENCE})"), BAR_KEY, "left")
             .where(f"stored IS NULL OR {FILE_PRECEDENCE} <= best")
