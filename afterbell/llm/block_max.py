@@ -60,7 +60,7 @@ class BlockMaxIndex:
     def __init__(self, examples: SparseRows, terms: int, block_size: int = 256):
         self._shape = -(-len(examples.sizes()) // block_size), block_size
         order, sizes = np.argsort(examples.terms), np.bincount(examples.terms, minlength=terms)
-        holders = owners_of(examples.sizes()).astype(np.int32)[order]
+        holders = np.arange(len(examples.sizes()), dtype=np.int32).repeat(examples.sizes())[order]
         self._lists = SparseRows(bounds_of(sizes), holders, examples.weights[order].astype("f4"))
         common = np.flatnonzero(sizes * _COMMON_ONE_IN >= max(len(examples.sizes()), block_size))
         most = _MOST_CELLS // (len(examples.sizes()) + block_size)

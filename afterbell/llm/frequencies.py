@@ -35,7 +35,6 @@ def inverse_document_frequencies(documents: DataFrame, vocabulary: Vocabulary) -
         yield np.flatnonzero(counts), counts[counts > 0]
 
     partial = map_batches(documents.select(utf8().alias("text")), "term int, n long", count)
-    totals = np.zeros(everything + 1)
-    for term, total in partial.groupBy("term").sum("n").collect():
-        totals[term] = total
+    totals, sums = np.zeros(everything + 1), partial.groupBy("term").sum("n").toArrow()
+    totals[sums[0].to_numpy()] = sums[1].to_numpy()
     return 1 + np.log((1 + totals[everything]) / (1 + totals[:everything]))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
-from afterbell.llm.arrays import bounds_of, hash_runs, owners_of
+from afterbell.llm.arrays import bounds_of, hash_runs, leaders, owners_of
 from afterbell.llm.batches import annotate, lists, map_batches, share, structs
 from afterbell.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from afterbell.llm.columns import utf8
@@ -177,50 +177,73 @@ def _emphases(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
     )
 
 
-def _term_space(documents: DataFrame, examples: DataFrame, emphases: DataFrame) -> TermSpace:
-    words = examples.selectExpr("explode(words) AS word").distinct()
+def _term_space(
+    documents: DataFrame, examples: DataFrame, emphases: DataFrame
+) -> tuple[TermSpace, np.ndarray]:
+    """The space of the examples' words, and how many examples hold each."""
+    words = examples.selectExpr("explode(words) AS word").groupBy("word").count()
     table = words.join(emphases, "word", "left").fillna(1.0).toArrow().sort_by("word")
     vocabulary = Vocabulary(table["word"].to_numpy())
     idf = inverse_document_frequencies(documents, vocabulary)
-    return TermSpace(vocabulary, idf * table["emphasis"].to_numpy())
+    return TermSpace(vocabulary, idf * table["emphasis"].to_numpy()), table["count"].to_numpy()
 
 
-def _counted_vectors(space: TermSpace, words: pa.Array, counts: pa.Array) -> SparseRows:
-    """``TermSpace.vectors`` for texts that are given as their words, all known, and counts."""
-    terms = space.vocabulary.numbers(words.flatten().to_numpy())
-    weights = counts.flatten().to_numpy() * space.weights[terms]
-    return SparseRows(bounds_of(words.value_lengths().to_numpy()), terms, weights).normalised()
+def _sparse_rows(terms: pa.Array, weights: pa.Array) -> SparseRows:
+    bounds = bounds_of(terms.value_lengths().to_numpy())
+    return SparseRows(bounds, terms.flatten().to_numpy(), weights.flatten().to_numpy())
 
 
-def _alike_order(vectors: SparseRows) -> np.ndarray:
-    """The rows by the term that ties each most to all others, which puts like rows side by side."""
-    owners = owners_of(vectors.sizes())
-    ties = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms]
-    strongest, terms = np.zeros(len(vectors.sizes())), np.zeros(len(vectors.sizes()), np.int64)
-    np.maximum.at(strongest, owners, ties)
-    np.maximum.at(terms, owners, vectors.terms * (ties == strongest[owners]))
-    return np.lexsort([strongest, terms])
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The columns of a few rows at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), _TEXTS_AT_ONCE):
+            yield batch[first : first + _TEXTS_AT_ONCE].columns
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame, lots: np.ndarray) -> ToxicityModel:
+def _example_vectors(examples: DataFrame, space: TermSpace, holders: np.ndarray) -> DataFrame:
+    """Each example's ``terms`` and ``weights``, and its ``number`` in the index.
+
+    Examples are numbered by the term that ties each most to the others, going by its weight and its
+    ``holders``. That puts like examples into one block.
+    """
+    shared = share(examples.sparkSession, (space, holders))
+
+    def vectors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        known, held = shared.value
+        for lots, doc_ids, toxic, *counted in _in_parts(batches):
+            bounds, words, counts = _sparse_rows(*counted)
+            terms = known.vocabulary.numbers(words)
+            rows = SparseRows(bounds, terms, counts * known.weights[terms]).normalised()
+            best, _ = leaders(owners_of(rows.sizes()), rows.weights**2 * held[terms], terms, 1)
+            anchors = np.zeros((2, len(lots)))
+            anchors[:, rows.sizes() > 0] = terms[best], rows.weights[best]
+            yield lots, doc_ids, toxic, lists(bounds, terms), lists(bounds, rows.weights), *anchors
+
+    vectors = map_batches(
+        examples.select("lot", "doc_id", "toxic", "words", "counts"),
+        "lot long, doc_id long, toxic boolean, terms array<int>, weights array<float>,"
+        " anchor double, strength double",
+        vectors_of,
+    )
+    number = "row_number() OVER (ORDER BY anchor, strength, lot, toxic) - 1 AS number"
+    numbered = vectors.selectExpr(number, "doc_id", "toxic", "terms", "weights")
+    return materialize(numbered, "examples")
+
+
+def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
     """Let all other examples vote on each example, in tasks, and fit the calibration to that."""
-    numbers = {key: number for number, key in enumerate(zip(lots.tolist(), model.toxic.tolist()))}
-    shared = share(examples.sparkSession, (model, numbers))
+    shared = share(vectors.sparkSession, model)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        voting, number_of = shared.value
-        for batch in batches:
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                lot, toxic, *counted = batch[first : first + _TEXTS_AT_ONCE].columns
-                own = np.array([number_of[key] for key in zip(lot.to_pylist(), toxic.to_pylist())])
-                vectors = _counted_vectors(voting.space, *counted)
-                found = voting.index.nearest(vectors, voting.neighbours + 1)
-                others = Neighbours(*(each[found.examples != own[found.queries]] for each in found))
-                yield own, voting.log_odds(others, len(own))
-
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    spread = examples.select("lot", "toxic", "words", "counts").repartition(cores)
-    votes = map_batches(spread, "number long, log_odds double", vote).toArrow().sort_by("number")
+        for numbers, *rows in _in_parts(batches):
+            found = shared.value.index.nearest(_sparse_rows(*rows), shared.value.neighbours + 1)
+            is_other = found.examples != numbers.to_numpy()[found.queries]
+            others = Neighbours(*(each[is_other] for each in found))
+            yield numbers, shared.value.log_odds(others, len(numbers))
+
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    spread = vectors.select("number", "terms", "weights").repartitionByRange(cores, "number")
+    votes = map_batches(spread, "number int, log_odds double", vote).toArrow().sort_by("number")
     shared.destroy()
     line = _fit_calibration(votes["log_odds"].to_numpy(), model.toxic, model.base_rate)
     return replace(model, slope=line[0], intercept=line[1])
@@ -252,16 +275,21 @@ def train_toxicity_model(
     )
     keys = of_toxic.union(of_clean).select("lot", "toxic")
     examples = sample.join(F.broadcast(keys), ["lot", "toxic"], "left_semi")
-    space = _term_space(documents, examples, _emphases(sample, toxic, clean))
-
-    table = examples.toArrow().sort_by([("lot", "ascending"), ("toxic", "ascending")])
-    vectors = _counted_vectors(space, *(table[n].combine_chunks() for n in ("words", "counts")))
-    order = _alike_order(vectors)
-    lots, doc_ids, is_toxic = (table[n].to_numpy()[order] for n in ("lot", "doc_id", "toxic"))
-    index = BlockMaxIndex(vectors.take(order), len(space.vocabulary))
-    base_rate = max(toxic / (toxic + clean + 1), 1e-9)
-    model = ToxicityModel(space, index, doc_ids, is_toxic, base_rate, neighbours)
-    return _calibrated(model, examples, lots)
+    space, holders = _term_space(documents, examples, _emphases(sample, toxic, clean))
+
+    vectors = _example_vectors(examples, space, holders)
+    numbers, doc_ids, is_toxic, *rows = vectors.toArrow().columns
+    order = np.argsort(numbers.to_numpy())
+    stored = _sparse_rows(*(each.combine_chunks() for each in rows)).take(order)
+    model = ToxicityModel(
+        space,
+        BlockMaxIndex(stored, len(space.vocabulary)),
+        doc_ids.to_numpy()[order],
+        is_toxic.to_numpy()[order],
+        base_rate=max(toxic / (toxic + clean + 1), 1e-9),
+        neighbours=neighbours,
+    )
+    return _calibrated(model, vectors)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, cited: int = 3) -> DataFrame:
