@@ -238,10 +238,11 @@ def _add_up_block(answers: pa.Table) -> pa.Table:
     return figures.set_column(figures.column_names.index("score"), "score", pa.array(scores))
 
 
-def _to_shards(rows: DataFrame, groups: int, keys: list[str], order: list[str]) -> DataFrame:
-    """Bring each group's rows to one task, in order. They stream through it, and may spill."""
+def _to_shards(rows: DataFrame, groups: int, group: str, *order: str) -> DataFrame:
+    """Give each numbered group a task, through which its rows stream in order. They may spill."""
     tasks = max(groups, shuffle_partitions(rows.sparkSession))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
+    dealt = rows.repartitionById(tasks, F.expr(f"int(pmod({group}, {tasks}))"))
+    return dealt.sortWithinPartitions("shard", *order)
 
 
 @dataclass(frozen=True)
@@ -280,8 +281,9 @@ class LanguageModel:
             partial(_scoring_packets, share(spark, (self.lexicon, copies)), log_total),
         )
         groups = self.lexicon.shards + sum(copies.values()) - len(copies)
+        group = "bigint(shard) + hash(copy)"
         answers = map_batches(
-            _to_shards(packets.union(weights), groups, ["shard", "copy"], ["kind", "place"]),
+            _to_shards(packets.union(weights), groups, group, "copy", "kind", "place"),
             "block long, kind int, size int, data binary",
             partial(_score_shards, share(spark, self.tree), self.shard_bits),
         )
@@ -367,7 +369,7 @@ def train_language_model(
         partial(_training_packets, share(spark, lexicon), steps),
     )
     weights = map_batches(
-        _to_shards(packets, shards, ["shard"], ["step"]),
+        _to_shards(packets, shards, "shard", "step"),
         "shard int, load long, first long, data binary",
         partial(_train_shards, share(spark, tree), shard_bits),
     )
