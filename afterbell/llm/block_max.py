@@ -6,7 +6,6 @@ block's best example, plus those maxima, bounds a query's cosine with anything i
 is opened only if that could reach the neighbours found so far (Chakrabarti et al., 2011).
 """
 
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,8 @@ WEIGHT_UNIT = 2.0**-24
 _COMMON_ONE_IN = 12
 _MOST_CELLS = 1 << 23
 
+_POSTING = np.dtype([("example", np.int32), ("weight", np.float32)])
+
 
 class SparseRows(NamedTuple):
     """Row ``r`` has the ``terms`` and positive ``weights`` at ``bounds[r]:bounds[r + 1]``."""
@@ -58,40 +59,45 @@ class BlockMaxIndex:
     """The postings of some normalised examples. Bounds are tight if neighbouring ones are alike."""
 
     def __init__(self, examples: SparseRows, terms: int, block_size: int = 256):
-        self._shape = -(-len(examples.sizes()) // block_size), block_size
-        order, sizes = np.argsort(examples.terms), np.bincount(examples.terms, minlength=terms)
-        holders = np.arange(len(examples.sizes()), dtype=np.int32).repeat(examples.sizes())[order]
-        self._lists = SparseRows(bounds_of(sizes), holders, examples.weights[order].astype("f4"))
-        common = np.flatnonzero(sizes * _COMMON_ONE_IN >= max(len(examples.sizes()), block_size))
-        most = _MOST_CELLS // (len(examples.sizes()) + block_size)
-        self._common = common[np.argsort(-sizes[common], kind="stable")[:most]]
+        count, sizes = len(examples.sizes()), np.bincount(examples.terms, minlength=terms)
+        common = np.flatnonzero(sizes * _COMMON_ONE_IN >= max(count, block_size))
+        common = common[np.argsort(-sizes[common])[: _MOST_CELLS // (count + block_size)]]
         self._common_numbers = np.full(terms, -1, np.int32)
-        self._common_numbers[self._common] = np.arange(len(self._common))
-
-    @cached_property
-    def _blocks(self) -> tuple[np.ndarray, np.ndarray]:
-        """The common terms' weights by block, term and place, and maxima by term and block."""
-        lists, (count, size) = self._lists.take(self._common), self._shape
-        blocks = np.zeros((count, len(self._common), size))
-        blocks[lists.terms // size, owners_of(lists.sizes()), lists.terms % size] = lists.weights
-        return blocks, blocks.max(axis=2).T
+        self._common_numbers[common], sizes[common] = np.arange(len(common)), 0
+
+        self._bounds = bounds_of(sizes)
+        self._postings, ends = np.empty(self._bounds[-1], _POSTING), self._bounds[:-1].copy()
+        self._blocks = np.zeros((-(-count // block_size), len(common), block_size), np.float32)
+        for example, own in enumerate(map(slice, examples.bounds, examples.bounds[1:])):
+            numbers, weights = self._common_numbers[examples.terms[own]], examples.weights[own]
+            block, place = divmod(example, block_size)
+            self._blocks[block, numbers[numbers >= 0], place] = weights[numbers >= 0]
+            rare = examples.terms[own][numbers < 0]
+            self._postings["example"][ends[rare]] = example
+            self._postings["weight"][ends[rare]] = weights[numbers < 0]
+            ends[rare] += 1
+        self._maxima = self._blocks.max(axis=2).T.astype(float)
 
     def _split(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each query's weights of the common terms, and what its other terms give each example."""
+        blocks, terms, block_size = self._blocks.shape
         owners, numbers = owners_of(queries.sizes()), self._common_numbers[queries.terms]
-        common = np.zeros((len(queries.sizes()), len(self._common)))
+        common = np.zeros((len(queries.sizes()), terms))
         common[owners[numbers >= 0], numbers[numbers >= 0]] = queries.weights[numbers >= 0]
-        partial = np.zeros((len(common), *self._shape))
+        partial, whole = np.zeros((len(common), blocks, block_size)), self._postings.view(np.int64)
         for sums, first, end in zip(partial, queries.bounds, queries.bounds[1:]):
             rare = first + np.flatnonzero(numbers[first:end] < 0)
-            lists = self._lists.take(queries.terms[rare])
-            products = queries.weights[rare].repeat(lists.sizes()) * lists.weights
-            np.add.at(sums.ravel(), lists.terms, products)
+            starts, stops = self._bounds[queries.terms[rare]], self._bounds[queries.terms[rare] + 1]
+            lists = [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
+            postings = np.frombuffer(b"".join(lists), _POSTING)
+            products = queries.weights[rare].astype(float).repeat(stops - starts)
+            products *= postings["weight"]
+            np.add.at(sums.ravel(), postings["example"].astype(np.intp), products)
         return common, partial
 
     def _open(self, block: int, common: np.ndarray) -> np.ndarray:
         """What the common terms add to the cosines of some queries with a block's examples."""
-        return common @ self._blocks[0][block]
+        return common @ self._blocks[block].astype(float)
 
     def nearest(self, queries: SparseRows, count: int) -> Neighbours:
         """Each query's ``count`` nearest examples, and all that are exactly as near as the last.
@@ -99,7 +105,7 @@ class BlockMaxIndex:
         Examples that share no term with a query are not its neighbours.
         """
         common, partial = self._split(queries)
-        limits = partial.max(axis=2) + common @ self._blocks[1]
+        limits = partial.max(axis=2) + common @ self._maxima
         is_best = limits == limits.max(axis=1, keepdims=True, initial=0)
         # The first of each row is the bar that a further neighbour must reach.
         leading = np.full((len(common), count), WEIGHT_UNIT**2)
@@ -107,11 +113,13 @@ class BlockMaxIndex:
         for due in (is_best, ~is_best):
             for block in np.flatnonzero(due.any(axis=0)):
                 asking = np.flatnonzero(due[:, block] & (limits[:, block] >= leading[:, 0]))
+                if not len(asking):
+                    continue
                 cosines = partial[asking, block] + self._open(block, common[asking])
                 both = np.hstack([leading[asking], cosines])
                 leading[asking] = np.partition(both, -count, axis=1)[:, -count:]
                 at, places = np.nonzero(cosines >= leading[asking, :1])
-                found.append((asking[at], block * self._shape[1] + places, cosines[at, places]))
+                found.append((asking[at], block * partial.shape[2] + places, cosines[at, places]))
         asking, examples, cosines = map(np.concatenate, zip(*found))
         kept = np.flatnonzero(cosines >= leading[asking, 0])
         kept = kept[np.lexsort([examples[kept], -cosines[kept], asking[kept]])]

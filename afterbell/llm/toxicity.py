@@ -34,7 +34,7 @@ HALF_EVIDENCE = 25
 NEAREST_DISTANCE = 0.02
 
 _FAMILY_SHINGLE_WORDS = 5
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 96
 
 
 @dataclass(frozen=True)
