@@ -10,6 +10,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from afterbell.llm.markup import (
     FURNITURE_WORDS,
@@ -32,17 +33,21 @@ _TITLE_REACH = 4
 _BOXES = ("div", "section", "li", "article")
 # The blocks of tables and listings, which stand in containers of their own within a text.
 _EXHIBITS = ("caption", "th", "td", "pre")
-# A fixed text in one of these heads a part of the article, unless its words announce side matter.
+# A box that opens with a fixed text in one of these is a part of the article, such as a recipe's.
 _PART_LABELS = ("h2", "h3", "caption", "th", "dt")
+_LONGEST_LABEL = 30
+
+# A label announces side matter if it has a word of the first kind, and none but those of both.
 _SIDE_WORDS = FURNITURE_WORDS | set(
-    "also discussion latest more paid popular readers recommended reply responses trending".split()
+    "also latest more most paid popular readers recommended reply responses trending".split()
 )
-_FILLER_WORDS = LAYOUT_WORDS | set(
-    "a by for from leave like may might most news on our read say see the this to us you".split()
+_LABEL_WORDS = _SIDE_WORDS.union(
+    LAYOUT_WORDS, "a by for from leave like may might news on our read say the this us you".split()
 )
+
+# A text reads as prose if it ends in one of these, or is at least this long.
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
-# Without such an end, a paragraph of an article's header is its lead from this length on.
-_LEAST_LEAD = 60
+_LEAST_PROSE = 60
 
 
 @dataclass(frozen=True)
@@ -78,6 +83,16 @@ def _mostly_links(block: Block) -> bool:
     return block.element.tag != "p" and 5 * block.unlinked < len(block.text)
 
 
+def _reads_as_prose(block: Block) -> bool:
+    return block.text.endswith(_SENTENCE_ENDS) or len(block.text) >= _LEAST_PROSE
+
+
+def _announces_side_matter(label: Block) -> bool:
+    """Whether it says "Sponsored" or "Share this", rather than "Method" or "Share price"."""
+    words = set(re.findall(r"[^\W\d]+", label.text.lower()))
+    return words <= _LABEL_WORDS and not _SIDE_WORDS.isdisjoint(words)
+
+
 def content_blocks(page: Page) -> list[Block]:
     """The blocks outside the furniture, but for the links of menus and the like."""
     amounts: Counter[Element | None] = Counter()
@@ -93,14 +108,18 @@ def content_blocks(page: Page) -> list[Block]:
 
     titled = {each.parent for each in page.elements if each.tag == "h1"} - {page.elements[0]}
     places = [block.place for block in page.blocks]
+    characters = [0, *accumulate(len(block.text) for block in page.blocks)]
 
     def is_a_part(element: Element) -> bool:
         """Whether it is a heading, or a section of running text, whatever its name suggests."""
         if element.tag in HEADINGS or element.furniture == Furniture.SURELY:
             return element.tag in HEADINGS
-        own = page.blocks[bisect(places, element.first) : bisect(places, element.last)]
-        headed = element.tag in ("section", "p") or any(b.element.tag in HEADINGS for b in own[:1])
-        return headed and 3 * amounts[element] > 2 * sum(len(block.text) for block in own)
+        first, end = bisect(places, element.first), bisect(places, element.last)
+        if first < end and page.blocks[first].element.tag in HEADINGS:
+            is_section = not _announces_side_matter(page.blocks[first])
+        else:
+            is_section = element.tag in ("section", "p")
+        return is_section and 3 * amounts[element] > 2 * (characters[end] - characters[first])
 
     in_article, article_heads, excluded = set(), set(), set()
     for element in page.elements:
@@ -123,20 +142,18 @@ def content_blocks(page: Page) -> list[Block]:
         if block.element.tag in HEADINGS:
             return True
         if block.element in article_heads:
-            is_lead = block.text.endswith(_SENTENCE_ENDS) or len(block.text) >= _LEAST_LEAD
-            return is_lead and not _mostly_links(block)
+            return _reads_as_prose(block) and not _mostly_links(block)
         # A list in which most items are plain text is no menu.
         return not _mostly_links(block) or unlinked_items[block.element.parent] > 0
 
     return [each for each in page.blocks if each.element not in excluded and is_content(each)]
 
 
-def _heads_a_part(label: Block) -> bool:
-    """Whether a fixed text is a heading such as "Ingredients", rather than "Advertisement"."""
-    element, words = label.element, re.findall(r"[^\W\d]+", label.text.lower())
+def _opens_a_part(label: Block) -> bool:
+    """Whether the box that a fixed text opens is a part of the article."""
+    element = label.element
     in_section = element.tag in HEADINGS and element.parent.tag == "section"
-    announces = not _SIDE_WORDS.isdisjoint(words) and _SIDE_WORDS | _FILLER_WORDS >= set(words)
-    return (in_section or element.tag in _PART_LABELS) and not announces
+    return (in_section or element.tag in _PART_LABELS) and not _announces_side_matter(label)
 
 
 def _side_elements(
@@ -159,7 +176,7 @@ def _side_elements(
         elif element.tag in _BOXES and element not in titled and at < len(places):
             is_record = element in records and content[at].element.tag != "h2"
             if places[at] < element.last and page.tokens[places[at]] in template.fixed:
-                if not _heads_a_part(content[at]):
+                if not _opens_a_part(content[at]):
                     side.add(element)
             elif is_record and element.tag != "section":
                 side.add(element)
@@ -232,35 +249,71 @@ def _last_exhibit(blocks: list[Block], ending: Block) -> int:
     return max((place for place in places if ending.place < place < limit), default=ending.place)
 
 
-def _home(page: Page, blocks: list[Block], body: list[Block], last: int) -> Element:
-    """The element that holds the whole article: the marked one, or that of its title and body."""
-    around = [each for each in _ancestors(body[0].element) if each.last > last]
-    if marked := next((each for each in around if each.tag == "article"), None):
-        return marked
-    titles = (each for each in blocks if each.place <= body[0].place and each.element.tag == "h1")
-    start = max((title.place for title in titles), default=body[0].place)
-    # Sections come several to an article, and a paragraph or a list is only a part of one.
-    whole = (each for each in around if each.tag != "section" and each.tag not in PROSE)
-    home = next(each for each in whole if each.first < start)
-    return home.parent if home.parent and home.parent.tag == "main" else home
+def _title(blocks: list[Block], body: list[Block]) -> Block | None:
+    """The last main heading up to the body, or else the highest one among the few just before."""
+    opening = [block for block in blocks if block.place <= body[0].place]
+    if main := [block for block in opening if block.element.tag == "h1"]:
+        return main[-1]
+    near = opening[-1:] if body[0].element.tag in HEADINGS else opening[-1 - _TITLE_REACH :]
+    headings = (block for block in reversed(near) if block.element.tag in HEADINGS)
+    # It must stand in an element around the body, or it may head something else.
+    around = (each for each in headings if each.element.parent.last > body[0].place)
+    return min(around, key=lambda heading: heading.element.tag, default=None)
+
 
+def _extent(blocks: list[Block], body: list[Block], is_known: bool) -> list[Block]:
+    """The blocks of the element that holds the article: the marked one, or that of title and body.
 
-def _with_headings(page: Page, labels: list[Block], kept: list[Block]) -> list[Block]:
-    """The kept blocks and the labels just before them, less the headings of dropped furniture."""
-    labels, kept, found = set(labels), set(kept), []
-    is_followed = False
+    Where the template ``is_known``, the blocks are the page's own, so all in that element count.
+    Without one, nothing tells loose text from the site's small print, and only prose counts.
+    """
+    first, last, title = body[0].place, _last_exhibit(blocks, body[-1]), _title(blocks, body)
+    # Sections come several to an article, and a paragraph or a list is only a part of one.
+    around = [
+        each
+        for each in _ancestors(body[0].element)
+        if each.last > last and each.tag != "section" and each.tag not in PROSE
+    ]
+    home = next(each for each in around if each.first < (title or body[0]).place)
+    marked = [each for each in around if each.tag == "article"]
+    nearby = (home, home.parent) if is_known else (home,)
+    marked += [each for each in around if each.tag == "main" and each in nearby]
+    if marked:
+        first, last = marked[0].first, marked[0].last
+    elif title and (is_known or (home.parent and title.element.parent is home)):
+        first = title.place
+        # A box with both the title and the body may be just the first of the article's boxes.
+        outer = home.parent if is_known and home is around[0] and home.parent else home
+        for block in blocks:
+            is_prose = block.element.tag in PROSE
+            if block.place < home.last and (is_prose or (is_known and home.parent)):
+                last = max(last, block.place)
+            elif block.place < outer.last and is_prose and _reads_as_prose(block):
+                last = max(last, block.place)
+    before = [block for block in blocks if block.place < first][-_TITLE_REACH:]
+    return [title] * (title in before) + [each for each in blocks if first <= each.place <= last]
+
+
+def _with_labels(page: Page, kept: list[Block], fixed: Iterable[Block]) -> list[Block]:
+    """Add the fixed labels that head kept text, and drop the headings of dropped furniture."""
+
+    def is_label(block: Block) -> bool:
+        tag = block.element.tag
+        is_short = tag == "p" and len(block.text) <= _LONGEST_LABEL and not _reads_as_prose(block)
+        return tag in HEADINGS or tag in _PART_LABELS or is_short
+
+    amid = (each for each in fixed if each.place > kept[0].place and is_label(each))
+    labels = {each for each in amid if not _announces_side_matter(each)}
+    candidates, found, is_kept = labels.union(kept), [], False
     for block in reversed(page.blocks):
-        if block in labels or (block.element.furniture and block.element.tag in HEADINGS):
-            is_followed = is_followed and (block in labels or block in kept)
-        else:
-            is_followed = block in kept
-        if is_followed:
+        must_head = block in labels or (block.element.furniture and block.element.tag in HEADINGS)
+        if is_kept := block in candidates and (is_kept or not must_head):
             found.append(block)
     return found[::-1]
 
 
 def article_blocks(page: Page, template: Template) -> list[Block]:
-    """The page's title and the remaining slots of its article, with the headings of its parts."""
+    """The page's title and the remaining slots of its article, with the labels of its parts."""
     content = content_blocks(page)
     boxes = (element for element in page.elements if element.tag in _BOXES)
     records = {box for box in boxes if box.path in template.records}
@@ -273,30 +326,6 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
         side = _side_elements(page, content, records - own, template)
     if plain := [block for block in body if block.element not in side]:
         body, blocks = plain, [block for block in blocks if block.element not in side]
-    first, last = body[0].place, _last_exhibit(blocks, body[-1])
-
-    home = _home(page, blocks, body, last)
-    opening = [block for block in blocks if block.place <= body[0].place]
-    nearest = next((block for block in reversed(opening) if block.element.tag == "h1"), None)
-    if home.tag in ("article", "main"):
-        first, last = home.first, home.last
-    elif nearest and (template.slots or home.parent):
-        # Without a template, nothing tells a page's own loose text from the site's small print.
-        is_known = bool(template.slots and home.parent)
-        rest = (each.place for each in blocks if is_known or each.element.tag in PROSE)
-        first, last = nearest.place, max(last, *(place for place in rest if place < home.last))
-    before = [block for block in opening if block.place < first][-_TITLE_REACH:]
-    titles = [nearest] if nearest in before else []
-    is_headed = any(block.place >= first and block.element.tag in HEADINGS for block in opening)
-    # Where one element below the root holds title and body, what lies between them belongs too.
-    if titles and last < titles[0].element.parent.last < page.elements[0].last:
-        first = titles.pop().place
-    # A title of a lower rank stands just before the body, in an element around it.
-    elif before and not titles and not is_headed:
-        heading = before[-1].element
-        if heading.tag in HEADINGS and last < heading.parent.last < page.elements[0].last:
-            titles = before[-1:]
-    kept = titles + [block for block in blocks if first <= block.place <= last]
     fixed = (each for each in content if page.tokens[each.place] in template.fixed)
-    labels = [each for each in fixed if first < each.place and _heads_a_part(each)]
-    return _with_headings(page, labels, kept)
+    kept = _extent(blocks, body, is_known=bool(template.slots))
+    return _with_labels(page, kept, (each for each in fixed if each.element not in side))

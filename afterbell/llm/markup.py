@@ -54,15 +54,17 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Words in a class, id or role by which sites name the parts of a page around its article.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role by which sites name the parts of a page around its article. Those of
+# the second kind name such a part only beside layout words, and a topic in "social-security".
+_PLAIN_FURNITURE = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments contentinfo "
+    "footer masthead nav navbar newsletter pagination popup promo replies sidebar sponsored "
+    "subscribe toolbar widget".split()
+)
+FURNITURE_WORDS = _PLAIN_FURNITURE | set(
+    "advertising banner complementary consent cookie cookies menu modal navigation notice related "
+    "share sharing social sponsor".split()
 )
-# Words that go with those in such names. Beside any other, as in "social-security", a furniture
-# word may as well name a topic.
 LAYOUT_WORDS = frozenset(
     "area article articles bar block bottom box button buttons container content entry icons "
     "inline item items left link links list main media page post posts right section site slot "
@@ -115,7 +117,8 @@ def _furniture_by(name: str) -> Furniture:
     words = {part.lower() for part in _NAME_PART.findall(name)}
     if FURNITURE_WORDS.isdisjoint(words):
         return Furniture.NO
-    return Furniture.SURELY if words - LAYOUT_WORDS <= FURNITURE_WORDS else Furniture.PERHAPS
+    is_sure = words & _PLAIN_FURNITURE or words - LAYOUT_WORDS <= FURNITURE_WORDS
+    return Furniture.SURELY if is_sure else Furniture.PERHAPS
 
 
 def _described(attributes: str) -> tuple[str, Furniture, bool]:

@@ -119,7 +119,7 @@ def test_lists_and_listings_survive_a_deduced_template_and_comments_do_not(spark
     assert in_order(found.collect()) == in_order((url, text) for url, _, text in rows)
 
 
-# In a layout, TITLE, SHORT and LONG stand for a page's own texts, and AD and TALK for side matter.
+# TITLE, SHORT and LONG stand for a page's own texts, and the other capitals for side matter.
 LAYOUTS = {
     "topics": """<article><h1>TITLE</h1><p>LONG<p>LONG</p>AD
         <section id=related-work><h2>Related work</h2><p>SHORT</section>
@@ -141,16 +141,25 @@ LAYOUTS = {
         AD<div class=closing><p>SHORT</div>TALK""",
     "lead": """<article><header><h1>TITLE</h1><p>SHORT.</p><time></time></header>AD
         <p>LONG<p>LONG</p></article>TALK""",
+    "opening": """<div id=k1><div class=intro><h1>TITLE</h1><p>LONG<p>LONG<p>LONG</div>
+        <div class=body><p>LONG</div>AD<div class=closing><p>SHORT.</div>TALK</div>""",
+    "subtitle": """<div class=post><h2>TITLE</h2><div class=intro><p>SHORT</div>
+        <div class=text><p>LONG<p>LONG</div><div class=closing><p>SHORT</div></div>TALK""",
+    "labels": """<article><h1>TITLE</h1><p>LONG</p><h4>Ingredients</h4><ul><li>SHORT</ul>AD
+        <p><b>Method</b><p>LONG</p>NAMED</article>""",
 }
 
 
 def laid_out(layout, seed):
     numbers, lengths = count(1000 * seed), {"TITLE": 4, "SHORT": 7, "LONG": 40}
     own = re.sub("TITLE|SHORT|LONG", lambda kind: prose(next(numbers), lengths[kind[0]]), layout)
-    texts = (" ".join(each.split()) for each in re.split("<[^>]*>|AD|TALK|Comments", own))
+    texts = (" ".join(each.split()) for each in re.split("<[^>]*>|AD|TALK|NAMED|Comments", own))
     adverts = f"<div class=ad-banner><p>{prose(-seed, 30)}</div>"
     adverts += f"<div class=k7><h3>Sponsored</h3><p>{prose(-seed - 50, 20)}</div>"
     html = own.replace("AD", adverts).replace("<time>", f"<time>{seed} May")
+    named = f"<section class=comments-thread><h2>What you think</h2><p>{prose(seed, 9)}</section>"
+    named += f"<section id=jp-related><h2>Related posts</h2><p>{prose(seed, 8)}</section>"
+    html = html.replace("NAMED", named)
     html = html.replace("TALK", f"<div class=k5><h3>Readers say</h3>{comments(seed, 'k6')}</div>")
     html = f"<div class=k0>{prose(77, 30)}</div>{html}<div class=k9><p>{prose(78, 30)}</div>"
     return html, "\n\n".join(filter(None, texts))
