@@ -8,7 +8,7 @@ into a folder once they are a large enough share of it to pay for rewriting it.
 Readers see the same rows before and after every step but one: the rename that commits a revision.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,9 @@ MOST_REVISIONS = 16
 
 _UNCOMMITTED = ".open"
 
+# Reads the same dates from the base or from the deltas.
+_Read = Callable[[DatedTable], DataFrame]
+
 
 class RevisedTable:
     """A ``base`` table by date, and the ``deltas`` that take precedence over its rows.
@@ -63,15 +66,15 @@ class RevisedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last committed revision. Read again after a write."""
-        return self._merged(self.base.read(), self.deltas.read())
+        return self._merged(DatedTable.read)
 
     def read_range(self, first: date, last: date = date.max) -> DataFrame:
         """The rows dated from ``first`` through ``last``."""
-        return self._merged(self.base.read_range(first, last), self.deltas.read_range(first, last))
+        return self._merged(lambda table: table.read_range(first, last))
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of the given dates."""
-        return self._merged(self.base.read_dates(dates), self.deltas.read_dates(dates))
+        return self._merged(_of_dates(dates))
 
     def changes(self) -> DataFrame:
         """The key of each row revised since its date was folded, with its ``old`` and ``new`` form.
@@ -80,7 +83,7 @@ class RevisedTable:
         second for a deleted one.
         """
         whole = f"struct({', '.join(self.columns)})"
-        pending = self._committed(self.deltas.read())
+        pending = self._committed()
         latest = self._latest(self.deltas.read_dates([]) if pending is None else pending)
         old = self.base.read_dates(distinct_dates(latest)).selectExpr(*self.key, f"{whole} AS old")
         new = latest.selectExpr(*self.key, f"IF(deleted, NULL, {whole}) AS new")
@@ -94,7 +97,7 @@ class RevisedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks, straight to the base."""
         self.finish_swap()
-        if (pending := self._committed(self.deltas.read())) is not None:
+        if (pending := self._committed()) is not None:
             # A deletion mark would hide the new row of its key.
             marks = pending.where("deleted").join(rows, self.key, "left_semi")
             self.fold(distinct_dates(marks))
@@ -123,13 +126,13 @@ class RevisedTable:
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of these dates. Rows of other dates are ignored."""
-        revised = self._supersede(rows, dates)
+        revised = self._supersede(rows, _of_dates(dates))
         self.base.replace_dates(rows, dates)
         self._drop_deltas(revised)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        revised = self._supersede(rows)
+        revised = self._supersede(rows, DatedTable.read)
         self.base.replace(rows)
         self._drop_deltas(revised)
 
@@ -167,7 +170,7 @@ class RevisedTable:
         ).where(f"revisions > {MOST_REVISIONS}")
         folded, merged = run_together(self.spark, lambda: _dates(due), lambda: _dates(crowded))
         self.fold(folded)
-        if (pending := self._committed(self.deltas.read_dates(merged))) is not None:
+        if (pending := self._committed(_of_dates(merged))) is not None:
             oldest = self._latest(pending).selectExpr(*self.columns, "0 AS revision", "deleted")
             self.deltas.replace_dates(oldest, merged)
         return folded
@@ -185,9 +188,12 @@ class RevisedTable:
         self.deltas.append(changes.selectExpr("*", f"{number} AS revision"))
         entry.move_to(self._ledger / str(number))
 
-    def _committed(self, deltas: DataFrame) -> DataFrame | None:
-        """Those of the deltas that count now, or None if they have no file at all."""
-        if not (revisions := self._revisions()) or not deltas.inputFiles():
+    def _committed(self, read: _Read = DatedTable.read) -> DataFrame | None:
+        """Those of the deltas that count now, or None if they have no file at all.
+
+        The ledger is listed before the files, so none of a revision that counts can be missed.
+        """
+        if not (revisions := self._revisions()) or not (deltas := read(self.deltas)).inputFiles():
             return None
         stopped = (f"revision != {number}" for number, done in revisions.items() if not done)
         return deltas.where(" AND ".join([f"revision <= {max(revisions)}", *stopped]))
@@ -195,21 +201,21 @@ class RevisedTable:
     def _latest(self, deltas: DataFrame) -> DataFrame:
         return keep_first(deltas, self.key, "revision DESC, deleted")
 
-    def _merged(self, base: DataFrame, deltas: DataFrame) -> DataFrame:
+    def _merged(self, read: _Read) -> DataFrame:
         """Spark broadcasts the revised keys while their files are small, and shuffles beyond."""
-        if (pending := self._committed(deltas)) is None:
+        pending, base = self._committed(read), read(self.base)
+        if pending is None:
             return base
         kept = base.join(pending.select(*self.key), self.key, "left_anti").select(*self.columns)
         return kept.union(self._latest(pending).where("NOT deleted").select(*self.columns))
 
-    def _supersede(self, rows: DataFrame, dates: Collection[date] | None = None) -> list[date]:
+    def _supersede(self, rows: DataFrame, read: _Read) -> list[date]:
         """Make the deltas of some or all dates say what ``rows`` do, and return the dates with any.
 
         Otherwise a stop after the base was replaced would leave old deltas on top of new rows.
         """
         self.finish_swap()
-        deltas = self.deltas.read() if dates is None else self.deltas.read_dates(dates)
-        if (pending := self._committed(deltas)) is None:
+        if (pending := self._committed(read)) is None:
             return []
         if revised := distinct_dates(pending):
             new = rows.where(date_among("trade_date", revised))
@@ -221,5 +227,9 @@ class RevisedTable:
             self.deltas.replace_dates(self.deltas.read_dates([]), dates)
 
 
+def _of_dates(dates: Collection[date]) -> _Read:
+    return lambda table: table.read_dates(dates)
+
+
 def _dates(groups: DataFrame) -> list[date]:
     return distinct_dates(groups.selectExpr("explode(dates) AS trade_date"))
