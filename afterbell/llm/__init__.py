@@ -1,8 +1,9 @@
-"""Preparing text for language-model training: extraction, filters, deduplication and tokens.
+"""Preparing text for language models: extraction, filters, deduplication, tokens and shards.
 
 Operators take a DataFrame with a ``text`` column and return it with their results as new columns,
 one row for each input row. A column that already has a result's name is replaced, and every other
-column is passed on. Nothing else in afterbell depends on this package.
+column is passed on. The two searches, for documents and for hard negatives, return their matches
+instead. Nothing else in afterbell depends on this package.
 """
 
 import sys
