@@ -6,11 +6,12 @@ block's best example, plus those maxima, bounds a query's cosine with anything i
 is opened only if that could reach the neighbours found so far (Chakrabarti et al., 2011).
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from afterbell.llm.arrays import bounds_of, owners_of, ranges
+from afterbell.llm.arrays import bounds_of, owners_of
 
 # Weights are multiples of this. Their products then add up without rounding, in any order.
 WEIGHT_UNIT = 2.0**-24
@@ -34,12 +35,6 @@ class SparseRows(NamedTuple):
         """The number of terms of each row."""
         return np.diff(self.bounds)
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        """The given rows, in that order."""
-        sizes = self.bounds[rows + 1] - self.bounds[rows]
-        entries = ranges(self.bounds[rows], sizes)
-        return SparseRows(bounds_of(sizes), self.terms[entries], self.weights[entries])
-
     def normalised(self) -> "SparseRows":
         """The rows scaled to length 1, in whole ``WEIGHT_UNIT``s and never down to nothing."""
         owners = owners_of(self.sizes())
@@ -56,23 +51,31 @@ class Neighbours(NamedTuple):
 
 
 class BlockMaxIndex:
-    """The postings of some normalised examples. Bounds are tight if neighbouring ones are alike."""
-
-    def __init__(self, examples: SparseRows, terms: int, block_size: int = 256):
-        count, sizes = len(examples.sizes()), np.bincount(examples.terms, minlength=terms)
-        common = np.flatnonzero(sizes * _COMMON_ONE_IN >= max(count, block_size))
-        common = common[np.argsort(-sizes[common])[: _MOST_CELLS // (count + block_size)]]
-        self._common_numbers = np.full(terms, -1, np.int32)
-        self._common_numbers[common], sizes[common] = np.arange(len(common)), 0
-
-        self._bounds = bounds_of(sizes)
+    """The postings of ``count`` normalised examples, of which ``holders`` have each term.
+
+    The examples come one at a time, as their terms and weights, so that building the index takes no
+    more memory than keeping it. Bounds are tight if neighbouring examples are alike.
+    """
+
+    def __init__(
+        self,
+        examples: Iterable[tuple[np.ndarray, np.ndarray]],
+        count: int,
+        holders: np.ndarray,
+        block_size: int = 256,
+    ):
+        common = np.flatnonzero(holders * _COMMON_ONE_IN >= max(count, block_size))
+        common = common[np.argsort(-holders[common])[: _MOST_CELLS // (count + block_size)]]
+        self._common_numbers = np.full(len(holders), -1, np.int32)
+        self._common_numbers[common] = np.arange(len(common))
+
+        self._bounds = bounds_of(holders * (self._common_numbers < 0))
         self._postings, ends = np.empty(self._bounds[-1], _POSTING), self._bounds[:-1].copy()
         self._blocks = np.zeros((-(-count // block_size), len(common), block_size), np.float32)
-        for example, own in enumerate(map(slice, examples.bounds, examples.bounds[1:])):
-            numbers, weights = self._common_numbers[examples.terms[own]], examples.weights[own]
-            block, place = divmod(example, block_size)
+        for example, (terms, weights) in enumerate(examples):
+            numbers, (block, place) = self._common_numbers[terms], divmod(example, block_size)
             self._blocks[block, numbers[numbers >= 0], place] = weights[numbers >= 0]
-            rare = examples.terms[own][numbers < 0]
+            rare = terms[numbers < 0]
             self._postings["example"][ends[rare]] = example
             self._postings["weight"][ends[rare]] = weights[numbers < 0]
             ends[rare] += 1

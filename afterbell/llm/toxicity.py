@@ -9,16 +9,17 @@ only tie labels to texts: every choice and every tie is decided by the texts.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.sql import summarize
 from afterbell.llm.arrays import bounds_of, hash_runs, leaders, owners_of
-from afterbell.llm.batches import annotate, lists, map_batches, share, structs
+from afterbell.llm.batches import annotate, binaries, lists, map_batches, share, structs
 from afterbell.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from afterbell.llm.columns import utf8
 from afterbell.llm.frequencies import inverse_document_frequencies, term_counts
@@ -35,6 +36,9 @@ NEAREST_DISTANCE = 0.02
 
 _FAMILY_SHINGLE_WORDS = 5
 _TEXTS_AT_ONCE = 96
+_TERM, _WEIGHT = np.dtype("<i4"), np.dtype("<f4")
+# The examples' vectors are stored, and fetched, in parts of this many.
+_EXAMPLES_PER_PART = 400
 
 
 @dataclass(frozen=True)
@@ -78,8 +82,8 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The indexed examples, and the calibration that was fitted to their votes on one another."""
+class Examples:
+    """The indexed examples, with all that a task needs to let them vote."""
 
     space: TermSpace
     index: BlockMaxIndex
@@ -87,8 +91,6 @@ class ToxicityModel:
     toxic: np.ndarray
     base_rate: float
     neighbours: int
-    slope: float = 1.0
-    intercept: float = 0.0
 
     def nearest(self, texts: list[bytes], count: int) -> Neighbours:
         """Each text's nearest examples, as ``BlockMaxIndex.nearest`` gives them."""
@@ -114,10 +116,10 @@ class ToxicityModel:
         for_toxic, against = (np.bincount(queries, votes * side, texts) for side in (toxic, ~toxic))
         return np.log((for_toxic + self.base_rate) / (against + 1 - self.base_rate))
 
-    def score(self, texts: list[bytes], cited: int) -> tuple:
+    def score(self, texts: list[bytes], slope: float, intercept: float, cited: int) -> tuple:
         """Each text's calibrated probability, and a list of its nearest examples."""
         queries, examples, cosines = found = self.nearest(texts, self.neighbours)
-        scores = _logistic(self.slope * self.log_odds(found, len(texts)) + self.intercept)
+        scores = _logistic(slope * self.log_odds(found, len(texts)) + intercept)
         voters = np.bincount(queries, minlength=len(texts))
         shown = np.arange(len(queries)) - bounds_of(voters)[queries] < cited
         examples, cosines = examples[shown], np.minimum(cosines[shown], 1)
@@ -126,6 +128,15 @@ class ToxicityModel:
         return np.where(voters > 0, scores, self.base_rate), evidence
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The broadcast ``Examples``, and the calibration fitted to their votes on one another."""
+
+    examples: Broadcast
+    slope: float
+    intercept: float
+
+
 def _described(texts: list[bytes]) -> list:
     """Each text's family, and its distinct words with their counts.
 
@@ -188,9 +199,11 @@ def _term_space(
     return TermSpace(vocabulary, idf * table["emphasis"].to_numpy()), table["count"].to_numpy()
 
 
-def _sparse_rows(terms: pa.Array, weights: pa.Array) -> SparseRows:
-    bounds = bounds_of(terms.value_lengths().to_numpy())
-    return SparseRows(bounds, terms.flatten().to_numpy(), weights.flatten().to_numpy())
+def _stored_rows(terms: list[bytes], weights: list[bytes]) -> SparseRows:
+    bounds = bounds_of([len(each) // _TERM.itemsize for each in terms])
+    return SparseRows(
+        bounds, np.frombuffer(b"".join(terms), _TERM), np.frombuffer(b"".join(weights), _WEIGHT)
+    )
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
@@ -210,18 +223,20 @@ def _example_vectors(examples: DataFrame, space: TermSpace, holders: np.ndarray)
 
     def vectors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         known, held = shared.value
-        for lots, doc_ids, toxic, *counted in _in_parts(batches):
-            bounds, words, counts = _sparse_rows(*counted)
-            terms = known.vocabulary.numbers(words)
-            rows = SparseRows(bounds, terms, counts * known.weights[terms]).normalised()
+        for lots, doc_ids, toxic, words, counts in _in_parts(batches):
+            bounds = bounds_of(words.value_lengths().to_numpy())
+            terms = known.vocabulary.numbers(words.flatten().to_numpy())
+            weights = counts.flatten().to_numpy() * known.weights[terms]
+            rows = SparseRows(bounds, terms, weights).normalised()
             best, _ = leaders(owners_of(rows.sizes()), rows.weights**2 * held[terms], terms, 1)
             anchors = np.zeros((2, len(lots)))
             anchors[:, rows.sizes() > 0] = terms[best], rows.weights[best]
-            yield lots, doc_ids, toxic, lists(bounds, terms), lists(bounds, rows.weights), *anchors
+            stored = terms.astype(_TERM), rows.weights.astype(_WEIGHT)
+            yield lots, doc_ids, toxic, *(binaries(bounds, each) for each in stored), *anchors
 
     vectors = map_batches(
         examples.select("lot", "doc_id", "toxic", "words", "counts"),
-        "lot long, doc_id long, toxic boolean, terms array<int>, weights array<float>,"
+        "lot long, doc_id long, toxic boolean, terms binary, weights binary,"
         " anchor double, strength double",
         vectors_of,
     )
@@ -230,23 +245,20 @@ def _example_vectors(examples: DataFrame, space: TermSpace, holders: np.ndarray)
     return materialize(numbered, "examples")
 
 
-def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
-    """Let all other examples vote on each example, in tasks, and fit the calibration to that."""
-    shared = share(vectors.sparkSession, model)
+def _votes_on_one_another(examples: Broadcast, vectors: DataFrame) -> np.ndarray:
+    """The log odds that all other examples give each example, worked out in tasks."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for numbers, *rows in _in_parts(batches):
-            found = shared.value.index.nearest(_sparse_rows(*rows), shared.value.neighbours + 1)
+        voters = examples.value
+        for numbers, terms, weights in _in_parts(batches):
+            rows = _stored_rows(terms.to_pylist(), weights.to_pylist())
+            found = voters.index.nearest(rows, voters.neighbours + 1)
             is_other = found.examples != numbers.to_numpy()[found.queries]
             others = Neighbours(*(each[is_other] for each in found))
-            yield numbers, shared.value.log_odds(others, len(numbers))
+            yield numbers, voters.log_odds(others, len(numbers))
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    spread = vectors.select("number", "terms", "weights").repartitionByRange(cores, "number")
-    votes = map_batches(spread, "number int, log_odds double", vote).toArrow().sort_by("number")
-    shared.destroy()
-    line = _fit_calibration(votes["log_odds"].to_numpy(), model.toxic, model.base_rate)
-    return replace(model, slope=line[0], intercept=line[1])
+    voted = map_batches(vectors["number", "terms", "weights"], "number int, odds double", vote)
+    return np.array([log_odds for _, log_odds in sorted(voted.collect())])
 
 
 def train_toxicity_model(
@@ -278,18 +290,20 @@ def train_toxicity_model(
     space, holders = _term_space(documents, examples, _emphases(sample, toxic, clean))
 
     vectors = _example_vectors(examples, space, holders)
-    numbers, doc_ids, is_toxic, *rows = vectors.toArrow().columns
-    order = np.argsort(numbers.to_numpy())
-    stored = _sparse_rows(*(each.combine_chunks() for each in rows)).take(order)
-    model = ToxicityModel(
-        space,
-        BlockMaxIndex(stored, len(space.vocabulary)),
-        doc_ids.to_numpy()[order],
-        is_toxic.to_numpy()[order],
-        base_rate=max(toxic / (toxic + clean + 1), 1e-9),
-        neighbours=neighbours,
+    named = np.array(sorted(vectors["number", "doc_id", "toxic"].collect()), np.int64)
+    _, doc_ids, is_toxic = named.reshape(-1, 3).T
+    parts = vectors.repartitionById(
+        1 + len(named) // _EXAMPLES_PER_PART, F.expr(f"int(number DIV {_EXAMPLES_PER_PART})")
     )
-    return _calibrated(model, vectors)
+    in_order = parts.sortWithinPartitions("number").toLocalIterator(prefetchPartitions=True)
+    fetched = (_stored_rows([row.terms], [row.weights])[1:] for row in in_order)
+    index = BlockMaxIndex(fetched, len(named), holders)
+
+    base_rate, is_toxic = max(toxic / (toxic + clean + 1), 1e-9), is_toxic.astype(bool)
+    voters = Examples(space, index, doc_ids, is_toxic, base_rate, neighbours)
+    shared = share(documents.sparkSession, voters)
+    line = _fit_calibration(_votes_on_one_another(shared, parts), is_toxic, base_rate)
+    return ToxicityModel(shared, *line)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, cited: int = 3) -> DataFrame:
@@ -301,5 +315,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, cited: int = 3) -
     of any length are read whole, an empty table stays empty, and a column that has a result's name
     is replaced; other columns pass through.
     """
-    shared = share(documents.sparkSession, model)
-    return annotate(documents, _RESULT, lambda texts: shared.value.score(texts, cited), utf8())
+
+    def score(texts: list[bytes]) -> tuple:
+        return model.examples.value.score(texts, model.slope, model.intercept, cited)
+
+    return annotate(documents, _RESULT, score, utf8())

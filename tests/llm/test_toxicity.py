@@ -36,6 +36,12 @@ def dense(rows):
     return matrix
 
 
+def indexed(rows):
+    examples = ((np.flatnonzero(row), row[row > 0]) for row in dense(rows))
+    holders = np.bincount(rows.terms, minlength=60)
+    return BlockMaxIndex(examples, len(rows.sizes()), holders, block_size=16)
+
+
 def unit_rows(rng, count):
     """Rows of a few rare terms and one of ten common ones, in the order of the common one."""
     matrix = rng.integers(1, 3, (count, 60)) * (rng.random((count, 60)) < 0.02)
@@ -64,7 +70,7 @@ def labels(spark, rows):
 def test_neighbours_are_exact(examples):
     rng = np.random.default_rng(examples)
     stored, queries = unit_rows(rng, examples), unit_rows(rng, 80)
-    found = BlockMaxIndex(stored, 60, block_size=16).nearest(queries, 5)
+    found = indexed(stored).nearest(queries, 5)
     assert list(zip(*found)) == [
         (query, example, row[example])
         for query, row in enumerate(dense(queries) @ dense(stored).T)
@@ -75,7 +81,7 @@ def test_neighbours_are_exact(examples):
 
 def test_most_blocks_are_skipped(monkeypatch):
     rng = np.random.default_rng(1)
-    index, asked = BlockMaxIndex(unit_rows(rng, 1600), 60, block_size=16), []
+    index, asked = indexed(unit_rows(rng, 1600)), []
     open_block = index._open
     monkeypatch.setattr(index, "_open", lambda at, some: asked.extend(some) or open_block(at, some))
     index.nearest(unit_rows(rng, 50), 5)
@@ -133,10 +139,10 @@ def scores_by_text(spark, examples, **options):
 def test_scores_and_evidence_equal_those_of_dense_vectors_of_every_word(spark):
     model, rows = scores_by_text(spark, EXAMPLES)
     plain = PlainModel(list(rows), EXAMPLES)
-    assert len(model.space.vocabulary) == len(plain.weights)
+    assert len(model.examples.value.space.vocabulary) == len(plain.weights)
     for text, row in rows.items():
         cosines = plain.matrix @ plain.vector(text)
-        margin = model.slope * plain.log_odds(cosines, model.base_rate) + model.intercept
+        margin = model.slope * plain.log_odds(cosines, 24 / 101) + model.intercept
         expected = 1 / (1 + math.exp(-margin)) if cosines.any() else 24 / 101
         assert row.toxicity == pytest.approx(expected, abs=1e-5)
         nearest = sorted(cosines[cosines > 0], reverse=True)[:3]
@@ -150,7 +156,7 @@ def test_numbering_the_toxic_documents_first_changes_no_score_of_a_sampled_model
         scores_by_text(spark, examples, max_labelled=80, max_examples=30)
         for examples in (EXAMPLES, toxic_first)
     )
-    assert (model.toxic.sum(), len(model.toxic)) == (15, 30)
+    assert sorted(model.examples.value.toxic) == [False] * 15 + [True] * 15
     assert all(given[text].toxicity == renumbered[text].toxicity for text in given)
 
 
@@ -182,7 +188,7 @@ def test_the_weakest_of_thousands_of_telling_words_still_count(spark):
     model = train_toxicity_model(documents(spark, rows), known)
     scored = score_toxicity(documents(spark, [(1, scarce), (2, "kind words")]), model)
     assert [row.toxicity >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, False]
-    assert len(model.space.vocabulary) == 2100 + len(INSULTS) + 4 + len(rows)
+    assert len(model.examples.value.space.vocabulary) == 2100 + len(INSULTS) + 4 + len(rows)
 
 
 @pytest.mark.parametrize(("known", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
