@@ -1,5 +1,7 @@
 """Running numpy code on a DataFrame's texts, a bounded slice at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -72,6 +74,13 @@ def map_text(text: Column, kind: str, compute: Callable[[list[bytes]], pa.Array]
     return F.arrow_udf(compute_batch, kind)(text)
 
 
+def _release_freed_memory() -> None:
+    """Give back what earlier tasks freed. A reused worker would pile up every operator's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def annotate(
     rows: DataFrame, schema: str, compute: Callable[..., Sequence], *inputs: Column | str
 ) -> DataFrame:
@@ -84,6 +93,7 @@ def annotate(
     arrow_schema = to_arrow_schema(struct)
 
     def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_freed_memory()
         for batch in batches:
             for each in _slices(*batch.flatten()):
                 yield _record_batch(compute(*each), arrow_schema).to_struct_array()

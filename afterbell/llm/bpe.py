@@ -39,7 +39,7 @@ _NEWER_LETTERS = (
 _NEWER_RANGES = [[int(end, 16) for end in span.split("-")] for span in _NEWER_LETTERS.split()]
 _SYMBOL = "\ufffd"
 
-_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED = 32
 
 
