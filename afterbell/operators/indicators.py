@@ -48,6 +48,7 @@ from afterbell.operators.corrections import correct_bars
 from afterbell.operators.securities import keep_listed
 from afterbell.operators.series import with_earlier_extremes
 from afterbell.schemas import BAR_KEY, HOLDINGS, INDICATORS, LOOKBACK_DAYS, ddl
+from afterbell.sources.sizing import spread_by_stock
 
 # The bar columns that the stored indicators read.
 INDICATOR_INPUTS = ["high_price", "low_price", "close_price", "volume"]
@@ -273,7 +274,9 @@ def rows_to_repair(bars: DataFrame, computed: DataFrame, securities: DataFrame)
     reason = """CASE WHEN trade_date < first_date THEN NULL
                      WHEN computed_at IS NULL THEN 'missing'
                      WHEN greatest(loaded_at, last_load) > computed_at THEN 'stale' END"""
-    loads = with_earlier_extremes(paired, "loaded_at", LOOKBACK_DAYS, last_load="max")
+    loads = with_earlier_extremes(
+        spread_by_stock(paired), "loaded_at", LOOKBACK_DAYS, last_load="max"
+    )
     marked = with_columns(with_columns(loads, reason=reason), due=whole_history("count(reason)"))
     return indicator_rows(marked.where("due > 0"), "reason IS NOT NULL", carried=["reason"])
 

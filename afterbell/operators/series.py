@@ -15,6 +15,7 @@ from afterbell.functions.windows import (
     whole_history,
 )
 from afterbell.schemas import BAR_KEY, LISTED_FEED, OTC_FEED, SHARES_PER_LOT
+from afterbell.sources.sizing import spread_by_stock
 
 # A bar does not name its market, but only the listed feed fills ``spread``.
 FROM_LISTED_FEED = "spread IS NOT NULL"
@@ -143,7 +144,8 @@ def with_earlier_extremes(bars: DataFrame, column: str, days: int, **extremes: s
 
     A sliding frame would visit hundreds of bars for each bar. Instead, time is cut into blocks of
     that many days: the frame is this block before the day, plus the last block from the same day
-    on. With each bar echoed into the following block, both parts are running extremes.
+    on. With each bar echoed into the following block, both parts are running extremes. That sorts
+    twice the rows twice, so the bars should come from ``spread_by_stock``.
     """
     echoed = bars.selectExpr("*", "explode(array(false, true)) AS echo").selectExpr(
         "*",
@@ -166,7 +168,7 @@ def with_earlier_extremes(bars: DataFrame, column: str, days: int, **extremes: s
 def rolling_highs_lows(priced: DataFrame) -> DataFrame:
     """The extreme closes of the last 20 bars and of the 52 weeks before, and new extremes."""
     recent = with_columns(
-        priced,
+        spread_by_stock(priced),
         high20=f"IF({BAR_NO} >= 20, {trailing('max(close_price)', 20)}, NULL)",
         low20=f"IF({BAR_NO} >= 20, {trailing('min(close_price)', 20)}, NULL)",
     )

@@ -37,3 +37,8 @@ def spread_by_date(rows: DataFrame) -> DataFrame:
     A large date is cut between stocks, so the tasks also make good files for a dated table.
     """
     return rows.repartitionByRange(tasks_for(rows), "trade_date", "stock_id")
+
+
+def spread_by_stock(bars: DataFrame) -> DataFrame:
+    """Bars in bounded tasks of whole stocks. Windows along a stock need no further shuffle."""
+    return bars.repartition(tasks_for(bars), "stock_id")

@@ -6,7 +6,11 @@ import pytest
 
 from afterbell.plans import maintenance
 from afterbell.plans.indicators import backfill_indicators, restate_indicators
+from afterbell.queries.catalog import all_queries
 from afterbell.schemas import CORRECTIONS
+from afterbell.sources import sizing
+from afterbell.sources.export import table_path
+from afterbell.sources.filesystem import Folder
 from afterbell.sources.tables import Table
 from tests.builders import (
     bar,
@@ -60,6 +64,15 @@ def written(monkeypatch, shuffles):
     return plans
 
 
+@pytest.fixture
+def many_tasks(spark, export, monkeypatch):
+    """Make the export's bars as large as three waves of tasks, and return the number of these."""
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    size = Folder(spark, table_path(export, "price_bars")).size_in_bytes()
+    monkeypatch.setattr(sizing, "TASK_BYTES", size / tasks)
+    return tasks
+
+
 def test_imported_bars_are_shuffled_once(warehouse, export, written):
     maintenance.import_tables(warehouse, export, "price_bars")
     assert len(written[warehouse.bars.path]) == 1
@@ -77,3 +90,12 @@ def test_restated_rows_are_neither_copied_nor_shuffled(spark, warehouse, export,
     assert data_files(spark.conf.get("spark.checkpoint.dir")) <= scratch
     assert "month" not in [keys for _, keys, *_ in written[warehouse.indicators.deltas.path]]
     assert values(warehouse.indicators.changes(), "new.price_ma5") == [110, 110]
+
+
+@pytest.mark.parametrize("name", ["rolling_highs_lows"])
+def test_repeated_sorts_get_more_tasks_as_the_input_grows(
+    spark, export, shuffles, many_tasks, name
+):
+    rows = all_queries()[name](spark, export)
+    ((tasks, origin),) = (rest for _, keys, *rest in shuffles(rows) if keys == "stock_id")
+    assert int(tasks) >= many_tasks and origin == "REPARTITION_BY_NUM"
