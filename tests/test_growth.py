@@ -2,8 +2,11 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from afterbell.functions import smoothing
 from afterbell.plans import maintenance
 from afterbell.plans.indicators import backfill_indicators, restate_indicators
 from afterbell.queries.catalog import all_queries
@@ -99,3 +102,23 @@ def test_repeated_sorts_get_more_tasks_as_the_input_grows(
     rows = all_queries()[name](spark, export)
     ((tasks, origin),) = (rest for _, keys, *rest in shuffles(rows) if keys == "stock_id")
     assert int(tasks) >= many_tasks and origin == "REPARTITION_BY_NUM"
+
+
+def history(bars, **columns):
+    """One stock's bars on consecutive days, as the recursive averages get them."""
+    days = np.arange(bars)
+    own = {"bar_no": days + 1, "trade_date": days.astype("datetime64[D]"), "wanted": days >= 0}
+    return pa.record_batch(own | {"close_price": days + 1.0} | columns)
+
+
+def test_look_backs_with_the_same_start_share_their_steps():
+    steps = []
+
+    class Counted(smoothing.RsiAverages):
+        def step(self, state, close, bar_no):
+            steps.append(len(close))
+            super().step(state, close, bar_no)
+
+    (rows,) = smoothing.restarted_states([Counted(3)], 97, iter([history(100)]))
+    assert rows["state"].field("bars_seen").to_pylist() == [*range(1, 99), 98, 98]
+    assert sum(steps) == 3 * 98
