@@ -16,6 +16,11 @@ SKETCH_BITS = 1024
 # The stocks that lie near no pivot, or near one that has few others around it.
 NO_PIVOT = -1
 
+# Among this many sketches, comparing all pairs is cheaper than sorting them by keys.
+_SMALL_TILE = 128
+
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -88,25 +93,76 @@ def place_by_pivots(
     return pa.StructArray.from_arrays([nearest, reach], names=["pivot", "reach"])
 
 
+class TileSearch(NamedTuple):
+    """How a tile is searched for sketches that differ in at most ``max_differing`` bits.
+
+    A pair at the threshold is to be found at the rate ``recall``. It agrees in a share
+    ``near_agreement`` of its bits, and a usual pair in ``usual_agreement``.
+    """
+
+    max_differing: int
+    recall: float
+    near_agreement: float
+    usual_agreement: float
+
+    def cheapest_keys(self, stocks: int) -> tuple[int, int]:
+        """The number of keys, and of sketch bits in each, that reach the recall with least work."""
+        bits = np.arange(1, 33)
+        keys = np.ceil(np.log1p(-self.recall) / np.log1p(-(self.near_agreement**bits)))
+        best = np.argmin(keys * (1 + stocks * self.usual_agreement**bits / 2))
+        return int(keys[best]), int(bits[best])
+
+
+def _all_close_pairs(search: TileSearch, words: np.ndarray, blocks: np.ndarray) -> Pairs:
+    left, right = _sides(blocks)
+    differing = np.zeros((len(left), len(right)), np.int16)
+    for own, other in zip(words[left].T, words[right].T):
+        differing += np.bitwise_count(own[:, None] ^ other)
+    rows, columns = np.nonzero((differing <= search.max_differing) & (left[:, None] < right))
+    yield left[rows], right[columns]
+
+
+def _keyed_close_pairs(
+    search: TileSearch, words: np.ndarray, blocks: np.ndarray, seed: int
+) -> Pairs:
+    """The close pairs that agree in one of several random keys of sketch bits, each only once."""
+    count, bits = search.cheapest_keys(len(words))
+    octets = np.ascontiguousarray(words.view(np.uint8).T)
+    keys = np.zeros((count, len(words)), np.uint32)
+    for places in np.random.default_rng(seed).integers(SKETCH_BITS, size=(bits, count)):
+        keys <<= 1
+        keys |= (octets[places // 8] >> (places % 8).astype(np.uint8)[:, None]) & 1
+    one_block = blocks.min() == blocks.max()
+    for key_no, key in enumerate(keys):
+        order = np.argsort(key)
+        follows = np.append(key[order[1:]] == key[order[:-1]], False)
+        # Equal keys are now neighbours, so the pairs that are ever further apart thin out.
+        places, gap = np.flatnonzero(follows), 1
+        while len(places):
+            a, b = order[places], order[places + gap]
+            differing = np.bitwise_count(words.take(a, axis=0) ^ words.take(b, axis=0)).sum(axis=1)
+            a, b = (side[differing <= search.max_differing] for side in (a, b))
+            new = (keys[:key_no, a] != keys[:key_no, b]).all(axis=0)
+            new &= one_block | (blocks[a] != blocks[b])
+            yield a[new], b[new]
+            places, gap = places[follows[places + gap]], gap + 1
+
+
 def sketch_candidates(
-    max_differing: int, batches: Iterator[pa.RecordBatch]
+    search: TileSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The pairs ``a, b`` among each tile's ``members`` whose sketches differ in few enough bits."""
+    """Pairs ``a, b`` among each tile's ``members`` whose sketches differ in few enough bits."""
     for batch in batches:
-        tiles = batch["members"]
-        blocks, codes, sketches = tiles.flatten().flatten()
-        blocks = blocks.to_numpy()
-        words = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(codes), -1)
-        bounds = np.append(0, tiles.value_lengths().to_numpy().cumsum())
-        for start, end in zip(bounds, bounds[1:]):
-            left, right = (start + side for side in _sides(blocks[start:end]))
-            differing = np.zeros((len(left), len(right)), np.int16)
-            for own, other in zip(words[left].T, words[right].T):
-                differing += np.bitwise_count(own[:, None] ^ other)
-            rows, columns = np.nonzero((differing <= max_differing) & (left[:, None] < right))
-            if len(rows):
-                pairs = {"a": codes.take(left[rows]), "b": codes.take(right[columns])}
-                yield pa.record_batch(pairs)
+        for pool, members in zip(batch["pool"].to_pylist(), batch["members"]):
+            blocks, codes, sketches = members.values.flatten()
+            words = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(codes), -1)
+            if search.recall == 1 or len(codes) <= _SMALL_TILE:
+                found = _all_close_pairs(search, words, blocks.to_numpy())
+            else:
+                found = _keyed_close_pairs(search, words, blocks.to_numpy(), abs(pool))
+            for a, b in found:
+                if len(a):
+                    yield pa.record_batch({"a": codes.take(a), "b": codes.take(b)})
 
 
 def correlate(calendar: np.ndarray, moves: pa.Array, other_moves: pa.Array) -> pa.Array:

@@ -38,6 +38,14 @@ _PIVOTS = 256
 # A hash bucket should hold about this many stocks that are there by chance.
 _BUCKET_STOCKS = 32
 
+# More lines would take ever more tables, and each table ships every sketch once more. A larger
+# market gets larger buckets instead, which their tasks divide further by bits of the sketches.
+_MOST_LINES = 6
+# Such a task finds this share of its pairs at the threshold; further tables make up for the rest.
+_TILE_RECALL = 0.6
+# It builds no matrix, so its blocks can be this many times as large.
+_KEYED_BLOCKS = 16
+
 # The cells' widths, as multiples of the distance between two stocks right at the threshold. These
 # are about the best for telling such a pair from one that is half as far apart again.
 _BUCKET_WIDTH = 3.0
@@ -107,16 +115,29 @@ def _share_cell(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - edge
 
 
-def _hash_plan(profiles: ReturnProfiles, distance: float, miss_rate: float) -> vectors.HashPlan:
-    """Enough lines to keep strangers apart in this market, and enough tables to find the pairs."""
-    pivots, width = profiles.pivots(), _BUCKET_WIDTH * distance
-    usual = math.sqrt(max(2 - 2 * np.median(pivots @ pivots.T), 0))
-    buckets = max(profiles.stocks.count() / _BUCKET_STOCKS, 1)
+def _share_parity(distance: float, width: float) -> float:
+    """The chance that the cells of two points this far apart are both even or both odd."""
+    return 0.5 + 4 / math.pi**2 * math.exp(-((math.pi * distance / width) ** 2) / 2)
+
+
+def _search_plan(
+    stocks: int, usual: float, distance: float, miss_rate: float
+) -> tuple[vectors.HashPlan, vectors.TileSearch]:
+    """How to keep strangers at the ``usual`` distance apart, and still find the close pairs."""
+    width, sketch_width = _BUCKET_WIDTH * distance, _SKETCH_WIDTH * distance
+    buckets = max(stocks / _BUCKET_STOCKS, 1)
     # Where most pairs are true ones, no hashing helps, and one line leaves the work to the tiles.
     lines = math.ceil(math.log(buckets) / -math.log(_share_cell(usual, width)))
     lines = max(lines, 1) if usual > distance else 1
-    tables = math.log(miss_rate) / math.log1p(-_share_cell(distance, width) ** lines)
-    return vectors.HashPlan(math.ceil(tables), lines, width, _SKETCH_WIDTH * distance)
+    lines, recall = (lines, 1.0) if lines <= _MOST_LINES else (_MOST_LINES, _TILE_RECALL)
+    tables = math.log(miss_rate) / math.log1p(-recall * _share_cell(distance, width) ** lines)
+    # Three deviations more differing bits than a pair at the threshold expects still pass.
+    near, bits = _share_parity(distance, sketch_width), vectors.SKETCH_BITS
+    limit = round(bits * (1 - near) + 3 * math.sqrt(bits * near * (1 - near)))
+    return (
+        vectors.HashPlan(math.ceil(tables), lines, width, sketch_width),
+        vectors.TileSearch(limit, recall, near, _share_parity(usual, sketch_width)),
+    )
 
 
 def candidate_pairs(
@@ -130,10 +151,14 @@ def candidate_pairs(
     Profiles are hashed by the cells they fall into on random lines (Datar et al., 2004). That
     depends only on the difference of two profiles, so the move that a whole market shares cancels
     out. A pair right at the threshold is missed at about ``miss_rate``, and a closer one far less.
-    Only 128-byte sketches travel to the buckets, and a large bucket is cut into tiles, never
-    capped.
+    Only 128-byte sketches travel, each to a bounded number of buckets, and a large bucket is cut
+    into tiles, never capped.
     """
-    plan = _hash_plan(profiles, math.sqrt(max(2 - 2 * threshold, 1e-12)), miss_rate)
+    pivots, distance = profiles.pivots(), math.sqrt(max(2 - 2 * threshold, 1e-12))
+    usual = math.sqrt(max(2 - 2 * np.median(pivots @ pivots.T), 0))
+    plan, search = _search_plan(profiles.stocks.count(), usual, distance, miss_rate)
+    if search.recall < 1:
+        block_stocks *= _KEYED_BLOCKS
     hash_type = "struct<sketch: binary, buckets: array<bigint>>"
     hashes = profiles.udf(vectors.hash_profiles, hash_type, plan)("moves")
     hashed = materialize(profiles.stocks.select("stock_id", hashes.alias("hashes")), "sketches")
@@ -147,12 +172,8 @@ def candidate_pairs(
         ["pool", "low", "high"],
         members="sort_array(collect_list(struct(block, stock_id, sketch)))",
     )
-    # The parities of a pair at the threshold differ this often; three deviations more still pass.
-    differing = 0.5 - 4 / math.pi**2 * math.exp(-((math.pi / _SKETCH_WIDTH) ** 2) / 2)
-    bits = vectors.SKETCH_BITS
-    limit = round(bits * differing + 3 * math.sqrt(bits * differing * (1 - differing)))
-    shared = tiles.where("size(members) > 1").select("members")
-    pairs = shared.mapInArrow(partial(vectors.sketch_candidates, limit), "a string, b string")
+    shared = tiles.where("size(members) > 1").select("pool", "members")
+    pairs = shared.mapInArrow(partial(vectors.sketch_candidates, search), "a string, b string")
     return pairs.selectExpr("least(a, b) AS stock_a", "greatest(a, b) AS stock_b").distinct()
 
 

@@ -141,6 +141,25 @@ def test_a_correlated_market_needs_few_exact_comparisons(spark, tmp_path):
     assert len(compared) < 0.02 * math.comb(4000, 2)
 
 
+def test_a_sketch_travels_no_more_often_in_a_larger_market():
+    plans = (comovement._search_plan(10**n, 1.3, math.sqrt(0.4), 0.01)[0] for n in (4, 5, 6, 7))
+    (tables,) = {plan.tables for plan in plans}
+    assert tables <= 50
+
+
+@pytest.mark.parametrize("block_stocks", [comovement.BLOCK_STOCKS, 12])
+def test_large_buckets_keep_the_pairs_near_the_threshold(spark, tmp_path, block_stocks):
+    rng = np.random.default_rng(11)
+    shared = np.repeat(rng.normal(size=(4000, 400)), 2, axis=0)
+    returns = math.sqrt(0.8) * shared + math.sqrt(0.2) * rng.normal(size=shared.shape)
+    close = (a for a in range(0, 8000, 2) if np.corrcoef(returns[a : a + 2])[0, 1] >= 0.8)
+    expected = {(f"{a:04}", f"{a + 1:04}") for a in close}
+    profiles = stored_profiles(spark, tmp_path, returns)
+    compared = set(comovement.candidate_pairs(profiles, block_stocks=block_stocks).collect())
+    assert len(expected & compared) >= 0.98 * len(expected) > 1500
+    assert len(compared) <= 4000
+
+
 def test_herds_that_are_far_apart_never_share_a_tile(spark, tmp_path):
     rng = np.random.default_rng(10)
     returns = np.repeat(rng.normal(size=(8, 400)), 50, axis=0)
