@@ -21,8 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Histories advanced together: enough to amortise numpy's call overhead, few enough for the cache.
 _BATCH_HISTORIES = 8192
 
-# A task holds about this many bars in memory at a time.
+# A task holds about this many bars in memory at a time, and fewer if they carry many columns.
 _CHUNK_BARS = 200_000
+_CHUNK_BYTES = 8 << 20
 
 # The arrays that the folds read, in date order, derived from a history with the latest bar first.
 FOLD_INPUTS = [
@@ -192,14 +193,15 @@ def _stock_bounds(bars: pa.Table) -> np.ndarray:
 
 def _whole_stocks(batches: Batches) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by stock into chunks that split no stock."""
-    held, new_rows = [], 0
+    held, new_rows, new_bytes = [], 0, 0
     for batch in filter(len, batches):
         held.append(batch)
         new_rows += len(batch)
-        if new_rows >= _CHUNK_BARS:
+        new_bytes += batch.nbytes
+        if new_rows >= _CHUNK_BARS or new_bytes >= _CHUNK_BYTES:
             bars = pa.Table.from_batches(held)
             last_start = _stock_bounds(bars)[-2]
-            held, new_rows = bars[last_start:].to_batches(), 0
+            held, new_rows, new_bytes = bars[last_start:].to_batches(), 0, 0
             if last_start:
                 yield bars[:last_start]
     if held:

@@ -122,3 +122,10 @@ def test_look_backs_with_the_same_start_share_their_steps():
     (rows,) = smoothing.restarted_states([Counted(3)], 97, iter([history(100)]))
     assert rows["state"].field("bars_seen").to_pylist() == [*range(1, 99), 98, 98]
     assert sum(steps) == 3 * 98
+
+
+def test_a_worker_holds_few_bytes_of_wide_bars():
+    stock = history(500, **{f"measure{number}": np.zeros(500) for number in range(40)})
+    stocks = iter([stock] * 400)
+    next(smoothing.restarted_states([smoothing.RsiAverages(3)], 5, stocks))
+    assert (400 - len(list(stocks))) * stock.nbytes < 10e6
