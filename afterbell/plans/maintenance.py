@@ -103,7 +103,7 @@ def apply_repair_rules(warehouse: Warehouse, rules: Sequence[Rule] = REPAIR_RULE
 def write_compacted(warehouse: Warehouse, stored: DataFrame) -> DatedTable:
     """Write stored rows without their repeats as the table ``compacted_bars``."""
     table = warehouse.dated_table("compacted_bars", {**STORED_BARS, "copies": "bigint"})
-    table.replace(compact_bars(stored))
+    table.replace(compact_bars(spread_by_date(stored)), spread=True)
     return table
 
 

@@ -12,7 +12,7 @@ from afterbell.plans.indicators import backfill_indicators, restate_indicators
 from afterbell.queries.catalog import all_queries
 from afterbell.schemas import CORRECTIONS
 from afterbell.sources import sizing
-from afterbell.sources.export import table_path
+from afterbell.sources.export import read_table, table_path
 from afterbell.sources.filesystem import Folder
 from afterbell.sources.tables import Table
 from tests.builders import (
@@ -129,3 +129,10 @@ def test_a_worker_holds_few_bytes_of_wide_bars():
     stocks = iter([stock] * 400)
     next(smoothing.restarted_states([smoothing.RsiAverages(3)], 5, stocks))
     assert (400 - len(list(stocks))) * stock.nbytes < 10e6
+
+
+def test_compaction_shuffles_once_into_bounded_tasks(spark, warehouse, export, written, many_tasks):
+    table = maintenance.write_compacted(warehouse, read_table(spark, export, "price_bars"))
+    ((kind, _, tasks, origin),) = written[table.path]
+    assert (kind, origin) == ("range", "REPARTITION_BY_NUM") and int(tasks) >= many_tasks
+    assert values(table.read(), "close_price", "copies") == [(100.0, 2)] * 240
