@@ -15,6 +15,7 @@ from afterbell.operators.indicators import with_indicators
 from afterbell.operators.ranking import with_rank_counts
 from afterbell.operators.securities import keep_listed, registered_securities
 from afterbell.schemas import BAR_KEY
+from afterbell.sources.sizing import spread_by_stock
 
 BARS_PER_YEAR = 240
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -73,7 +74,8 @@ def equal_weight_index(priced: DataFrame, securities: DataFrame) -> DataFrame:
 def top_movers(priced: DataFrame, places: int = 10) -> DataFrame:
     """Each day's biggest gainers, biggest losers and most traded stocks; ties go by code.
 
-    Spark keeps only each task's own leaders before it shuffles by date.
+    Spark keeps only each task's own leaders before it shuffles by date. To find them it sorts two
+    entries for each bar, so the tasks are kept small.
     """
     direction = "CASE WHEN move > 0 THEN 'gainers' WHEN move < 0 THEN 'losers' END"
     entries = rows_of(
@@ -83,8 +85,9 @@ def top_movers(priced: DataFrame, places: int = 10) -> DataFrame:
         ]
     )
     place = "row_number() OVER (PARTITION BY trade_date, board ORDER BY merit DESC, stock_id)"
+    returns = with_returns(spread_by_stock(priced))
     return (
-        with_columns(with_returns(priced), move=f"round(daily_return, {_RATIO_DECIMALS})")
+        with_columns(returns, move=f"round(daily_return, {_RATIO_DECIMALS})")
         .selectExpr(*BAR_KEY, entries)
         .where("board IS NOT NULL")
         .selectExpr("trade_date", "board", f"{place} AS place", "stock_id", "metric")

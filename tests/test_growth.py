@@ -95,7 +95,7 @@ def test_restated_rows_are_neither_copied_nor_shuffled(spark, warehouse, export,
     assert values(warehouse.indicators.changes(), "new.price_ma5") == [110, 110]
 
 
-@pytest.mark.parametrize("name", ["rolling_highs_lows"])
+@pytest.mark.parametrize("name", ["rolling_highs_lows", "top_movers"])
 def test_repeated_sorts_get_more_tasks_as_the_input_grows(
     spark, export, shuffles, many_tasks, name
 ):
