@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from afterbell.functions import smoothing
+from afterbell.operators import skew
 from afterbell.plans import maintenance
 from afterbell.plans.indicators import backfill_indicators, restate_indicators
 from afterbell.queries.catalog import all_queries
@@ -136,3 +137,12 @@ def test_compaction_shuffles_once_into_bounded_tasks(spark, warehouse, export, w
     ((kind, _, tasks, origin),) = written[table.path]
     assert (kind, origin) == ("range", "REPARTITION_BY_NUM") and int(tasks) >= many_tasks
     assert values(table.read(), "close_price", "copies") == [(100.0, 2)] * 240
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1 << 18, 110), (1, 10_000)])
+def test_a_key_filter_loses_no_partner_however_full_it_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", words)
+    lookup = spark.range(0, 10_000, 100)
+    kept = values(skew.possible_partners(spark.range(10_000), lookup.union(lookup), ["id"]), "id")
+    assert set(kept) >= set(range(0, 10_000, 100))
+    assert len(kept) == len(set(kept)) <= most_rows

@@ -63,6 +63,14 @@ def test_a_revision_writes_its_own_rows_and_touches_no_file(table, rows):
     ]
 
 
+def test_changes_read_only_the_columns_asked_for(table, rows, capsys):
+    table.upsert(rows({("a", MAY): 2.0}), removed=rows({("b", JUNE_4): None}))
+    changes = table.changes("trade_date")
+    assert values(changes, "stock_id", "new.trade_date") == [("a", MAY), ("b", None)]
+    changes.explain("formatted")
+    assert "close_price" not in capsys.readouterr().out
+
+
 def test_no_changes_make_no_revision(table, rows):
     before = data_files(table.path)
     table.upsert(rows({}), removed=rows({("a", JULY): None}))
